@@ -21,7 +21,7 @@ def apply_updates(
     assignments: Mapping[str, str],
     order: str,
 ) -> DataFrame:
-    """Rewrite the matching rows; ``updated_by`` holds the ``order`` of the change that did it.
+    """Rewrite the matching rows, and add ``matched_by``: the ``order`` of the change that did it.
 
     Of several changes to a row the lowest ``order`` wins. Changes do not chain or insert.
 
@@ -30,13 +30,13 @@ def apply_updates(
     """
     sources = {target: f"_new_{place}" for place, target in enumerate(assignments)}
     new_values = [column(assignments[target]).alias(name) for target, name in sources.items()]
-    offered = changes.select(*map(column, keys), column(order).alias("updated_by"), *new_values)
-    matched = F.col("updated_by").isNotNull()
+    offered = changes.select(*map(column, keys), column(order).alias("matched_by"), *new_values)
+    matched = F.col("matched_by").isNotNull()
     updated = {
         target: F.when(matched, F.col(name)).otherwise(column(target))
         for target, name in sources.items()
     }
-    joined = lookup_join(rows.drop("updated_by"), keep_first(offered, keys, "updated_by"), keys)
+    joined = lookup_join(rows, keep_first(offered, keys, "matched_by"), keys)
     return joined.withColumns(updated).drop(*sources.values())
 
 
