@@ -155,7 +155,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeworks")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Callable, *option_sets: Callable, paths: Sequence[str] = ("input", "output")):
+    def add(
+        run: Callable, *option_sets: Callable, paths: Sequence[str] = ("input", "output")
+    ) -> Callable:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.basic import ColumnOrName, column, holds
+from gaugeworks.functions.basic import ColumnOrName, bind, column, holds
 from gaugeworks.functions.numbers import is_finite
 
 RELATIVE_TOLERANCE = 1e-5
@@ -103,14 +103,14 @@ def array_reduce(vector: ColumnOrName) -> Column:
             F.array_min(finite).alias("minimum"),
             F.array_max(finite).alias("maximum"),
         )
-        return F.when(F.array_size(finite) > 0, _once(found, statistics))
+        return F.when(F.array_size(finite) > 0, bind(found, statistics))
 
     def statistics(found: Column) -> Column:
         finite, low, high = found["finite"], found["minimum"], found["maximum"]
         mean = found["total"] / found["n"]
         squares = F.aggregate(finite, F.lit(0.0), lambda sum_, x: sum_ + (x - mean) * (x - mean))
         product = F.aggregate(finite, F.lit(1.0), lambda so_far, x: so_far * x)
-        return _once(
+        return bind(
             F.when(low == high, 0.0).otherwise(squares / found["n"]),
             lambda variance: F.struct(
                 found["n"].alias("n"),
@@ -126,7 +126,7 @@ def array_reduce(vector: ColumnOrName) -> Column:
             ),
         )
 
-    return _once(F.filter(numbers, is_finite), totals)
+    return bind(F.filter(numbers, is_finite), totals)
 
 
 def all_finite(vector: ColumnOrName) -> Column:
@@ -174,8 +174,3 @@ def array_is_close(
 def array_allclose(actual: ColumnOrName, expected: ColumnOrName, **tolerances: float) -> Column:
     """Whether :func:`array_is_close` holds for every element."""
     return holds(~F.array_contains(array_is_close(actual, expected, **tolerances), False))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a value to a lambda variable; otherwise each use inside a lambda computes it anew."""
-    return F.transform(F.array(value), use)[0]

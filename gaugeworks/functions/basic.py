@@ -1,5 +1,6 @@
 """Small building blocks for column expressions."""
 
+import json
 from collections.abc import Callable, Iterable
 from operator import and_, or_
 
@@ -19,6 +20,16 @@ def column(source: ColumnOrName) -> Column:
     return F.col(quoted(source)) if isinstance(source, str) else source
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or nested value as a single literal; ``lit`` would make one expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once; inside a lambda each use would redo it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def holds(condition: Column) -> Column:
     """The condition with null read as false, which makes it safe to negate."""
     return F.coalesce(condition, F.lit(False))

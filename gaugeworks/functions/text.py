@@ -69,7 +69,7 @@ def folder_name(path: ColumnOrName, separator: str) -> Column:
     return F.left(column(path), length)
 
 
-def join_with_placeholder(parts: Iterable[ColumnOrName], separator: str, null_token: str):
+def join_with_placeholder(parts: Iterable[ColumnOrName], separator: str, null_token: str) -> Column:
     """Join columns as text, writing ``null_token`` for a null so that no level goes missing."""
     texts = [F.coalesce(column(part).cast("string"), F.lit(null_token)) for part in parts]
     return F.concat_ws(separator, *texts)

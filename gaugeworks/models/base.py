@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.basic import quoted
+from gaugeworks.functions.basic import constant
+from gaugeworks.functions.numbers import nan_to_null
 from gaugeworks.operators.columns import columns_or_null
 
 
@@ -19,7 +20,7 @@ class Model(ABC):
     outputs: Sequence[str]
 
     @abstractmethod
-    def apply(self, rows: DataFrame, features: str, into: str) -> DataFrame:
+    def apply(self, rows: DataFrame, features: Column, into: str) -> DataFrame:
         """Add the array of outputs ``into``, given the array of inputs ``features``."""
 
     def predict(self, rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -28,10 +29,9 @@ class Model(ABC):
         Args:
             names: what to call the new columns; by default the outputs' own names.
         """
-        prepared = rows.withColumn("_features", assemble_features(rows, self.inputs))
         outputs = {name: F.col("_outputs")[j] for j, name in enumerate(names or self.outputs)}
-        applied = self.apply(prepared, "_features", "_outputs")
-        return applied.withColumns(outputs).drop("_features", "_outputs")
+        applied = self.apply(rows, assemble_features(rows, self.inputs), "_outputs")
+        return applied.withColumns(outputs).drop("_outputs")
 
 
 def assemble_features(rows: DataFrame, inputs: Sequence[str]) -> Column:
@@ -39,14 +39,10 @@ def assemble_features(rows: DataFrame, inputs: Sequence[str]) -> Column:
     return F.array(*columns_or_null(rows, inputs)).cast("array<double>")
 
 
-def number_sql(number: float) -> str:
-    """A double as SQL, without loss. One parsed formula is far cheaper than many column calls."""
-    return f"double('{float(number)!r}')"
-
-
-def filled_inputs_sql(features: str, fill: Sequence[float]) -> list[str]:
-    """SQL for each element of an input array, with null and NaN replaced by its ``fill``."""
-    return [
-        f"coalesce(nanvl({quoted(features)}[{index}], NULL), {number_sql(value)})"
-        for index, value in enumerate(fill)
-    ]
+def fill_missing(features: Column, fill: Sequence[float]) -> Column:
+    """An array of inputs with each null or NaN replaced by the ``fill`` value at its place."""
+    return F.zip_with(
+        features,
+        constant(list(fill), "array<double>"),
+        lambda value, default: F.coalesce(nan_to_null(value), default),
+    )

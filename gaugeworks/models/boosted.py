@@ -2,24 +2,22 @@
 
 import math
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.arrays import all_finite, array_build
 from gaugeworks.functions.basic import column
-from gaugeworks.models.base import Model, assemble_features, filled_inputs_sql
-from gaugeworks.workspace import checkpoint
+from gaugeworks.models.base import Model, assemble_features, fill_missing
+from gaugeworks.workspace import checkpoint, side_by_side
 
 # Small inputs get few tasks, since every tree level is a job; large ones get tasks that fit memory.
 _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 500_000
-_PARALLEL_OUTPUTS = 8
 
 
 @dataclass(frozen=True)
@@ -41,7 +39,7 @@ class BoostedModel(Model):
     fill: Sequence[float]
     ensembles: Sequence[GBTRegressionModel]
 
-    def apply(self, rows: DataFrame, features: str, into: str) -> DataFrame:
+    def apply(self, rows: DataFrame, features: Column, into: str) -> DataFrame:
         rows = _with_vector(rows, features, self.fill)
         names = [f"_output_{index}" for index in range(len(self.ensembles))]
         for name, ensemble in zip(names, self.ensembles):
@@ -89,7 +87,7 @@ def fit_boosted(
     )
     tasks = _training_tasks(rows.sparkSession, count)
     laid_out = samples.repartition(tasks, "_key").sortWithinPartitions("_key")
-    samples = checkpoint(_with_vector(laid_out, "_features", means).drop("_key", "_features"))
+    samples = checkpoint(_with_vector(laid_out, F.col("_features"), means).drop("_features"))
 
     def fit_one(index: int) -> GBTRegressionModel:
         return GBTRegressor(
@@ -108,10 +106,10 @@ def fit_boosted(
     return BoostedModel(list(inputs), list(outputs), means, _per_output(fit_one, len(outputs)))
 
 
-def _with_vector(rows: DataFrame, features: str, fill: Sequence[float]) -> DataFrame:
+def _with_vector(rows: DataFrame, features: Column, fill: Sequence[float]) -> DataFrame:
     """MLlib needs at least one feature; a model without inputs gets a constant and so the mean."""
-    values = filled_inputs_sql(features, fill) or ["0D"]
-    return rows.withColumn("_vector", array_to_vector(F.expr(f"array({', '.join(values)})")))
+    values = fill_missing(features, fill) if fill else F.array(F.lit(0.0))
+    return rows.withColumn("_vector", array_to_vector(values))
 
 
 def _training_tasks(spark: SparkSession, rows: int) -> int:
@@ -120,8 +118,4 @@ def _training_tasks(spark: SparkSession, rows: int) -> int:
 
 
 def _per_output(action: Callable[[int], object], outputs: int) -> list:
-    """Run the Spark jobs of several outputs side by side."""
-    in_this_session = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(_PARALLEL_OUTPUTS) as pool:
-        running = [pool.submit(in_this_session(action), index) for index in range(outputs)]
-    return [job.result() for job in running]
+    return side_by_side(*(partial(action, index) for index in range(outputs)))

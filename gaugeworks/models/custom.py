@@ -7,10 +7,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.basic import column
 from gaugeworks.models.base import Model
 
 Predictor = Callable[[pd.DataFrame], ArrayLike]
@@ -26,7 +25,7 @@ class CustomModel(Model):
 
     load_predictor: Callable[[], Predictor]
 
-    def apply(self, rows: DataFrame, features: str, into: str) -> DataFrame:
+    def apply(self, rows: DataFrame, features: Column, into: str) -> DataFrame:
         load_predictor, inputs, width = self.load_predictor, list(self.inputs), len(self.outputs)
 
         def predict_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -38,7 +37,7 @@ class CustomModel(Model):
                 starts = np.arange(len(batch) + 1) * width
                 yield pa.ListArray.from_arrays(starts, pa.array(predicted.ravel()))
 
-        return rows.withColumn(into, F.arrow_udf(predict_all, "array<double>")(column(features)))
+        return rows.withColumn(into, F.arrow_udf(predict_all, "array<double>")(features))
 
 
 def _checked(predicted: ArrayLike, shape: tuple[int, int]) -> np.ndarray:

@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.basic import column
-from gaugeworks.models.base import Model, assemble_features, filled_inputs_sql, number_sql
+from gaugeworks.functions.arrays import dot
+from gaugeworks.functions.basic import bind, column, constant
+from gaugeworks.models.base import Model, assemble_features, fill_missing
 from gaugeworks.operators.columns import require_columns
 from gaugeworks.workspace import collect_small
 
@@ -25,7 +26,6 @@ _SUMMARY_SCHEMA = (
 # Factors are merged in two steps, so no task takes in one from every other task.
 _MERGE_LANES = 1024
 _DEPENDENT_BELOW = 1e-11
-_TERMS_PER_SUM = 64
 
 
 @dataclass(frozen=True)
@@ -36,13 +36,14 @@ class LinearModel(Model):
     weights: Sequence[Sequence[float]]
     fill: Sequence[float]
 
-    def apply(self, rows: DataFrame, features: str, into: str) -> DataFrame:
-        values = filled_inputs_sql(features, self.fill)
-        formulas = [
-            _sum_sql([number_sql(start), *(f"{number_sql(w)} * {x}" for w, x in zip(row, values))])
-            for start, row in zip(self.intercepts, self.weights)
-        ]
-        return rows.withColumn(into, F.expr(f"array({', '.join(formulas)})"))
+    def apply(self, rows: DataFrame, features: Column, into: str) -> DataFrame:
+        intercepts = constant(list(self.intercepts), "array<double>")
+        weights = constant(list(self.weights), "array<array<double>>")
+
+        def outputs(inputs: Column) -> Column:
+            return F.zip_with(intercepts, weights, lambda start, row: start + dot(row, inputs))
+
+        return rows.withColumn(into, bind(fill_missing(features, self.fill), outputs))
 
     def save(self, folder: str) -> dict:
         """The model as plain data; it needs no files of its own."""
@@ -137,9 +138,3 @@ def _solve(summary: dict) -> LinearFit:
         weights[varying] = np.linalg.lstsq(inputs / scale, label, _DEPENDENT_BELOW)[0] / scale
     intercept = float(means[-1] - means[:-1] @ weights)
     return LinearFit(summary["rows"], intercept, weights.tolist(), means[:-1].tolist())
-
-
-def _sum_sql(terms: list[str]) -> str:
-    """Add terms in bracketed runs, which keeps the expression shallow for very many inputs."""
-    runs = [terms[start : start + _TERMS_PER_SUM] for start in range(0, len(terms), _TERMS_PER_SUM)]
-    return " + ".join(f"({' + '.join(run)})" for run in runs)

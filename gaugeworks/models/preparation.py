@@ -18,7 +18,7 @@ IMPORTANCE_THRESHOLD = 0.02
 _SPLIT_STEPS = 1_000_000
 
 
-def train_test_split(key: ColumnOrName, test_share: float = TEST_SHARE, seed: int = SEED):
+def train_test_split(key: ColumnOrName, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """``train`` or ``test`` from a hash of the key.
 
     Unlike ``randomSplit`` this gives a row the same side whatever the partitioning, and keeps it

@@ -45,7 +45,9 @@ def apply_deletes(rows: DataFrame, requests: DataFrame, keys: Sequence[str]) ->
     return lookup_join(rows, requests.select(*map(column, keys)).distinct(), keys, "left_anti")
 
 
-def count_deleted(rows: DataFrame, requests: DataFrame, keys: Sequence[str], order: str):
+def count_deleted(
+    rows: DataFrame, requests: DataFrame, keys: Sequence[str], order: str
+) -> DataFrame:
     """Per request, identified by ``order``: ``rows_deleted``, which is 0 for a repeated request."""
     fields = [column(key) for key in keys]
     sizes = rows.groupBy(*fields).agg(F.count("*").alias("rows_deleted"))
@@ -54,6 +56,8 @@ def count_deleted(rows: DataFrame, requests: DataFrame, keys: Sequence[str], ord
     return requests.select(column(order)).join(counts, order, "left").fillna({"rows_deleted": 0})
 
 
-def lookup_first(rows: DataFrame, requests: DataFrame, keys: Sequence[str], order: str):
+def lookup_first(
+    rows: DataFrame, requests: DataFrame, keys: Sequence[str], order: str
+) -> DataFrame:
     """Every request with the columns of its first matching row, or nulls."""
     return lookup_join(requests, keep_first(rows, keys, order), keys)

@@ -48,14 +48,16 @@ def add_constant_columns(rows: DataFrame, constants: Mapping[str, object]) -> Da
     return rows.withColumns({name: F.lit(value) for name, value in constants.items()})
 
 
-def columns_or_null(rows: DataFrame, names: Iterable[str], missing_type: str = "double"):
+def columns_or_null(
+    rows: DataFrame, names: Iterable[str], missing_type: str = "double"
+) -> list[Column]:
     """The named columns, with a null column for each one that the table lacks."""
     present = set(rows.columns)
     missing = F.lit(None).cast(missing_type)
     return [column(name) if name in present else missing.alias(name) for name in names]
 
 
-def align_columns(rows: DataFrame, names: Sequence[str], missing_type: str = "double"):
+def align_columns(rows: DataFrame, names: Sequence[str], missing_type: str = "double") -> DataFrame:
     """Conform to a list of columns: reorder, drop the others and add missing ones as null."""
     return rows.select(*columns_or_null(rows, names, missing_type))
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from gaugeworks.functions.basic import ColumnOrName, all_of, any_of, column, holds
+from gaugeworks.functions.basic import ColumnOrName, all_of, any_of, column, holds, quoted
 from gaugeworks.functions.text import matches
 from gaugeworks.operators.columns import is_missing
 
@@ -29,7 +29,9 @@ def is_listed(scope: Column, name: ColumnOrName, listed: Iterable[str]) -> Colum
     return holds(scope & column(name).isin(list(listed)))
 
 
-def exclude_listed(rows: DataFrame, scope: Column, name: ColumnOrName, listed: Iterable[str]):
+def exclude_listed(
+    rows: DataFrame, scope: Column, name: ColumnOrName, listed: Iterable[str]
+) -> DataFrame:
     """Drop the rows that are in scope and on the list."""
     return rows.where(~is_listed(scope, name, listed))
 
@@ -42,4 +44,4 @@ def is_complete(rows: DataFrame, ignoring: Iterable[str] = ()) -> Column:
 
 def drop_null_rows(rows: DataFrame, ignoring: Iterable[str] = ()) -> DataFrame:
     """Keep the complete rows."""
-    return rows.where(is_complete(rows, ignoring))
+    return rows.dropna(subset=[quoted(name) for name in rows.drop(*ignoring).columns])

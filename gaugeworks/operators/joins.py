@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from gaugeworks.functions.basic import all_of, column
-from gaugeworks.workspace import checkpoint_measured, local_table
+from gaugeworks.workspace import checkpoint_measured, local_table, shuffle_partitions
 
 BROADCAST_SETTING = "spark.gaugeworks.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
@@ -59,7 +59,9 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
-def _equi_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, null_safe: bool):
+def _equi_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
     twins = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
     condition = all_of(
         column(key).eqNullSafe(column(twin)) if null_safe else column(key) == column(twin)
@@ -98,7 +100,7 @@ def _hot_slots(rows: DataFrame, slot: Column) -> DataFrame:
     """The hash slots with over a quarter of one task's fair share; at most ``_KEY_SLOTS`` rows."""
     spark = rows.sparkSession
     counts = rows.groupBy(slot.alias("slot")).count().toArrow().to_pydict()
-    share = sum(counts["count"]) / (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    share = sum(counts["count"]) / (4 * shuffle_partitions(spark))
     hot = [
         (number, math.ceil(count / share))
         for number, count in zip(counts["slot"], counts["count"])

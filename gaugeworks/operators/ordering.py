@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import ColumnOrName, column
-from gaugeworks.workspace import local_table, materialize
+from gaugeworks.workspace import local_table, materialize, shuffle_partitions
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
@@ -41,7 +41,9 @@ def head_rows(rows: DataFrame, order: Sequence[ColumnOrName], n: int = 5) -> Dat
     return rows.orderBy(*map(column, order)).limit(n)
 
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int):
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int
+) -> DataFrame:
     """The first ``n`` rows of every group, with their ``position`` from 1.
 
     Spark applies the limit in every map task too, so a hot group sends ``n`` rows per task.
@@ -71,7 +73,9 @@ def sort_rows(
     )
 
 
-def with_next_marked(rows: DataFrame, keys: Sequence[str], time: str, marked: str, name: str):
+def with_next_marked(
+    rows: DataFrame, keys: Sequence[str], time: str, marked: str, name: str
+) -> DataFrame:
     """Give every row the time of the next marked row with the same keys, strictly later, or null.
 
     The table is cut into ranges of (keys, time), so a hot key spans many tasks. A row that finds
@@ -94,7 +98,8 @@ def with_next_marked(rows: DataFrame, keys: Sequence[str], time: str, marked: st
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     nearby = F.min(F.when(column(marked), column(time))).over(later_rows)
-    return ranges.join(beyond, ["_range", *keys], "left").select(
+    one_task_per_range = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    return one_task_per_range.join(beyond, ["_range", *keys], "left").select(
         *map(column, rows.columns), F.coalesce(nearby, "_beyond").alias(name)
     )
 

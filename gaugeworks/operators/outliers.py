@@ -82,13 +82,17 @@ def outlier_flag(
     return with_statistics(rows, value, by, quartiles).withColumns(flags).drop("statistics")
 
 
-def outlier_remove(rows: DataFrame, value: str, method: Method, by: Sequence[str] = ()):
+def outlier_remove(
+    rows: DataFrame, value: str, method: Method, by: Sequence[str] = ()
+) -> DataFrame:
     """Drop the outliers; rows without a value stay."""
     judged = with_statistics(rows, value, by, method.needs_quartiles)
     return judged.where(~holds(_test(method, value))).drop("statistics")
 
 
-def outlier_replace_mean(rows: DataFrame, value: str, method: Method, by: Sequence[str] = ()):
+def outlier_replace_mean(
+    rows: DataFrame, value: str, method: Method, by: Sequence[str] = ()
+) -> DataFrame:
     """Replace outliers with the mean of their whole group, and add the flag ``replaced``."""
     replaced = holds(_test(method, value))
     new_value = F.when(replaced, F.col("statistics.mean")).otherwise(column(value))

@@ -51,7 +51,7 @@ def count_dropped(dropped: Column) -> list[Column]:
     ]
 
 
-def reduce_column(rows: DataFrame, value: str, position: str, by: Sequence[str] = ()):
+def reduce_column(rows: DataFrame, value: str, position: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group with a value: :func:`moments`, total, variance and the places of the extremes.
 
     ``min_at`` and ``max_at`` hold the position of the extremes; the lowest position wins a tie.

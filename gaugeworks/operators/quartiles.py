@@ -30,7 +30,7 @@ VALUES_LISTED_PER_CELL = 65_536
 _SKETCH_ACCURACY = 1000
 
 
-def summarize(rows: DataFrame, value: str, by: Sequence[str] = (), exact: bool = True):
+def summarize(rows: DataFrame, value: str, by: Sequence[str] = (), exact: bool = True) -> DataFrame:
     """The ``STATISTICS`` of every group that has a value, with the population ``std``.
 
     Exact quartiles interpolate linearly at position ``p * (n - 1)`` of the sorted values.
@@ -41,7 +41,7 @@ def summarize(rows: DataFrame, value: str, by: Sequence[str] = (), exact: bool =
     return summary.where(F.col("n") > 0).select(*map(column, by), *STATISTICS)
 
 
-def describe(rows: DataFrame, value: str, by: Sequence[str] = (), exact: bool = True):
+def describe(rows: DataFrame, value: str, by: Sequence[str] = (), exact: bool = True) -> DataFrame:
     """Like :func:`summarize`, with the sample standard deviation, which is null for one value."""
     n = F.col("n")
     sample_std = F.when(n > 1, F.col("std") * F.sqrt(n / (n - 1)))

@@ -10,7 +10,7 @@ from gaugeworks.functions.basic import column
 from gaugeworks.operators.joins import lookup_join
 
 
-def compare_with_first(rows: DataFrame, key: str, order: str, columns: Sequence[str]):
+def compare_with_first(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
     """For each row after the first of its key: how many columns differ beyond float tolerance.
 
     Gives ``order``, ``first_<order>``, ``differing`` and ``all_close``. Null keys are left out.

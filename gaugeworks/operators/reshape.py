@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.basic import column
+from gaugeworks.functions.basic import bind, column, quoted
 from gaugeworks.functions.numbers import nan_to_null
 from gaugeworks.operators.joins import lookup_join
 from gaugeworks.operators.ordering import sort_rows
@@ -23,21 +23,18 @@ class Matrix(NamedTuple):
     columns: DataFrame
 
 
-def pivot_to_map(rows: DataFrame, index: str, name: str, value: str, wanted: Sequence[str]):
-    """Per index one map, ``values``, of the wanted names it has. (index, name) must be unique.
+def pivot_wide(
+    rows: DataFrame, index: str, name: str, value: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """Per index one row; ``columns`` maps each new column to the name whose value it holds.
 
-    An index with none of the names keeps its row. No map outgrows the list of names.
+    (index, name) must be unique. An index with none of the names keeps its row.
     """
-    entry = F.when(column(name).isin(list(wanted)), F.struct(column(name), column(value)))
-    values = F.map_from_entries(F.collect_list(entry)).alias("values")
-    return rows.groupBy(column(index)).agg(values)
-
-
-def pivot_wide(rows: DataFrame, index: str, name: str, value: str, columns: Mapping[str, str]):
-    """Per index one row; ``columns`` maps each new column to the name whose value it holds."""
-    pivoted = pivot_to_map(rows, index, name, value, list(columns.values()))
-    cells = [F.col("values")[wanted].alias(alias) for alias, wanted in columns.items()]
-    return pivoted.select(column(index), *cells)
+    names = list(dict.fromkeys(columns.values()))
+    pivoted = rows.groupBy(column(index)).pivot(quoted(name), names).agg(F.first(column(value)))
+    numbered = pivoted.toDF(index, *(f"_cell_{place}" for place in range(len(names))))
+    cells = [F.col(f"_cell_{names.index(key)}").alias(alias) for alias, key in columns.items()]
+    return numbered.select(column(index), *cells)
 
 
 def pivot_matrix(rows: DataFrame, index: str, name: str, value: str) -> Matrix:
@@ -46,20 +43,34 @@ def pivot_matrix(rows: DataFrame, index: str, name: str, value: str) -> Matrix:
     ``present`` counts the names that an index has, with or without a value.
     """
     columns = sort_rows(rows.select(column(name)).distinct(), [name], "column_index", start=0)
-    width = columns.count()
-    entry = F.struct(F.col("column_index").cast("int").alias("at"), column(value).alias("cell"))
-    sparse = (
+    cells = cells_by_place(F.col("column_index"), column(value), columns.count())
+    matrix = (
         lookup_join(rows, columns, [name], "inner", null_safe=True)
         .groupBy(column(index))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
-    empty_cell = F.lit(None).cast(rows.schema[value].dataType)
-    dense = sparse.select(
-        column(index),
-        _fill_gaps(F.col("entries"), width, empty_cell).alias("cells"),
-        F.array_size("entries").cast("long").alias("present"),
+        .agg(cells.alias("cells"), F.count("*").alias("present"))
     )
-    return Matrix(dense, columns)
+    return Matrix(matrix, columns)
+
+
+def cells_by_place(place: Column, number: Column, width: int, repeats: bool = False) -> Column:
+    """An aggregate that puts each row's number at its place in an array of ``width`` cells.
+
+    Unfilled cells are null, and rows without a place are ignored. A group must have one row per
+    place, or with ``repeats`` a few equal ones, so it never holds much more than its result.
+    """
+    empty = F.lit(None).cast("double")
+
+    def fill_gaps(entries: Column) -> Column:
+        def after_gap(entry: Column, rank: Column) -> Column:
+            previous = F.coalesce(F.get(entries, rank - 1)["at"], F.lit(-1))
+            return F.array_append(F.array_repeat(empty, entry["at"] - previous - 1), entry["cell"])
+
+        padded = F.concat(F.flatten(F.transform(entries, after_gap)), F.array_repeat(empty, width))
+        return F.slice(padded, 1, width)
+
+    entry = F.struct(place.cast("int").alias("at"), number.cast("double").alias("cell"))
+    collect = F.collect_set if repeats else F.collect_list
+    return bind(F.sort_array(collect(F.when(place.isNotNull(), entry))), fill_gaps)
 
 
 def melt_long(
@@ -68,14 +79,3 @@ def melt_long(
     """One row per numeric cell outside the ``ids`` columns; missing cells stay, as null."""
     melted = rows.unpivot([column(key) for key in ids], None, name, value)
     return melted.withColumn(value, nan_to_null(value))
-
-
-def _fill_gaps(entries: Column, width: int, empty_cell: Column) -> Column:
-    """Turn sorted (at, cell) entries into a dense array in one pass."""
-
-    def after_gap(entry: Column, place: Column) -> Column:
-        previous = F.coalesce(F.get(entries, place - 1)["at"], F.lit(-1))
-        return F.array_append(F.array_repeat(empty_cell, entry["at"] - previous - 1), entry["cell"])
-
-    tail = F.array_repeat(empty_cell, width - 1 - F.element_at(entries, -1)["at"])
-    return F.concat(F.flatten(F.transform(entries, after_gap)), tail)

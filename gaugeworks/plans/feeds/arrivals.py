@@ -21,7 +21,9 @@ BLOCKED = "blocked"
 UNKNOWN_FEED = "unknown_feed"
 
 
-def single_upload(spark: SparkSession, upload_id: int | None = None, **parameters: str):
+def single_upload(
+    spark: SparkSession, upload_id: int | None = None, **parameters: str
+) -> DataFrame:
     """A table of one upload, given by its ``PARAMETERS``.
 
     Without an id it gets one derived from them, so that a repeated call is a repeated delivery.

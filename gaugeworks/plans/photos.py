@@ -36,7 +36,9 @@ def pixel_table_from_folder(spark: SparkSession, folder: str, rejected_path: str
     return pixel_table(read_image_folder(spark, folder), rejected_path)
 
 
-def make_previews(images: DataFrame, output: str, edits: Sequence[Edit] = PREVIEW_EDITS):
+def make_previews(
+    images: DataFrame, output: str, edits: Sequence[Edit] = PREVIEW_EDITS
+) -> DataFrame:
     """Apply the edits in turn and write each result as ``<output>/previews/<path>.png``.
 
     Files that are no photos are listed in ``<output>/rejected``. Returns each preview's

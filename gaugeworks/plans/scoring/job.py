@@ -73,7 +73,9 @@ class ScoringResult(NamedTuple):
     problems: DataFrame
 
 
-def run_scoring(raw: DataFrame, setup: ScoringSetup, output: str, strict: bool = False):
+def run_scoring(
+    raw: DataFrame, setup: ScoringSetup, output: str, strict: bool = False
+) -> ScoringResult:
     """Score measurements and write ``problems``, ``predictions`` and ``reports`` below ``output``.
 
     A strict run stops on any problem before it writes a report. After a stop, run it again.

@@ -1,14 +1,22 @@
 """The hand-kept list of models, with the ordered inputs and outputs of each."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.basic import constant
+from gaugeworks.functions.numbers import nan_to_null
 from gaugeworks.functions.text import split_limit
+from gaugeworks.operators.ordering import sort_rows
 from gaugeworks.plans.scoring.classes import Classifier
-from gaugeworks.plans.scoring.preparation import entity_values
+from gaugeworks.plans.scoring.preparation import (
+    FeatureLayout,
+    distinct_keys,
+    entity_values,
+    value_at,
+)
 from gaugeworks.workspace import collect_small, local_table
 
 
@@ -31,64 +39,67 @@ def parse_manifest(lines: DataFrame) -> DataFrame:
 
     A name that is listed again takes its last definition and keeps its first ``position``.
     """
-    defined = lines.dropna(subset=["model_name", "inputs", "outputs"]).groupBy("model_name")
-    models = defined.agg(
-        F.min("line_no").alias("first_line"),
-        *[split_limit(F.max_by(name, "line_no"), ",").alias(name) for name in ("inputs", "outputs")],
-    )
-    in_order = sorted(collect_small(models, "models"), key=lambda model: model["first_line"])
-    return local_table(
-        lines.sparkSession,
-        [
-            (name, position, inputs, outputs, len(inputs), len(outputs))
-            for position, (name, _, inputs, outputs) in enumerate(in_order, 1)
-        ],
-        "model_name string, position int, inputs array<string>, outputs array<string>, "
-        "input_count int, output_count int",
+    return sort_rows(_definitions(lines), ["first_line"]).select(
+        "model_name",
+        F.col("position").cast("int"),
+        "inputs",
+        "outputs",
+        F.array_size("inputs").alias("input_count"),
+        F.array_size("outputs").alias("output_count"),
     )
 
 
 def read_specs(lines: DataFrame) -> list[ModelSpec]:
-    """The models of a manifest in order of position."""
-    models = sorted(collect_small(parse_manifest(lines), "models"), key=lambda m: m["position"])
+    """The models of :func:`parse_manifest`, in order of position."""
+    models = sorted(collect_small(_definitions(lines), "models"), key=lambda m: m["first_line"])
     return [ModelSpec(model["model_name"], model["inputs"], model["outputs"]) for model in models]
 
 
-def distinct_keys(lists: Iterable[Sequence[str]]) -> list[str]:
-    """The feature keys of several lists, each once, in order of first mention."""
-    return list(dict.fromkeys(key for keys in lists for key in keys))
-
-
-def input_vector(spec: ModelSpec) -> Column:
-    """A model's inputs in order, from an entity's ``values``; null where one is absent."""
-    values = F.col("values")
-    return F.array(*[values[key] for key in spec.inputs])
+def with_input_vectors(
+    entities: DataFrame, specs: Sequence[ModelSpec], layout: FeatureLayout
+) -> DataFrame:
+    """One row per entity and model, with ``model_name`` and the array ``input_values``."""
+    models = constant(
+        [{"model_name": spec.name, "_slots": layout.slots(spec.inputs)} for spec in specs],
+        "array<struct<model_name: string, _slots: array<int>>>",
+    )
+    per_model = entities.select("*", F.inline(models))
+    return per_model.withColumn("input_values", F.transform("_slots", value_at)).drop("_slots")
 
 
 def gather_inputs(raw: DataFrame, classifier: Classifier, specs: Sequence[ModelSpec]) -> DataFrame:
     """``input_values`` for every entity and model, also where the entity has none of them."""
-    entities = entity_values(raw, classifier, distinct_keys(spec.inputs for spec in specs))
-    vectors = F.array(*[F.struct(F.lit(spec.name), input_vector(spec)) for spec in specs])
-    named = vectors.cast("array<struct<model_name: string, input_values: array<double>>>")
-    return entities.select("entity", F.inline(named))
+    layout = FeatureLayout(spec.inputs for spec in specs)
+    return with_input_vectors(entity_values(raw, classifier, layout), specs, layout).drop("values")
 
 
 def input_coverage(raw: DataFrame, classifier: Classifier, specs: Sequence[ModelSpec]) -> DataFrame:
     """Per listed input, how many entities hold it with a value, with a null, or not at all."""
-    entities = entity_values(raw, classifier, distinct_keys(spec.inputs for spec in specs))
-    # Every entity also counts under the null key, so the same pass gives the number of entities.
-    entries = F.array_append(F.map_entries("values"), F.lit(None))
-    per_key = entities.select(F.inline(entries)).groupBy("key").agg(F.count("*"), F.count("value"))
-    counts = {key: (held, filled) for key, held, filled in collect_small(per_key, "model inputs")}
-    total, _ = counts.get(None, (0, 0))
-    rows = []
-    for spec in specs:
-        for index, key in enumerate(spec.inputs):
-            held, filled = counts.get(key, (0, 0))
-            rows.append((spec.name, index, key, filled, held - filled, total - held))
-    return local_table(
-        raw.sparkSession,
-        rows,
-        "model_name string, input_index int, feature_key string, "
-        "with_value bigint, with_null bigint, absent bigint",
+    layout = FeatureLayout(spec.inputs for spec in specs)
+    inputs = [
+        (slot, spec.name, index, spec.inputs[index])
+        for spec in specs
+        for index, slot in enumerate(layout.slots(spec.inputs))
+    ]
+    schema = "slot int, model_name string, input_index int, feature_key string"
+    counts = (
+        entity_values(raw, classifier, layout)
+        .select(F.posexplode("values").alias("slot", "cell"))
+        .groupBy("slot")
+        .agg(
+            F.count(nan_to_null("cell")).alias("with_value"),
+            F.count_if(F.isnan("cell")).alias("with_null"),
+            F.count_if(F.isnull("cell")).alias("absent"),
+        )
+    )
+    listed = local_table(raw.sparkSession, inputs, schema)
+    return listed.join(counts, "slot", "left").drop("slot").fillna(0)
+
+
+def _definitions(lines: DataFrame) -> DataFrame:
+    complete = lines.dropna(subset=["model_name", "inputs", "outputs"])
+    return complete.groupBy("model_name").agg(
+        F.min("line_no").alias("first_line"),
+        split_limit(F.max_by("inputs", "line_no"), ",").alias("inputs"),
+        split_limit(F.max_by("outputs", "line_no"), ",").alias("outputs"),
     )

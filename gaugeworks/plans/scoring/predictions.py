@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.basic import constant
 from gaugeworks.functions.numbers import nan_to_null
 from gaugeworks.models.base import Model
 from gaugeworks.models.metrics import regression_metrics
@@ -13,8 +15,14 @@ from gaugeworks.models.registry import ModelSource, ModelUnavailable
 from gaugeworks.operators.joins import lookup_join
 from gaugeworks.operators.ordering import keep_first
 from gaugeworks.plans.scoring.classes import Classifier
-from gaugeworks.plans.scoring.manifest import ModelSpec, distinct_keys, input_vector
-from gaugeworks.plans.scoring.preparation import entity_values
+from gaugeworks.plans.scoring.manifest import ModelSpec
+from gaugeworks.plans.scoring.preparation import (
+    FeatureLayout,
+    distinct_keys,
+    entity_values,
+    holds_key_at,
+    value_at,
+)
 from gaugeworks.workspace import local_table
 
 FOUND = "found"
@@ -39,7 +47,9 @@ class ModelSet:
     skipped: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def load(cls, specs: Sequence[ModelSpec], source: ModelSource, version: int | str = 1):
+    def load(
+        cls, specs: Sequence[ModelSpec], source: ModelSource, version: int | str = 1
+    ) -> "ModelSet":
         """Load each model in one version: a number, or the name of a stage."""
         models, skipped = [], {}
         for spec in specs:
@@ -57,31 +67,34 @@ class ModelSet:
         """All outputs, each once, in the order in which reports list them."""
         return distinct_keys(listed.spec.outputs for listed in self.models)
 
+    @cached_property
+    def layout(self) -> FeatureLayout:
+        """The slots of all inputs and outputs."""
+        return FeatureLayout(listed.spec.keys for listed in self.models)
+
     def score(self, raw: DataFrame, classifier: Classifier) -> DataFrame:
         """:meth:`predict` for raw measurements."""
-        keys = distinct_keys(listed.spec.keys for listed in self.models)
-        return self.predict(entity_values(raw, classifier, keys))
+        return self.predict(entity_values(raw, classifier, self.layout))
 
     def predict(self, entities: DataFrame) -> DataFrame:
-        """One row per entity, model and output, from each entity's map of ``values``.
+        """One row per entity, model and output, from each entity's ``values`` in the layout.
 
         Besides the ``prediction`` a row tells whether the entity holds that output (``found``),
         its own value for it (``observed``), the output's ``line`` in a report, and whether this
         is the last model to give the output (``is_final``).
         """
-        kept = [name for name in entities.columns if name != "values"]
+        kept = entities.columns
         results = [f"_predictions_{index}" for index in range(len(self.models))]
         for listed, result in zip(self.models, results):
-            with_inputs = entities.withColumn("_inputs", input_vector(listed.spec))
-            entities = listed.model.apply(with_inputs, "_inputs", result)
-        predictions = F.concat(F.array().cast("array<double>"), *results)
-        outputs, key = self._output_table(entities.sparkSession), F.col("feature_key")
+            slots = constant(self.layout.slots(listed.spec.inputs), "array<int>")
+            entities = listed.model.apply(entities, F.transform(slots, value_at), result)
+        predictions = F.concat(constant([], "array<double>"), *results)
+        slot = F.col("slot")
         return (
-            entities.select(*kept, "values", F.posexplode(predictions).alias("slot", "prediction"))
-            .join(F.broadcast(outputs), "slot")
-            .withColumn("found", F.array_contains(F.map_keys("values"), key))
-            .withColumn("observed", F.col("values")[key])
-            .drop("slot", "values")
+            entities.select(*kept, F.posexplode(predictions).alias("output_no", "prediction"))
+            .join(F.broadcast(self._output_table(entities.sparkSession)), "output_no")
+            .withColumns({"found": holds_key_at(slot), "observed": value_at(slot)})
+            .drop("output_no", "slot", "values")
         )
 
     def _output_table(self, spark: SparkSession) -> DataFrame:
@@ -91,16 +104,16 @@ class ModelSet:
             for listed in self.models
             for index, key in enumerate(listed.spec.outputs)
         ]
-        last_slot = {key: slot for slot, (*_, key) in enumerate(outputs)}
+        final = {key: number for number, (*_, key) in enumerate(outputs)}
         line = {key: number for number, key in enumerate(self.outputs, 1)}
         return local_table(
             spark,
             [
-                (slot, *output, key, last_slot[key] == slot, line[key])
-                for slot, (*output, key) in enumerate(outputs)
+                (number, *output, key, *self.layout.slots([key]), final[key] == number, line[key])
+                for number, (*output, key) in enumerate(outputs)
             ],
-            "slot int, model_name string, version bigint, input_count int, output_index int, "
-            "feature_key string, is_final boolean, line int",
+            "output_no int, model_name string, version bigint, input_count int, output_index int, "
+            "feature_key string, slot int, is_final boolean, line int",
         )
 
 

@@ -1,17 +1,19 @@
 """One number per entity and feature key: the preparation that scoring and training share."""
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.numbers import nan_to_null
 from gaugeworks.operators.ordering import keep_first
-from gaugeworks.operators.reshape import Matrix, pivot_matrix, pivot_to_map
+from gaugeworks.operators.reshape import Matrix, cells_by_place, pivot_matrix, pivot_wide
 from gaugeworks.plans.measurements import clean_numeric_values, entity, is_non_number, number
 from gaugeworks.plans.scoring.classes import Classifier
 from gaugeworks.sources.versioned import VersionedTable, save_table
-from gaugeworks.workspace import materialize
+from gaugeworks.workspace import local_table, materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,44 @@ class StrictRunStopped(ValueError):
     """A strict run met problems; they are all in the run's problem report."""
 
 
+class FeatureLayout:
+    """A slot for each of some feature keys, so that an entity's values fit into one short array.
+
+    In such an array of ``values``, null means that the entity lacks the key, and NaN that it holds
+    the key without a number.
+    """
+
+    def __init__(self, key_lists: Iterable[Sequence[str]]):
+        self._slots = {key: slot for slot, key in enumerate(distinct_keys(key_lists))}
+
+    def slots(self, keys: Iterable[str]) -> list[int]:
+        return [self._slots[key] for key in keys]
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """``feature_key`` and ``slot``, ready to broadcast since the keys come from settings."""
+        return F.broadcast(local_table(spark, self._slots.items(), "feature_key string, slot int"))
+
+    def collect_values(self, value: Column, slot: Column, repeats: bool = False) -> Column:
+        """The aggregate that builds ``values`` from an entity's rows, one per slot."""
+        held = F.coalesce(value, F.lit(math.nan))
+        return cells_by_place(slot, held, len(self._slots), repeats).alias("values")
+
+
+def distinct_keys(key_lists: Iterable[Sequence[str]]) -> list[str]:
+    """The feature keys of several lists, each once, in order of first mention."""
+    return list(dict.fromkeys(key for keys in key_lists for key in keys))
+
+
+def value_at(slot: Column) -> Column:
+    """The number in one slot of an entity's ``values``, or null."""
+    return nan_to_null(F.get("values", slot))
+
+
+def holds_key_at(slot: Column) -> Column:
+    """Whether the entity has that slot's key, with or without a number."""
+    return F.get("values", slot).isNotNull()
+
+
 def keyed_values(raw: DataFrame, classifier: Classifier) -> DataFrame:
     """``entity``, ``feature_key``, ``value`` and ``row_order`` of all wanted rows, repeats too.
 
@@ -34,22 +74,30 @@ def keyed_values(raw: DataFrame, classifier: Classifier) -> DataFrame:
     return wanted.select(entity(), key, number().alias("value"), "row_order")
 
 
-def prepare(raw: DataFrame, classifier: Classifier, keys: Sequence[str] | None = None):
-    """The first of the :func:`keyed_values` per entity and feature key, even if its value is null.
+def prepare(raw: DataFrame, classifier: Classifier) -> DataFrame:
+    """The first of the :func:`keyed_values` per entity and feature key, even if it is null."""
+    return keep_first(keyed_values(raw, classifier), ["entity", "feature_key"], "row_order")
 
-    If ``keys`` is given, an entity's other rows shrink to one with a null key before the shuffle,
-    which is all it takes to know that the entity exists.
-    """
-    values = keyed_values(raw, classifier)
-    if keys is not None:
-        key = F.col("feature_key")
-        values = values.withColumn("feature_key", F.when(key.isin(list(keys)), key))
-    return keep_first(values, ["entity", "feature_key"], "row_order")
 
+def entity_values(raw: DataFrame, classifier: Classifier, layout: FeatureLayout) -> DataFrame:
+    """The result of :func:`prepare` as one row per ``entity``, with the ``values`` of a layout.
 
-def entity_values(raw: DataFrame, classifier: Classifier, keys: Sequence[str]) -> DataFrame:
-    """One row per ``entity`` with ``values``: a map of those of the keys that it holds."""
-    return pivot_to_map(prepare(raw, classifier, keys), "entity", "feature_key", "value", keys)
+    An entity's other rows shrink to a single one before the shuffle, which is all it takes to
+    know that the entity exists.
+    """
+    slots = layout.table(raw.sparkSession)
+    placed = keyed_values(raw, classifier).join(slots, "feature_key", "left").drop("feature_key")
+    firsts = keep_first(placed, ["entity", "slot"], "row_order")
+    return firsts.groupBy("entity").agg(layout.collect_values(F.col("value"), F.col("slot")))
+
+
+def pivot_features(raw: DataFrame, classifier: Classifier, columns: Mapping[str, str]) -> DataFrame:
+    """One row per entity; ``columns`` maps each new column to the feature key that fills it."""
+    key = F.col("feature_key")
+    listed = F.when(key.isin(list(columns.values())), key)
+    narrowed = keyed_values(raw, classifier).withColumn("feature_key", listed)
+    firsts = keep_first(narrowed, ["entity", "feature_key"], "row_order")
+    return pivot_wide(firsts, "entity", "feature_key", "value", columns)
 
 
 def write_feature_matrix(raw: DataFrame, classifier: Classifier, output: str) -> Matrix:

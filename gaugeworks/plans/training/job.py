@@ -22,7 +22,7 @@ from gaugeworks.plans.training.matrix import (
 )
 from gaugeworks.plans.training.studies import importance_table
 from gaugeworks.sources.versioned import save_table
-from gaugeworks.workspace import local_table, materialize
+from gaugeworks.workspace import local_table, materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +52,11 @@ def train_prune_refit(
     """
     spark = matrix.sparkSession
     rows = materialize(spec.split_rows(matrix))
-    export_rows(rows.drop("split"), f"{output}/rows")
-    save_table(_profile(rows, [*spec.inputs, spec.label]), f"{output}/profile", "csv")
-
-    first = spec.fit_trees(rows)
+    first, *_ = side_by_side(
+        lambda: spec.fit_trees(rows),
+        lambda: export_rows(rows.drop("split"), f"{output}/rows"),
+        lambda: save_table(_profile(rows, [*spec.inputs, spec.label]), f"{output}/profile", "csv"),
+    )
     if first is None:
         log.warning("There are no training rows, so %s was not trained", name)
         return TrainingResult(local_table(spark, [], _PREDICTIONS_SCHEMA), None)

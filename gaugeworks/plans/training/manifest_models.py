@@ -14,13 +14,20 @@ from gaugeworks.models.metrics import regression_metrics
 from gaugeworks.models.preparation import SEED, TEST_SHARE, train_test_split
 from gaugeworks.models.registry import ModelRegistry
 from gaugeworks.plans.scoring.classes import Classifier
-from gaugeworks.plans.scoring.manifest import ModelSpec, distinct_keys, input_vector
-from gaugeworks.plans.scoring.preparation import entity_values
+from gaugeworks.plans.scoring.manifest import ModelSpec, with_input_vectors
+from gaugeworks.plans.scoring.preparation import (
+    FeatureLayout,
+    distinct_keys,
+    entity_values,
+    value_at,
+)
 from gaugeworks.plans.training.matrix import held_out_side, training_side
 from gaugeworks.sources.versioned import save_table
 from gaugeworks.workspace import local_table, materialize
 
-Fits = Mapping[tuple[str, str], LinearFit]
+# A model's name and one of its outputs.
+Target = tuple[str, str]
+Fits = Mapping[Target, LinearFit]
 
 
 def train_listed_models(
@@ -40,9 +47,10 @@ def train_listed_models(
     """
     spark = raw.sparkSession
     targets = [(spec.name, key) for spec in specs for key in distinct_keys([spec.outputs])]
-    entities = entity_values(raw, classifier, distinct_keys(spec.keys for spec in specs))
-    split = entities.withColumn("split", train_test_split("entity", test_share, seed))
-    samples = materialize(_samples(split, specs, targets))
+    layout = FeatureLayout(spec.keys for spec in specs)
+    entities = entity_values(raw, classifier, layout)
+    split = materialize(entities.withColumn("split", train_test_split("entity", test_share, seed)))
+    samples = _samples(split, specs, targets, layout)
     fits = {targets[fit]: found for fit, found in fit_linear_by_key(training_side(samples)).items()}
 
     predictions = save_table(_predict(samples, fits), f"{output}/predictions")
@@ -56,19 +64,23 @@ def train_listed_models(
     return predictions.drop("input_count")
 
 
-def _samples(entities: DataFrame, specs: Sequence[ModelSpec], targets: Sequence[tuple[str, str]]):
+def _samples(
+    entities: DataFrame,
+    specs: Sequence[ModelSpec],
+    targets: Sequence[Target],
+    layout: FeatureLayout,
+) -> DataFrame:
     """One row per target and usable entity: the target's number ``fit``, features and label."""
-    numbered = [(fit, *target) for fit, target in enumerate(targets)]
-    schema = "fit bigint, model_name string, feature_key string"
-    vectors = F.array(*[F.struct(F.lit(spec.name), input_vector(spec)) for spec in specs])
-    named = vectors.cast("array<struct<model_name: string, features: array<double>>>")
+    numbered = [(fit, name, key, *layout.slots([key])) for fit, (name, key) in enumerate(targets)]
+    schema = "fit bigint, model_name string, feature_key string, slot int"
     return (
-        entities.select("*", F.inline(named))
+        with_input_vectors(entities, specs, layout)
+        .withColumnRenamed("input_values", "features")
         .where(all_finite("features"))
         .join(F.broadcast(local_table(entities.sparkSession, numbered, schema)), "model_name")
-        .withColumn("label", F.col("values")[F.col("feature_key")])
+        .withColumn("label", value_at(F.col("slot")))
         .where(F.col("label").isNotNull())
-        .drop("values")
+        .drop("values", "slot")
     )
 
 

@@ -37,7 +37,9 @@ def least_squares_terms(matrix: DataFrame, spec: TrainingSpec) -> DataFrame:
     return local_table(matrix.sparkSession, terms, "term string, coefficient double")
 
 
-def train_all_targets(matrix: DataFrame, registry: ModelRegistry, name: str, spec: TrainingSpec):
+def train_all_targets(
+    matrix: DataFrame, registry: ModelRegistry, name: str, spec: TrainingSpec
+) -> DataFrame:
     """Fit and save one model for all targets; one row per complete row and ``target``."""
     rows = materialize(spec.split_rows(matrix))
     model = spec.fit_trees(rows, outputs=spec.targets)
@@ -55,7 +57,9 @@ def train_all_targets(matrix: DataFrame, registry: ModelRegistry, name: str, spe
     return long_rows.select(KEY, "target", "split", "label", "prediction")
 
 
-def importance_table(spark: SparkSession, model: BoostedModel | None, threshold: float):
+def importance_table(
+    spark: SparkSession, model: BoostedModel | None, threshold: float
+) -> DataFrame:
     """A model's inputs by falling ``importance``, with those below the threshold ``pruned``."""
     shares = model.importances() if model else {}
     rows = [

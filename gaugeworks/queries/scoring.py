@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.models.registry import PRODUCTION, CoefficientTable
 from gaugeworks.operators.ordering import union_last_wins
-from gaugeworks.operators.reshape import pivot_wide
 from gaugeworks.plans.scoring import manifest, preparation
 from gaugeworks.plans.scoring.classes import Classifier
 from gaugeworks.plans.scoring.job import ScoringSetup, run_scoring
@@ -67,8 +66,7 @@ def pivot_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_listed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per file with a named column for each of the ``LISTED_FEATURES``."""
     raw, classifier = _measurements(spark, data_dir), load_classifier(spark, data_dir)
-    prepared = preparation.prepare(raw, classifier, list(LISTED_FEATURES.values()))
-    return pivot_wide(prepared, "entity", "feature_key", "value", LISTED_FEATURES)
+    return preparation.pivot_features(raw, classifier, LISTED_FEATURES)
 
 
 def parse_model_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

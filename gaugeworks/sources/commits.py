@@ -8,6 +8,7 @@ import json
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -56,7 +57,7 @@ class CommitLog:
     def _exists(self, number: int) -> bool:
         return self._files.exists(self._record(number))
 
-    def _record(self, number: int):
+    def _record(self, number: int) -> JavaObject:
         return self._path(self._folder, f"{number:010d}.json")
 
 
@@ -76,9 +77,9 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
 
-def _file_system(spark: SparkSession, path: str):
+def _file_system(spark: SparkSession, path: str) -> JavaObject:
     return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -19,7 +19,9 @@ def read_csv_inferred(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).csv(paths, inferSchema=True)
 
 
-def export_csv(rows: DataFrame, path: str, index: str | None = None, with_index: bool = True):
+def export_csv(
+    rows: DataFrame, path: str, index: str | None = None, with_index: bool = True
+) -> VersionedTable:
     """Replace the export at ``path`` with header CSV files and return its table.
 
     The ``index`` column comes first, or is left out if ``with_index`` is false.
@@ -77,7 +79,9 @@ def parse_csv_contents(
     return with_field_texts(split, fields, null_tokens).drop("_fields")
 
 
-def with_field_texts(rows: DataFrame, fields: dict[str, Column], null_tokens: Sequence[str]):
+def with_field_texts(
+    rows: DataFrame, fields: dict[str, Column], null_tokens: Sequence[str]
+) -> DataFrame:
     """Add raw CSV fields as columns: unquoted, and null where they equal a placeholder."""
     texts = rows.withColumns({name: csv_text.unquote_field(raw) for name, raw in fields.items()})
     return texts.withColumns({name: null_if_sentinel(name, *null_tokens) for name in fields})

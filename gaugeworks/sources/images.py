@@ -81,12 +81,12 @@ def _read_through_copies(paths: DataFrame, root: str) -> DataFrame:
     return lookup_join(images, copies, ["copy"], "inner").drop("copy")
 
 
-def _decoder(decode: Callable[[pa.Array], pa.Array]):
+def _decoder(decode: Callable[[pa.Array], pa.Array]) -> Callable[..., Column]:
     # Spark would otherwise decode once more for each filter on the result.
     return F.arrow_udf(decode, _GRID_TYPE).asNondeterministic()
 
 
-def _encoder(encode: Callable[[np.ndarray], bytes]):
+def _encoder(encode: Callable[[np.ndarray], bytes]) -> Callable[..., Column]:
     def encode_all(grids: pa.Array) -> pa.Array:
         files = [None if rgb is None else encode(rgb) for rgb in _from_grids(grids)]
         return pa.array(files, pa.binary())

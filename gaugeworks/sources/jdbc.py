@@ -7,9 +7,11 @@ an append reaches its table from a side table, in one transaction.
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import closing
+from typing import Any
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -125,7 +127,7 @@ class Database:
     def _connections_for(self, rows: int) -> int:
         return max(1, min(self.connections, math.ceil(rows / _ROWS_PER_CONNECTION)))
 
-    def _dialect(self):
+    def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
 
     def _transaction(self, statements: tuple[str, ...]) -> None:
@@ -143,7 +145,7 @@ class Database:
                 connection.rollback()
                 raise
 
-    def _guarded(self, action, *args, **kwargs):
+    def _guarded(self, action: Callable, *args, **kwargs) -> Any:
         try:
             return action(*args, **kwargs)
         except (Py4JJavaError, PySparkException) as error:

@@ -133,7 +133,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file", record_number).agg(record).toDF("file", "number", "record")
 
 
-def _running(lines: DataFrame, name: str, value: Column, aggregate: Callable, combine: Callable):
+def _running(
+    lines: DataFrame, name: str, value: Column, aggregate: Callable, combine: Callable
+) -> DataFrame:
     """Aggregate a count over all earlier lines of the file: within blocks, then across them."""
 
     def earlier(source: Column, keys: list[str], order: str) -> Column:
@@ -154,7 +156,9 @@ def _require_closed_quotes(lines: DataFrame, open_after: Column) -> None:
         raise ValueError(f"A quote stays open in {unclosed['file']}")
 
 
-def _find_columns(headers: DataFrame, columns: Sequence[str], aliases: Mapping[str, str]):
+def _find_columns(
+    headers: DataFrame, columns: Sequence[str], aliases: Mapping[str, str]
+) -> DataFrame:
     """Per file the ``_places`` of the wanted columns among its fields."""
 
     def plain(name: Column) -> Column:

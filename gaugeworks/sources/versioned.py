@@ -146,7 +146,9 @@ def save_table(
     return table.read()
 
 
-def _layout(schema: StructType, file_format: str = "parquet", partition_by: Sequence[str] = ()):
+def _layout(
+    schema: StructType, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> dict:
     return {
         "segments": {},
         "format": file_format,

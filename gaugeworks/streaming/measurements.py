@@ -24,7 +24,9 @@ def feature_statistics_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, ["feature"], revision="n")
 
 
-def start_feature_statistics(measurements: DataFrame, path: str, schedule: Schedule):
+def start_feature_statistics(
+    measurements: DataFrame, path: str, schedule: Schedule
+) -> StreamingQuery:
     """Keep the :func:`feature_statistics_table` at ``path`` up to date."""
     statistics = feature_numbers(measurements).groupBy("feature").agg(*moments("number"))
     table = feature_statistics_table(measurements.sparkSession, path)
@@ -36,7 +38,7 @@ def daily_counts_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, ["machine", "day"], revision="rows_seen")
 
 
-def start_daily_counts(measurements: DataFrame, path: str, schedule: Schedule):
+def start_daily_counts(measurements: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
     """Keep the :func:`daily_counts_table` at ``path`` up to date."""
     day = parse_timestamp("last_write_time").cast("date").alias("day")
     counts = measurements.groupBy(machine(), day).agg(

@@ -52,11 +52,11 @@ def _report_table(spark: SparkSession, path: str) -> UpsertTable:
 def _key_places(spark: SparkSession, models: ModelSet) -> DataFrame:
     """Where each model's state keeps each of its keys; no larger than the manifest."""
     places = [
-        (key, listed.spec.name, place)
+        (key, listed.spec.name, place, *models.layout.slots([key]))
         for listed in models.models
         for place, key in enumerate(listed.spec.keys)
     ]
-    schema = "feature_key string, model_name string, place int"
+    schema = "feature_key string, model_name string, place int, slot int"
     return F.broadcast(local_table(spark, places, schema))
 
 
@@ -71,14 +71,14 @@ def _rescore(changed: DataFrame, setup: ScoringSetup) -> DataFrame:
     A row's revision is the number of measurements its model has seen. A model that this batch
     did not touch gives revision 0, which stands only for as long as it has seen none at all.
     """
-    held = F.when(F.col("cell.seen"), F.struct("feature_key", "cell.value"))
+    held_slot = F.when(F.col("cell.seen"), F.col("slot"))
     touched = F.when(F.col("model_name").isNotNull(), F.struct("model_name", "rows_seen"))
     entities = (
         changed.select("*", F.posexplode("cells").alias("place", "cell"))
         .join(_key_places(changed.sparkSession, setup.models), ["model_name", "place"], "left")
         .groupBy("entity")
         .agg(
-            F.map_from_entries(F.collect_set(held)).alias("values"),
+            setup.models.layout.collect_values(F.col("cell.value"), held_slot, repeats=True),
             F.map_from_entries(F.collect_set(touched)).alias("revisions"),
         )
     )

@@ -5,22 +5,31 @@ Everything is kept in the shared folder that the cluster names in ``spark.checkp
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SMALL_TABLE_ROWS = 100_000
 
+_STEPS_AT_ONCE = 8
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder inside ``spark.checkpoint.dir``.
 
@@ -72,6 +81,17 @@ def checkpoint_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFram
     return checkpoint(observed), observation.get
 
 
+def side_by_side(*steps: Callable[[], Any]) -> list:
+    """Run independent steps at the same time, so that one's short jobs fill another's gaps.
+
+    Waits for all of them and returns their results, or raises the first step's error.
+    """
+    in_this_session = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        running = [pool.submit(in_this_session(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def collect_small(rows: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
     """All rows of a table of settings. One that outgrew ``limit`` is an error, never cut short."""
     collected = rows.limit(limit + 1).collect()
@@ -80,7 +100,9 @@ def collect_small(rows: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) ->
     return collected
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType):
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A frame of a few tuples that lives in the plan itself, so Spark knows its exact size."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

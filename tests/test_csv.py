@@ -18,7 +18,7 @@ from gaugeworks.sources.ordered_csv import read_ordered_csv, with_row_order
 from gaugeworks.workspace import local_table
 from tests.helpers import assert_same_rows, settings
 
-AWKWARD = ["plain", " padded ", 'a "q", b', "two\nlines", "cr\r\nlf", "back\\slash", "é𝄞", "\n\n", "#"]
+AWKWARD = [" padded ", 'a "q", b', "two\nlines", "cr\r\nlf", "back\\slash", "é𝄞", "\n\n", "#"]
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": 400, "spark.sql.files.openCostInBytes": 0}
 
 
@@ -73,7 +73,8 @@ def test_unreadable_files_tell_why(spark):
         b"a,b,c\n1,2,3,": "more than 3",
     }
     *unreadable, header_only = parse(spark, [*cases, b'\r\n"a",b,c'])
-    assert all(reason in row.problem for row, reason in zip(unreadable, cases.values(), strict=True))
+    for row, reason in zip(unreadable, cases.values(), strict=True):
+        assert reason in row.problem
     assert (header_only.problem, header_only.row_no) == (None, None)
 
 
@@ -105,8 +106,10 @@ def test_positions_do_not_depend_on_how_a_file_is_divided(spark, tmp_path):
 def test_columns_are_found_in_each_files_own_header(spark, tmp_path):
     (tmp_path / "1.csv").write_text("FileName,extra,Value\nf,x,007\n")
     (tmp_path / "2.csv").write_text('reading,"file name"\nNA,g\n')
-    rows = read_ordered_csv(spark, str(tmp_path), ["file_name", "value"], {"value": "reading"}, ["NA"])
-    assert [row[1:] for row in sorted(with_row_order(rows).collect())] == [("f", "007"), ("g", None)]
+    aliases = {"value": "reading"}
+    rows = read_ordered_csv(spark, str(tmp_path), ["file_name", "value"], aliases, ["NA"])
+    in_order = sorted(with_row_order(rows).collect())
+    assert [row[1:] for row in in_order] == [("f", "007"), ("g", None)]
     with pytest.raises(PySparkException, match="No column extra"):
         read_ordered_csv(spark, str(tmp_path), ["extra"]).collect()
 

@@ -21,8 +21,10 @@ PATHS = ["", "a", "\\", "d:\\x\\m\\f.alg", "\\\\host\\a\\b\\c\\é𝄞", "a\\\\b\
 
 @pytest.mark.parametrize("ansi", [True, False])
 def test_parse_number(spark, ansi):
-    good = {"-4": -4, "+.5": 0.5, "2E-1": 0.2, "7.": 7, "\u2003 1.5\t\n": 1.5, "\xa01e308\x85": 1e308}
-    bad = [None, "", ".", "NaN", "Infinity", "1e999", "9" * 400, "1.5d", "0x1F", "1 2", "١", "\x1f1"]
+    good = {"-4": -4, "+.5": 0.5, "2E-1": 0.2, "7.": 7}
+    good |= {"\u2003 1.5\t\n": 1.5, "\xa01e308\x85": 1e308}
+    bad = [None, "", ".", "NaN", "Infinity", "1e999", "9" * 400]
+    bad += ["1.5d", "0x1F", "1 2", "١", "\x1f1"]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = evaluate(spark, numbers.parse_number("v"), [*good, *bad])
     assert parsed == [*good.values(), *[None] * len(bad)]

@@ -22,10 +22,9 @@ FEW_TREES = BoostingSettings(trees=2, depth=2)
 def test_metrics_of_a_hand_worked_example(spark):
     pairs = [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("a", 4, 6), ("a", None, 9), ("b", 0, 1)]
     rows = local_table(spark, pairs, "model string, label double, prediction double")
-    assert_same_rows(
-        regression_metrics(rows, 1, ["model"]),
-        [("a", 4, 1.0, 1.0, 0.125, 0.2, -0.2, 100.0), ("b", 1, 1.0, 1.0, 2.0**52, None, None, None)],
-    )
+    worked = ("a", 4, 1.0, 1.0, 0.125, 0.2, -0.2, 100.0)
+    undefined = ("b", 1, 1.0, 1.0, 2.0**52, None, None, None)
+    assert_same_rows(regression_metrics(rows, 1, ["model"]), [worked, undefined])
     adjusted = regression_metrics(rows.where("model = 'a'"), 1, adjust_for_rows=10).first()
     assert adjusted.adjusted_r2 == pytest.approx(0.1)
 
@@ -44,7 +43,8 @@ def test_least_squares_with_constant_dependent_and_far_off_inputs(spark):
 
 
 def test_least_squares_with_too_few_rows(spark):
-    rows = local_table(spark, [(1, 5, 2, 3), (2, 4, 7, 9)], "a double, b double, c double, y double")
+    schema = "a double, b double, c double, y double"
+    rows = local_table(spark, [(1, 5, 2, 3), (2, 4, 7, 9)], schema)
     assert fit_linear(rows.limit(0), ["a"], "y") is None
     assert fit_linear(rows.limit(1), ["a"], "y").intercepts == [3.0]
     exact = fit_linear(rows, ["a", "b", "c"], "y").predict(rows, ["p"])

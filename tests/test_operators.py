@@ -15,7 +15,8 @@ from tests.helpers import assert_same_rows
 
 
 def test_columns_with_dots_and_slashes_are_ordinary(spark):
-    rows = local_table(spark, [(1, 2.0, "x"), (2, math.nan, "y")], "a int, `b.c/d` double, e string")
+    schema = "a int, `b.c/d` double, e string"
+    rows = local_table(spark, [(1, 2.0, "x"), (2, math.nan, "y")], schema)
     assert columns.select_columns(rows, ["b.c/d", "a"]).columns == ["b.c/d", "a"]
     assert columns.drop_columns(rows, ["b.c/d", -1]).columns == ["a"]
     assert columns.rename_columns(rows, {"a": "e", "e": "a"}).columns == ["e", "b.c/d", "a"]
@@ -58,9 +59,10 @@ def hot_rows(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, no_broadcast, how):
-    lookup = local_table(spark, [(key, str(key)) for key in [None, *range(200)]], "key int, v string")
+    lookup = local_table(spark, [(k, str(k)) for k in [None, *range(200)]], "key int, v string")
     rows = hot_rows(spark)
-    assert_same_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
+    expected = rows.join(lookup, "key", how).collect()
+    assert_same_rows(lookup_join(rows, lookup, ["key"], how), expected)
 
 
 def test_salted_join_spreads_copies_of_a_hot_key(spark, no_broadcast, many_partitions):
@@ -91,15 +93,14 @@ def test_next_marked_row_is_found_across_ranges(spark, many_partitions):
     chance = random.Random(1)
     rows = [(chance.choice("aaaabc"), t // 2, chance.random() < 0.01) for t in range(1500)]
     table = local_table(spark, rows, "key string, time bigint, marked boolean")
-    expected = [
-        (*row, min((t for k, t, marked in rows if marked and k == row[0] and t > row[1]), default=None))
-        for row in rows
-    ]
+    later = [[t for k, t, marked in rows if marked and k == key and t > at] for key, at, _ in rows]
+    expected = [(*row, min(times, default=None)) for row, times in zip(rows, later)]
     assert_same_rows(ordering.with_next_marked(table, ["key"], "time", "marked", "next"), expected)
 
 
 def test_pivot_matrix_orders_names_by_code_point(spark):
-    cells = [("e", "b", 1.0), ("e", "B", None), ("f", "a.`/", 3.0), ("f", "𝄞", 4.0), ("g", "ﬁ", 5.0)]
+    cells = [("e", "b", 1.0), ("e", "B", None), ("f", "a.`/", 3.0)]
+    cells += [("f", "𝄞", 4.0), ("g", "ﬁ", 5.0)]
     rows = local_table(spark, cells, "entity string, name string, value double")
     matrix = reshape.pivot_matrix(rows, "entity", "name", "value")
     assert_same_rows(matrix.columns, zip(["B", "a.`/", "b", "ﬁ", "𝄞"], range(5)))

@@ -35,7 +35,8 @@ def edited(edit, *key) -> list[tuple]:
 @pytest.fixture(scope="module")
 def data(tmp_path_factory) -> str:
     contents = [bmp(picture, top_down=n == 2) for n, picture in enumerate(PICTURES)]
-    contents += [None, b"", b"BM is how this note begins" * 5, contents[1][:-1], bmp(PICTURES[1], bits=8)]
+    contents += [None, b"", b"BM is how this note begins" * 5]
+    contents += [contents[1][:-1], bmp(PICTURES[1], bits=8)]
     paths = [f"day {n % 2}/_shot{n}.bmp" for n in range(len(contents))]
     folder = tmp_path_factory.mktemp("photos")
     table = pd.DataFrame({"photo_id": range(len(paths)), "path": paths, "content": contents})
@@ -72,7 +73,8 @@ def test_previews_are_mirrored_and_halved(spark, data):
 
 def test_preview_files_read_back_without_loss(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    for name, content in {"a +%.bmp": bmp(PICTURES[1]), "_b": bmp(PICTURES[2]), "c.jpg": b""}.items():
+    files = {"a +%.bmp": bmp(PICTURES[1]), "_b": bmp(PICTURES[2]), "c.jpg": b""}
+    for name, content in files.items():
         (tmp_path / "in" / name).write_bytes(content)
     make_previews(read_image_folder(spark, f"{tmp_path}/in"), str(tmp_path), edits=[])
     assert_same_rows(VersionedTable(spark, f"{tmp_path}/rejected").read(), [("c.jpg",)])
@@ -90,7 +92,8 @@ def test_jpeg_files_are_decoded(spark, tmp_path):
     (tmp_path / "note.jpeg").write_text("no image")
     rejected = f"{tmp_path}-rejected"
     pixels = pixel_table_from_folder(spark, str(tmp_path), rejected).toPandas()
-    assert len(pixels) == 8 and np.allclose(pixels[["red", "green", "blue"]], [200, 100, 50], atol=3)
+    assert len(pixels) == 8
+    assert np.allclose(pixels[["red", "green", "blue"]], [200, 100, 50], atol=3)
     assert_same_rows(VersionedTable(spark, rejected).read(), [("note.jpeg",)])
 
 

@@ -65,7 +65,7 @@ def test_describe_is_exact(values, groups):
     assert_same_rows(quartiles.describe(values, "x", ["name"]), expected)
 
 
-def test_describe_is_exact_when_cells_must_be_divided_often(values, groups, monkeypatch, no_broadcast):
+def test_describe_is_exact_after_many_divisions(values, groups, monkeypatch, no_broadcast):
     monkeypatch.setattr(quartiles, "VALUES_LISTED_PER_CELL", 50)
     monkeypatch.setattr(quartiles, "PIECES_PER_CELL", 64)
     expected = [(name, *described(x)) for name, x in groups.items()]
@@ -84,7 +84,7 @@ def test_columns_of_an_empty_table_are_still_described(values):
 
 
 @pytest.mark.parametrize("cells_per_doubling", [256, 8])
-def test_trimming_is_exact_however_coarse_the_cells(values, groups, monkeypatch, cells_per_doubling):
+def test_trimming_is_exact_with_any_cells(values, groups, monkeypatch, cells_per_doubling):
     monkeypatch.setattr(trimming, "CELLS_PER_DOUBLING", cells_per_doubling)
     expected = [(name, *trimmed(x)) for name, x in groups.items()]
     assert_same_rows(trimming.trim_until_stable(values, "x", ["name"]), expected)

@@ -64,7 +64,8 @@ def test_late_rows_count_for_their_own_day(spark, raw, deliver):
 
 def test_reports_follow_late_rows_and_rows_for_single_models(spark, small_data, raw, deliver):
     setup = scoring.load_setup(spark, small_data)
-    drop = F.when(F.col("header_1") == "Tower", 2).otherwise(F.pmod(F.xxhash64("row_order"), F.lit(2)))
+    either = F.pmod(F.xxhash64("row_order"), F.lit(2))
+    drop = F.when(F.col("header_1") == "Tower", 2).otherwise(either)
     for number in range(3):
         rows = raw.where(drop == number)
         table = deliver(lambda stream, *where: start_scoring(stream, setup, *where), rows)

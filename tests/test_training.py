@@ -46,7 +46,7 @@ def written(spark, path) -> pd.DataFrame:
     return VersionedTable(spark, str(path)).read().toPandas()
 
 
-def test_the_split_is_fair_throughout_and_ignores_stored_order(spark, medium_data, matrix, complete):
+def test_the_split_is_fair_and_ignores_stored_order(spark, medium_data, matrix, complete):
     split = training.split_train_test(spark, medium_data).toPandas().sort_values("row_id")
     assert list(split.row_id) == sorted(complete.row_id)
     is_test = (split.split == "test").to_numpy()
@@ -63,11 +63,13 @@ def test_the_training_job(spark, matrix, complete, tmp_path):
     scores = [held_out_r2(rows, "first_prediction"), held_out_r2(rows)]
     assert len(rows) == len(written(spark, tmp_path / "rows")) == len(complete)
     assert min(scores) >= 0.7
-    assert list(written(spark, tmp_path / "metrics").sort_values("model").r2) == pytest.approx(scores)
+    metrics = written(spark, tmp_path / "metrics").sort_values("model")
+    assert list(metrics.r2) == pytest.approx(scores)
     profile = written(spark, tmp_path / "profile").set_index("column_name")
     assert len(profile) == 35 and profile.zeros["target_1"] == (complete.target_1 == 0).sum()
 
-    ranking, saved = written(spark, tmp_path / "importances"), registry.load("shift", result.version)
+    ranking = written(spark, tmp_path / "importances")
+    saved = registry.load("shift", result.version)
     assert saved.inputs == sorted(ranking[~ranking.pruned].input_name)
     again = saved.predict(matrix, ["p"]).toPandas().set_index("row_id").p
     assert list(again[rows.index]) == list(rows.prediction)
@@ -96,9 +98,9 @@ def test_every_target_is_learned(spark, medium_data, complete):
 
 
 def test_importances_are_shares_in_order(spark, medium_data):
-    ranking = training.rank_feature_importance(spark, medium_data).toPandas().sort_values("position")
+    ranking = training.rank_feature_importance(spark, medium_data).toPandas()
     assert ranking.importance.sum() == pytest.approx(1) and ranking.pruned.sum() >= 17
-    assert ranking.importance.is_monotonic_decreasing
+    assert ranking.sort_values("position").importance.is_monotonic_decreasing
     assert ranking.set_index("input_name").importance["input_34"] == 0
 
 
