@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.basic import ColumnOrName, column
-from gaugeworks.functions.numbers import finite_or_null
+from gaugeworks.functions.basic import ColumnOrName, column, constant
+from gaugeworks.functions.numbers import finite_or_null, nan_to_null
+from gaugeworks.workspace import collect_small
 
 TRAIN = "train"
 TEST = "test"
@@ -28,13 +29,25 @@ def train_test_split(key: ColumnOrName, test_share: float = TEST_SHARE, seed: in
     return F.when(draw < test_share * _SPLIT_STEPS, TEST).otherwise(TRAIN)
 
 
-def minmax_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Scale each column from its finite extremes to 0 and 1. A constant column becomes 0."""
-    finite = [finite_or_null(name) for name in columns]
-    lows, highs = rows.agg(F.array(*map(F.min, finite)), F.array(*map(F.max, finite))).first()
-    return rows.withColumns(
-        {name: _scaled(column(name), low, high) for name, low, high in zip(columns, lows, highs)}
-    )
+def minmax_scale(rows: DataFrame, features: str) -> DataFrame:
+    """Scale each place of an array of inputs from its extremes over all rows to 0 and 1.
+
+    A constant input becomes 0. An infinity does not count as an extreme and becomes 0 or 1.
+    """
+    finite = finite_or_null("value")
+    cells = rows.select(F.posexplode(column(features)).alias("place", "value"))
+    extremes = collect_small(cells.groupBy("place").agg(F.min(finite), F.max(finite)), "inputs")
+    ranges = [
+        {"low": low or 0.0, "span": high - low if low != high else 1.0}
+        for _, low, high in sorted(extremes)
+    ]
+
+    def scale(value: Column, bounds: Column) -> Column:
+        share = (nan_to_null(value) - bounds["low"]) / bounds["span"]
+        return F.when(share < 0, 0.0).when(share > 1, 1.0).otherwise(share)
+
+    known = constant(ranges, "array<struct<low: double, span: double>>")
+    return rows.withColumn(features, F.zip_with(column(features), known, scale))
 
 
 def prune_features(
@@ -42,7 +55,3 @@ def prune_features(
 ) -> list[str]:
     """The inputs, in their order, without those whose importance is strictly below the bar."""
     return [name for name in inputs if importances[name] >= threshold]
-
-
-def _scaled(value: Column, low: float | None, high: float | None) -> Column:
-    return value if low is None else (value - low) / (high - low or 1.0)

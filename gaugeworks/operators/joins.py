@@ -100,7 +100,7 @@ def _hot_slots(rows: DataFrame, slot: Column) -> DataFrame:
     """The hash slots with over a quarter of one task's fair share; at most ``_KEY_SLOTS`` rows."""
     spark = rows.sparkSession
     counts = rows.groupBy(slot.alias("slot")).count().toArrow().to_pydict()
-    share = sum(counts["count"]) / (4 * shuffle_partitions(spark))
+    share = sum(counts["count"]) / min(4 * shuffle_partitions(spark), _KEY_SLOTS // 2)
     hot = [
         (number, math.ceil(count / share))
         for number, count in zip(counts["slot"], counts["count"])

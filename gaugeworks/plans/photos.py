@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.images import downsample, mirror, to_pixels, with_size
-from gaugeworks.sources.files import write_files
+from gaugeworks.sources.files import fitting_path, write_files
 from gaugeworks.sources.images import encode_png, read_image_folder, rgb_bytes
 from gaugeworks.sources.versioned import VersionedTable
 
@@ -47,7 +47,8 @@ def make_previews(
     edited = reduce(lambda grid, edit: edit(grid), edits, F.col("grid"))
     sized = with_size(images.withColumn("grid", edited))
     files = sized.withColumns({"pixels": rgb_bytes("grid"), "content": encode_png("grid")})
-    written = write_files(files.drop("grid"), f"{output}/previews", F.concat("path", F.lit(".png")))
+    target = fitting_path(F.concat("path", F.lit(".png")), ".png")
+    written = write_files(files.drop("grid"), f"{output}/previews", target)
     is_photo = F.col("height").isNotNull()
     identity = [name for name in images.columns if name != "grid"]
     report_non_photos(written.where(~is_photo).select(*identity), f"{output}/rejected")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import all_of, any_of, first_match
-from gaugeworks.operators.filters import is_listed
+from gaugeworks.operators.filters import exclude_listed, is_listed
 from gaugeworks.plans.measurements import feature
 from gaugeworks.workspace import collect_small
 
@@ -70,11 +70,13 @@ class Classifier:
 
     def is_excluded(self) -> Column:
         """Whether the rule that gives the class lists the feature as unwanted."""
-        return any_of(
-            is_listed(test & (self.rule_no() == rule.rule_no), feature(), rule.excluded)
-            for test, rule in self._cases
-            if rule.excluded
-        )
+        return any_of(is_listed(scope, feature(), listed) for scope, listed in self._exclusions())
+
+    def drop_excluded(self, raw: DataFrame) -> DataFrame:
+        """The rows for which :meth:`is_excluded` is false."""
+        for scope, listed in self._exclusions():
+            raw = exclude_listed(raw, scope, feature(), listed)
+        return raw
 
     def classify(self, raw: DataFrame) -> DataFrame:
         """Add ``feature``, ``rule_no``, ``label`` and ``excluded`` to every row."""
@@ -85,3 +87,11 @@ class Classifier:
             self.label().alias("label"),
             self.is_excluded().alias("excluded"),
         )
+
+    def _exclusions(self) -> list[tuple[Column, Sequence[str]]]:
+        """Each list with the rows it applies to. The rule's own cheap test settles most rows."""
+        return [
+            (test & (self.rule_no() == rule.rule_no), rule.excluded)
+            for test, rule in self._cases
+            if rule.excluded
+        ]

@@ -69,7 +69,7 @@ def keyed_values(raw: DataFrame, classifier: Classifier) -> DataFrame:
 
     Sizes, lists and excluded features are dropped; any other text that is no number becomes null.
     """
-    wanted = clean_numeric_values(raw).where(~classifier.is_excluded())
+    wanted = classifier.drop_excluded(clean_numeric_values(raw))
     key = classifier.feature_key().alias("feature_key")
     return wanted.select(entity(), key, number().alias("value"), "row_order")
 
@@ -109,7 +109,7 @@ def write_feature_matrix(raw: DataFrame, classifier: Classifier, output: str) ->
 
 def non_number_problems(raw: DataFrame, classifier: Classifier) -> DataFrame:
     """The rows whose text preparation turns into null, in the form of ``PROBLEMS_SCHEMA``."""
-    return raw.where(is_non_number() & ~classifier.is_excluded()).select(
+    return classifier.drop_excluded(raw.where(is_non_number())).select(
         F.lit("non_number").alias("problem"),
         classifier.feature_key().alias("subject"),
         F.col("value").cast("string").alias("detail"),

@@ -9,14 +9,13 @@ from gaugeworks.functions.text import replace_literal
 from gaugeworks.operators.ordering import collect_ordered
 from gaugeworks.plans.scoring.predictions import FOUND, NOT_FOUND
 from gaugeworks.sources.csv_files import header_line, parse_csv_contents
-from gaugeworks.sources.files import read_files, write_files
+from gaugeworks.sources.files import fitting_path, read_files, write_files
 
 # The header of a report and the parts of its name, as its readers expect them.
 REPORT_HEADER = ("FeatureName_io", "Prediction", "lower_limit", "upper_limit")
 REPORT_PREFIX = "prediction_"
 TUNING_FILE_ENDING = ".alg"
 
-_LONGEST_NAME_BYTES = 255
 _UNSAFE_CHARACTER = r"[/\x00]"
 
 
@@ -33,9 +32,7 @@ def report_path(entity: ColumnOrName) -> Column:
     Any other entity might share its report name, so it gets a subfolder of its own.
     """
     stem, name = _stem(entity), report_file_name(entity)
-    escaped = F.regexp_replace(name, _UNSAFE_CHARACTER, "_")
-    too_long = F.octet_length(name) > _LONGEST_NAME_BYTES
-    stored_name = F.when(too_long, f"{REPORT_PREFIX}.csv").otherwise(escaped)
+    stored_name = fitting_path(F.regexp_replace(name, _UNSAFE_CHARACTER, "_"), ".csv")
     plain = (column(entity) == F.concat(stem, F.lit(TUNING_FILE_ENDING))) & ~stem.contains("csv")
     apart = F.concat_ws("/", F.sha2(column(entity), 256), stored_name)
     return F.when(plain & (stored_name == name), name).otherwise(apart)

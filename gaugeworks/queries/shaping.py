@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from gaugeworks.functions import text
 from gaugeworks.functions.basic import holds
 from gaugeworks.operators import columns
-from gaugeworks.operators.filters import filter_compound
-from gaugeworks.operators.ordering import collect_ordered, sort_rows, top_per_group
+from gaugeworks.operators.filters import filter_compound, filter_contains, filter_not_contains
+from gaugeworks.operators.ordering import collect_ordered, head_rows, sort_rows, top_per_group
 from gaugeworks.operators.reshape import melt_long
-from gaugeworks.plans.measurements import HEADERS, PATH_SEPARATOR, feature, number
+from gaugeworks.plans.measurements import COMPOUND_MARKS, HEADERS, PATH_SEPARATOR, feature, number
 from gaugeworks.plans.training.matrix import SPARES
 from gaugeworks.sources.tables import read_table
 
+_COMPOUND = "|".join(COMPOUND_MARKS)
+
 
 def conform_training_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the training export to a wanted layout by dropping, renaming, adding and ordering."""
@@ -60,7 +62,7 @@ def filter_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     deck_settings = [
         F.col("header_5") == "y",
         F.col("header_1").rlike("Deck|Sweep"),
-        ~text.matches("value", "x|,"),
+        ~text.matches("value", _COMPOUND),
     ]
     trims = [
         F.col("header_3").isin("ScaleTrim", "WarpTrim"),
@@ -71,6 +73,18 @@ def filter_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_compound(rows, deck_settings, trims, small_slopes)
 
 
+def list_compound_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sizes and lists that never reach a model, to check that no real setting is among them."""
+    rows = filter_contains(read_table(spark, data_dir, "measurements"), "value", _COMPOUND)
+    return rows.select("row_order", feature(), "value")
+
+
+def cast_measurement_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All other values cast to doubles as they are, so NaN and overflow stay visible."""
+    rows = filter_not_contains(read_table(spark, data_dir, "measurements"), "value", _COMPOUND)
+    return columns.cast_column(rows.select("row_order", "value"), "value", "double", strict=False)
+
+
 def collect_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's third-level headers as an ordered list and as one search string."""
     exports = read_table(spark, data_dir, "measurements").groupBy("file_name", "last_write_time")
@@ -90,6 +104,12 @@ def sort_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_rows(numbers, _highest_first())
 
 
+def top_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five tuning runs with the highest first target."""
+    runs = read_table(spark, data_dir, "training_matrix").select("row_id", "path", "target_1")
+    return head_rows(runs.dropna(subset="target_1"), [F.desc("target_1"), "row_id"], 5)
+
+
 def top_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest readings of every feature and the files they come from."""
     raw = read_table(spark, data_dir, "measurements")

@@ -1,7 +1,7 @@
 """The results of :mod:`gaugeworks.queries.shaping`, stated in DuckDB SQL."""
 
 from gaugeworks.plans.training.matrix import INPUTS, SPARES, TARGETS
-from gaugeworks.queries.measurements_sql import IS_COMPOUND, NUMBER, READINGS
+from gaugeworks.queries.measurements_sql import FEATURE, IS_COMPOUND, NUMBER, READINGS
 from gaugeworks.queries.training_sql import cells_of
 
 CONFORMED_COLUMNS = """
@@ -33,6 +33,19 @@ WHERE (regexp_matches(header_1, 'Deck|Sweep') AND header_5 = 'y' AND NOT {IS_COM
    OR (header_3 IN ('ScaleTrim', 'WarpTrim') AND starts_with(header_2, 'Nq') IS NOT TRUE)
    OR (ends_with(header_5, '/dV') AND {NUMBER} < 0.02)"""
 
+COMPOUND_VALUES = f"""
+SELECT row_order, {FEATURE} AS feature, value FROM measurements WHERE {IS_COMPOUND}"""
+
+# Spark's cast also takes a type letter after the digits, as in 1.5d.
+VALUES_AS_DOUBLES = rf"""
+SELECT row_order, TRY_CAST(regexp_replace(value, '(\d)[dDfF]$', '\1') AS DOUBLE) AS value
+FROM (SELECT row_order, replace(value, '_', '?') AS value FROM measurements)
+WHERE NOT {IS_COMPOUND}"""
+
+HIGHEST_TARGETS = """
+SELECT row_id, path, target_1 FROM training_matrix WHERE NOT isnan(target_1)
+ORDER BY target_1 DESC, row_id LIMIT 5"""
+
 SEARCH_TERMS = """
 SELECT file_name, last_write_time,
        coalesce(list(header_3 ORDER BY row_order) FILTER (header_3 IS NOT NULL), []) AS terms,

@@ -41,9 +41,9 @@ def train_manifest_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_inputs_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete row as a vector of inputs scaled to the range 0 to 1, and its label."""
-    scaled = minmax_scale(SPEC.complete_rows(_matrix(spark, data_dir)), SPEC.inputs)
-    features = assemble_features(scaled, SPEC.inputs).alias("features")
-    return scaled.select(KEY, features, F.col(SPEC.label).alias("label"))
+    rows = SPEC.complete_rows(_matrix(spark, data_dir))
+    features = assemble_features(rows, SPEC.inputs).alias("features")
+    return minmax_scale(rows.select(KEY, features, F.col(SPEC.label).alias("label")), "features")
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:

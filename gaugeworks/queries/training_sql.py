@@ -21,9 +21,9 @@ def cells_of(table: str, columns: Sequence[str]) -> str:
 SCALED_INPUTS = f"""
 WITH {COMPLETE_ROWS},
 scaled AS (
-    SELECT row_id, column_name,
-           coalesce((value - min(value) OVER w) / nullif(max(value) OVER w - min(value) OVER w, 0),
-                    0) AS share
+    SELECT row_id, column_name, min(value) FILTER (isfinite(value)) OVER w AS low,
+           max(value) FILTER (isfinite(value)) OVER w - low AS span,
+           least(1, greatest(0, (value - low) / coalesce(nullif(span, 0), 1))) AS share
     FROM ({cells_of("complete", INPUTS)}) WINDOW w AS (PARTITION BY column_name))
 SELECT row_id, list(share ORDER BY column_name) AS features, target_1 AS label
 FROM scaled JOIN complete USING (row_id) GROUP BY ALL"""

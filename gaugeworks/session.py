@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Lets Spark remove a checkpoint once no frame uses it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keeps one sketch or list per feature in a hash map instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every expression makes wide plans slow to build.

@@ -11,6 +11,8 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from gaugeworks.hadoop import file_system, hadoop_path
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer committed first. Tables expect one writer at a time; run the job again."""
@@ -20,9 +22,9 @@ class CommitLog:
     """JSON records numbered from 1 in one folder, on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
         self._folder = folder
-        self._files = _file_system(spark, folder)
+        self._files = file_system(spark, folder)
 
     def latest_number(self) -> int:
         """The highest number, or 0. Numbers have no gaps, so bisection replaces a listing."""
@@ -48,7 +50,7 @@ class CommitLog:
 
     def write(self, number: int, record: dict) -> None:
         """Write a record aside and rename it into place, so that it appears whole."""
-        aside = self._path(self._folder, f".{uuid.uuid4().hex}.pending")
+        aside = hadoop_path(self._spark, f"{self._folder}/.{uuid.uuid4().hex}.pending")
         with closing(self._files.create(aside, False)) as stream:
             stream.write(json.dumps(record, indent=1).encode())
         if self._exists(number) or not self._files.rename(aside, self._record(number)):
@@ -58,28 +60,9 @@ class CommitLog:
         return self._files.exists(self._record(number))
 
     def _record(self, number: int) -> JavaObject:
-        return self._path(self._folder, f"{number:010d}.json")
+        return hadoop_path(self._spark, f"{self._folder}/{number:010d}.json")
 
 
 def new_folder_name(number: int) -> str:
     """A folder name for the data of a commit that no earlier, stopped attempt can have used."""
     return f"v{number:06d}-{uuid.uuid4().hex[:12]}"
-
-
-def qualify(spark: SparkSession, path: str) -> str:
-    """The path with scheme and root, so that it means the same on every machine."""
-    return _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toString()
-
-
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder unless it exists, and return its path."""
-    _file_system(spark, path).mkdirs(_hadoop_path(spark, path))
-    return path
-
-
-def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
-
-
-def _file_system(spark: SparkSession, path: str) -> JavaObject:
-    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

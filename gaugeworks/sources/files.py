@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from gaugeworks.functions.text import base_name
+from gaugeworks.hadoop import qualify
 from gaugeworks.operators.ordering import union_all
-from gaugeworks.sources.commits import qualify
 from gaugeworks.workspace import checkpoint_measured, local_table, materialize, scratch_path
 
 Batches = Iterator[pa.RecordBatch]
@@ -30,6 +31,7 @@ _SPANS_SCHEMA = "path string, rank bigint, part string, start bigint, length big
 _ENTRIES_PER_BATCH = 10_000
 _FOLDERS_PER_TASK = 1_000
 _BYTES_PER_BATCH = 32 * 2**20
+_LONGEST_NAME_BYTES = 255
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = ("s3", "gcs")
 
@@ -85,20 +87,32 @@ def read_files(rows: DataFrame, root: str, path: Column) -> DataFrame:
     return rows.withColumn("_path", path).mapInArrow(read, schema)
 
 
-def write_files(rows: DataFrame, root: str, path: Column) -> DataFrame:
+def fitting_path(path: Column, ending: str) -> Column:
+    """The path, with a file name too long for file systems replaced by a hash and ``ending``."""
+    name = base_name(path, "/")
+    folder = F.left(path, F.length(path) - F.length(name))
+    shortened = F.concat(folder, F.sha2(name, 256), F.lit(ending))
+    return F.when(F.octet_length(name) > _LONGEST_NAME_BYTES, shortened).otherwise(path)
+
+
+def write_files(rows: DataFrame, root: str, path: Column, aside: str | None = None) -> DataFrame:
     """Write each non-null ``content`` to its ``path``; returns the other columns when all is done.
 
     A file appears whole or not at all and takes the place of an earlier one of its name, so a
     task can safely run twice. Other files below ``root`` are left alone.
+
+    Args:
+        aside: an existing folder on the same file system for unfinished files. By default they
+            lie under a hidden name beside their place, where a lost executor may leave one.
     """
-    root = _prefix(rows.sparkSession, root)
+    root, aside = _prefix(rows.sparkSession, root), aside and _prefix(rows.sparkSession, aside)
 
     def write(batches: Batches) -> Batches:
         store = _Store()
         for batch in batches:
             for relative, data in zip(batch["_path"].to_pylist(), batch["content"]):
                 if data.is_valid:
-                    with store.create(root, relative) as stream:
+                    with store.create(root, relative, aside) as stream:
                         stream.write(data.as_buffer())
             yield batch.drop_columns(["_path", "content"])
 
@@ -216,7 +230,7 @@ class _Store:
                 target.write(source.read_at(min(_BYTES_PER_BATCH, length - offset), start + offset))
 
     @contextmanager
-    def create(self, root: str, relative: str) -> Iterator[pa.NativeFile]:
+    def create(self, root: str, relative: str, aside: str | None = None) -> Iterator[pa.NativeFile]:
         """A stream to a file that is written aside and moved into place when it is complete."""
         if not _stays_inside(relative):
             raise ValueError(f"Not a path below {root}: {relative!r}")
@@ -224,10 +238,10 @@ class _Store:
         folder = posixpath.dirname(path)
         if files.type_name not in _OBJECT_STORES:
             files.create_dir(folder)
-        aside = f"{folder}/.{uuid.uuid4().hex}.pending"
-        with files.open_output_stream(aside, compression=None) as stream:
+        unfinished = f"{self._locate(aside)[1] if aside else folder + '/'}.{uuid.uuid4().hex}"
+        with files.open_output_stream(unfinished, compression=None) as stream:
             yield stream
-        files.move(aside, path)
+        files.move(unfinished, path)
 
     def _locate(self, location: str) -> tuple[fs.FileSystem, str]:
         scheme, _, rest = location.partition(":")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import ColumnOrName, column
 from gaugeworks.functions.text import matches, md5_fingerprint, replace_literal
+from gaugeworks.hadoop import qualify
 from gaugeworks.operators.joins import lookup_join
 from gaugeworks.operators.ordering import union_all
-from gaugeworks.sources.commits import qualify
 from gaugeworks.sources.files import list_tree, read_files, write_files
 from gaugeworks.workspace import materialize, scratch_path
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeworks.plans.feeds.job import FeedSetup, load_uploads
 from gaugeworks.plans.feeds.tables import FeedStore
 from gaugeworks.streaming.core import Schedule
+from gaugeworks.workspace import temporary_results
 
 
 def start_loading(
@@ -18,6 +19,7 @@ def start_loading(
     """
 
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        load_uploads(batch, setup, store)
+        with temporary_results(batch.sparkSession):
+            load_uploads(batch, setup, store)
 
     return schedule.start(deliveries.writeStream.foreachBatch(load_batch))

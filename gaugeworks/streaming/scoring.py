@@ -13,7 +13,7 @@ from gaugeworks.plans.scoring.job import ScoringSetup
 from gaugeworks.plans.scoring.predictions import REPORT_COLUMNS, ModelSet, build_report
 from gaugeworks.plans.scoring.preparation import keyed_values
 from gaugeworks.streaming.core import Schedule, UpsertTable
-from gaugeworks.workspace import local_table
+from gaugeworks.workspace import local_table, materialize, temporary_results
 
 
 def start_scoring(
@@ -35,7 +35,9 @@ def start_scoring(
     )
 
     def update_reports(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(_rescore(changed, setup))
+        # The state is saved only if the batch is read in full, whatever scoring needs of it.
+        with temporary_results(spark):
+            table.upsert(_rescore(materialize(changed), setup))
 
     return schedule.start(state.writeStream.outputMode("update").foreachBatch(update_reports))
 

@@ -5,8 +5,10 @@ Everything is kept in the shared folder that the cluster names in ``spark.checkp
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -15,14 +17,17 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gaugeworks.hadoop import file_system, hadoop_path
+
 SMALL_TABLE_ROWS = 100_000
 
 _STEPS_AT_ONCE = 8
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -59,9 +64,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
+    _materialized.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that :func:`materialize` made within it.
+
+    This keeps a stream from filling the shared folder. No frame of the block may be used after it.
+    """
+    made: list[str] = []
+    token = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        for path in made:
+            file_system(spark, path).delete(hadoop_path(spark, path), True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage; cheaper than Parquet for summaries."""
     shared_folder(rows.sparkSession)
@@ -88,7 +110,7 @@ def side_by_side(*steps: Callable[[], Any]) -> list:
     """
     in_this_session = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
-        running = [pool.submit(in_this_session(step)) for step in steps]
+        running = [pool.submit(copy_context().run, in_this_session(step)) for step in steps]
     return [step.result() for step in running]
 
 

@@ -5,12 +5,21 @@ import pytest
 from gaugeworks.operators.joins import BROADCAST_SETTING
 from gaugeworks.session import build_session
 from tests.helpers import settings
+from tests.rough_tables import write_rough_tables
+
+# Tests run many tiny plans, so quick compilation matters more than fast code.
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("tests", "local[*]", options)
+    session = build_session("tests", "local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -25,6 +34,11 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_data(small_data, tmp_path_factory) -> str:
+    return write_rough_tables(small_data, tmp_path_factory.mktemp("rough"))
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every lookup take the way meant for large ones."""

@@ -92,7 +92,7 @@ def test_a_predictor_with_the_wrong_number_of_outputs_stops_the_job(spark):
 
 
 def test_scaling_and_pruning(spark):
-    rows = local_table(spark, [(-1, 7), (0, 7), (3, 7), (None, None)], "a double, b double")
-    scaled = [(0.0, 0.0), (0.25, 0.0), (1.0, 0.0), (None, None)]
-    assert_same_rows(minmax_scale(rows, ["a", "b"]), scaled)
+    vectors = [[-1, 7], [0, 7], [3, 7], [math.inf, None]]
+    scaled = minmax_scale(local_table(spark, zip(vectors), "v array<double>"), "v").collect()
+    assert [row.v for row in scaled] == [[0, 0], [0.25, 0], [1, 0], [1, None]]
     assert prune_features(["a", "b", "c"], {"c": 0.961, "b": 0.019, "a": 0.02}) == ["a", "c"]

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state, held against that SQL."""
+"""Every query whose result SQL can state, held against that SQL on tables with odd rows."""
 
 import pytest
 
@@ -67,6 +67,9 @@ QUERIES = [
     (shaping.split_file_paths, shaping_sql.PATH_PIECES),
     (shaping.concat_and_slice_headers, shaping_sql.HEADER_LABELS),
     (shaping.filter_measurements, shaping_sql.SELECTED_MEASUREMENTS),
+    (shaping.list_compound_values, shaping_sql.COMPOUND_VALUES),
+    (shaping.cast_measurement_values, shaping_sql.VALUES_AS_DOUBLES),
+    (shaping.top_training_rows, shaping_sql.HIGHEST_TARGETS),
     (shaping.collect_search_terms, shaping_sql.SEARCH_TERMS),
     (shaping.fingerprint_texts, shaping_sql.TEXT_FINGERPRINTS),
     (shaping.sort_readings, shaping_sql.SORTED_NUMBERS),
@@ -94,17 +97,17 @@ QUERIES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_matches_sql(spark, small_data, query, sql):
-    assert_matches_sql(query(spark, small_data), sql, small_data)
+def test_query_matches_sql(spark, rough_data, query, sql):
+    assert_matches_sql(query(spark, rough_data), sql, rough_data)
 
 
-def test_audit_matches_sql_and_gives_reasons(spark, small_data):
-    audit = feeds.append_upload_audit(spark, small_data)
-    assert_matches_sql(audit.drop("message"), feeds_sql.AUDIT_WITHOUT_MESSAGES, small_data)
+def test_audit_matches_sql_and_gives_reasons(spark, rough_data):
+    audit = feeds.append_upload_audit(spark, rough_data)
+    assert_matches_sql(audit.drop("message"), feeds_sql.AUDIT_WITHOUT_MESSAGES, rough_data)
     assert all(bool(row.message) == (row.status == "F") for row in audit.collect())
 
 
-def test_outbox_matches_sql_and_has_bodies(spark, small_data):
-    outbox = feeds.build_notification_outbox(spark, small_data)
-    assert_matches_sql(outbox.drop("body"), feeds_sql.OUTBOX_WITHOUT_BODIES, small_data)
+def test_outbox_matches_sql_and_has_bodies(spark, rough_data):
+    outbox = feeds.build_notification_outbox(spark, rough_data)
+    assert_matches_sql(outbox.drop("body"), feeds_sql.OUTBOX_WITHOUT_BODIES, rough_data)
     assert all(row.body for row in outbox.collect())

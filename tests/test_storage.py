@@ -1,6 +1,8 @@
 """Versioned tables, plain files, the shared workspace and the database."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -70,6 +72,15 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_temporary_results_are_removed_and_earlier_ones_stay(spark):
+    earlier = workspace.materialize(spark.range(1))
+    with workspace.temporary_results(spark):
+        (inside,) = workspace.side_by_side(lambda: workspace.materialize(spark.range(2)))
+        assert inside.count() == 2
+    assert not any(Path(urlparse(file).path).exists() for file in inside.inputFiles())
+    assert earlier.count() == 1
+
+
 def test_listings_show_empty_and_hidden_files(spark, tmp_path):
     contents = {"_a.txt": b"", ".b.txt": b"1", "C.TXT": b"22", "d.txt/é %20:[x].txt": b"333"}
     table = local_table(spark, contents.items(), "path string, content binary")
