@@ -18,6 +18,7 @@ from gaugeworks.plans.scoring.manifest import read_specs
 from gaugeworks.plans.training.job import train_from_csv
 from gaugeworks.plans.training.manifest_models import train_listed_models
 from gaugeworks.plans.training.matrix import INPUTS, TARGETS, TrainingSpec
+from gaugeworks.queries.catalog import find_queries
 from gaugeworks.session import build_session
 from gaugeworks.sources.images import read_image_folder
 from gaugeworks.sources.tables import MEASUREMENTS_SCHEMA, UPLOADS_SCHEMA
@@ -143,6 +144,11 @@ def watch_load(spark: SparkSession, options: Options) -> None:
     start_loading(arrivals, setup, store, _schedule(options)).awaitTermination()
 
 
+def query(spark: SparkSession, options: Options) -> None:
+    """Run a ready-made query on a folder of Parquet tables and store its result."""
+    save_table(find_queries()[options.name](spark, options.input), options.output)
+
+
 def show(spark: SparkSession, options: Options) -> None:
     """Print the first rows of a table that a job wrote, and the folders that hold its files."""
     table = VersionedTable(spark, options.table)
@@ -181,6 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(watch_measurements, _stream_options)("--keep", choices=_MEASUREMENT_STREAMS, default="land")
     add(watch_score, _stream_options, _manifest_options, _scoring_options)
     add(watch_load, _stream_options, _feed_options)
+    add(query)("--name", required=True, choices=find_queries(), metavar="NAME", help="%(choices)s")
     add(show, paths=["table"])
     return parser
 

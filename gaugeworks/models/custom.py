@@ -37,7 +37,10 @@ class CustomModel(Model):
                 starts = np.arange(len(batch) + 1) * width
                 yield pa.ListArray.from_arrays(starts, pa.array(predicted.ravel()))
 
-        return rows.withColumn(into, F.arrow_udf(predict_all, "array<double>")(features))
+        # Spark cannot hand Python an argument made of nested lambdas; this makes it a plain column.
+        with_inputs = rows.withColumn("_inputs", F.explode(F.array(features)))
+        predict = F.arrow_udf(predict_all, "array<double>")
+        return with_inputs.withColumn(into, predict("_inputs")).drop("_inputs")
 
 
 def _checked(predicted: ArrayLike, shape: tuple[int, int]) -> np.ndarray:

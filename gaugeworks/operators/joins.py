@@ -1,14 +1,14 @@
 """The join that attaches a few rows per key to a large table in which any key may be hot."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from gaugeworks.functions.basic import all_of, column
-from gaugeworks.workspace import checkpoint_measured, local_table, shuffle_partitions
+from gaugeworks.workspace import arrow_table, checkpoint_measured, local_table, shuffle_partitions
 
 BROADCAST_SETTING = "spark.gaugeworks.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
@@ -41,10 +41,18 @@ def lookup_join(
     if lookup_bytes is None:
         lookup, measured = checkpoint_measured(lookup, size=total_bytes(lookup))
         lookup_bytes = measured["size"]
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    if lookup_bytes <= limit or not keys:
+    if lookup_bytes <= _broadcast_limit(rows.sparkSession):
         return _equi_join(rows, F.broadcast(lookup), keys, how, null_safe)
-    return _salted_join(rows, lookup, keys, how, null_safe)
+    return (_salted_join if keys else _equi_join)(rows, lookup, keys, how, null_safe)
+
+
+def local_lookup(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
+    """Tuples as the small side of a plain join, marked for broadcast if their size allows it."""
+    table = arrow_table(rows, schema)
+    frame = spark.createDataFrame(table)
+    return F.broadcast(frame) if table.nbytes <= _broadcast_limit(spark) else frame
 
 
 def total_bytes(rows: DataFrame) -> Column:
@@ -59,6 +67,10 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
 def _equi_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
@@ -79,7 +91,7 @@ def _salted_join(
     random number it is the same when a task is run again.
     """
     slot = F.pmod(F.xxhash64(*map(column, keys)), F.lit(_KEY_SLOTS))
-    hot_slots = F.broadcast(_hot_slots(rows, slot))
+    hot_slots = _hot_slots(rows, slot)
     spread = F.coalesce("_spread", F.lit(1))
     lookup = lookup.withColumns({k: column(k).try_cast(rows.schema[k].dataType) for k in keys})
 
@@ -106,4 +118,4 @@ def _hot_slots(rows: DataFrame, slot: Column) -> DataFrame:
         for number, count in zip(counts["slot"], counts["count"])
         if count > max(share, 1)
     ]
-    return local_table(spark, hot, "_slot bigint, _spread int")
+    return F.broadcast(local_table(spark, hot, "_slot bigint, _spread int"))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import ColumnOrName, column
-from gaugeworks.workspace import local_table, materialize, shuffle_partitions
+from gaugeworks.operators.joins import local_lookup
+from gaugeworks.workspace import materialize, shuffle_partitions
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
@@ -67,8 +68,8 @@ def sort_rows(
     sizes = sorted(ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in sizes), initial=start)
     shifts = [(number, first - serial) for (number, serial, _), first in zip(sizes, starts)]
-    per_range = local_table(rows.sparkSession, shifts, "_range int, _shift bigint")
-    return ranges.join(F.broadcast(per_range), "_range").select(
+    per_range = local_lookup(rows.sparkSession, shifts, "_range int, _shift bigint")
+    return ranges.join(per_range, "_range").select(
         *map(column, rows.columns), (F.col("_serial") + F.col("_shift")).alias(position)
     )
 
@@ -91,7 +92,7 @@ def with_next_marked(
     for number, first in sorted(firsts.collect()):
         upcoming += [(earlier, *first) for earlier in range(len(upcoming), number)]
     schema = ranges.select("_range", *keys, column(time).alias("_beyond")).schema
-    beyond = F.broadcast(local_table(rows.sparkSession, upcoming, schema))
+    beyond = local_lookup(rows.sparkSession, upcoming, schema)
     later_rows = (
         Window.partitionBy("_range", *keys)
         .orderBy(column(time).desc())

@@ -17,7 +17,7 @@ from gaugeworks.plans.scoring.preparation import non_number_problems, report_pro
 from gaugeworks.plans.scoring.reports import REPORT_HEADER, write_reports
 from gaugeworks.sources.ordered_csv import read_ordered_csv, with_row_order
 from gaugeworks.sources.versioned import save_table
-from gaugeworks.workspace import local_table
+from gaugeworks.workspace import local_table, side_by_side
 
 
 @dataclass(frozen=True)
@@ -80,8 +80,12 @@ def run_scoring(
 
     A strict run stops on any problem before it writes a report. After a stop, run it again.
     """
-    problems = report_problems(setup.problems(raw), f"{output}/problems", strict)
-    report = save_table(setup.report(raw).select(*REPORT_COLUMNS, "line"), f"{output}/predictions")
+    columns = [*REPORT_COLUMNS, "line"]
+    steps = (
+        lambda: report_problems(setup.problems(raw), f"{output}/problems", strict),
+        lambda: save_table(setup.report(raw).select(*columns), f"{output}/predictions"),
+    )
+    problems, report = [step() for step in steps] if strict else side_by_side(*steps)
     delivered = write_reports(report, f"{output}/reports")
     return ScoringResult(report.drop("line"), delivered, problems)
 

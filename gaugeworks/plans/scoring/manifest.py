@@ -15,7 +15,7 @@ from gaugeworks.plans.scoring.preparation import (
     FeatureLayout,
     distinct_keys,
     entity_values,
-    value_at,
+    values_at,
 )
 from gaugeworks.workspace import collect_small, local_table
 
@@ -64,7 +64,7 @@ def with_input_vectors(
         "array<struct<model_name: string, _slots: array<int>>>",
     )
     per_model = entities.select("*", F.inline(models))
-    return per_model.withColumn("input_values", F.transform("_slots", value_at)).drop("_slots")
+    return per_model.withColumn("input_values", values_at(F.col("_slots"))).drop("_slots")
 
 
 def gather_inputs(raw: DataFrame, classifier: Classifier, specs: Sequence[ModelSpec]) -> DataFrame:

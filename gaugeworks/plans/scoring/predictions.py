@@ -12,7 +12,7 @@ from gaugeworks.functions.numbers import nan_to_null
 from gaugeworks.models.base import Model
 from gaugeworks.models.metrics import regression_metrics
 from gaugeworks.models.registry import ModelSource, ModelUnavailable
-from gaugeworks.operators.joins import lookup_join
+from gaugeworks.operators.joins import local_lookup, lookup_join
 from gaugeworks.operators.ordering import keep_first
 from gaugeworks.plans.scoring.classes import Classifier
 from gaugeworks.plans.scoring.manifest import ModelSpec
@@ -22,8 +22,8 @@ from gaugeworks.plans.scoring.preparation import (
     entity_values,
     holds_key_at,
     value_at,
+    values_at,
 )
-from gaugeworks.workspace import local_table
 
 FOUND = "found"
 NOT_FOUND = "Not found"
@@ -87,12 +87,12 @@ class ModelSet:
         results = [f"_predictions_{index}" for index in range(len(self.models))]
         for listed, result in zip(self.models, results):
             slots = constant(self.layout.slots(listed.spec.inputs), "array<int>")
-            entities = listed.model.apply(entities, F.transform(slots, value_at), result)
+            entities = listed.model.apply(entities, values_at(slots), result)
         predictions = F.concat(constant([], "array<double>"), *results)
         slot = F.col("slot")
         return (
             entities.select(*kept, F.posexplode(predictions).alias("output_no", "prediction"))
-            .join(F.broadcast(self._output_table(entities.sparkSession)), "output_no")
+            .join(self._output_table(entities.sparkSession), "output_no")
             .withColumns({"found": holds_key_at(slot), "observed": value_at(slot)})
             .drop("output_no", "slot", "values")
         )
@@ -106,7 +106,7 @@ class ModelSet:
         ]
         final = {key: number for number, (*_, key) in enumerate(outputs)}
         line = {key: number for number, key in enumerate(self.outputs, 1)}
-        return local_table(
+        return local_lookup(
             spark,
             [
                 (number, *output, key, *self.layout.slots([key]), final[key] == number, line[key])

@@ -3,17 +3,20 @@
 import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.basic import bind
 from gaugeworks.functions.numbers import nan_to_null
+from gaugeworks.operators.joins import local_lookup
 from gaugeworks.operators.ordering import keep_first
 from gaugeworks.operators.reshape import Matrix, cells_by_place, pivot_matrix, pivot_wide
 from gaugeworks.plans.measurements import clean_numeric_values, entity, is_non_number, number
 from gaugeworks.plans.scoring.classes import Classifier
 from gaugeworks.sources.versioned import VersionedTable, save_table
-from gaugeworks.workspace import local_table, materialize
+from gaugeworks.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +43,8 @@ class FeatureLayout:
         return [self._slots[key] for key in keys]
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """``feature_key`` and ``slot``, ready to broadcast since the keys come from settings."""
-        return F.broadcast(local_table(spark, self._slots.items(), "feature_key string, slot int"))
+        """``feature_key`` and ``slot``, to join to measurements."""
+        return local_lookup(spark, self._slots.items(), "feature_key string, slot int")
 
     def collect_values(self, value: Column, slot: Column, repeats: bool = False) -> Column:
         """The aggregate that builds ``values`` from an entity's rows, one per slot."""
@@ -56,7 +59,12 @@ def distinct_keys(key_lists: Iterable[Sequence[str]]) -> list[str]:
 
 def value_at(slot: Column) -> Column:
     """The number in one slot of an entity's ``values``, or null."""
-    return nan_to_null(F.get("values", slot))
+    return _number_at(F.col("values"), slot)
+
+
+def values_at(slots: Column) -> Column:
+    """:func:`value_at` for an array of slots."""
+    return bind(F.col("values"), lambda values: F.transform(slots, partial(_number_at, values)))
 
 
 def holds_key_at(slot: Column) -> Column:
@@ -135,3 +143,7 @@ def prepare_checked(
     """:func:`prepare`, after reporting the non-numbers; ``strict`` stops on them."""
     report_problems(non_number_problems(raw, classifier), problems_path, strict)
     return prepare(raw, classifier)
+
+
+def _number_at(values: Column, slot: Column) -> Column:
+    return nan_to_null(F.get(values, slot))

@@ -13,6 +13,7 @@ from gaugeworks.models.linear import LinearFit, LinearModel, fit_linear_by_key
 from gaugeworks.models.metrics import regression_metrics
 from gaugeworks.models.preparation import SEED, TEST_SHARE, train_test_split
 from gaugeworks.models.registry import ModelRegistry
+from gaugeworks.operators.joins import local_lookup
 from gaugeworks.plans.scoring.classes import Classifier
 from gaugeworks.plans.scoring.manifest import ModelSpec, with_input_vectors
 from gaugeworks.plans.scoring.preparation import (
@@ -77,7 +78,7 @@ def _samples(
         with_input_vectors(entities, specs, layout)
         .withColumnRenamed("input_values", "features")
         .where(all_finite("features"))
-        .join(F.broadcast(local_table(entities.sparkSession, numbered, schema)), "model_name")
+        .join(local_lookup(entities.sparkSession, numbered, schema), "model_name")
         .withColumn("label", value_at(F.col("slot")))
         .where(F.col("label").isNotNull())
         .drop("values", "slot")
@@ -85,12 +86,12 @@ def _samples(
 
 
 def _predict(samples: DataFrame, fits: Fits) -> DataFrame:
-    coefficients = local_table(
+    coefficients = local_lookup(
         samples.sparkSession,
         [(*target, fit.intercept, fit.weights) for target, fit in fits.items()],
         "model_name string, feature_key string, intercept double, weights array<double>",
     )
-    return samples.join(F.broadcast(coefficients), ["model_name", "feature_key"], "left").select(
+    return samples.join(coefficients, ["model_name", "feature_key"], "left").select(
         *["model_name", "feature_key", "entity", "split", "label"],
         (F.col("intercept") + dot("weights", "features")).alias("prediction"),
         F.array_size("features").alias("input_count"),

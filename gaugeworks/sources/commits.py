@@ -6,6 +6,7 @@ stops half-way therefore leaves nothing that a reader can see, and nothing is ev
 
 import json
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -41,6 +42,10 @@ class CommitLog:
         number = self.latest_number()
         return number, self.read(number)
 
+    def history(self) -> Iterator[dict]:
+        """All records, oldest first."""
+        return map(self.read, range(1, self.latest_number() + 1))
+
     def read(self, number: int) -> dict | None:
         """The record with this number, if there is one."""
         if not self._exists(number):

@@ -62,7 +62,7 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions use, for a retention policy to expire."""
-        commits = map(self._log.read, range(1, self._log.latest_number() + 1))
+        commits = self._log.history()
         used = {f"{self.path}/{name}" for commit in commits for name in commit["segments"]}
         return sorted(used - set(self.folders()))
 

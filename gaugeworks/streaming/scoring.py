@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeworks.operators.joins import local_lookup
 from gaugeworks.plans.scoring.job import ScoringSetup
 from gaugeworks.plans.scoring.predictions import REPORT_COLUMNS, ModelSet, build_report
 from gaugeworks.plans.scoring.preparation import keyed_values
 from gaugeworks.streaming.core import Schedule, UpsertTable
-from gaugeworks.workspace import local_table, materialize, temporary_results
+from gaugeworks.workspace import materialize, temporary_results
 
 
 def start_scoring(
@@ -59,7 +60,7 @@ def _key_places(spark: SparkSession, models: ModelSet) -> DataFrame:
         for place, key in enumerate(listed.spec.keys)
     ]
     schema = "feature_key string, model_name string, place int, slot int"
-    return F.broadcast(local_table(spark, places, schema))
+    return local_lookup(spark, places, schema)
 
 
 def _first_value_at(place: int) -> Column:

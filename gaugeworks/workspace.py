@@ -125,7 +125,12 @@ def collect_small(rows: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) ->
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:
-    """A frame of a few tuples that lives in the plan itself, so Spark knows its exact size."""
+    """A frame of a few tuples that lives in the plan itself, so no Python task has to serve it."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def arrow_table(rows: Iterable[Sequence], schema: str | StructType) -> pa.Table:
+    """Tuples as an Arrow table with the types of a Spark schema."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))

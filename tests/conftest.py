@@ -19,7 +19,8 @@ SESSION_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tests", "local[*]", SESSION_SETTINGS)
+    """As on a cluster, a task that fails is tried again."""
+    session = build_session("tests", "local[*,2]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

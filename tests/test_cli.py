@@ -36,3 +36,8 @@ def test_train_predict_and_show(spark, small_data, tmp_path, capsys):
     assert len(scored) == len(pd.read_parquet(table)) and scored.predicted_target_1.notna().all()
     main(["show", f"{tmp_path}/metrics"])
     assert "adjusted_r2" in capsys.readouterr().out
+
+
+def test_run_a_ready_made_query(spark, small_data, tmp_path):
+    main(["query", small_data, str(tmp_path), "--name", "top_training_rows"])
+    assert VersionedTable(spark, str(tmp_path)).read().count() == 5
