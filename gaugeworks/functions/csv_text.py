@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.basic import ColumnOrName, column
+from gaugeworks.functions.basic import ColumnOrName, any_of, column
 from gaugeworks.functions.text import replace_literal
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -87,7 +87,7 @@ def format_record(fields: Iterable[ColumnOrName]) -> Column:
     def written(field: ColumnOrName) -> Column:
         text = F.coalesce(column(field).cast("string"), F.lit(""))
         in_quotes = F.concat(F.lit('"'), replace_literal(text, '"', '""'), F.lit('"'))
-        return F.when(text.rlike(r'[",\r\n]'), in_quotes).otherwise(text)
+        return F.when(any_of(map(text.contains, '",\r\n')), in_quotes).otherwise(text)
 
     texts = [written(field) for field in fields]
     if len(texts) == 1:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.arrays import dot
 from gaugeworks.functions.basic import bind, column, constant
+from gaugeworks.functions.numbers import nan_to_null
 from gaugeworks.models.base import Model, assemble_features, fill_missing
-from gaugeworks.operators.columns import require_columns
+from gaugeworks.operators.columns import columns_or_null, require_columns
 from gaugeworks.workspace import collect_small
 
 _SUMMARY_SCHEMA = (
@@ -26,6 +27,7 @@ _SUMMARY_SCHEMA = (
 # Factors are merged in two steps, so no task takes in one from every other task.
 _MERGE_LANES = 1024
 _DEPENDENT_BELOW = 1e-11
+_COMPILED_TERMS = 100
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,20 @@ class LinearModel(Model):
 
         return rows.withColumn(into, bind(fill_missing(features, self.fill), outputs))
 
+    def predict(self, rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+        """On a wide table plain arithmetic is compiled, and several times faster than arrays."""
+        if not 0 < len(self.inputs) * len(self.outputs) <= _COMPILED_TERMS:
+            return super().predict(rows, names)
+        inputs = [
+            F.coalesce(nan_to_null(value.cast("double")), F.lit(default))
+            for value, default in zip(columns_or_null(rows, self.inputs), self.fill)
+        ]
+        formulas = [
+            sum((value * weight for value, weight in zip(inputs, row)), F.lit(start))
+            for start, row in zip(self.intercepts, self.weights)
+        ]
+        return rows.withColumns(dict(zip(names or self.outputs, formulas)))
+
     def save(self, folder: str) -> dict:
         """The model as plain data; it needs no files of its own."""
         return asdict(self)

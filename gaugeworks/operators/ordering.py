@@ -15,6 +15,8 @@ from gaugeworks.functions.basic import ColumnOrName, column
 from gaugeworks.operators.joins import local_lookup
 from gaugeworks.workspace import materialize, shuffle_partitions
 
+PAGE_SIZE = 100_000
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
     """Per key the row with the lowest ``order``, nulls included. Tied rows must be copies."""
@@ -106,14 +108,34 @@ def with_next_marked(
 
 
 def collect_ordered(value: ColumnOrName, order: ColumnOrName) -> Column:
-    """An aggregate that lists a group's non-null values in order, repeats kept.
-
-    The list is a single cell, so use it where the list itself is the wanted result.
-    """
+    """An aggregate that lists a small group's non-null values in order, repeats kept."""
     entry = F.struct(column(order).alias("order"), column(value).alias("value"))
     return F.sort_array(F.collect_list(F.when(column(value).isNotNull(), entry)))["value"]
 
 
+def collect_pages(
+    rows: DataFrame, by: Sequence[str], value: str, order: str, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Each group's non-null values in order, as one list of ``items`` per ``page``.
+
+    A page covers ``page_size`` consecutive numbers of the unique integer ``order``, so no list is
+    longer than that however large its group is.
+    """
+    page = column(order) - F.pmod(column(order), F.lit(page_size))
+    pages = rows.groupBy(*map(column, by), page.alias("page"))
+    return pages.agg(collect_ordered(value, order).alias("items"))
+
+
+def collect_column(rows: DataFrame, by: Sequence[str], value: str, order: str) -> DataFrame:
+    """Each group's non-null values in order, as a single list of ``items``.
+
+    Pages are sorted in parallel and only joined in the end, but the whole list is one cell. Keep
+    to :func:`collect_pages` for groups that may not fit into one.
+    """
+    whole = F.flatten(collect_ordered("items", "page")).alias("items")
+    return collect_pages(rows, by, value, order).groupBy(*map(column, by)).agg(whole)
+
+
 def _keep_one(
     rows: DataFrame, keys: Sequence[str], pick: Callable[[Column, Column], Column], order: Column
 ) -> DataFrame:

@@ -17,7 +17,6 @@ from gaugeworks.sources.csv_files import parse_csv_contents
 from gaugeworks.workspace import materialize
 
 FIELDS = ("id", "name", "amount", "booked_on")
-ROW_COLUMNS = ("upload_id", "row_no", *FIELDS)
 
 # The field texts that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
@@ -31,14 +30,14 @@ def upload_files(deliveries: DataFrame) -> DataFrame:
     return distinct_uploads(deliveries.select("upload_id", "content"))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Split files into text rows; feed this to :func:`data_rows` and :func:`file_outcomes`."""
-    return parse_csv_contents(files, FIELDS, NULL_TOKENS)
+    return parse_csv_contents(files, fields, NULL_TOKENS)
 
 
 def data_rows(parsed: DataFrame) -> DataFrame:
     """The data rows of all readable files."""
-    return parsed.where(F.col("row_no").isNotNull()).select(*ROW_COLUMNS)
+    return parsed.where(F.col("row_no").isNotNull()).drop("problem")
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
@@ -46,11 +45,10 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("problem").isNotNull()).select("upload_id", "problem")
 
 
-def file_outcomes(parsed: DataFrame) -> DataFrame:
+def file_outcomes(parsed: DataFrame, *per_file: str) -> DataFrame:
     """Per file the ``problem`` that makes it unreadable, or else its number of ``data_rows``."""
-    per_file = [name for name in parsed.columns if name not in ("row_no", *FIELDS)]
     count = F.when(F.col("problem").isNull(), F.count("row_no"))
-    return parsed.groupBy(*per_file).agg(count.alias("data_rows"))
+    return parsed.groupBy("upload_id", "problem", *per_file).agg(count.alias("data_rows"))
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -59,19 +57,16 @@ def inspect_files(files: DataFrame) -> DataFrame:
     Copies are recognised by SHA-256, since two different files can be made to share an MD5.
     """
     content = F.col("content")
-    described = files.withColumns(
-        {
-            "size_bytes": F.octet_length(content).cast("long"),
-            "md5": md5_fingerprint(content),
-            "digest": F.sha2(content, 256),
-            "encoding": F.when(is_utf8(content), "utf-8").when(content.isNotNull(), "latin-1"),
-        }
-    )
-    facts = materialize(file_outcomes(parse_files(described)))
+    properties = {
+        "size_bytes": F.octet_length(content).cast("long"),
+        "md5": md5_fingerprint(content),
+        "encoding": F.when(is_utf8(content), "utf-8").when(content.isNotNull(), "latin-1"),
+    }
+    described = files.withColumns(properties | {"digest": F.sha2(content, 256)})
+    facts = materialize(file_outcomes(parse_files(described), *properties, "digest"))
     originals = facts.groupBy("digest").agg(F.min("upload_id").alias("first_upload_id"))
-    return lookup_join(facts, originals, ["digest"]).select(
-        "upload_id", "size_bytes", "md5", "encoding", "first_upload_id", "data_rows"
-    )
+    with_original = lookup_join(facts, originals, ["digest"])
+    return with_original.select("upload_id", *properties, "first_upload_id", "data_rows")
 
 
 def type_rows(rows: DataFrame) -> DataFrame:

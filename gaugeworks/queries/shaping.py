@@ -1,19 +1,26 @@
 """Selecting, reshaping, splitting, searching and ordering."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import text
 from gaugeworks.functions.basic import holds
 from gaugeworks.operators import columns
 from gaugeworks.operators.filters import filter_compound, filter_contains, filter_not_contains
-from gaugeworks.operators.ordering import collect_ordered, head_rows, sort_rows, top_per_group
+from gaugeworks.operators.ordering import (
+    collect_column,
+    collect_pages,
+    head_rows,
+    sort_rows,
+    top_per_group,
+)
 from gaugeworks.operators.reshape import melt_long
 from gaugeworks.plans.measurements import COMPOUND_MARKS, HEADERS, PATH_SEPARATOR, feature, number
 from gaugeworks.plans.training.matrix import SPARES
 from gaugeworks.sources.tables import read_table
 
 _COMPOUND = "|".join(COMPOUND_MARKS)
+_EXPORT = ["file_name", "last_write_time"]
 
 
 def conform_training_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +94,14 @@ def cast_measurement_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's third-level headers as an ordered list and as one search string."""
-    exports = read_table(spark, data_dir, "measurements").groupBy("file_name", "last_write_time")
-    listed = exports.agg(collect_ordered("header_3", "row_order").alias("terms"))
-    return listed.withColumn("search_string", text.join_array("terms", "|"))
+    raw = read_table(spark, data_dir, "measurements")
+    return _as_search_terms(collect_column(raw, _EXPORT, "header_3", "row_order"))
+
+
+def collect_search_term_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same terms in pages of at most 1,000, which suits exports of any size."""
+    raw = read_table(spark, data_dir, "measurements")
+    return _as_search_terms(collect_pages(raw, _EXPORT, "header_3", "row_order", page_size=1000))
 
 
 def fingerprint_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +131,11 @@ def top_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("feature", "position", "row_order", "file_name", "number")
 
 
-def _highest_first() -> list:
+def _as_search_terms(lists: DataFrame) -> DataFrame:
+    named = lists.withColumnRenamed("items", "terms")
+    return named.withColumn("search_string", text.join_array("terms", "|"))
+
+
+def _highest_first() -> list[Column]:
     """Adding 0 turns negative zero into zero, so that the two tie."""
     return [(F.col("number") + 0.0).desc_nulls_last(), F.col("row_order")]

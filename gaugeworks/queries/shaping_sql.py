@@ -46,11 +46,15 @@ HIGHEST_TARGETS = """
 SELECT row_id, path, target_1 FROM training_matrix WHERE NOT isnan(target_1)
 ORDER BY target_1 DESC, row_id LIMIT 5"""
 
-SEARCH_TERMS = """
-SELECT file_name, last_write_time,
+_TERMS = """
        coalesce(list(header_3 ORDER BY row_order) FILTER (header_3 IS NOT NULL), []) AS terms,
-       coalesce(string_agg(header_3, '|' ORDER BY row_order), '') AS search_string
-FROM measurements GROUP BY file_name, last_write_time"""
+       coalesce(string_agg(header_3, '|' ORDER BY row_order), '') AS search_string"""
+
+SEARCH_TERMS = f"SELECT file_name, last_write_time, {_TERMS} FROM measurements GROUP BY ALL"
+
+SEARCH_TERM_PAGES = f"""
+SELECT file_name, last_write_time, CAST(floor(row_order / 1000) AS BIGINT) * 1000 AS page, {_TERMS}
+FROM measurements GROUP BY ALL"""
 
 TEXT_FINGERPRINTS = "SELECT doc_id, md5(text) AS md5 FROM documents"
 

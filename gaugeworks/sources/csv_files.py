@@ -37,12 +37,8 @@ def write_csv_per_group(
     rows: DataFrame, root: str, path: Column, order: ColumnOrName, columns: Sequence[str]
 ) -> DataFrame:
     """Write one header CSV of any size per value of ``path``, in ``order``; returns the paths."""
-    lines = rows.select(
-        path.alias("path"),
-        column(order).alias("order"),
-        csv_text.format_record(columns).alias("text"),
-    )
-    return write_text_files(lines, root, header_line(columns))
+    record = csv_text.format_record(columns)
+    return write_text_files(rows, root, path, column(order), record, header_line(columns))
 
 
 def header_line(columns: Sequence[str]) -> str:

@@ -120,14 +120,16 @@ def write_files(rows: DataFrame, root: str, path: Column, aside: str | None = No
     return materialize(files.mapInArrow(write, rows.drop("content").schema))
 
 
-def write_text_files(lines: DataFrame, root: str, preamble: str = "") -> DataFrame:
-    """Write rows of (``path``, ``order``, ``text``) as one file per path; returns the paths.
+def write_text_files(
+    rows: DataFrame, root: str, path: Column, order: Column, text: Column, preamble: str = ""
+) -> DataFrame:
+    """Write the rows' ``text``, in ``order``, as one file per ``path``; returns the paths.
 
-    Formatting and sorting are spread evenly however large one file is: tasks write sorted ranges
+    Sorting and formatting are spread evenly however large one file is: tasks write sorted ranges
     to the shared folder, and each file is then put together by copying bytes.
     """
-    root = _prefix(lines.sparkSession, root)
-    parts = _prefix(lines.sparkSession, scratch_path(lines.sparkSession, "parts"))
+    spark = rows.sparkSession
+    root, parts = _prefix(spark, root), _prefix(spark, scratch_path(spark, "parts"))
 
     def assemble(batches: Batches) -> Batches:
         store = _Store()
@@ -139,11 +141,12 @@ def write_text_files(lines: DataFrame, root: str, preamble: str = "") -> DataFra
                         store.copy(parts + span["part"], span["start"], span["length"], stream)
             yield batch.select(["path"])
 
-    ranges = lines.orderBy("path", "order").select("path", "text")
+    in_order = rows.withColumn("_path", path).orderBy("_path", order)
+    ranges = in_order.select(F.col("_path").alias("path"), text.alias("text"))
     spans = ranges.mapInArrow(lambda batches: _write_part(batches, parts), _SPANS_SCHEMA)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "part", "start", "length")))
-    files = spans.groupBy("path").agg(in_order.alias("spans"))
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", "part", "start", "length")))
+    files = spans.groupBy("path").agg(by_rank.alias("spans"))
+    tasks = spark.sparkContext.defaultParallelism
     return materialize(files.repartition(tasks, "path").mapInArrow(assemble, "path string"))
 
 

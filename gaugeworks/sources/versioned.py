@@ -87,8 +87,14 @@ class VersionedTable:
         return self._add_segment(number, state or _layout(rows.schema), rows, progress)
 
     def without_known(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key the table does not hold yet."""
-        return rows.join(self.read().select(key), key, "left_anti") if self.exists() else rows
+        """The rows whose key the table does not hold yet.
+
+        The table is first cut down to the keys asked about, so a small batch never shuffles it.
+        """
+        if not self.exists():
+            return rows
+        known = self.read().select(key).join(rows.select(key), key, "left_semi")
+        return rows.join(known, key, "left_anti")
 
     def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Merge the smaller half of the folders once many appends have piled up.

@@ -18,7 +18,8 @@ from gaugeworks.sources.ordered_csv import read_ordered_csv, with_row_order
 from gaugeworks.workspace import local_table
 from tests.helpers import assert_same_rows, settings
 
-AWKWARD = [" padded ", 'a "q", b', "two\nlines", "cr\r\nlf", "back\\slash", "é𝄞", "\n\n", "#"]
+AWKWARD = ["plain", " padded ", 'a "q", b', "two\nlines", "cr\r\nlf"]
+AWKWARD += ["back\\slash", "é𝄞", "\n\n", "#"]
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": 400, "spark.sql.files.openCostInBytes": 0}
 
 

@@ -98,6 +98,12 @@ def test_next_marked_row_is_found_across_ranges(spark, many_partitions):
     assert_same_rows(ordering.with_next_marked(table, ["key"], "time", "marked", "next"), expected)
 
 
+def test_a_list_keeps_its_order_across_pages(spark):
+    places = [5 * 10**9, -1, 7, -(10**7), 100_000, 99_999]
+    rows = local_table(spark, [(n, str(n)) for n in places] + [(3, None)], "n bigint, v string")
+    assert_same_rows(ordering.collect_column(rows, [], "v", "n"), [([*map(str, sorted(places))],)])
+
+
 def test_pivot_matrix_orders_names_by_code_point(spark):
     cells = [("e", "b", 1.0), ("e", "B", None), ("f", "a.`/", 3.0)]
     cells += [("f", "𝄞", 4.0), ("g", "ﬁ", 5.0)]

@@ -71,6 +71,7 @@ QUERIES = [
     (shaping.cast_measurement_values, shaping_sql.VALUES_AS_DOUBLES),
     (shaping.top_training_rows, shaping_sql.HIGHEST_TARGETS),
     (shaping.collect_search_terms, shaping_sql.SEARCH_TERMS),
+    (shaping.collect_search_term_pages, shaping_sql.SEARCH_TERM_PAGES),
     (shaping.fingerprint_texts, shaping_sql.TEXT_FINGERPRINTS),
     (shaping.sort_readings, shaping_sql.SORTED_NUMBERS),
     (shaping.top_readings, shaping_sql.HIGHEST_READINGS),
