@@ -67,18 +67,10 @@ def split_records(text: ColumnOrName) -> Column:
 
 
 def split_fields(record: ColumnOrName) -> Column:
-    """The fields of a record, still in their quotes."""
+    """The texts of a record's fields. Records without any quote take a plain split."""
     record = column(record)
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def unquote_field(field: ColumnOrName) -> Column:
-    """The text that a field stands for."""
-    field, quoted_part = column(field), rf'\A"({_INSIDE_QUOTES})"'
-    inside = replace_literal(F.regexp_extract(field, quoted_part, 1), '""', '"')
-    unquoted = F.concat(inside, F.regexp_replace(field, quoted_part, ""))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
 
 
 def format_record(fields: Iterable[ColumnOrName]) -> Column:
@@ -93,3 +85,10 @@ def format_record(fields: Iterable[ColumnOrName]) -> Column:
     if len(texts) == 1:
         texts = [F.when(texts[0] == "", '""').otherwise(texts[0])]
     return F.concat(F.concat_ws(",", *texts), F.lit("\n"))
+
+
+def _unquote(field: Column) -> Column:
+    quoted_part = rf'\A"({_INSIDE_QUOTES})"'
+    inside = replace_literal(F.regexp_extract(field, quoted_part, 1), '""', '"')
+    unquoted = F.concat(inside, F.regexp_replace(field, quoted_part, ""))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.basic import ColumnOrName, column, constant
-from gaugeworks.functions.numbers import finite_or_null, nan_to_null
-from gaugeworks.workspace import collect_small
+from gaugeworks.functions.basic import ColumnOrName, column
+from gaugeworks.functions.numbers import nan_to_null
+from gaugeworks.operators.profile import moments_by_place
 
 TRAIN = "train"
 TEST = "test"
@@ -34,20 +34,14 @@ def minmax_scale(rows: DataFrame, features: str) -> DataFrame:
 
     A constant input becomes 0. An infinity does not count as an extreme and becomes 0 or 1.
     """
-    finite = finite_or_null("value")
-    cells = rows.select(F.posexplode(column(features)).alias("place", "value"))
-    extremes = collect_small(cells.groupBy("place").agg(F.min(finite), F.max(finite)), "inputs")
-    ranges = [
-        {"low": low or 0.0, "span": high - low if low != high else 1.0}
-        for _, low, high in sorted(extremes)
-    ]
-
-    def scale(value: Column, bounds: Column) -> Column:
-        share = (nan_to_null(value) - bounds["low"]) / bounds["span"]
+
+    def scale(value: Column, seen: Column) -> Column:
+        span = seen["maximum"] - seen["minimum"]
+        share = (nan_to_null(value) - seen["minimum"]) / F.when(span > 0, span).otherwise(1.0)
         return F.when(share < 0, 0.0).when(share > 1, 1.0).otherwise(share)
 
-    known = constant(ranges, "array<struct<low: double, span: double>>")
-    return rows.withColumn(features, F.zip_with(column(features), known, scale))
+    scaled = F.zip_with(column(features), moments_by_place(rows, features), scale)
+    return rows.withColumn(features, scaled)
 
 
 def prune_features(

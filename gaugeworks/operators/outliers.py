@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.basic import any_of, column, holds
-from gaugeworks.functions.numbers import finite_or_null, nan_to_null
+from gaugeworks.functions.arrays import array_build
+from gaugeworks.functions.basic import column, holds
+from gaugeworks.functions.numbers import is_finite, nan_to_null
 from gaugeworks.operators.joins import lookup_join
-from gaugeworks.operators.profile import moments
+from gaugeworks.operators.profile import moments, moments_by_place
 from gaugeworks.operators.quartiles import summarize
-from gaugeworks.operators.reshape import melt_long
 
 DEVIATIONS = 3.0
 # Tukey's fences, in interquartile ranges (Exploratory Data Analysis, 1977).
@@ -134,17 +134,13 @@ def remove_rows_with_outliers(
 
     Statistics cover each column's finite cells and are taken once, before any removal.
     """
-    cells = melt_long(rows.select(*map(column, columns)), ids=[])
-    per_column = cells.groupBy("column_name").agg(*moments(finite_or_null("value"))).collect()
-    outlying = [
-        zscore(deviations).is_outlier(
-            finite_or_null(found["column_name"]),
-            F.struct(F.lit(found["mean"]).alias("mean"), F.lit(found["std"]).alias("std")),
-        )
-        for found in per_column
-        if found["n"]
-    ]
-    return rows.where(~holds(any_of(outlying)))
+    cells, is_outlier = array_build(columns).cast("array<double>"), zscore(deviations).is_outlier
+    outlying = F.zip_with(
+        cells,
+        moments_by_place(rows, cells),
+        lambda cell, statistics: is_finite(cell) & is_outlier(cell, statistics),
+    )
+    return rows.where(~holds(F.array_contains(outlying, True)))
 
 
 def _test(method: Method, value: str) -> Column:

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from gaugeworks.functions.basic import ColumnOrName, column, holds
+from gaugeworks.functions.basic import ColumnOrName, column, constant, holds
+from gaugeworks.functions.numbers import finite_or_null
 from gaugeworks.operators.columns import is_missing
+from gaugeworks.workspace import collect_small
 
 
 def mean(value: ColumnOrName) -> Column:
@@ -41,6 +43,17 @@ def moments(value: ColumnOrName) -> list[Column]:
     ]
 
 
+def moments_by_place(rows: DataFrame, vector: ColumnOrName) -> Column:
+    """Compute the :func:`moments` of the finite numbers at each place of a vector, over all rows.
+
+    They come back as a constant array of structs, to zip with each row's vector.
+    """
+    cells = rows.select(F.posexplode(column(vector)).alias("place", "value"))
+    summary = cells.groupBy("place").agg(*moments(finite_or_null("value")))
+    found = [row.asDict() for row in sorted(collect_small(summary, "places in a vector"))]
+    return constant(found, f"array<{summary.schema.simpleString()}>")
+
+
 def count_dropped(dropped: Column) -> list[Column]:
     """The aggregates ``rows_before``, ``rows_dropped`` and ``rows_after`` of a filter."""
     before, removed = F.count("*"), F.count_if(holds(dropped))

@@ -16,9 +16,9 @@ from gaugeworks.functions.text import base_name, join_with_placeholder, split_li
 from gaugeworks.functions.times import parse_timestamp
 from gaugeworks.operators.profile import count_dropped
 from gaugeworks.sources.files import list_by_suffix
-from gaugeworks.sources.ordered_csv import literal_path, read_ordered_csv, with_row_order
+from gaugeworks.sources.ordered_csv import literal_path, read_ordered_csv
 from gaugeworks.sources.versioned import save_table
-from gaugeworks.workspace import observe
+from gaugeworks.workspace import materialize, observe
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +83,9 @@ def count_filtered_values(raw: DataFrame) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read header CSV exports, given as files or folders, and number their rows in file order."""
-    return with_row_order(read_ordered_csv(spark, paths, EXPORT_COLUMNS))
+    """Parse header CSV exports, given as files or folders, once, with their rows in file order."""
+    records = read_ordered_csv(spark, paths, EXPORT_COLUMNS)
+    return materialize(records.select("row_order", *EXPORT_COLUMNS))
 
 
 def build_machine_features(raw: DataFrame, output: str) -> tuple[DataFrame, dict[str, int]]:

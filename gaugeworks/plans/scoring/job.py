@@ -15,7 +15,7 @@ from gaugeworks.plans.scoring.manifest import read_specs
 from gaugeworks.plans.scoring.predictions import REPORT_COLUMNS, ModelSet, build_report
 from gaugeworks.plans.scoring.preparation import non_number_problems, report_problems
 from gaugeworks.plans.scoring.reports import REPORT_HEADER, write_reports
-from gaugeworks.sources.ordered_csv import read_ordered_csv, with_row_order
+from gaugeworks.sources.ordered_csv import read_ordered_csv
 from gaugeworks.sources.versioned import save_table
 from gaugeworks.workspace import local_table, side_by_side
 
@@ -99,8 +99,8 @@ def score_files(
 
 def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
     """``line_no``, ``model_name``, ``inputs`` and ``outputs`` from a header CSV file."""
-    lines = read_ordered_csv(spark, path, ["model_name", "inputs", "outputs"])
-    return with_row_order(lines).withColumnRenamed("row_order", "line_no")
+    names = ["model_name", "inputs", "outputs"]
+    return read_ordered_csv(spark, path, names).select(F.col("row_order").alias("line_no"), *names)
 
 
 def read_limits_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -111,4 +111,4 @@ def read_limits_csv(spark: SparkSession, path: str) -> DataFrame:
     names = ["feature_key", "lower_limit", "upper_limit"]
     lines = read_ordered_csv(spark, path, names, aliases={"feature_key": REPORT_HEADER[0]})
     typed = cast_column(cast_column(lines, "lower_limit", "double"), "upper_limit", "double")
-    return with_row_order(typed).withColumnRenamed("row_order", "line_no")
+    return typed.select(F.col("row_order").alias("line_no"), *names)

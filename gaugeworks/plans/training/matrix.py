@@ -13,7 +13,7 @@ from gaugeworks.models.boosted import BoostedModel, BoostingSettings, fit_booste
 from gaugeworks.operators.filters import drop_null_rows, is_complete
 from gaugeworks.plans.measurements import PATH_SEPARATOR
 from gaugeworks.sources.csv_files import export_csv
-from gaugeworks.sources.ordered_csv import read_ordered_csv, with_row_order
+from gaugeworks.sources.ordered_csv import read_ordered_csv
 from gaugeworks.sources.versioned import VersionedTable
 
 INPUTS = tuple(f"input_{number:02d}" for number in range(1, 35))
@@ -77,7 +77,7 @@ def held_out_side(rows: DataFrame) -> DataFrame:
 def read_matrix_csv(spark: SparkSession, paths: str | list[str], spec: TrainingSpec) -> DataFrame:
     """The export from header CSV files, with its row order as ``row_id``; bad cells are null."""
     numbers = [*spec.inputs, *spec.targets]
-    rows = with_row_order(read_ordered_csv(spark, paths, ["path", *numbers]))
+    rows = read_ordered_csv(spark, paths, ["path", *numbers])
     typed = [column(name).try_cast("double").alias(name) for name in numbers]
     return rows.select(F.col("row_order").alias(KEY), "path", *typed)
 

@@ -71,13 +71,8 @@ def parse_csv_contents(
             F.when(place > 0, csv_text.split_fields("_record")).alias("_fields"),
         )
     )
-    fields = {name: F.get("_fields", index) for index, name in enumerate(header)}
-    return with_field_texts(split, fields, null_tokens).drop("_fields")
-
-
-def with_field_texts(
-    rows: DataFrame, fields: dict[str, Column], null_tokens: Sequence[str]
-) -> DataFrame:
-    """Add raw CSV fields as columns: unquoted, and null where they equal a placeholder."""
-    texts = rows.withColumns({name: csv_text.unquote_field(raw) for name, raw in fields.items()})
-    return texts.withColumns({name: null_if_sentinel(name, *null_tokens) for name in fields})
+    fields = [
+        null_if_sentinel(F.get("_fields", index), *null_tokens).alias(name)
+        for index, name in enumerate(header)
+    ]
+    return split.select(*others, "problem", "row_no", *fields)

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import csv_text
+from gaugeworks.functions.basic import constant
+from gaugeworks.functions.text import null_if_sentinel
 from gaugeworks.operators.joins import lookup_join, total_bytes
 from gaugeworks.operators.ordering import collect_ordered, sort_rows
-from gaugeworks.sources.csv_files import with_field_texts
-from gaugeworks.workspace import checkpoint_measured, materialize
+from gaugeworks.workspace import checkpoint, checkpoint_measured, materialize
 
 _BLOCK = ["file", "block"]
 _ROWS_PER_FILE = 2**38
@@ -28,7 +29,10 @@ def read_ordered_csv(
     aliases: Mapping[str, str] | None = None,
     null_tokens: Sequence[str] = ("",),
 ) -> DataFrame:
-    """``file``, ``position`` (from 0, without the header) and the wanted columns, all as text.
+    """``file``, ``position``, ``row_order`` and the wanted columns, which are all text.
+
+    ``position`` counts a file's records from 0, without the header. ``row_order`` is unique over
+    all files, by file name and then position; in the first file it equals the position.
 
     A file is read as UTF-8 or, if any of its bytes is invalid, wholly as Latin-1. Columns are
     found by name in each file's own header, ignoring case, spaces and underscores; a missing one
@@ -37,27 +41,23 @@ def read_ordered_csv(
     Args:
         aliases: for some columns, a second name that headers may use.
     """
-    records = _read_records(spark, paths)
-    layouts = _find_columns(records.where(F.col("number") == 0), columns, aliases or {})
-    split = lookup_join(records.where(F.col("number") > 0), layouts, ["file"], "inner").select(
+    records, number = _read_records(spark, paths), F.col("number")
+    layouts = checkpoint(_find_columns(records.where(number == 0), columns, aliases or {}))
+    files = sort_rows(layouts, ["file"], "file_no", start=0)
+
+    def wanted(fields: Column) -> Column:
+        return F.transform("_places", lambda at: null_if_sentinel(F.get(fields, at), *null_tokens))
+
+    # Filters are not pushed through a generator. Without one, each later test of a field would
+    # split its record once more.
+    texts = F.explode(F.transform(F.array(csv_text.split_fields("record")), wanted))
+    data = lookup_join(records.where(number > 0), files, ["file"], "inner")
+    return data.withColumn("_texts", texts).select(
         "file",
-        (F.col("number") - 1).alias("position"),
-        "_places",
-        csv_text.split_fields("record").alias("_fields"),
+        (number - 1).alias("position"),
+        (F.col("file_no") * _ROWS_PER_FILE + number - 1).alias("row_order"),
+        *[F.get("_texts", index).alias(name) for index, name in enumerate(columns)],
     )
-    fields = {name: F.get("_fields", F.col("_places")[i]) for i, name in enumerate(columns)}
-    return with_field_texts(split, fields, null_tokens).drop("_places", "_fields")
-
-
-def with_row_order(records: DataFrame) -> DataFrame:
-    """Replace ``file`` and ``position`` by one unique ``row_order``: by file name, then position.
-
-    In the first file it equals the position.
-    """
-    files = sort_rows(records.select("file").distinct(), ["file"], "_file_no", start=0)
-    order = F.col("_file_no") * _ROWS_PER_FILE + F.col("position")
-    numbered = lookup_join(records, files, ["file"], "inner").select(order.alias("row_order"), "*")
-    return numbered.drop("file", "position", "_file_no")
 
 
 def literal_path(path: str) -> str:
@@ -164,16 +164,15 @@ def _find_columns(
     def plain(name: Column) -> Column:
         return F.lower(F.regexp_replace(name, r"[\s_]", ""))
 
-    def place(name: str) -> Column:
-        spellings = [plain(F.lit(spelling)) for spelling in (name, aliases.get(name, name))]
-        found = [F.nullif(F.array_position("names", s), F.lit(0)) for s in spellings]
-        complaint = F.raise_error(F.concat(F.lit(f"No column {name} in "), "file"))
+    def place(spellings: Column) -> Column:
+        found = [F.nullif(F.array_position("names", plain(spellings[i])), F.lit(0)) for i in (0, 1)]
+        complaint = F.raise_error(F.format_string("No column %s in %s", spellings[0], "file"))
         return (F.coalesce(*found, complaint) - 1).cast("int")
 
-    fields = csv_text.split_fields("record")
-    names = F.transform(fields, lambda field: plain(csv_text.unquote_field(field)))
+    names = F.transform(csv_text.split_fields("record"), plain)
+    wanted = constant([[name, aliases.get(name)] for name in columns], "array<array<string>>")
     named = headers.select("file", names.alias("names"))
-    return named.select("file", F.array(*map(place, columns)).alias("_places"))
+    return named.select("file", F.transform(wanted, place).alias("_places"))
 
 
 def _is_blank(line: Column) -> Column:

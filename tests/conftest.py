@@ -7,10 +7,11 @@ from gaugeworks.session import build_session
 from tests.helpers import settings
 from tests.rough_tables import write_rough_tables
 
-# Tests run many tiny plans, so quick compilation matters more than fast code.
+# Tuned for many tiny plans. A plan too large to compile fails instead of running slowly.
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.fallback": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

@@ -14,7 +14,7 @@ from gaugeworks.sources.csv_files import (
     read_csv_inferred,
     write_csv_per_group,
 )
-from gaugeworks.sources.ordered_csv import read_ordered_csv, with_row_order
+from gaugeworks.sources.ordered_csv import read_ordered_csv
 from gaugeworks.workspace import local_table
 from tests.helpers import assert_same_rows, settings
 
@@ -95,7 +95,7 @@ def test_positions_do_not_depend_on_how_a_file_is_divided(spark, tmp_path):
         encoding = "latin-1" if name == "random2" else "utf-8-sig"
         (tmp_path / name).write_bytes(f"A,B\n{body}".encode(encoding))
     with settings(spark, TINY_BLOCKS):
-        rows = read_ordered_csv(spark, str(tmp_path), ["a", "b"]).collect()
+        rows = read_ordered_csv(spark, str(tmp_path), ["a", "b"]).drop("row_order").collect()
     expected = [
         (name, position, *padded(record, 2))
         for name, body in bodies.items()
@@ -109,7 +109,7 @@ def test_columns_are_found_in_each_files_own_header(spark, tmp_path):
     (tmp_path / "2.csv").write_text('reading,"file name"\nNA,g\n')
     aliases = {"value": "reading"}
     rows = read_ordered_csv(spark, str(tmp_path), ["file_name", "value"], aliases, ["NA"])
-    in_order = sorted(with_row_order(rows).collect())
+    in_order = sorted(rows.drop("file", "position").collect())
     assert [row[1:] for row in in_order] == [("f", "007"), ("g", None)]
     with pytest.raises(PySparkException, match="No column extra"):
         read_ordered_csv(spark, str(tmp_path), ["extra"]).collect()
