@@ -2,18 +2,16 @@
 
 Spark's own file sources list everything in one process, hide empty files and names that start
 with ``_`` or ``.``, and choose the names of the files they write. These functions take the names
-from a column instead. They reach shared mounts, HDFS, S3 and GCS through Arrow's file systems.
+from a column instead.
 """
 
-import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +20,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from gaugeworks.functions.text import base_name
 from gaugeworks.hadoop import qualify
 from gaugeworks.operators.ordering import union_all
+from gaugeworks.sources.folder import Folder
 from gaugeworks.workspace import checkpoint_measured, local_table, materialize, scratch_path
 
 Batches = Iterator[pa.RecordBatch]
@@ -30,10 +29,9 @@ _ENTRIES_SCHEMA = "path string, is_folder boolean, size_bytes bigint"
 _SPANS_SCHEMA = "path string, rank bigint, part string, start bigint, length bigint"
 _ENTRIES_PER_BATCH = 10_000
 _FOLDERS_PER_TASK = 1_000
-_BYTES_PER_BATCH = 32 * 2**20
 _LONGEST_NAME_BYTES = 255
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_OBJECT_STORES = ("s3", "gcs")
+# Small files cost mostly waiting, so a task handles several at a time.
+_FILES_AT_ONCE = 8
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -72,16 +70,13 @@ def read_files(rows: DataFrame, root: str, path: Column) -> DataFrame:
     root = _prefix(rows.sparkSession, root)
 
     def read(batches: Batches) -> Batches:
-        store = _Store()
-        for batch in batches:
-            contents, size = [], 0
-            for done, relative in enumerate(batch["_path"].to_pylist(), 1):
-                contents.append(store.read(root + relative) if _stays_inside(relative) else None)
-                size += len(contents[-1] or b"")
-                if size >= _BYTES_PER_BATCH or done == len(batch):
-                    read_rows = batch[done - len(contents) : done].drop_columns("_path")
-                    yield read_rows.append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
+        store = Folder(root)
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _FILES_AT_ONCE):
+                    few = batch[start : start + _FILES_AT_ONCE]
+                    contents = pa.array(pool.map(store.read, few["_path"].to_pylist()), pa.binary())
+                    yield few.drop_columns("_path").append_column("content", contents)
 
     schema = StructType([*rows.schema, StructField("content", BinaryType())])
     return rows.withColumn("_path", path).mapInArrow(read, schema)
@@ -108,13 +103,12 @@ def write_files(rows: DataFrame, root: str, path: Column, aside: str | None = No
     root, aside = _prefix(rows.sparkSession, root), aside and _prefix(rows.sparkSession, aside)
 
     def write(batches: Batches) -> Batches:
-        store = _Store()
-        for batch in batches:
-            for relative, data in zip(batch["_path"].to_pylist(), batch["content"]):
-                if data.is_valid:
-                    with store.create(root, relative, aside) as stream:
-                        stream.write(data.as_buffer())
-            yield batch.drop_columns(["_path", "content"])
+        store = Folder(root, aside)
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            for batch in batches:
+                filled = batch.select(["_path", "content"]).filter(batch["content"].is_valid())
+                list(pool.map(store.write, *filled.to_pydict().values()))
+                yield batch.drop_columns(["_path", "content"])
 
     files = rows.withColumns({"_path": path, "content": F.col("content").cast("binary")})
     return materialize(files.mapInArrow(write, rows.drop("content").schema))
@@ -132,13 +126,13 @@ def write_text_files(
     root, parts = _prefix(spark, root), _prefix(spark, scratch_path(spark, "parts"))
 
     def assemble(batches: Batches) -> Batches:
-        store = _Store()
+        source, target = Folder(parts), Folder(root)
         for batch in batches:
             for file in batch.to_pylist():
-                with store.create(root, file["path"]) as stream:
+                with target.create(file["path"]) as stream:
                     stream.write(preamble.encode())
                     for span in file["spans"]:
-                        store.copy(parts + span["part"], span["start"], span["length"], stream)
+                        source.copy(span["part"], span["start"], span["length"], stream)
             yield batch.select(["path"])
 
     in_order = rows.withColumn("_path", path).orderBy("_path", order)
@@ -153,7 +147,7 @@ def write_text_files(
 def _write_part(batches: Batches, folder: str) -> Batches:
     """Write one sorted range to one part file and tell where each path's bytes lie in it."""
     name, rank, spans = uuid.uuid4().hex, TaskContext.get().partitionId(), {}
-    with _Store().create(folder, name) as stream:
+    with Folder(folder).create(name) as stream:
         for batch in batches:
             runs = pc.run_end_encode(batch["path"])
             ends = runs.run_ends.to_pylist()
@@ -174,9 +168,9 @@ def _list_entries(folders: DataFrame, root: str) -> DataFrame:
         return pa.RecordBatch.from_pylist(entries, pa.schema(types))
 
     def list_all(batches: Batches) -> Batches:
-        store, entries = _Store(), []
+        store, entries = Folder(root), []
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            for name, size in store.entries(root + folder):
+            for name, size in store.entries(folder):
                 path = posixpath.join(folder, name)
                 entries.append({"path": path, "is_folder": size is None, "size_bytes": size})
                 if len(entries) == _ENTRIES_PER_BATCH:
@@ -189,74 +183,3 @@ def _list_entries(folders: DataFrame, root: str) -> DataFrame:
 
 def _prefix(spark: SparkSession, root: str) -> str:
     return root if root.endswith("://") else qualify(spark, root).rstrip("/") + "/"
-
-
-def _stays_inside(relative: str | None) -> bool:
-    """Paths come from data and must not lead out of their root."""
-    return bool(relative) and "\0" not in relative and ".." not in relative.split("/")
-
-
-class _Store:
-    """One task's access to files by their full Hadoop-style location."""
-
-    def __init__(self):
-        self._remote: dict[str, tuple[fs.FileSystem, str]] = {}
-
-    def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
-        """The name and size of everything in a folder; folders have no size."""
-        files, path = self._locate(folder)
-        if files.type_name == "local":
-            with os.scandir(path) as entries:
-                for entry in entries:
-                    is_folder = entry.is_dir(follow_symlinks=False)
-                    size = entry.stat(follow_symlinks=entry.is_file()).st_size
-                    yield entry.name, None if is_folder else size
-        else:
-            for info in files.get_file_info(fs.FileSelector(path.rstrip("/"))):
-                yield info.base_name, info.size if info.is_file else None
-
-    def read(self, location: str) -> bytes | None:
-        """A file's bytes, or None if there is no such file. Passing faults fail the task."""
-        try:
-            files, path = self._locate(location)
-            if not (os.path.isfile(path) if files.type_name == "local" else _is_file(files, path)):
-                return None
-        except pa.ArrowInvalid:
-            return None
-        with files.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-
-    def copy(self, location: str, start: int, length: int, target: pa.NativeFile) -> None:
-        files, path = self._locate(location)
-        with files.open_input_file(path) as source:
-            for offset in range(0, length, _BYTES_PER_BATCH):
-                target.write(source.read_at(min(_BYTES_PER_BATCH, length - offset), start + offset))
-
-    @contextmanager
-    def create(self, root: str, relative: str, aside: str | None = None) -> Iterator[pa.NativeFile]:
-        """A stream to a file that is written aside and moved into place when it is complete."""
-        if not _stays_inside(relative):
-            raise ValueError(f"Not a path below {root}: {relative!r}")
-        files, path = self._locate(root + relative)
-        folder = posixpath.dirname(path)
-        if files.type_name not in _OBJECT_STORES:
-            files.create_dir(folder)
-        unfinished = f"{self._locate(aside)[1] if aside else folder + '/'}.{uuid.uuid4().hex}"
-        with files.open_output_stream(unfinished, compression=None) as stream:
-            yield stream
-        files.move(unfinished, path)
-
-    def _locate(self, location: str) -> tuple[fs.FileSystem, str]:
-        scheme, _, rest = location.partition(":")
-        if scheme == "file":
-            return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-        authority, _, path = rest.removeprefix("//").partition("/")
-        address = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-        if address not in self._remote:
-            self._remote[address] = fs.FileSystem.from_uri(address)
-        files, base = self._remote[address]
-        return files, f"{base.rstrip('/')}/{path}"
-
-
-def _is_file(files: fs.FileSystem, path: str) -> bool:
-    return files.get_file_info(path).is_file
