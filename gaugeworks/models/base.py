@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.basic import constant
 from gaugeworks.functions.numbers import nan_to_null
 from gaugeworks.operators.columns import columns_or_null
 
@@ -39,10 +38,6 @@ def assemble_features(rows: DataFrame, inputs: Sequence[str]) -> Column:
     return F.array(*columns_or_null(rows, inputs)).cast("array<double>")
 
 
-def fill_missing(features: Column, fill: Sequence[float]) -> Column:
+def fill_missing(features: Column, fill: Column) -> Column:
     """An array of inputs with each null or NaN replaced by the ``fill`` value at its place."""
-    return F.zip_with(
-        features,
-        constant(list(fill), "array<double>"),
-        lambda value, default: F.coalesce(nan_to_null(value), default),
-    )
+    return F.zip_with(features, fill, lambda value, other: F.coalesce(nan_to_null(value), other))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.arrays import all_finite, array_build
-from gaugeworks.functions.basic import column
+from gaugeworks.functions.basic import column, constant
 from gaugeworks.models.base import Model, assemble_features, fill_missing
 from gaugeworks.workspace import checkpoint, side_by_side
 
@@ -108,8 +108,8 @@ def fit_boosted(
 
 def _with_vector(rows: DataFrame, features: Column, fill: Sequence[float]) -> DataFrame:
     """MLlib needs at least one feature; a model without inputs gets a constant and so the mean."""
-    values = fill_missing(features, fill) if fill else F.array(F.lit(0.0))
-    return rows.withColumn("_vector", array_to_vector(values))
+    filled = fill_missing(features, constant(list(fill), "array<double>"))
+    return rows.withColumn("_vector", array_to_vector(filled if fill else F.array(F.lit(0.0))))
 
 
 def _training_tasks(spark: SparkSession, rows: int) -> int:

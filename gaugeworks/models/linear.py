@@ -21,6 +21,10 @@ from gaugeworks.models.base import Model, assemble_features, fill_missing
 from gaugeworks.operators.columns import columns_or_null, require_columns
 from gaugeworks.workspace import collect_small
 
+COEFFICIENTS_TYPE = (
+    "struct<intercepts: array<double>, weights: array<array<double>>, fill: array<double>>"
+)
+
 _SUMMARY_SCHEMA = (
     "fit bigint, rows bigint, lowest array<double>, highest array<double>, factor array<double>"
 )
@@ -39,13 +43,8 @@ class LinearModel(Model):
     fill: Sequence[float]
 
     def apply(self, rows: DataFrame, features: Column, into: str) -> DataFrame:
-        intercepts = constant(list(self.intercepts), "array<double>")
-        weights = constant(list(self.weights), "array<array<double>>")
-
-        def outputs(inputs: Column) -> Column:
-            return F.zip_with(intercepts, weights, lambda start, row: start + dot(row, inputs))
-
-        return rows.withColumn(into, bind(fill_missing(features, self.fill), outputs))
+        coefficients = constant(asdict(self), COEFFICIENTS_TYPE)
+        return rows.withColumn(into, linear_outputs(coefficients, features))
 
     def predict(self, rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
         """On a wide table plain arithmetic is compiled, and several times faster than arrays."""
@@ -79,6 +78,16 @@ class LinearFit(NamedTuple):
     means: list[float]
 
 
+def linear_outputs(coefficients: Column, features: Column) -> Column:
+    """The outputs of a linear model that is given as a value of ``COEFFICIENTS_TYPE``."""
+
+    def outputs(inputs: Column) -> Column:
+        intercepts, weights = coefficients["intercepts"], coefficients["weights"]
+        return F.zip_with(intercepts, weights, lambda start, row: start + dot(row, inputs))
+
+    return bind(fill_missing(features, coefficients["fill"]), outputs)
+
+
 def fit_linear(rows: DataFrame, inputs: Sequence[str], label: str) -> LinearModel | None:
     """Least squares with an intercept, or None without rows. Missing inputs predict as the mean."""
     require_columns(rows, [*inputs, label])

@@ -78,7 +78,8 @@ def run_scoring(
 ) -> ScoringResult:
     """Score measurements and write ``problems``, ``predictions`` and ``reports`` below ``output``.
 
-    A strict run stops on any problem before it writes a report. After a stop, run it again.
+    The two tables show this run; reports of other entities stay from earlier runs. A strict run
+    stops on any problem before it writes a report. After a stop, run it again.
     """
     columns = [*REPORT_COLUMNS, "line"]
     steps = (

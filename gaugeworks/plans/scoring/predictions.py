@@ -1,8 +1,9 @@
 """Running all models of a manifest on all entities at once, and judging the predictions."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.basic import constant
 from gaugeworks.functions.numbers import nan_to_null
 from gaugeworks.models.base import Model
+from gaugeworks.models.linear import COEFFICIENTS_TYPE, LinearModel, linear_outputs
 from gaugeworks.models.metrics import regression_metrics
 from gaugeworks.models.registry import ModelSource, ModelUnavailable
 from gaugeworks.operators.joins import local_lookup, lookup_join
@@ -83,11 +85,11 @@ class ModelSet:
         its own value for it (``observed``), the output's ``line`` in a report, and whether this
         is the last model to give the output (``is_final``).
         """
-        kept = entities.columns
-        results = [f"_predictions_{index}" for index in range(len(self.models))]
-        for listed, result in zip(self.models, results):
-            slots = constant(self.layout.slots(listed.spec.inputs), "array<int>")
-            entities = listed.model.apply(entities, values_at(slots), result)
+        kept, results = entities.columns, []
+        for is_linear, run in groupby(self.models, lambda m: isinstance(m.model, LinearModel)):
+            for group in [list(run)] if is_linear else [[listed] for listed in run]:
+                results.append(f"_predictions_{len(results)}")
+                entities = self._apply(group, entities, results[-1])
         predictions = F.concat(constant([], "array<double>"), *results)
         slot = F.col("slot")
         return (
@@ -97,6 +99,15 @@ class ModelSet:
             .drop("output_no", "slot", "values")
         )
 
+    def _apply(self, group: Sequence[ListedModel], entities: DataFrame, into: str) -> DataFrame:
+        """Run one model, or many linear ones as data, so that the plan does not grow with them."""
+        slots = constant([self.layout.slots(m.spec.inputs) for m in group], "array<array<int>>")
+        if len(group) == 1:
+            return group[0].model.apply(entities, values_at(slots[0]), into)
+        models = constant([asdict(listed.model) for listed in group], f"array<{COEFFICIENTS_TYPE}>")
+        outputs = F.zip_with(models, slots, lambda model, at: linear_outputs(model, values_at(at)))
+        return entities.withColumn(into, F.flatten(outputs))
+
     def _output_table(self, spark: SparkSession) -> DataFrame:
         """One row per output of each model, so no larger than the manifest."""
         outputs = [

@@ -11,7 +11,10 @@ from gaugeworks.workspace import scratch_path
 
 
 def prepare_machine_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the long training table of machine, feature and value."""
+    """Write the long training table of machine, feature and value.
+
+    :func:`gaugeworks.plans.measurements.build_machine_features_from_folder` starts from CSV files.
+    """
     raw = read_table(spark, data_dir, "measurements")
     table, _ = build_machine_features(raw, scratch_path(spark, "machine-features"))
     return table

@@ -11,7 +11,10 @@ from gaugeworks.workspace import scratch_path
 
 
 def read_photo_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pixel of every photo; files that are no photos are reported."""
+    """Every pixel of every photo; files that are no photos are reported.
+
+    :func:`gaugeworks.plans.photos.pixel_table_from_folder` starts from a folder, JPEG included.
+    """
     return pixel_table(_images(spark, data_dir), scratch_path(spark, "rejected")).drop("path")
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.models.registry import PRODUCTION, CoefficientTable
-from gaugeworks.operators.ordering import union_last_wins
 from gaugeworks.plans.scoring import manifest, preparation
 from gaugeworks.plans.scoring.classes import Classifier
 from gaugeworks.plans.scoring.job import ScoringSetup, run_scoring
@@ -23,7 +22,10 @@ LISTED_FEATURES = {
 
 
 def score_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scoring job; per file and output: status, prediction and limits."""
+    """Run the scoring job; per file and output: status, prediction and limits.
+
+    :func:`gaugeworks.plans.scoring.job.score_files` runs the same job on CSV files.
+    """
     raw, setup = _measurements(spark, data_dir), load_setup(spark, data_dir)
     return run_scoring(raw, setup, scratch_path(spark, "scoring")).report
 
@@ -88,25 +90,25 @@ def model_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_manifest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's own predictions, including those that a later model overrides."""
-    return _predictions(spark, data_dir).select(
+    return _predictions(spark, data_dir, _models(spark, data_dir, 1)).select(
         "entity", "model_name", "output_index", "feature_key", "prediction", "is_final"
     )
 
 
 def score_production_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final predictions of the versions that are marked for production."""
-    return _final_predictions(spark, data_dir, PRODUCTION)
+    return _final_predictions(spark, data_dir, _models(spark, data_dir, PRODUCTION))
 
 
 def score_production_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production predictions, and those of version 1 for outputs that no production model gives."""
-    layers = [_final_predictions(spark, data_dir, version) for version in (1, PRODUCTION)]
-    return union_last_wins(layers, ["entity", "feature_key"])
+    fallback, preferred = _models(spark, data_dir, 1), _models(spark, data_dir, PRODUCTION)
+    return _final_predictions(spark, data_dir, ModelSet([*fallback.models, *preferred.models]))
 
 
 def prediction_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model's outputs agree with the values that files really hold."""
-    return measure_errors(_predictions(spark, data_dir))
+    return measure_errors(_predictions(spark, data_dir, _models(spark, data_dir, 1)))
 
 
 def load_classifier(spark: SparkSession, data_dir: str) -> Classifier:
@@ -134,11 +136,10 @@ def _models(spark: SparkSession, data_dir: str, version: int | str) -> ModelSet:
     return ModelSet.load(load_specs(spark, data_dir), source, version)
 
 
-def _predictions(spark: SparkSession, data_dir: str, version: int | str = 1) -> DataFrame:
-    raw, classifier = _measurements(spark, data_dir), load_classifier(spark, data_dir)
-    return _models(spark, data_dir, version).score(raw, classifier)
+def _predictions(spark: SparkSession, data_dir: str, models: ModelSet) -> DataFrame:
+    return models.score(_measurements(spark, data_dir), load_classifier(spark, data_dir))
 
 
-def _final_predictions(spark: SparkSession, data_dir: str, version: int | str) -> DataFrame:
-    final = _predictions(spark, data_dir, version).where("is_final")
+def _final_predictions(spark: SparkSession, data_dir: str, models: ModelSet) -> DataFrame:
+    final = _predictions(spark, data_dir, models).where("is_final")
     return final.select("entity", "feature_key", "model_name", "version", "prediction")

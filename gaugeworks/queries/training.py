@@ -23,7 +23,10 @@ SPEC = TrainingSpec()
 
 
 def train_prune_refit_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the training job; per complete row, the predictions before and after pruning."""
+    """Run the training job; per complete row, the predictions before and after pruning.
+
+    :func:`gaugeworks.plans.training.job.train_from_csv` runs the same job on CSV files.
+    """
     matrix, output = _matrix(spark, data_dir), scratch_path(spark, "training")
     return train_prune_refit(matrix, output, _new_registry(spark), SPEC.label, SPEC).predictions
 

@@ -5,6 +5,7 @@ import csv
 import pytest
 
 from gaugeworks.models.custom import CustomModel
+from gaugeworks.models.linear import LinearModel
 from gaugeworks.models.registry import CoefficientTable
 from gaugeworks.plans.measurements import build_machine_features_from_folder
 from gaugeworks.plans.scoring import manifest
@@ -114,11 +115,17 @@ def test_models_can_be_chosen_by_stage(scoring, source):
     assert list(production.skipped) == ["second"]
 
 
-def test_any_kind_of_model_can_be_listed(raw, scoring):
-    spec = manifest.ModelSpec("opaque", [FLOW, "absent"], [VALVE])
-    counts_missing = CustomModel(spec.inputs, spec.outputs, lambda: lambda x: x.isna().sum(axis=1))
-    scored = ModelSet([ListedModel(spec, 1, counts_missing)]).score(raw, scoring.classifier)
-    assert_same_rows(scored.select("entity", "prediction"), [("a.alg", 1.0), (B, 2.0)])
+def test_models_of_any_kind_and_number_can_be_listed(raw, scoring):
+    def listed(model) -> ListedModel:
+        spec = manifest.ModelSpec(model.outputs[0], model.inputs, model.outputs)
+        return ListedModel(spec, 1, model)
+
+    linear = [listed(LinearModel([FLOW], [f"out {n}"], [n], [[2.0]], [0.5])) for n in range(2000)]
+    opaque = CustomModel([FLOW, "absent"], ["missing"], lambda: lambda x: x.isna().sum(axis=1))
+    scored = ModelSet([*linear[:-1], listed(opaque), linear[-1]]).score(raw, scoring.classifier)
+    expected = [("a.alg", "missing", 1.0), (B, "missing", 2.0)]
+    expected += [(e, f"out {n}", n + x) for n in range(2000) for e, x in (("a.alg", 3.0), (B, 1.0))]
+    assert_same_rows(scored.select("entity", "feature_key", "prediction"), expected)
 
 
 def test_nothing_to_score_gives_no_rows(raw, scoring, tmp_path):
