@@ -117,10 +117,9 @@ def build_machine_features_from_folder(
 def archive_by_month(raw: DataFrame, location: str) -> DataFrame:
     """Replace the Parquet archive, which has one folder per ``month``, and return it as stored.
 
-    Rows without a proper time go to the month ``unknown``. Rebalancing gives files of even size:
-    it gathers small months and splits large ones.
+    Rows without a proper time go to the month ``unknown``. Each task writes one file per month
+    that it meets; months are few, so that costs far less than shuffling the whole table.
     """
     dated = parse_timestamp("last_write_time").isNotNull()
     month = F.when(dated, F.substring("last_write_time", 1, len("yyyy-MM"))).otherwise("unknown")
-    rows = raw.withColumn("month", month).hint("rebalance", "month")
-    return save_table(rows, location, partition_by=["month"])
+    return save_table(raw.withColumn("month", month), location, partition_by=["month"])

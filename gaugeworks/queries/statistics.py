@@ -66,7 +66,7 @@ def product_of_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_by_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings more than three standard deviations from their feature's mean."""
-    return outliers.outlier_zscore(_stored_numbers(spark, data_dir), "number", _BY_FEATURE)
+    return outliers.outlier_zscore(_numbers(spark, data_dir), "number", _BY_FEATURE)
 
 
 def outliers_by_tukey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def outliers_by_tukey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_by_tukey_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the readings beyond fences from approximate quartiles, and count them per feature."""
-    numbers = _stored_numbers(spark, data_dir)
+    numbers = _numbers(spark, data_dir)
     return screen_outliers(numbers, "number", _BY_FEATURE, scratch_path(spark, "outliers"))
 
 
@@ -120,5 +120,5 @@ def _numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsing costs far more than rereading, so work of several passes parses only once."""
+    """Parsing costs far more than rereading, so work of three or more passes parses once."""
     return materialize(_numbers(spark, data_dir))
