@@ -2,7 +2,7 @@
 
 Spark commits every partition of a JDBC write on its own, so a task that is run again can write
 its rows twice. Each load is therefore checked by its row count and repeated if that is off, and
-an append reaches its table from a side table, in one transaction.
+rows reach a table that others read from a side table, in one transaction.
 """
 
 import math
@@ -69,16 +69,11 @@ class Database:
 
     def append(self, rows: DataFrame, table: str) -> int:
         """Add all the rows or none, creating the table if it is absent. Counts them."""
-        side_table = scratch_name(table)
-        names = ", ".join(map(self.quote, rows.columns))
-        for name in (table, side_table):
-            self.create(rows, name)
-        try:
-            count = self._fill(rows, side_table)
-            self.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {side_table}")
-        finally:
-            self.execute(f"DROP TABLE {side_table}")
-        return count
+        return self._load_through_side_table(rows, table)
+
+    def publish(self, rows: DataFrame, table: str) -> int:
+        """Make these rows the whole of a live table in one transaction, and count them."""
+        return self._load_through_side_table(rows, table, f"DELETE FROM {table}")
 
     def replace(self, rows: DataFrame, table: str) -> str:
         """Empty a staging table, keeping its definition, and load the rows into it.
@@ -100,6 +95,18 @@ class Database:
         """A column name as Spark writes it for this database."""
         return self._dialect().quoteIdentifier(name)
 
+    def _load_through_side_table(self, rows: DataFrame, table: str, *before: str) -> int:
+        side_table = scratch_name(table)
+        names = ", ".join(map(self.quote, rows.columns))
+        self.create(rows, table)
+        self.create(rows, side_table)
+        try:
+            count = self._fill(rows, side_table)
+            self.execute(*before, f"INSERT INTO {table} ({names}) SELECT {names} FROM {side_table}")
+        finally:
+            self.execute(f"DROP TABLE {side_table}")
+        return count
+
     def _fill(self, rows: DataFrame, table: str) -> int:
         rows = materialize(rows)
         expected = rows.count()
@@ -173,4 +180,6 @@ def session_database(spark: SparkSession) -> Database:
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
     silence = "java.io.OutputStream.nullOutputStream"
     spark._jvm.System.setProperty("derby.stream.error.method", silence)
-    return Database(spark, "jdbc:derby:memory:gaugeworks;create=true")
+    # The embedded database cannot compare long texts, so Spark applies filters itself.
+    options = {"pushDownPredicate": "false"}
+    return Database(spark, "jdbc:derby:memory:gaugeworks;create=true", options)

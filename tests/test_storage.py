@@ -112,16 +112,20 @@ def test_database_appends_and_replaces_without_changing_text(spark):
     assert_same_rows(database.read(table, split_on="id"), BOOKS * 2)
     assert database.replace(rows, table) == LOADED
     assert_same_rows(database.read(table), BOOKS)
+    assert database.read(table).where("title = ''").orderBy("title").first().id == 4
 
 
-def test_database_loads_keep_the_definition_and_append_all_or_nothing(spark):
+def test_database_loads_keep_the_definition_and_are_all_or_nothing(spark):
     database, table = session_database(spark), scratch_name("checked")
     database.execute(f'CREATE TABLE {table} ("id" BIGINT CHECK ("id" < 5))')
     assert "constraint" in database.replace(spark.range(9), table)
     assert database.replace(spark.range(2), table) == LOADED
-    with pytest.raises(DatabaseError):
-        database.append(spark.range(9), table)
-    assert database.read(table).count() == 2
+    for load in (database.append, database.publish):
+        with pytest.raises(DatabaseError):
+            load(spark.range(9), table)
+        assert database.read(table).count() == 2
+    assert database.publish(spark.range(3, 4), table) == 1
+    assert_same_rows(database.read(table), [(3,)])
 
 
 def test_rows_written_twice_by_a_repeated_task_arrive_once(spark, monkeypatch):
