@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.basic import ColumnOrName, any_of, column
 from gaugeworks.functions.text import replace_literal
 
+OPEN_QUOTE = "a quote stays open"
+
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _LINE_END = r"(?:\r?+\n)"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -49,12 +51,20 @@ def csv_problem(text: ColumnOrName, header: Sequence[str]) -> Column:
     return (
         F.when(text.rlike(rf"{start}(?:{_LINE_END}{narrow_record})*+\z"), F.lit(None))
         .when(text.isNull(), "the file has no content")
-        .when(~text.rlike(start), f"the first record is not {','.join(header)}")
-        .when(~text.rlike(rf"{start}(?:{_LINE_END}{_RECORD})*+\z"), "a quote stays open")
-        .otherwise(f"a record has more than {len(header)} fields")
+        .when(~text.rlike(start), wrong_header(header))
+        .when(~text.rlike(rf"{start}(?:{_LINE_END}{_RECORD})*+\z"), OPEN_QUOTE)
+        .otherwise(too_many_fields(header))
     )
 
 
+def wrong_header(header: Sequence[str]) -> str:
+    return f"the first record is not {','.join(header)}"
+
+
+def too_many_fields(header: Sequence[str]) -> str:
+    return f"a record has more than {len(header)} fields"
+
+
 def is_whole_record(text: ColumnOrName) -> Column:
     """Whether the text is exactly one record, with every quoted field closed."""
     return column(text).rlike(rf"\A{_RECORD}\z")

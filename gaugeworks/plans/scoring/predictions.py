@@ -1,6 +1,6 @@
 """Running all models of a manifest on all entities at once, and judging the predictions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from itertools import groupby
@@ -85,11 +85,10 @@ class ModelSet:
         its own value for it (``observed``), the output's ``line`` in a report, and whether this
         is the last model to give the output (``is_final``).
         """
-        kept, results = entities.columns, []
-        for is_linear, run in groupby(self.models, lambda m: isinstance(m.model, LinearModel)):
-            for group in [list(run)] if is_linear else [[listed] for listed in run]:
-                results.append(f"_predictions_{len(results)}")
-                entities = self._apply(group, entities, results[-1])
+        kept = entities.columns
+        results = {f"_predictions_{index}": group for index, group in enumerate(self._groups())}
+        for name, group in results.items():
+            entities = self._apply(group, entities, name)
         predictions = F.concat(constant([], "array<double>"), *results)
         slot = F.col("slot")
         return (
@@ -99,6 +98,14 @@ class ModelSet:
             .drop("output_no", "slot", "values")
         )
 
+    def _groups(self) -> Iterator[list[ListedModel]]:
+        """The models in order, with neighbouring linear ones together and every other alone."""
+        for is_linear, run in groupby(self.models, lambda m: isinstance(m.model, LinearModel)):
+            if is_linear:
+                yield list(run)
+            else:
+                yield from ([listed] for listed in run)
+
     def _apply(self, group: Sequence[ListedModel], entities: DataFrame, into: str) -> DataFrame:
         """Run one model, or many linear ones as data, so that the plan does not grow with them."""
         slots = constant([self.layout.slots(m.spec.inputs) for m in group], "array<array<int>>")

@@ -71,8 +71,13 @@ def parse_csv_contents(
             F.when(place > 0, csv_text.split_fields("_record")).alias("_fields"),
         )
     )
-    fields = [
-        null_if_sentinel(F.get("_fields", index), *null_tokens).alias(name)
-        for index, name in enumerate(header)
-    ]
+    fields = field_columns(F.col("_fields"), header, null_tokens)
     return split.select(*others, "problem", "row_no", *fields)
+
+
+def field_columns(fields: Column, names: Sequence[str], null_tokens: Sequence[str]) -> list[Column]:
+    """A record's fields as columns, null where one is missing or a placeholder."""
+    return [
+        null_if_sentinel(F.get(fields, index), *null_tokens).alias(name)
+        for index, name in enumerate(names)
+    ]

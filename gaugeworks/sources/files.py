@@ -7,17 +7,19 @@ from a column instead.
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from gaugeworks.functions.text import base_name
+from gaugeworks.functions.text import base_name, replace_literal
 from gaugeworks.hadoop import qualify
 from gaugeworks.operators.ordering import union_all
 from gaugeworks.sources.folder import Folder
@@ -30,6 +32,7 @@ _SPANS_SCHEMA = "path string, rank bigint, part string, start bigint, length big
 _ENTRIES_PER_BATCH = 10_000
 _FOLDERS_PER_TASK = 1_000
 _LONGEST_NAME_BYTES = 255
+_HIDDEN_FROM_SPARK = r"(?:\A|/)(?:\.|_[^/=]*+(?:/|\z))"
 # Small files cost mostly waiting, so a task handles several at a time.
 _FILES_AT_ONCE = 8
 
@@ -67,19 +70,27 @@ def read_files(rows: DataFrame, root: str, path: Column) -> DataFrame:
 
     ``root`` may be a bare scheme such as ``s3a://`` if the paths start with a bucket.
     """
-    root = _prefix(rows.sparkSession, root)
+    return _per_file(rows, root, path, Folder.read, StructField("content", BinaryType()))
+
+
+def with_file_size(rows: DataFrame, root: str, path: Column) -> DataFrame:
+    """Add ``size_bytes`` of the file at ``path`` below ``root``, or null without one."""
+    return _per_file(rows, root, path, Folder.size, StructField("size_bytes", LongType()))
 
-    def read(batches: Batches) -> Batches:
-        store = Folder(root)
-        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _FILES_AT_ONCE):
-                    few = batch[start : start + _FILES_AT_ONCE]
-                    contents = pa.array(pool.map(store.read, few["_path"].to_pylist()), pa.binary())
-                    yield few.drop_columns("_path").append_column("content", contents)
 
-    schema = StructType([*rows.schema, StructField("content", BinaryType())])
-    return rows.withColumn("_path", path).mapInArrow(read, schema)
+def is_visible_to_spark(path: Column) -> Column:
+    """False for a path that Spark's own readers would skip."""
+    return ~path.rlike(_HIDDEN_FROM_SPARK)
+
+
+def unescaped(location: Column) -> Column:
+    """A location that Spark's readers give as a URL, without its percent codes."""
+    return F.url_decode(replace_literal(location, "+", "%2B"))
+
+
+def location_prefix(spark: SparkSession, root: str) -> str:
+    """What to put before a relative path to get its full location."""
+    return root if root.endswith("://") else qualify(spark, root).rstrip("/") + "/"
 
 
 def fitting_path(path: Column, ending: str) -> Column:
@@ -100,7 +111,8 @@ def write_files(rows: DataFrame, root: str, path: Column, aside: str | None = No
         aside: an existing folder on the same file system for unfinished files. By default they
             lie under a hidden name beside their place, where a lost executor may leave one.
     """
-    root, aside = _prefix(rows.sparkSession, root), aside and _prefix(rows.sparkSession, aside)
+    root = location_prefix(rows.sparkSession, root)
+    aside = aside and location_prefix(rows.sparkSession, aside)
 
     def write(batches: Batches) -> Batches:
         store = Folder(root, aside)
@@ -123,7 +135,7 @@ def write_text_files(
     to the shared folder, and each file is then put together by copying bytes.
     """
     spark = rows.sparkSession
-    root, parts = _prefix(spark, root), _prefix(spark, scratch_path(spark, "parts"))
+    root, parts = location_prefix(spark, root), location_prefix(spark, scratch_path(spark, "parts"))
 
     def assemble(batches: Batches) -> Batches:
         source, target = Folder(parts), Folder(root)
@@ -144,6 +156,23 @@ def write_text_files(
     return materialize(files.repartition(tasks, "path").mapInArrow(assemble, "path string"))
 
 
+def _per_file(
+    rows: DataFrame, root: str, path: Column, action: Callable, result: StructField
+) -> DataFrame:
+    root, arrow_type = location_prefix(rows.sparkSession, root), to_arrow_type(result.dataType)
+
+    def run(batches: Batches) -> Batches:
+        for_path = partial(action, Folder(root))
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _FILES_AT_ONCE):
+                    few = batch[start : start + _FILES_AT_ONCE]
+                    values = pa.array(pool.map(for_path, few["_path"].to_pylist()), arrow_type)
+                    yield few.drop_columns("_path").append_column(result.name, values)
+
+    return rows.withColumn("_path", path).mapInArrow(run, StructType([*rows.schema, result]))
+
+
 def _write_part(batches: Batches, folder: str) -> Batches:
     """Write one sorted range to one part file and tell where each path's bytes lie in it."""
     name, rank, spans = uuid.uuid4().hex, TaskContext.get().partitionId(), {}
@@ -161,7 +190,7 @@ def _write_part(batches: Batches, folder: str) -> Batches:
 
 
 def _list_entries(folders: DataFrame, root: str) -> DataFrame:
-    root = _prefix(folders.sparkSession, root)
+    root = location_prefix(folders.sparkSession, root)
 
     def as_batch(entries: list[dict]) -> pa.RecordBatch:
         types = {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()}
@@ -179,7 +208,3 @@ def _list_entries(folders: DataFrame, root: str) -> DataFrame:
         yield as_batch(entries)
 
     return folders.mapInArrow(list_all, _ENTRIES_SCHEMA)
-
-
-def _prefix(spark: SparkSession, root: str) -> str:
-    return root if root.endswith("://") else qualify(spark, root).rstrip("/") + "/"

@@ -40,9 +40,22 @@ class Folder:
             for info in files.get_file_info(fs.FileSelector(path.rstrip("/"))):
                 yield info.base_name, info.size if info.is_file else None
 
+    def size(self, relative: str | None) -> int | None:
+        """A file's length, or None if there is no such file or could be none of that name."""
+        if not _stays_inside(relative):
+            return None
+        try:
+            files, path = self._locate(self._root + relative)
+            if files.type_name == "local":
+                return os.path.getsize(path) if os.path.isfile(path) else None
+            info = files.get_file_info(path)
+        except pa.ArrowInvalid:
+            return None
+        return info.size if info.is_file else None
+
     def read(self, relative: str | None) -> bytes | None:
         """A file's bytes, or None if there is no such file. A passing fault fails the task."""
-        if not _stays_inside(relative) or not self._is_file(relative):
+        if self.size(relative) is None:
             return None
         files, path = self._locate(self._root + relative)
         with files.open_input_stream(path, compression=None) as stream:
@@ -74,15 +87,6 @@ class Folder:
             yield stream
         files.move(unfinished, path)
 
-    def _is_file(self, relative: str) -> bool:
-        """False also for a name that the file system cannot hold."""
-        try:
-            files, path = self._locate(self._root + relative)
-            local = files.type_name == "local"
-            return os.path.isfile(path) if local else files.get_file_info(path).is_file
-        except pa.ArrowInvalid:
-            return False
-
     def _locate(self, location: str) -> tuple[fs.FileSystem, str]:
         scheme, _, rest = location.partition(":")
         if scheme == "file":

@@ -10,17 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import ColumnOrName, column
-from gaugeworks.functions.text import matches, md5_fingerprint, replace_literal
-from gaugeworks.hadoop import qualify
+from gaugeworks.functions.text import matches, md5_fingerprint
 from gaugeworks.operators.joins import lookup_join
 from gaugeworks.operators.ordering import union_all
-from gaugeworks.sources.files import list_tree, read_files, write_files
+from gaugeworks.sources.files import (
+    is_visible_to_spark,
+    list_tree,
+    location_prefix,
+    read_files,
+    unescaped,
+    write_files,
+)
 from gaugeworks.workspace import materialize, scratch_path
 
 _GRID_TYPE = "array<array<int>>"
 _COMPRESSED_NAME = r"(?i)\.(?:jpe?g|png|gif)\z"
 _COMPRESSED_GLOB = "*.{[jJ][pP][gG],[jJ][pP][eE][gG],[pP][nN][gG],[gG][iI][fF]}"
-_HIDDEN_FROM_SPARK = r"(?:\A|/)(?:\.|_[^/=]*+(?:/|\z))"
 
 
 def decode_bmp_files(files: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
     paths = paths.repartition(spark.sparkContext.defaultParallelism, "path")
     compressed = matches("path", _COMPRESSED_NAME)
     decoded = [_read_with_image_source(spark, root)]
-    hidden = paths.where(compressed & matches("path", _HIDDEN_FROM_SPARK))
+    hidden = paths.where(compressed & ~is_visible_to_spark(F.col("path")))
     if not hidden.isEmpty():
         decoded.append(_read_through_copies(hidden, root))
     images = materialize(union_all(decoded))
@@ -66,8 +71,8 @@ def _read_with_image_source(spark: SparkSession, root: str) -> DataFrame:
 
     options = {"recursiveFileLookup": "true", "pathGlobFilter": _COMPRESSED_GLOB}
     images = spark.read.format("image").options(**options).load(root)
-    location = F.url_decode(replace_literal(F.col("_metadata.file_path"), "+", "%2B"))
-    relative = F.substr(location, F.lit(len(qualify(spark, root).rstrip("/")) + 2))
+    location = unescaped(F.col("_metadata.file_path"))
+    relative = F.substr(location, F.lit(len(location_prefix(spark, root)) + 1))
     return images.select(relative.alias("path"), _decoder(unpack)("image").alias("grid"))
 
 

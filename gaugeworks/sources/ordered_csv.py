@@ -19,6 +19,7 @@ from gaugeworks.operators.ordering import collect_ordered, sort_rows
 from gaugeworks.workspace import checkpoint, checkpoint_measured, materialize
 
 _BLOCK = ["file", "block"]
+# Leaves room in a long for 33 million files of 274 billion rows.
 _ROWS_PER_FILE = 2**38
 
 
@@ -41,7 +42,10 @@ def read_ordered_csv(
     Args:
         aliases: for some columns, a second name that headers may use.
     """
-    records, number = _read_records(spark, paths), F.col("number")
+    records, unclosed = read_records(spark, paths)
+    if broken := unclosed.first():
+        raise ValueError(f"A quote stays open in {broken['file']}")
+    number = F.col("number")
     layouts = checkpoint(_find_columns(records.where(number == 0), columns, aliases or {}))
     files = sort_rows(layouts, ["file"], "file_no", start=0)
 
@@ -65,8 +69,9 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``file``, ``number`` (0 for the header) and the text of each ``record``."""
+def read_records(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """``file``, ``number`` (0 for the header) and the text of each ``record``; and apart from
+    these, each ``file`` that gives no records because a quote in it stays open."""
     # Serial numbers hold only for one division of the files, so the lines are stored with them.
     lines = materialize(
         spark.read.text(paths, lineSep="\n").select(
@@ -85,11 +90,13 @@ def _read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         *_BLOCK, "regular", (F.col("serial") + F.col("shift")).alias("number"), text.alias("line")
     )
     records = lines.where("regular").select("file", "number", F.col("line").alias("record"))
+    unclosed = records.select("file").limit(0)
     if seen["irregular"]:
-        records = records.unionByName(_join_lines(lines.where(~F.col("regular"))))
+        joined, unclosed = _join_lines(lines.where(~F.col("regular")))
+        records = records.unionByName(joined)
     record = F.col("record")
     without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1))
-    return records.withColumn("record", without_return.otherwise(record))
+    return records.withColumn("record", without_return.otherwise(record)), unclosed
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:
@@ -111,7 +118,7 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
+def _join_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records of files with blank lines or quoted line breaks, still without reading in sequence.
 
     As to being inside quotes, a line keeps the state, flips it, or settles it whatever it was.
@@ -125,12 +132,15 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     anchor = F.when(from_outside == from_inside, settled).otherwise(0)
     lines = materialize(_running(lines, "anchor", anchor, F.max, F.greatest))
     continues = (F.col("anchor") + F.col("flips")) % 2 == 1
-    _require_closed_quotes(lines, F.when(continues, from_inside).otherwise(from_outside))
-    lines = lines.where(continues | ~_is_blank(line))
+    ends_open = F.max_by(F.when(continues, from_inside).otherwise(from_outside), "number")
+    endings = lines.groupBy("file").agg(ends_open.alias("open"))
+    unclosed = checkpoint(endings.where("open").select("file"))
+    lines = lookup_join(lines.where(continues | ~_is_blank(line)), unclosed, ["file"], "left_anti")
     lines = _running(lines, "records_before", ~continues, F.sum, lambda a, b: a + b)
     record_number = (F.col("records_before") - continues.cast("long")).alias("record_number")
     record = F.array_join(collect_ordered(line, "number"), "\n")
-    return lines.groupBy("file", record_number).agg(record).toDF("file", "number", "record")
+    records = lines.groupBy("file", record_number).agg(record)
+    return records.toDF("file", "number", "record"), unclosed
 
 
 def _running(
@@ -149,13 +159,6 @@ def _running(
     return lookup_join(lines, carried, _BLOCK, "inner").withColumn(name, result).drop("carried")
 
 
-def _require_closed_quotes(lines: DataFrame, open_after: Column) -> None:
-    endings = lines.groupBy("file").agg(F.max_by(open_after, "number").alias("open"))
-    unclosed = endings.where("open").first()
-    if unclosed:
-        raise ValueError(f"A quote stays open in {unclosed['file']}")
-
-
 def _find_columns(
     headers: DataFrame, columns: Sequence[str], aliases: Mapping[str, str]
 ) -> DataFrame:

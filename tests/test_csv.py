@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gaugeworks.sources import stored_csv
 from gaugeworks.sources.csv_files import (
     export_csv,
     parse_csv_contents,
@@ -20,6 +21,7 @@ from tests.helpers import assert_same_rows, settings
 
 AWKWARD = ["plain", " padded ", 'a "q", b', "two\nlines", "cr\r\nlf"]
 AWKWARD += ["back\\slash", "é𝄞", "\n\n", "#"]
+FILES_SCHEMA = "n int, path string, content binary"
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": 400, "spark.sql.files.openCostInBytes": 0}
 
 
@@ -104,6 +106,24 @@ def test_positions_do_not_depend_on_how_a_file_is_divided(spark, tmp_path):
     assert_same_rows([(row.file.rpartition("/")[2], *row[1:]) for row in rows], expected)
 
 
+def test_large_files_read_in_blocks_give_what_small_ones_give(spark, tmp_path, monkeypatch):
+    chance = random.Random(11)
+    contents = [f"a,b,c\n{random_text(chance, chance.randrange(25))}".encode() for _ in range(40)]
+    contents += [b"\xef\xbb\xbfa,b,c\r\n" + b'NA,"1,\xe9"\r\n' * 300]
+    contents += [b"\n" * 20, b"other,header", b""]
+    paths = [f"{'_' if n == 1 else ''}file +%20[{n}].csv" for n in range(len(contents))]
+    for path, content in zip(paths, contents):
+        (tmp_path / path).write_bytes(content)
+    named = zip([*paths, f"./{paths[40]}", "missing"], [*contents, contents[40], None])
+    files = local_table(spark, [(n, *row) for n, row in enumerate(named)], FILES_SCHEMA)
+    layout = {"header": ["a", "b", "c"], "null_tokens": ["", "NA"]}
+    monkeypatch.setattr(stored_csv, "LARGE_FILE_BYTES", 10)
+    with settings(spark, TINY_BLOCKS | {"spark.sql.files.maxPartitionBytes": 2000}):
+        parsed = stored_csv.parse_stored_csv(files.drop("content"), str(tmp_path), **layout)
+    expected = parse_csv_contents(files.drop("path"), **layout).collect()
+    assert_same_rows(parsed, expected)
+
+
 def test_columns_are_found_in_each_files_own_header(spark, tmp_path):
     (tmp_path / "1.csv").write_text("FileName,extra,Value\nf,x,007\n")
     (tmp_path / "2.csv").write_text('reading,"file name"\nNA,g\n')
