@@ -40,6 +40,11 @@ def data_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("row_no").isNotNull()).drop("problem")
 
 
+def rows_of(uploads: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those of the rows that belong to these uploads, one of which may hold most of them."""
+    return lookup_join(rows, uploads.select("upload_id"), ["upload_id"], "left_semi")
+
+
 def unreadable_files(parsed: DataFrame) -> DataFrame:
     """``upload_id`` and ``problem`` of the files that give no rows because they cannot be read."""
     return parsed.where(F.col("problem").isNotNull()).select("upload_id", "problem")
