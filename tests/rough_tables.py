@@ -57,6 +57,15 @@ def write_rough_tables(source: str, target: Path) -> str:
     return str(target)
 
 
+def write_empty_tables(source: str, target: Path) -> str:
+    """The small tables of settings as they are, and all others without rows."""
+    for path in Path(source).glob("*.parquet"):
+        table = pq.read_table(path)
+        is_settings = path.stem.startswith(("feature_", "model_", "spec_", "feed_"))
+        pq.write_table(table if is_settings else table.slice(0, 0), target / path.name)
+    return str(target)
+
+
 def _add_rows(rows: dict[str, list[dict]], chance: random.Random) -> None:
     uploads = [
         {

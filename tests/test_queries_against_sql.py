@@ -21,6 +21,7 @@ from gaugeworks.queries import (
     training_sql,
 )
 from tests.helpers import assert_matches_sql
+from tests.rough_tables import write_empty_tables
 
 QUERIES = [
     (scoring.score_measurement_files, scoring_sql.PREDICTION_REPORT),
@@ -102,6 +103,27 @@ def test_query_matches_sql(spark, rough_data, query, sql):
     assert_matches_sql(query(spark, rough_data), sql, rough_data)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        scoring.pivot_feature_matrix,
+        scoring.model_input_coverage,
+        feeds.publish_live_tables,
+        feeds.validate_table_rules,
+        records.search_by_term_list,
+        exports.archive_measurements_parquet,
+        exports.export_training_csv,
+        statistics.flag_outliers,
+        statistics.profile_table_shape,
+        statistics.remove_outlier_rows,
+        training.scale_inputs_min_max,
+    ],
+)
+def test_query_copes_with_tables_without_rows(spark, small_data, tmp_path, query):
+    data = write_empty_tables(small_data, tmp_path)
+    assert_matches_sql(query(spark, data), dict(QUERIES)[query], data)
+
+
 def test_audit_matches_sql_and_gives_reasons(spark, rough_data):
     audit = feeds.append_upload_audit(spark, rough_data)
     assert_matches_sql(audit.drop("message"), feeds_sql.AUDIT_WITHOUT_MESSAGES, rough_data)
