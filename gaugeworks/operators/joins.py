@@ -5,16 +5,31 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from gaugeworks.functions.basic import all_of, column
-from gaugeworks.workspace import arrow_table, checkpoint_measured, local_table, shuffle_partitions
+from gaugeworks.workspace import (
+    arrow_table,
+    checkpoint,
+    checkpoint_measured,
+    local_table,
+    shuffle_partitions,
+)
 
 BROADCAST_SETTING = "spark.gaugeworks.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 
 _CELL_BYTES = 8
 _KEY_SLOTS = 2**16
+_FILTER_SLOTS = 2**21
 
 
 def lookup_join(
@@ -30,6 +45,7 @@ def lookup_join(
 
     The lookup is computed once and measured. It is broadcast only if it is no larger than
     ``spark.gaugeworks.broadcastBytes``; otherwise both sides are shuffled, with hot keys salted.
+    Keys must have the same types, integer widths aside, so that both ways match the same rows.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -38,6 +54,10 @@ def lookup_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"Not a lookup join: {how}")
+    for key in keys:
+        types = [_key_type(side, key) for side in (rows, lookup)]
+        if types[0] != types[1]:
+            raise TypeError(f"The key {key} is {types[0]} in the rows but {types[1]} in the lookup")
     if lookup_bytes is None:
         lookup, measured = checkpoint_measured(lookup, size=total_bytes(lookup))
         lookup_bytes = measured["size"]
@@ -46,6 +66,19 @@ def lookup_join(
     return (_salted_join if keys else _equi_join)(rows, lookup, keys, how, null_safe)
 
 
+def split_by_key_filter(
+    rows: DataFrame, wanted: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``wanted`` keys and those that cannot, without a shuffle.
+
+    Keys are hashed into ``_FILTER_SLOTS`` slots, so what is broadcast cannot outgrow that.
+    """
+    slot = F.pmod(F.hash(column(key)), F.lit(_FILTER_SLOTS))
+    slots = F.broadcast(checkpoint(wanted.select(slot.alias("_wanted_slot")).distinct()))
+    in_slots = slot == F.col("_wanted_slot")
+    return rows.join(slots, in_slots, "left_semi"), rows.join(slots, in_slots, "left_anti")
+
+
 def local_lookup(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:
@@ -67,6 +100,11 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
+def _key_type(side: DataFrame, key: str) -> str:
+    data_type = side.schema[key].dataType
+    return "bigint" if isinstance(data_type, IntegralType) else data_type.simpleString()
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
@@ -90,10 +128,10 @@ def _salted_join(
     The salt comes from a row's input partition: that also separates identical rows, and unlike a
     random number it is the same when a task is run again.
     """
-    slot = F.pmod(F.xxhash64(*map(column, keys)), F.lit(_KEY_SLOTS))
+    widened = [column(key).cast(_key_type(rows, key)) for key in keys]
+    slot = F.pmod(F.xxhash64(*widened), F.lit(_KEY_SLOTS))
     hot_slots = _hot_slots(rows, slot)
     spread = F.coalesce("_spread", F.lit(1))
-    lookup = lookup.withColumns({k: column(k).try_cast(rows.schema[k].dataType) for k in keys})
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot_slots, slot == F.col("_slot"), "left")
