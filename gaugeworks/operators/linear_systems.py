@@ -6,36 +6,35 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.arrays import array_allclose, can_multiply, dot
+from gaugeworks.functions.arrays import can_multiply, dot
 from gaugeworks.functions.basic import column
 
 # Float error leaves dependent rows with a condition number near 1e16, far above this.
 _SINGULAR_CONDITION = 1e12
+_REFINEMENTS = 2
 
 
 def solve_systems(rows: DataFrame, matrix: str, rhs: str) -> DataFrame:
     """Add ``status``, ``solution`` and ``residual``, the largest absolute element of ``A x - b``.
 
     The status is ``invalid`` unless A is square, b has its size and all elements are finite;
-    ``solved`` if there is one solution and multiplying it back gives b; otherwise ``singular``.
+    ``singular`` if the rows of A are dependent, whatever b is; otherwise ``solved``.
     """
     a, b, x = column(matrix), column(rhs), F.col("solution")
-    valid, solved = F.col("_valid"), F.col("_solved")
+    valid, solved = F.col("_valid"), x.isNotNull()
     solve = F.arrow_udf(_solve_batch, "array<double>")
     errors = F.zip_with("_product", b, lambda actual, wanted: F.abs(actual - wanted))
     return (
         rows.withColumn("_valid", can_multiply(a, b) & (F.array_size(a) == F.array_size(b)))
         .withColumn("solution", solve(F.when(valid, F.flatten(a)), F.when(valid, b)))
-        .withColumn("_product", F.when(x.isNotNull(), F.transform(a, lambda row: dot(row, x))))
-        .withColumn("_solved", array_allclose("_product", b))
+        .withColumn("_product", F.when(solved, F.transform(a, lambda row: dot(row, x))))
         .withColumns(
             {
                 "status": F.when(solved, "solved").when(valid, "singular").otherwise("invalid"),
-                "solution": F.when(solved, x),
                 "residual": F.when(solved, F.array_max(errors)),
             }
         )
-        .drop("_valid", "_product", "_solved")
+        .drop("_valid", "_product")
     )
 
 
@@ -54,7 +53,8 @@ def _solve_batch(matrices: pa.Array, vectors: pa.Array) -> pa.Array:
             regular = np.linalg.cond(a) < _SINGULAR_CONDITION
             a, b = a[regular], b[regular]
             x = np.linalg.solve(a, b)
-            refined = x + np.linalg.solve(a, b - a @ x)
-        for place, solution in zip(places[regular], refined[:, :, 0]):
+            for _ in range(_REFINEMENTS):
+                x += np.linalg.solve(a, (b - a.astype(np.longdouble) @ x).astype(float))
+        for place, solution in zip(places[regular], x[:, :, 0]):
             solutions[place] = solution
     return pa.array(solutions, pa.list_(pa.float64()))

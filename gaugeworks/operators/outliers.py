@@ -21,8 +21,11 @@ DEVIATIONS = 3.0
 INNER_FENCE = 1.5
 OUTER_FENCE = 3.0
 
-# One odd value among ten lies at exactly 3 deviations; float error must not push it beyond.
-TIE_MARGIN = 1 + 1e-12
+# One odd value among ten lies at exactly 3 deviations; rounding must not push it beyond. The error
+# of a mean grows with the values' size and with the root of their number, so the allowance does
+# too. It never exceeds a sliver of the deviation, or it would hide outliers in a narrow group.
+ROUNDING_PER_VALUE = 16 * 2.0**-52
+MOST_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,10 @@ def zscore(deviations: float = DEVIATIONS) -> Method:
     """Strictly more than so many population standard deviations from the mean."""
 
     def is_outlier(value: Column, group: Column) -> Column:
-        return F.abs(value - group["mean"]) > deviations * TIE_MARGIN * group["std"]
+        size = F.greatest(-group["minimum"], group["maximum"])
+        rounding = size * ROUNDING_PER_VALUE * F.sqrt(group["n"])
+        reach = deviations * group["std"] + F.least(rounding, MOST_ROUNDING * group["std"])
+        return F.abs(value - group["mean"]) > reach
 
     return Method(is_outlier, needs_quartiles=False)
 

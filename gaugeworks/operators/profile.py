@@ -1,6 +1,6 @@
-"""One-pass summaries. All are aggregates of fixed size, so hot groups shrink before the shuffle."""
+"""Summaries. All are aggregates of fixed size, so hot groups shrink before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,21 @@ from pyspark.sql.types import NumericType
 from gaugeworks.functions.basic import ColumnOrName, column, constant, holds
 from gaugeworks.functions.numbers import finite_or_null
 from gaugeworks.operators.columns import is_missing
-from gaugeworks.workspace import collect_small
+from gaugeworks.operators.joins import lookup_join, total_bytes
+from gaugeworks.workspace import checkpoint_measured, collect_small
+
+# Dividing by this power of two is exact, and keeps the square of any double in range.
+HUGE_UNIT = 2.0**600
 
 
 def mean(value: ColumnOrName) -> Column:
     """The mean, exactly the common value if all values are equal."""
-    return F.when(_all_equal(value), F.min(column(value))).otherwise(F.avg(column(value)))
+    return F.when(_all_equal(value), F.min(column(value))).otherwise(_in_range(F.avg, value))
+
+
+def deviation(value: ColumnOrName) -> Column:
+    """The population standard deviation, finite even where the variance is too large to be."""
+    return F.when(_all_equal(value), 0.0).otherwise(_in_range(F.stddev_pop, value))
 
 
 def variance(value: ColumnOrName) -> Column:
@@ -37,7 +46,7 @@ def moments(value: ColumnOrName) -> list[Column]:
     return [
         F.count(column(value)).alias("n"),
         mean(value).alias("mean"),
-        F.sqrt(variance(value)).alias("std"),
+        deviation(value).alias("std"),
         F.min(column(value)).alias("minimum"),
         F.max(column(value)).alias("maximum"),
     ]
@@ -68,21 +77,19 @@ def reduce_column(rows: DataFrame, value: str, position: str, by: Sequence[str]
     """Per group with a value: :func:`moments`, total, variance and the places of the extremes.
 
     ``min_at`` and ``max_at`` hold the position of the extremes; the lowest position wins a tie.
+    They come from a second scan, since a minimum over pairs would make Spark sort all rows.
     """
-    number, place = column(value), column(position)
-
-    def place_of_lowest(rank: Column) -> Column:
-        ranked = F.struct(rank.alias("rank"), place.alias("place"))
-        return F.min(F.when(number.isNotNull(), ranked))["place"]
-
-    reduced = rows.groupBy(*map(column, by)).agg(
-        *moments(number),
-        F.sum(number).alias("total"),
-        variance(number).alias("variance"),
-        place_of_lowest(number).alias("min_at"),
-        place_of_lowest(-number).alias("max_at"),
+    number, keys = column(value), [column(key) for key in by]
+    totals = [*moments(number), F.sum(number).alias("total"), variance(number).alias("variance")]
+    summary = rows.groupBy(*keys).agg(*totals).where(F.col("n") > 0)
+    summary, seen = checkpoint_measured(summary, size=total_bytes(summary))
+    values = rows.select(*keys, number.alias("_x"), column(position).alias("_place"))
+    joined = lookup_join(values, summary, by, "inner", null_safe=True, lookup_bytes=seen["size"])
+    extremes = joined.where("_x IN (minimum, maximum)").groupBy(*map(column, summary.columns))
+    return extremes.agg(
+        F.expr("min(if(_x = minimum, _place, NULL)) AS min_at"),
+        F.expr("min(if(_x = maximum, _place, NULL)) AS max_at"),
     )
-    return reduced.where(F.col("n") > 0)
 
 
 def profile_shape(rows: DataFrame) -> DataFrame:
@@ -104,5 +111,11 @@ def profile_shape(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
 
+def _in_range(aggregate: Callable[[Column], Column], value: ColumnOrName) -> Column:
+    """The aggregate as it is, or taken in a larger unit if it overflows."""
+    scaled = aggregate(column(value) / HUGE_UNIT) * HUGE_UNIT
+    return F.coalesce(finite_or_null(aggregate(column(value))), scaled)
+
+
 def _all_equal(value: ColumnOrName) -> Column:
     return F.min(column(value)) == F.max(column(value))

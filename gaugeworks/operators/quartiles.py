@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import any_of, column
-from gaugeworks.functions.numbers import nan_to_null
+from gaugeworks.functions.numbers import finite_or_null, nan_to_null
 from gaugeworks.operators.joins import lookup_join, total_bytes
 from gaugeworks.operators.ordering import union_all
-from gaugeworks.operators.profile import moments
+from gaugeworks.operators.profile import HUGE_UNIT, deviation, mean, moments
 from gaugeworks.operators.reshape import melt_long
 from gaugeworks.workspace import checkpoint_measured, local_table
 
@@ -28,6 +28,7 @@ VALUES_LISTED_PER_CELL = 65_536
 
 # The rank of an approximate quartile is off by at most one part in this many.
 _SKETCH_ACCURACY = 1000
+_SQUARABLE = 1e140
 
 
 def summarize(rows: DataFrame, value: str, by: Sequence[str] = (), exact: bool = True) -> DataFrame:
@@ -89,17 +90,22 @@ def _coarse_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
     keys, count = [column(key) for key in by], F.col("_count")
     cells = (
         values.groupBy(*keys, *magnitude_cell(F.col("_x"), CELLS_PER_DOUBLING))
-        .agg(*_cell_contents(), F.avg("_x").alias("_mean"), F.var_pop("_x").alias("_variance"))
+        .agg(*_cell_contents(), mean("_x").alias("_mean"), deviation("_x").alias("_std"))
         .where(count > 0)
     )
     group = Window.partitionBy(*keys)
     constant = F.col("minimum") == F.col("maximum")
-    squares = count * (F.col("_variance") + (F.col("_mean") - F.col("mean")) ** 2)
+    unit = F.when(F.greatest(-F.col("minimum"), "maximum") > _SQUARABLE, HUGE_UNIT).otherwise(1.0)
+    squares = count * ((F.col("_std") / unit) ** 2 + ((F.col("_mean") - F.col("mean")) / unit) ** 2)
+
+    def group_mean(unit: float) -> Column:
+        return F.sum(F.col("_mean") / unit * count).over(group) / F.sum(count).over(group) * unit
+
     with_totals = cells.withColumns(
         {
             "_before": _count_before(keys),
             "n": F.sum(count).over(group),
-            "mean": F.sum(count * F.col("_mean")).over(group) / F.sum(count).over(group),
+            "mean": F.coalesce(finite_or_null(group_mean(1.0)), group_mean(HUGE_UNIT)),
             "minimum": F.min("_low").over(group),
             "maximum": F.max("_high").over(group),
         }
@@ -109,7 +115,7 @@ def _coarse_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
         *["_count", "_low", "_high", "_before", "n", "minimum", "maximum"],
         F.when(constant, F.col("minimum")).otherwise(F.col("mean")).alias("mean"),
         F.when(constant, 0.0)
-        .otherwise(F.sqrt(F.sum(squares).over(group) / F.col("n")))
+        .otherwise(F.sqrt(F.sum(squares).over(group) / F.col("n")) * unit)
         .alias("std"),
     )
 

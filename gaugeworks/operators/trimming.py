@@ -19,7 +19,7 @@ from gaugeworks.functions.basic import column
 from gaugeworks.functions.numbers import finite_or_null
 from gaugeworks.operators.joins import lookup_join, total_bytes
 from gaugeworks.operators.ordering import union_all
-from gaugeworks.operators.outliers import DEVIATIONS, TIE_MARGIN
+from gaugeworks.operators.outliers import DEVIATIONS, MOST_ROUNDING, ROUNDING_PER_VALUE
 from gaugeworks.operators.profile import moments
 from gaugeworks.operators.quartiles import magnitude_cell
 from gaugeworks.workspace import checkpoint_measured
@@ -80,9 +80,11 @@ def _trim_cells(cells: pa.Table, deviations: float) -> dict:
     total = cells["total"][0].as_py() or int(table[:, 0].sum())
     while True:
         counts, means, stds, minima, maxima = table.T
-        mean = means[0] if len(table) == 1 else np.average(means, weights=counts)
-        std = np.sqrt(np.average(stds**2 + (means - mean) ** 2, weights=counts))
-        reach = deviations * TIE_MARGIN * std
+        shares = counts / counts.sum()
+        mean = shares @ means
+        std = np.hypot.reduce(np.sqrt(shares) * np.hypot(stds, means - mean))
+        rounding = max(-minima[0], maxima[-1]) * ROUNDING_PER_VALUE * np.sqrt(counts.sum())
+        reach = deviations * std + min(rounding, MOST_ROUNDING * std)
         low, high = max(minima[0], mean - reach), min(maxima[-1], mean + reach)
         inside = (minima >= low) & (maxima <= high)
         outside = (maxima < low) | (minima > high)

@@ -64,7 +64,7 @@ def test_a_time_in_a_daylight_saving_gap_is_written_unchanged(spark):
         (lambda: text.md5_fingerprint("v"), lambda s: hashlib.md5(s.encode()).hexdigest()),
     ],
 )
-def test_text_functions_agree_with_python(spark, expression, expected):
+def test_text_functions_agree_with_string_methods(spark, expression, expected):
     assert evaluate(spark, expression(), [*PATHS, None]) == [*map(expected, PATHS), None]
 
 
@@ -86,6 +86,7 @@ def test_json_flag_lookup(spark):
         None: "-2",
         **dict.fromkeys(["", "null", "[]", "1", "{bad", "{'a.b c': '1'}", '{"a.b c": 1,}'], "-1"),
         **dict.fromkeys(['{"a.b c": 1} x', '{"a.b c": 1},{}', '[{"a.b c": 1}]'], "-1"),
+        '{"a.b c":1},{}] junk {}': "-1",
     }
     assert evaluate(spark, json_flag_lookup("v", F.lit("a.b c")), list(cases)) == [*cases.values()]
 

@@ -16,6 +16,8 @@ def test_odd_systems(spark):
         ([[3, -2], [-1, 4]], [1, 3], "solved", [1.0, 1.0]),
         ([[0, 2], [4, 0]], [6, 2], "solved", [0.5, 3.0]),
         ([[1e-200, 0], [0, 2e-200]], [1, 1], "solved", [1e200, 5e199]),
+        ([[1, 2], [3, 5]], [1e9, 0], "solved", [-5e9, 3e9]),
+        ([[3, 6], [9, 15]], [1e9, 0], "solved", [-5e9 / 3, 1e9]),
         ([[0.1, 0.2], [0.3, 0.6]], [1, 3], "singular", None),
         ([[0]], [0], "singular", None),
         ([[1, 2]], [1, 2], "invalid", None),
@@ -29,7 +31,7 @@ def test_odd_systems(spark):
     table = local_table(spark, [c[:2] for c in cases], "a array<array<double>>, b array<double>")
     for row, case in zip(solve_systems(table, "a", "b").collect(), cases, strict=True):
         assert is_close((row.status, row.solution), case[2:])
-        assert (row.residual is None) == (row.solution is None)
+        assert row.residual < 1e-5 if row.solution else row.residual is None
 
 
 def test_the_given_systems(spark, medium_data):

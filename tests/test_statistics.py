@@ -96,6 +96,33 @@ def test_a_value_at_exactly_three_deviations_is_no_outlier(spark):
     assert outliers.outlier_zscore(table, "x", ["k"]).count() == 0
 
 
+def test_ties_far_from_zero_are_neither_flagged_nor_trimmed(spark):
+    bases = np.linspace(10, 1000, 300).round(3).tolist()
+    rows = [(base, x) for base in [50.0, *bases] for x in [base] * 9 + [base + 0.001]]
+    rows += [(0.0, x) for x in [1.0] * 99 + [1 + 2**-46]]
+    table = local_table(spark, rows, "k double, x double")
+    assert_same_rows(outliers.outlier_zscore(table, "x", ["k"]).select("k"), [(0.0,)])
+    trimmed_groups = trimming.trim_until_stable(table, "x", ["k"]).where("removed > 0")
+    assert_same_rows(trimmed_groups.select("k", "removed"), [(0.0, 1)])
+
+
+def test_a_spike_whose_square_overflows(spark):
+    table = local_table(spark, [("a", x) for x in [0.0] * 99 + [1e200]], "k string, x double")
+    for exact in (True, False):
+        assert quartiles.describe(table, "x", exact=exact).first().std == pytest.approx(1e199)
+    assert_same_rows(outliers.outlier_zscore(table, "x"), [("a", 1e200, math.sqrt(99))])
+    assert_same_rows(trimming.trim_until_stable(table, "x", ["k"]), [("a", 1, 99, 1, 0.0, 0.0)])
+
+
+def test_replacing_and_removing_by_hand(spark):
+    table = local_table(spark, [(x,) for x in (1.0, 2.0, 3.0, 4.0, 90.0, None)], "x double")
+    replaced = outliers.outlier_replace_mean(table, "x", outliers.tukey())
+    assert_same_rows(replaced, [(x, x == 20) for x in (1.0, 2.0, 3.0, 4.0, 20.0, None)])
+    wide = [(0.0, 1.0)] * 20 + [(9.0, 1.0), (None, -9.0), (math.inf, None)]
+    kept = outliers.remove_rows_with_outliers(local_table(spark, wide, "a double, b double"), "ab")
+    assert_same_rows(kept, wide[:20] + wide[22:])
+
+
 def test_trimming_the_measurements(spark, medium_data, readings):
     expected = [(feature, *trimmed(x)) for feature, x in readings.items()]
     assert_same_rows(statistics.trim_outliers_until_stable(spark, medium_data), expected)
