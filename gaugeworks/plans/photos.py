@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from gaugeworks.operators.images import downsample, mirror, to_pixels, with_size
 from gaugeworks.sources.files import fitting_path, write_files
-from gaugeworks.sources.images import encode_png, read_image_folder, rgb_bytes
+from gaugeworks.sources.images import (
+    decode_bmp_files,
+    encode_png,
+    is_bmp,
+    read_image_folder,
+    rgb_bytes,
+)
 from gaugeworks.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -25,15 +31,17 @@ def report_non_photos(files: DataFrame, path: str) -> int:
     return count
 
 
-def pixel_table(images: DataFrame, rejected_path: str) -> DataFrame:
-    """One row per pixel, with its photo's size. Other files are listed in ``rejected_path``."""
-    report_non_photos(images.where(F.col("grid").isNull()).drop("grid"), rejected_path)
-    return to_pixels(with_size(images))
+def pixel_table(files: DataFrame, rejected_path: str) -> DataFrame:
+    """One row per pixel of each BMP ``content``. Other files are listed in ``rejected_path``."""
+    report_non_photos(files.where(~is_bmp("content")).drop("content"), rejected_path)
+    return to_pixels(with_size(decode_bmp_files(files)))
 
 
 def pixel_table_from_folder(spark: SparkSession, folder: str, rejected_path: str) -> DataFrame:
     """:func:`pixel_table` for a folder tree of BMP, JPEG, PNG and GIF files."""
-    return pixel_table(read_image_folder(spark, folder), rejected_path)
+    images = read_image_folder(spark, folder)
+    report_non_photos(images.where(F.col("grid").isNull()).drop("grid"), rejected_path)
+    return to_pixels(with_size(images))
 
 
 def make_previews(

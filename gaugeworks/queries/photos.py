@@ -15,7 +15,8 @@ def read_photo_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     :func:`gaugeworks.plans.photos.pixel_table_from_folder` starts from a folder, JPEG included.
     """
-    return pixel_table(_images(spark, data_dir), scratch_path(spark, "rejected")).drop("path")
+    files = read_table(spark, data_dir, "photo_files")
+    return pixel_table(files, scratch_path(spark, "rejected")).drop("path")
 
 
 def flip_photos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from gaugeworks.sources.files import (
 from gaugeworks.workspace import materialize, scratch_path
 
 _GRID_TYPE = "array<array<int>>"
+_BMP_HEADER_BYTES = 54
 _COMPRESSED_NAME = r"(?i)\.(?:jpe?g|png|gif)\z"
 _COMPRESSED_GLOB = "*.{[jJ][pP][gG],[jJ][pP][eE][gG],[pP][nN][gG],[gG][iI][fF]}"
 
@@ -37,6 +38,17 @@ def decode_bmp_files(files: DataFrame) -> DataFrame:
     return files.withColumn("grid", _decoder(decode)("content")).drop("content")
 
 
+def is_bmp(content: ColumnOrName) -> Column:
+    """Whether :func:`decode_bmp_files` would give a grid, judged by header and length alone."""
+
+    def judge(heads: pa.Array, sizes: pa.Array) -> pa.Array:
+        layouts = map(_bmp_layout, heads.to_pylist(), sizes.to_pylist())
+        return pa.array([layout is not None for layout in layouts], pa.bool_())
+
+    head = F.substring(column(content), 1, _BMP_HEADER_BYTES)
+    return F.arrow_udf(judge, "boolean")(head, F.octet_length(column(content)))
+
+
 def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
     """``path`` and ``grid`` of every file below ``root``; the grid is null if it is no photo.
 
@@ -49,10 +61,10 @@ def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
     hidden = paths.where(compressed & ~is_visible_to_spark(F.col("path")))
     if not hidden.isEmpty():
         decoded.append(_read_through_copies(hidden, root))
+    decoded.append(decode_bmp_files(read_files(paths.where(~compressed), root, F.col("path"))))
     images = materialize(union_all(decoded))
     empty_files = paths.where(compressed).join(images.select("path"), "path", "left_anti")
-    bitmaps = decode_bmp_files(read_files(paths.where(~compressed), root, F.col("path")))
-    return union_all([bitmaps, images, empty_files])
+    return union_all([images, empty_files])
 
 
 def rgb_bytes(grid: ColumnOrName) -> Column:
@@ -101,23 +113,31 @@ def _encoder(encode: Callable[[np.ndarray], bytes]) -> Callable[..., Column]:
 
 def _bmp_pixels(content: bytes | None) -> np.ndarray | None:
     """Height x width x (blue, green, red) of a BMP file, top row first."""
-    if content is None or len(content) < 26 or content[:2] != b"BM":
+    layout = content and _bmp_layout(content, len(content))
+    if not layout:
+        return None
+    offset, stride, width, height = layout
+    padded = np.frombuffer(content, np.uint8, stride * abs(height), offset).reshape(-1, stride)
+    pixels = padded[:, : width * 3].reshape(-1, width, 3)
+    return pixels[::-1] if height > 0 else pixels
+
+
+def _bmp_layout(content: bytes | None, size: int | None) -> tuple[int, int, int, int] | None:
+    """From the start of a BMP file: where its pixels begin, bytes per row, width and height."""
+    if content is None or size < 26 or content[:2] != b"BM":
         return None
     offset, header_size = struct.unpack_from("<II", content, 10)
     if header_size == 12:
         width, height, planes, bits, compression = *struct.unpack_from("<HHHH", content, 18), 0
-    elif header_size >= 40 and len(content) >= 54:
+    elif header_size >= 40 and size >= _BMP_HEADER_BYTES:
         width, height, planes, bits, compression = struct.unpack_from("<iiHHI", content, 18)
     else:
         return None
     if (planes, bits, compression) != (1, 24, 0) or width <= 0 or height == 0:
         return None
-    stride, rows = (width * 3 + 3) // 4 * 4, abs(height)
-    if not 14 + header_size <= offset <= len(content) - stride * rows:
-        return None
-    padded = np.frombuffer(content, np.uint8, stride * rows, offset).reshape(rows, stride)
-    pixels = padded[:, : width * 3].reshape(rows, width, 3)
-    return pixels[::-1] if height > 0 else pixels
+    stride = (width * 3 + 3) // 4 * 4
+    complete = 14 + header_size <= offset <= size - stride * abs(height)
+    return (offset, stride, width, height) if complete else None
 
 
 def _image_source_pixels(image: dict) -> np.ndarray | None:
