@@ -1,26 +1,26 @@
 """Finding the texts that contain any term of a list that is itself a large table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import column, first_match, holds
 from gaugeworks.operators.joins import lookup_join, total_bytes
-from gaugeworks.workspace import checkpoint_measured
+from gaugeworks.workspace import checkpoint_measured, materialize
 
 # A term is filed under its start, taken at the greatest of these lengths that it reaches.
 _ANCHOR_WIDTHS = (16, 8, 4, 2, 1)
+# Reaching a place in UTF-8 means walking to it, so texts are first cut into chunks of this length.
 _CHUNK_LENGTH = 64
 
 
-def flag_containing(rows: DataFrame, key: str, text: str, terms: DataFrame) -> DataFrame:
+def flag_containing(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     """Add ``matched``: whether the text contains at least one term, as plain text.
 
-    Texts are never paired with terms. Each place in a text looks up its next few characters to
-    learn the lengths of the terms that start that way; the pieces of those lengths are then
-    joined to the whole terms. The work grows with the amount of text, not with texts times terms.
+    Texts are never paired with terms. Each place in a distinct text looks up its next few
+    characters to learn the lengths of the terms that start that way; the pieces of those lengths
+    are then joined to the whole terms. The work grows in proportion to the amount of text.
 
     Args:
-        key: a column that identifies a row.
         terms: one text column. Null and empty terms are ignored.
     """
     terms = terms.toDF("term").where(F.col("term") != "").distinct()
@@ -30,40 +30,43 @@ def flag_containing(rows: DataFrame, key: str, text: str, terms: DataFrame) -> D
     anchors = terms.groupBy(F.xxhash64(F.left("term", "width")).alias("anchor")).agg(
         F.collect_set(length).alias("lengths")
     )
-    texts = rows.select(column(key).alias("id"), column(text).alias("text"))
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK_LENGTH}}}"), 0)
+    texts = rows.select(column(text).alias("text")).where(F.col("text") != "").distinct()
+    texts = materialize(texts.select(F.monotonically_increasing_id(), chunks).toDF("id", "chunks"))
     starts = (
         lookup_join(_places(texts, seen["widths"]), anchors, ["anchor"], "inner")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("place", "lengths")).alias("starts"))
+        .agg(F.collect_list(F.struct("chunk", "offset", "lengths")).alias("starts"))
     )
     pieces = (
         texts.join(starts, "id")
-        .select("id", "text", F.inline("starts"))
-        .select("id", "text", "place", F.explode("lengths").alias("length"))
-        .select("id", F.substring("text", F.col("place"), F.col("length")).alias("term"))
+        .select("id", "chunks", F.inline("starts"))
+        .withColumn("length", F.explode("lengths"))
+        .select("id", _piece(F.col("offset"), F.col("length")).alias("term"))
     )
     found = lookup_join(pieces, terms, ["term"], "left_semi", lookup_bytes=seen["size"])
-    matched = found.select(F.col("id").alias(key)).distinct().withColumn("matched", F.lit(True))
-    return rows.join(matched, key, "left").withColumn("matched", holds(F.col("matched")))
+    matched = texts.join(found.select("id").distinct(), "id", "left_semi").select(
+        F.array_join("chunks", "").alias(text), F.lit(True).alias("matched")
+    )
+    return lookup_join(rows, matched, [text]).withColumn("matched", holds(F.col("matched")))
 
 
-def _places(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """The hash of the characters that follow each place of each text, at every anchor width.
+def _piece(offset: Column, length: Column) -> Column:
+    """So many characters from an offset, counted from 1, in the row's ``chunk`` of ``chunks``."""
+    needed = F.ceil((offset - 1 + length) / _CHUNK_LENGTH).cast("int")
+    joined = F.array_join(F.slice("chunks", F.col("chunk") + 1, needed), "")
+    return F.substring(joined, offset, length)
 
-    Reaching a place in UTF-8 means walking to it, so texts are first cut into overlapping chunks.
-    """
-    chunk_starts = F.sequence(F.lit(1), F.length("text"), F.lit(_CHUNK_LENGTH))
-    chunk = F.substring("text", F.col("start"), F.lit(_CHUNK_LENGTH + max(_ANCHOR_WIDTHS)))
-    offsets = F.sequence(F.lit(1), F.least(F.length("chunk"), F.lit(_CHUNK_LENGTH)))
-    hashes = [F.xxhash64(F.substring("chunk", F.col("offset"), F.lit(width))) for width in widths]
+
+def _places(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """The hash of the characters that follow each place of each text, at every anchor width."""
+    with_overlap = _piece(F.lit(1), F.lit(_CHUNK_LENGTH + max(_ANCHOR_WIDTHS)))
+    offsets = F.sequence(F.lit(1), F.least(F.length("part"), F.lit(_CHUNK_LENGTH)))
+    hashes = [F.xxhash64(F.substring("part", F.col("offset"), F.lit(width))) for width in widths]
     return (
-        texts.where(F.col("text") != "")
-        .select("id", "text", F.explode(chunk_starts).alias("start"))
-        .select("id", "start", chunk.alias("chunk"))
-        .select("id", "start", "chunk", F.explode(offsets).alias("offset"))
-        .select(
-            "id",
-            (F.col("start") + F.col("offset") - 1).alias("place"),
-            F.explode(F.array(*hashes).cast("array<bigint>")).alias("anchor"),
-        )
+        texts.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.size("chunks") - 1)))
+        .select("id", "chunk", with_overlap.alias("part"))
+        .withColumn("offset", F.explode(offsets))
+        .withColumn("anchor", F.explode(F.array(*hashes).cast("array<bigint>")))
+        .drop("part")
     )

@@ -2,7 +2,7 @@
 
 _BOOKS = "books AS (SELECT call_id AS added_by, title, pages FROM book_calls WHERE kind = 'add')"
 
-SURVIVING_BOOKS = """
+_STATES = """
 WITH RECURSIVE states AS (
     SELECT call_id AS added_by, call_id AS since, kind, title, pages, CAST(0 AS BIGINT) AS changes
     FROM book_calls WHERE kind = 'add'
@@ -11,7 +11,17 @@ WITH RECURSIVE states AS (
     FROM states s JOIN book_calls c
       ON c.kind IN ('update', 'delete') AND c.title = s.title AND c.pages = s.pages
      AND c.call_id > since
-    QUALIFY row_number() OVER (PARTITION BY added_by ORDER BY c.call_id) = 1)
+    QUALIFY row_number() OVER (PARTITION BY added_by ORDER BY c.call_id) = 1)"""
+
+LOOKUP_ANSWERS = f"""{_STATES},
+periods AS (
+    SELECT *, lead(since) OVER (PARTITION BY added_by ORDER BY since) AS until FROM states)
+SELECT call_id, g.title, added_by, p.pages
+FROM book_calls g LEFT JOIN (SELECT * FROM periods WHERE kind <> 'delete') p
+  ON p.title = g.title AND since < call_id AND call_id <= coalesce(until, call_id)
+WHERE g.kind = 'get' QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY added_by) = 1"""
+
+SURVIVING_BOOKS = f"""{_STATES}
 SELECT added_by, title, pages, changes AS times_updated FROM states
 QUALIFY changes = max(changes) OVER (PARTITION BY added_by) AND kind <> 'delete'"""
 

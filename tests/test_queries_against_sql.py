@@ -58,6 +58,7 @@ QUERIES = [
     (records.update_books, records_sql.UPDATED_BOOKS),
     (records.delete_books, records_sql.DELETED_COUNTS),
     (records.lookup_first_book, records_sql.FIRST_BOOKS),
+    (records.answer_lookups_in_order, records_sql.LOOKUP_ANSWERS),
     (records.search_by_term_list, records_sql.TITLE_MATCHES),
     (records.database_append_books, records_sql.ADD_CALLS),
     (exports.prepare_machine_features, exports_sql.MACHINE_FEATURES),
@@ -110,6 +111,7 @@ def test_query_matches_sql(spark, rough_data, query, sql):
         scoring.model_input_coverage,
         feeds.publish_live_tables,
         feeds.validate_table_rules,
+        records.answer_lookups_in_order,
         records.search_by_term_list,
         exports.archive_measurements_parquet,
         exports.export_training_csv,
