@@ -1,4 +1,4 @@
-"""The jobs as commands: ``python -m gaugeworks <command> --help``."""
+"""The jobs as commands: ``gaugeworks <command> --help``."""
 
 import argparse
 import logging
@@ -16,17 +16,19 @@ from gaugeworks.plans.scoring import job as scoring
 from gaugeworks.plans.scoring.classes import Classifier
 from gaugeworks.plans.scoring.manifest import read_specs
 from gaugeworks.plans.training.job import train_from_csv
-from gaugeworks.plans.training.manifest_models import train_listed_models
+from gaugeworks.plans.training.manifest_models import ManifestTraining, train_listed_models
 from gaugeworks.plans.training.matrix import INPUTS, TARGETS, TrainingSpec
+from gaugeworks.plans.training.runs import train_from_exports
 from gaugeworks.queries.catalog import find_queries
 from gaugeworks.session import build_session
 from gaugeworks.sources.images import read_image_folder
 from gaugeworks.sources.tables import MEASUREMENTS_SCHEMA, UPLOADS_SCHEMA
 from gaugeworks.sources.versioned import VersionedTable, save_table
 from gaugeworks.streaming import measurements as monitoring
-from gaugeworks.streaming.core import Schedule, watch_folder
+from gaugeworks.streaming.core import Schedule, report_waiting_files, watch_folder
 from gaugeworks.streaming.feeds import start_loading
 from gaugeworks.streaming.scoring import start_scoring
+from gaugeworks.workspace import temporary_results
 
 Options = argparse.Namespace
 
@@ -42,7 +44,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gaugeworks").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_results(spark):
+        options.run(spark, options)
 
 
 def score(spark: SparkSession, options: Options) -> None:
@@ -68,20 +72,28 @@ def train(spark: SparkSession, options: Options) -> None:
         inputs=options.inputs,
         targets=options.targets,
         label=options.label or options.targets[0],
-        boosting=BoostingSettings(trees=options.trees, depth=options.depth),
+        boosting=_boosting(options),
     )
     registry = ModelRegistry(spark, options.models)
     train_from_csv(spark, options.input, options.output, registry, options.name, spec)
 
 
+def train_exports(spark: SparkSession, options: Options) -> None:
+    """Train, prune, refit and save boosted trees from the .txt exports directly in a folder."""
+    spec = TrainingSpec(inputs=options.inputs, label=options.label, boosting=_boosting(options))
+    registry = ModelRegistry(spark, options.models)
+    train_from_exports(spark, options.input, options.output, registry, options.name, spec)
+
+
 def train_manifest(spark: SparkSession, options: Options) -> None:
     """Train and save every model of the manifest from raw CSV exports."""
     train_listed_models(
-        measurements.read_exports(spark, options.input),
+        measurements.read_exports(spark, options.input).all_rows(),
         Classifier.from_table(spark.read.parquet(options.rules)),
         read_specs(scoring.read_manifest_csv(spark, options.manifest)),
         ModelRegistry(spark, options.models),
         options.output,
+        ManifestTraining(_boosting(options) if options.boosted else None),
     )
 
 
@@ -104,7 +116,8 @@ def machine_features(spark: SparkSession, options: Options) -> None:
 
 def archive(spark: SparkSession, options: Options) -> None:
     """Store raw CSV exports as a Parquet archive by month."""
-    measurements.archive_by_month(measurements.read_exports(spark, options.input), options.output)
+    raw = measurements.read_exports(spark, options.input).all_rows()
+    measurements.archive_by_month(raw, options.output)
 
 
 def replay(spark: SparkSession, options: Options) -> None:
@@ -125,21 +138,21 @@ def previews(spark: SparkSession, options: Options) -> None:
 
 def watch_measurements(spark: SparkSession, options: Options) -> None:
     """Land or monitor the Parquet files of measurements that arrive in a folder."""
-    arrivals = watch_folder(spark, options.input, MEASUREMENTS_SCHEMA)
+    arrivals = _watch(spark, options, MEASUREMENTS_SCHEMA)
     start = _MEASUREMENT_STREAMS[options.keep]
     start(arrivals, options.output, _schedule(options)).awaitTermination()
 
 
 def watch_score(spark: SparkSession, options: Options) -> None:
     """Keep a report table up to date with the Parquet files of measurements that arrive."""
-    arrivals = watch_folder(spark, options.input, MEASUREMENTS_SCHEMA)
+    arrivals = _watch(spark, options, MEASUREMENTS_SCHEMA)
     setup = _scoring_setup(spark, options)
     start_scoring(arrivals, setup, options.output, _schedule(options)).awaitTermination()
 
 
 def watch_load(spark: SparkSession, options: Options) -> None:
     """Validate and publish the Parquet files of uploads that arrive in a folder."""
-    arrivals = watch_folder(spark, options.input, UPLOADS_SCHEMA)
+    arrivals = _watch(spark, options, UPLOADS_SCHEMA)
     setup, store = _feed_setup(spark, options), FeedStore(spark, options.output)
     start_loading(arrivals, setup, store, _schedule(options)).awaitTermination()
 
@@ -178,8 +191,13 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(load_one, _feed_options, _strict_option, paths=["output"])
     for name in PARAMETERS:
         option(f"--{name.replace('_', '-')}", required=True)
-    add(train, _model_options, _training_options)
-    add(train_manifest, _manifest_options)("--models", required=True, help="folder of models")
+    add(train, _model_options, _training_options, _tree_options)
+    option = add(train_exports, _model_options, _tree_options)
+    option("--inputs", nargs="+", required=True, help="the features to fit on")
+    option("--label", required=True, help="the feature to fit")
+    option = add(train_manifest, _manifest_options, _tree_options)
+    option("--models", required=True, help="folder of models")
+    option("--boosted", action="store_true", help="fit boosted trees instead of least squares")
     add(promote, _model_options, _version_option, paths=[])("--stage", default="production")
     add(predict, _model_options, _version_option)
     for run in (machine_features, archive, replay, pixels, previews):
@@ -226,6 +244,9 @@ def _training_options(option: Callable) -> None:
     option("--inputs", nargs="+", default=INPUTS)
     option("--targets", nargs="+", default=TARGETS)
     option("--label", help="the target to fit; by default the first")
+
+
+def _tree_options(option: Callable) -> None:
     option("--trees", type=int, default=BoostingSettings.trees)
     option("--depth", type=int, default=BoostingSettings.depth)
 
@@ -235,6 +256,15 @@ def _stream_options(option: Callable) -> None:
     option("--interval", help='such as "1 minute"; without it, stop when all files are handled')
 
 
+def _boosting(options: Options) -> BoostingSettings:
+    return BoostingSettings(trees=options.trees, depth=options.depth)
+
+
+def _watch(spark: SparkSession, options: Options, schema: str) -> DataFrame:
+    report_waiting_files(spark, options.input, f"{options.checkpoint}/waiting_files")
+    return watch_folder(spark, options.input, schema)
+
+
 def _scoring_setup(spark: SparkSession, options: Options) -> scoring.ScoringSetup:
     return scoring.ScoringSetup.from_csv(
         spark,

@@ -1,9 +1,9 @@
 """Decoding, splitting and writing CSV that is held in a column.
 
 Records end at LF or CRLF and split at commas. A field that starts with a double quote may hold
-commas, line breaks and doubled quotes; a quote anywhere else is an ordinary character. Empty
-lines outside quotes are skipped. All quantifiers are possessive, so the patterns run in linear
-time and constant stack on texts of any length.
+commas, line breaks and doubled quotes, and should end at its closing quote; a quote anywhere else
+is an ordinary character. Empty lines outside quotes are skipped. All quantifiers are possessive,
+so the patterns run in linear time and constant stack on texts of any length.
 """
 
 import re
@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.basic import ColumnOrName, any_of, column
 from gaugeworks.functions.text import replace_literal
 
+NO_CONTENT = "the file has no content"
 OPEN_QUOTE = "a quote stays open"
+AFTER_QUOTE = "a quoted field continues after its closing quote"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _LINE_END = r"(?:\r?+\n)"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_STRICT_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+# A record is crossed in few steps: only quotes and line ends interrupt it, not commas.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"|(?<=[^,\n])"|\r(?!\n))++'
+
+NEXT_RECORD = rf"{_LINE_END}*+{_RECORD}{_LINE_END}"
 
 
 def is_utf8(content: ColumnOrName) -> Column:
@@ -47,32 +53,32 @@ def csv_problem(text: ColumnOrName, header: Sequence[str]) -> Column:
     text = column(text)
     names = ",".join(f'(?:{re.escape(name)}|"{re.escape(name)}")' for name in header)
     start = rf"\A{_LINE_END}*+{names}(?={_LINE_END}|\z)"
-    narrow_record = rf"{_FIELD}(?:,{_FIELD}){{0,{len(header) - 1}}}+"
+    narrow_record = rf"{_STRICT_FIELD}(?:,{_STRICT_FIELD}){{0,{len(header) - 1}}}+"
     return (
         F.when(text.rlike(rf"{start}(?:{_LINE_END}{narrow_record})*+\z"), F.lit(None))
-        .when(text.isNull(), "the file has no content")
-        .when(~text.rlike(start), wrong_header(header))
-        .when(~text.rlike(rf"{start}(?:{_LINE_END}{_RECORD})*+\z"), OPEN_QUOTE)
-        .otherwise(too_many_fields(header))
+        .when(text.isNull(), NO_CONTENT)
+        .when(~text.rlike(start), f"the first record is not {','.join(header)}")
+        .otherwise(F.coalesce(quoting_problem(text), too_many_fields(F.lit(len(header)))))
     )
 
 
-def wrong_header(header: Sequence[str]) -> str:
-    return f"the first record is not {','.join(header)}"
-
-
-def too_many_fields(header: Sequence[str]) -> str:
-    return f"a record has more than {len(header)} fields"
+def quoting_problem(text: ColumnOrName) -> Column:
+    """What is wrong with the quotes of a file, or null if nothing is."""
+    text = column(text)
+    return (
+        F.when(text.rlike(rf"\A{_STRICT_FIELD}(?:(?:,|{_LINE_END}){_STRICT_FIELD})*+\z"), None)
+        .when(text.rlike(rf"\A(?:{_LINE_END}|{_RECORD})*+\z"), AFTER_QUOTE)
+        .when(text.isNotNull(), OPEN_QUOTE)
+    )
 
 
-def is_whole_record(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one record, with every quoted field closed."""
-    return column(text).rlike(rf"\A{_RECORD}\z")
+def too_many_fields(width: Column) -> Column:
+    return F.format_string("a record has more than %d fields", width)
 
 
 def split_records(text: ColumnOrName) -> Column:
     """The records of a well-formed file in order, the header included."""
-    pattern = rf"\G{_LINE_END}*+(?!\z)({_RECORD})(?:{_LINE_END}|\z)"
+    pattern = rf"\G{_LINE_END}*+({_RECORD})(?:{_LINE_END}|\z)"
     return F.regexp_extract_all(column(text), F.lit(pattern), 1)
 
 

@@ -28,6 +28,11 @@ def nan_to_null(number: ColumnOrName) -> Column:
     return F.nanvl(column(number), F.lit(None))
 
 
+def is_plain_decimal(text: ColumnOrName) -> Column:
+    """A quick test that nearly all numbers pass, and nothing else."""
+    return column(text).rlike(_PLAIN_DECIMAL)
+
+
 def parse_number(text: ColumnOrName) -> Column:
     """The double that a finite decimal such as ``-4``, ``+.5`` or ``2E-1`` stands for, else null.
 
@@ -36,7 +41,7 @@ def parse_number(text: ColumnOrName) -> Column:
     """
     text = column(text)
     general = finite_or_null(_inside_white_space(text, _DECIMAL).try_cast("double"))
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).otherwise(general)
+    return F.when(is_plain_decimal(text), text.try_cast("double")).otherwise(general)
 
 
 def parse_grouped_number(text: ColumnOrName) -> Column:

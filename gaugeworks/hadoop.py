@@ -1,5 +1,7 @@
 """Single operations on any file system that Spark itself can reach, outside of tasks."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,26 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system(spark, path).makeQualified(hadoop_path(spark, path)).toString()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file rather than a folder; it must name one or the other."""
+    files, location = file_system(spark, path), hadoop_path(spark, path)
+    if not files.exists(location):
+        raise FileNotFoundError(path)
+    return files.getFileStatus(location).isFile()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The contents of a small file."""
+    with closing(file_system(spark, path).open(hadoop_path(spark, path))) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; it is an error if it exists."""
+    with closing(file_system(spark, path).create(hadoop_path(spark, path), False)) as stream:
+        stream.write(content)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its path."""
     file_system(spark, path).mkdirs(hadoop_path(spark, path))

@@ -22,6 +22,15 @@ class Model(ABC):
     def apply(self, rows: DataFrame, features: Column, into: str) -> DataFrame:
         """Add the array of outputs ``into``, given the array of inputs ``features``."""
 
+    def fill_for(self, output: int) -> Sequence[float | None] | None:
+        """What stands in for each missing input, if anything; None if the output has no fit."""
+        return [None] * len(self.inputs)
+
+    @property
+    def unfitted_outputs(self) -> list[str]:
+        """The outputs that are always predicted as null."""
+        return [name for index, name in enumerate(self.outputs) if self.fill_for(index) is None]
+
     def predict(self, rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
         """Add one column per output to a wide table. Inputs it lacks count as missing.
 

@@ -1,7 +1,7 @@
 """Gradient-boosted regression trees with squared error, fitted by MLlib."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,14 +15,14 @@ from gaugeworks.functions.basic import column, constant
 from gaugeworks.models.base import Model, assemble_features, fill_missing
 from gaugeworks.workspace import checkpoint, side_by_side
 
-# Small inputs get few tasks, since every tree level is a job; large ones get tasks that fit memory.
-_FEWEST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 500_000
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Every level of every tree is a pass over the data, so the defaults favour few, low trees."""
+    """Every level of every tree is a pass over the data, so the defaults favour few, low trees.
+
+    MLlib samples its bin edges per task, so ``rows_per_task`` is part of what defines a fit. The
+    size of the cluster is not.
+    """
 
     trees: int = 20
     depth: int = 3
@@ -30,41 +30,116 @@ class BoostingSettings:
     rows_per_leaf: int = 10
     bins: int = 32
     seed: int = 123
+    rows_per_task: int = 100_000
 
 
 @dataclass(frozen=True)
 class BoostedModel(Model):
-    """One ensemble of trees per output. A missing input is replaced by its training mean."""
+    """Per output an ensemble of trees and the training means that stand in for missing inputs.
+
+    Both are None for an output without a fit.
+    """
 
-    fill: Sequence[float]
-    ensembles: Sequence[GBTRegressionModel]
+    fills: Sequence[Sequence[float] | None]
+    ensembles: Sequence[GBTRegressionModel | None]
 
     def apply(self, rows: DataFrame, features: Column, into: str) -> DataFrame:
-        rows = _with_vector(rows, features, self.fill)
-        names = [f"_output_{index}" for index in range(len(self.ensembles))]
-        for name, ensemble in zip(names, self.ensembles):
+        names, filled_with = [f"_output_{index}" for index in range(len(self.outputs))], None
+        for name, fill, ensemble in zip(names, self.fills, self.ensembles):
+            if ensemble is None:
+                rows = rows.withColumn(name, F.lit(None).cast("double"))
+                continue
+            if fill != filled_with:
+                filled = fill_missing(features, constant(list(fill), "array<double>"))
+                rows, filled_with = rows.withColumn("_vector", _vector(filled, self.inputs)), fill
             rows = ensemble.transform(rows).withColumnRenamed("_prediction", name)
         return rows.withColumn(into, F.array(*names)).drop("_vector", *names)
 
+    def fill_for(self, output: int) -> Sequence[float | None] | None:
+        return self.fills[output]
+
     def importances(self) -> dict[str, float]:
         """Each input's share of the error reduction, highest first and ties by name."""
-        shares = sum(ensemble.featureImportances.toArray() for ensemble in self.ensembles)
+        shares = sum(trees.featureImportances.toArray() for trees in self.ensembles if trees)
         shares = (shares / (shares.sum() or 1.0)).tolist()
         return dict(sorted(zip(self.inputs, shares), key=lambda item: (-item[1], item[0])))
 
-    def save(self, folder: str) -> dict:
+    def save(self, spark: SparkSession, folder: str) -> dict:
         """Write the trees below ``folder`` and return the rest as plain data."""
-        _per_output(lambda j: self.ensembles[j].save(f"{folder}/{j}"), len(self.outputs))
-        return {"inputs": list(self.inputs), "outputs": list(self.outputs), "fill": list(self.fill)}
+
+        def save_one(index: int) -> None:
+            if self.ensembles[index] is not None:
+                self.ensembles[index].write().session(spark).save(f"{folder}/{index}")
+
+        _per_output(save_one, len(self.outputs))
+        return {"inputs": list(self.inputs), "outputs": list(self.outputs), "fills": self.fills}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: dict) -> "BoostedModel":
-        def load_one(index: int) -> GBTRegressionModel:
+        def load_one(index: int) -> GBTRegressionModel | None:
+            if saved["fills"][index] is None:
+                return None
             return GBTRegressionModel.read().session(spark).load(f"{folder}/{index}")
 
         return cls(**saved, ensembles=_per_output(load_one, len(saved["outputs"])))
 
 
+@dataclass(frozen=True)
+class TrainingRows:
+    """Rows that are laid out and stored once, for any number of fits on some of their inputs."""
+
+    rows: DataFrame
+    means: Mapping[str, float]
+    outputs: Sequence[str]
+    settings: BoostingSettings
+
+    @classmethod
+    def lay_out(
+        cls,
+        rows: DataFrame,
+        inputs: Sequence[str],
+        outputs: Sequence[str],
+        key: str,
+        settings: BoostingSettings = BoostingSettings(),
+    ) -> "TrainingRows | None":
+        """The rows in which all inputs and outputs are finite; None without any.
+
+        They are placed by their unique ``key``, so fits do not depend on their stored order.
+        """
+        usable = rows.where(all_finite(array_build([*inputs, *outputs])))
+        count, *means = usable.agg(F.count("*"), *[F.avg(column(name)) for name in inputs]).first()
+        if not count:
+            return None
+        laid_out = (
+            usable.select(*map(column, dict.fromkeys([key, *inputs, *outputs])))
+            .repartition(math.ceil(count / settings.rows_per_task), column(key))
+            .sortWithinPartitions(column(key))
+        )
+        return cls(checkpoint(laid_out), dict(zip(inputs, means)), list(outputs), settings)
+
+    def fit(self, inputs: Sequence[str]) -> BoostedModel:
+        """Fit every output on these inputs."""
+        settings, vector = self.settings, _vector(assemble_features(self.rows, inputs), inputs)
+
+        def fit_one(index: int) -> GBTRegressionModel:
+            label = column(self.outputs[index]).cast("double").alias("_label")
+            return GBTRegressor(
+                featuresCol="_vector",
+                labelCol="_label",
+                predictionCol="_prediction",
+                lossType="squared",
+                maxIter=settings.trees,
+                maxDepth=settings.depth,
+                stepSize=settings.step_size,
+                minInstancesPerNode=settings.rows_per_leaf,
+                maxBins=settings.bins,
+                seed=settings.seed,
+            ).fit(self.rows.select(vector.alias("_vector"), label))
+
+        fills = [[self.means[name] for name in inputs]] * len(self.outputs)
+        return BoostedModel(list(inputs), self.outputs, fills, _per_output(fit_one, len(fills)))
+
+
 def fit_boosted(
     rows: DataFrame,
     inputs: Sequence[str],
@@ -72,49 +147,14 @@ def fit_boosted(
     key: str,
     settings: BoostingSettings = BoostingSettings(),
 ) -> BoostedModel | None:
-    """Fit every output on the inputs, from the rows in which all are finite; None without any.
+    """A single fit of :class:`TrainingRows`; None without usable rows."""
+    training = TrainingRows.lay_out(rows, inputs, outputs, key, settings)
+    return training and training.fit(inputs)
 
-    Rows are laid out by their unique ``key``, so the fit does not depend on their stored order.
-    """
-    usable = rows.where(all_finite(array_build([*inputs, *outputs])))
-    count, *means = usable.agg(F.count("*"), *[F.avg(column(name)) for name in inputs]).first()
-    if not count:
-        return None
-    samples = usable.select(
-        column(key).alias("_key"),
-        assemble_features(rows, inputs).alias("_features"),
-        *[column(name).cast("double").alias(f"_label_{j}") for j, name in enumerate(outputs)],
-    )
-    tasks = _training_tasks(rows.sparkSession, count)
-    laid_out = samples.repartition(tasks, "_key").sortWithinPartitions("_key")
-    samples = checkpoint(_with_vector(laid_out, F.col("_features"), means).drop("_features"))
-
-    def fit_one(index: int) -> GBTRegressionModel:
-        return GBTRegressor(
-            featuresCol="_vector",
-            labelCol=f"_label_{index}",
-            predictionCol="_prediction",
-            lossType="squared",
-            maxIter=settings.trees,
-            maxDepth=settings.depth,
-            stepSize=settings.step_size,
-            minInstancesPerNode=settings.rows_per_leaf,
-            maxBins=settings.bins,
-            seed=settings.seed,
-        ).fit(samples)
-
-    return BoostedModel(list(inputs), list(outputs), means, _per_output(fit_one, len(outputs)))
-
-
-def _with_vector(rows: DataFrame, features: Column, fill: Sequence[float]) -> DataFrame:
-    """MLlib needs at least one feature; a model without inputs gets a constant and so the mean."""
-    filled = fill_missing(features, constant(list(fill), "array<double>"))
-    return rows.withColumn("_vector", array_to_vector(filled if fill else F.array(F.lit(0.0))))
 
-
-def _training_tasks(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
+def _vector(features: Column, inputs: Sequence[str]) -> Column:
+    """MLlib needs at least one feature; a model without inputs gets a constant and so the mean."""
+    return array_to_vector(features if inputs else F.array(F.lit(0.0)))
 
 
 def _per_output(action: Callable[[int], object], outputs: int) -> list:

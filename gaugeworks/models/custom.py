@@ -1,4 +1,4 @@
-"""Applying a predictor from any Python library to a whole table."""
+"""Applying a predictor from any library to a whole table."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -7,13 +7,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.hadoop import read_bytes, write_bytes
 from gaugeworks.models.base import Model
 
 Predictor = Callable[[pd.DataFrame], ArrayLike]
 
+_LOADER_FILE = "loader.pickle"
+
 
 @dataclass(frozen=True)
 class CustomModel(Model):
@@ -25,6 +29,24 @@ class CustomModel(Model):
 
     load_predictor: Callable[[], Predictor]
 
+    @classmethod
+    def by_position(
+        cls, inputs: int, outputs: int, load_predictor: Callable[[], Predictor]
+    ) -> "CustomModel":
+        """A predictor that knows only how many inputs and outputs it has; a manifest names them."""
+        return cls([None] * inputs, [None] * outputs, load_predictor)
+
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        """Pickle the loader, with all that it refers to, below ``folder``."""
+        write_bytes(spark, f"{folder}/{_LOADER_FILE}", cloudpickle.dumps(self.load_predictor))
+        return {"inputs": list(self.inputs), "outputs": list(self.outputs)}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> "CustomModel":
+        """Unpickling runs code, so load only from a registry that you trust."""
+        loader = cloudpickle.loads(read_bytes(spark, f"{folder}/{_LOADER_FILE}"))
+        return cls(**saved, load_predictor=loader)
+
     def apply(self, rows: DataFrame, features: Column, into: str) -> DataFrame:
         load_predictor, inputs, width = self.load_predictor, list(self.inputs), len(self.outputs)
 
@@ -37,7 +59,7 @@ class CustomModel(Model):
                 starts = np.arange(len(batch) + 1) * width
                 yield pa.ListArray.from_arrays(starts, pa.array(predicted.ravel()))
 
-        # Spark cannot hand Python an argument made of nested lambdas; this makes it a plain column.
+        # Spark cannot hand a UDF an argument made of nested lambdas; this makes it a plain column.
         with_inputs = rows.withColumn("_inputs", F.explode(F.array(features)))
         predict = F.arrow_udf(predict_all, "array<double>")
         return with_inputs.withColumn(into, predict("_inputs")).drop("_inputs")

@@ -36,9 +36,12 @@ _COMPILED_TERMS = 100
 
 @dataclass(frozen=True)
 class LinearModel(Model):
-    """Output j is ``intercepts[j]`` plus ``weights[j]`` times the inputs, missing ones filled."""
+    """Output j is ``intercepts[j]`` plus ``weights[j]`` times the inputs, missing ones filled.
 
-    intercepts: Sequence[float]
+    An output without a fit has no intercept.
+    """
+
+    intercepts: Sequence[float | None]
     weights: Sequence[Sequence[float]]
     fill: Sequence[float]
 
@@ -46,8 +49,11 @@ class LinearModel(Model):
         coefficients = constant(asdict(self), COEFFICIENTS_TYPE)
         return rows.withColumn(into, linear_outputs(coefficients, features))
 
+    def fill_for(self, output: int) -> Sequence[float | None] | None:
+        return None if self.intercepts[output] is None else self.fill
+
     def predict(self, rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-        """On a wide table plain arithmetic is compiled, and several times faster than arrays."""
+        """The sums of :meth:`apply` in the same order, written out so that they are compiled."""
         if not 0 < len(self.inputs) * len(self.outputs) <= _COMPILED_TERMS:
             return super().predict(rows, names)
         inputs = [
@@ -55,12 +61,12 @@ class LinearModel(Model):
             for value, default in zip(columns_or_null(rows, self.inputs), self.fill)
         ]
         formulas = [
-            sum((value * weight for value, weight in zip(inputs, row)), F.lit(start))
+            F.lit(start) + sum((value * weight for value, weight in zip(inputs, row)), F.lit(0.0))
             for start, row in zip(self.intercepts, self.weights)
         ]
         return rows.withColumns(dict(zip(names or self.outputs, formulas)))
 
-    def save(self, folder: str) -> dict:
+    def save(self, spark: SparkSession, folder: str) -> dict:
         """The model as plain data; it needs no files of its own."""
         return asdict(self)
 
@@ -73,7 +79,7 @@ class LinearFit(NamedTuple):
     """One fitted output, with the means of its inputs over the rows it was fitted on."""
 
     rows: int
-    intercept: float
+    intercept: float | None
     weights: list[float]
     means: list[float]
 

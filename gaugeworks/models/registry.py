@@ -2,19 +2,21 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.models.base import Model
 from gaugeworks.models.boosted import BoostedModel
+from gaugeworks.models.custom import CustomModel
 from gaugeworks.models.linear import LinearModel
 from gaugeworks.sources.commits import CommitLog, new_folder_name
 from gaugeworks.workspace import collect_small
 
 PRODUCTION = "production"
 
-_KINDS = {"linear": LinearModel, "boosted_trees": BoostedModel}
+_KINDS = {"linear": LinearModel, "boosted_trees": BoostedModel, "custom": CustomModel}
 
 
 class ModelUnavailable(LookupError):
@@ -49,13 +51,18 @@ class ModelRegistry(ModelSource):
         self.spark = spark
         self.root = root
 
-    def save(self, name: str, model: LinearModel | BoostedModel) -> int:
-        """Save a model with its ordered inputs and outputs as the next version of ``name``."""
-        kind = next(kind for kind, model_type in _KINDS.items() if isinstance(model, model_type))
+    def save(self, name: str, model: Model, version: int | None = None) -> int:
+        """Save a model with its ordered inputs and outputs as the next version of ``name``.
+
+        A model from elsewhere can keep its own ``version``, which must not be taken yet.
+        """
+        kind = {model_type: kind for kind, model_type in _KINDS.items()}.get(type(model))
+        if kind is None:
+            raise TypeError(f"Cannot save a {type(model).__name__}; wrap it in a CustomModel")
         versions = self._log(name, "_versions")
-        version = versions.latest_number() + 1
+        version = version or max(versions.numbers(), default=0) + 1
         folder = new_folder_name(version)
-        saved = model.save(f"{self._folder(name)}/{folder}")
+        saved = model.save(self.spark, f"{self._folder(name)}/{folder}")
         versions.write(version, {"kind": kind, "folder": folder, "model": saved})
         return version
 
@@ -80,9 +87,10 @@ class ModelRegistry(ModelSource):
         self, name: str, version: int, inputs: Sequence[str], outputs: Sequence[str]
     ) -> Model:
         saved = self._record(name, version)["model"]
-        if (saved["inputs"], saved["outputs"]) != (list(inputs), list(outputs)):
-            raise _misfit(name, version)
-        return self.load(name, version)
+        for side, names in (("inputs", inputs), ("outputs", outputs)):
+            if saved[side] not in (list(names), [None] * len(names)):
+                raise _misfit(name, version)
+        return replace(self.load(name, version), inputs=list(inputs), outputs=list(outputs))
 
     def _record(self, name: str, version: int) -> dict:
         record = self._log(name, "_versions").read(version)

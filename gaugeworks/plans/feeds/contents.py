@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import any_of
@@ -11,7 +11,7 @@ from gaugeworks.functions.numbers import parse_grouped_number
 from gaugeworks.functions.text import md5_fingerprint
 from gaugeworks.functions.times import parse_date
 from gaugeworks.operators import validation
-from gaugeworks.operators.joins import lookup_join
+from gaugeworks.operators.joins import lookup_join, split_by_key_filter
 from gaugeworks.plans.feeds.arrivals import distinct_uploads
 from gaugeworks.sources.csv_files import parse_csv_contents
 from gaugeworks.workspace import materialize
@@ -25,9 +25,15 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 Validator = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def upload_files(deliveries: DataFrame) -> DataFrame:
-    """``upload_id`` and ``content``, once per upload."""
-    return distinct_uploads(deliveries.select("upload_id", "content"))
+def upload_files(deliveries: DataFrame, *more: Column) -> DataFrame:
+    """``upload_id``, ``content`` and any more columns, once per upload.
+
+    Repeated deliveries are found from the ids alone, and only their bytes are shuffled.
+    """
+    repeated = deliveries.groupBy("upload_id").count().where("count > 1")
+    files = deliveries.select("upload_id", "content", *more)
+    maybe_repeated, single = split_by_key_filter(files, repeated, "upload_id")
+    return single.unionByName(distinct_uploads(maybe_repeated))
 
 
 def parse_files(files: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:

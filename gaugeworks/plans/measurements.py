@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from gaugeworks.functions.basic import any_of, holds
-from gaugeworks.functions.numbers import parse_number
+from gaugeworks.functions.numbers import is_plain_decimal, parse_number
 from gaugeworks.functions.text import base_name, join_with_placeholder, split_limit
 from gaugeworks.functions.times import parse_timestamp
 from gaugeworks.operators.profile import count_dropped
-from gaugeworks.sources.files import list_by_suffix
-from gaugeworks.sources.ordered_csv import literal_path, read_ordered_csv
+from gaugeworks.sources.ordered_csv import CsvFiles, read_ordered_csv
 from gaugeworks.sources.versioned import save_table
-from gaugeworks.workspace import materialize, observe
+from gaugeworks.workspace import observe
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +58,8 @@ def is_compound() -> Column:
 
 def is_non_number() -> Column:
     """Whether the value is text that passes the value filter and yet is no number."""
-    return F.col("value").isNotNull() & ~is_compound() & number().isNull()
+    unusual = holds(~is_plain_decimal(F.col("value").cast("string")))
+    return unusual & ~is_compound() & number().isNull()
 
 
 def clean_numeric_values(raw: DataFrame) -> DataFrame:
@@ -82,10 +82,13 @@ def count_filtered_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Parse header CSV exports, given as files or folders, once, with their rows in file order."""
-    records = read_ordered_csv(spark, paths, EXPORT_COLUMNS)
-    return materialize(records.select("row_order", *EXPORT_COLUMNS))
+def read_exports(spark: SparkSession, path: str, suffix: str = "") -> CsvFiles:
+    """The rows of a header CSV export, or of those in a folder, in the order of the files.
+
+    Empty fields are null, except that an empty file name stays a name.
+    """
+    rows, unread = read_ordered_csv(spark, path, EXPORT_COLUMNS, suffix=suffix)
+    return CsvFiles(rows.select("row_order", *EXPORT_COLUMNS).fillna({"file_name": ""}), unread)
 
 
 def build_machine_features(raw: DataFrame, output: str) -> tuple[DataFrame, dict[str, int]]:
@@ -104,14 +107,7 @@ def build_machine_features_from_folder(
     spark: SparkSession, folder: str, output: str, suffix: str = ".txt"
 ) -> tuple[DataFrame, dict[str, int]]:
     """:func:`build_machine_features` for the exports that lie directly in a folder."""
-    names = [row["name"] for row in list_by_suffix(spark, folder, suffix).toLocalIterator()]
-    if not names:
-        raise FileNotFoundError(f"No {suffix} exports in {folder}")
-    hidden = [name for name in names if name.startswith(("_", "."))]
-    if hidden:
-        log.warning("Spark skips files whose names start with _ or a dot: %s", hidden)
-    paths = [literal_path(f"{folder}/{name}") for name in names]
-    return build_machine_features(read_exports(spark, paths), output)
+    return build_machine_features(read_exports(spark, folder, suffix).all_rows(), output)
 
 
 def archive_by_month(raw: DataFrame, location: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The scoring job from end to end."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from gaugeworks.plans.scoring.preparation import non_number_problems, report_pro
 from gaugeworks.plans.scoring.reports import REPORT_HEADER, write_reports
 from gaugeworks.sources.ordered_csv import read_ordered_csv
 from gaugeworks.sources.versioned import save_table
-from gaugeworks.workspace import local_table, side_by_side
+from gaugeworks.workspace import local_table, materialize, side_by_side
 
 
 @dataclass(frozen=True)
@@ -43,30 +44,35 @@ class ScoringSetup:
         Args:
             version: the version of every model to load, or the name of a stage.
         """
-        models = ModelSet.load(read_specs(read_manifest_csv(spark, manifest)), source, version)
-        return cls(classifier, models, read_limits_csv(spark, limits))
+        specs, lines = side_by_side(
+            lambda: read_specs(read_manifest_csv(spark, manifest)),
+            lambda: materialize(read_limits_csv(spark, limits)),
+        )
+        return cls(classifier, ModelSet.load(specs, source, version), lines)
 
     def report(self, raw: DataFrame) -> DataFrame:
         """One row per entity and output: its status, prediction and limits."""
         return build_report(self.models.score(raw, self.classifier), self.limits)
 
     def problems(self, raw: DataFrame) -> DataFrame:
-        """What weakens a report unnoticed: non-numbers, skipped models and missing limits."""
+        """What weakens a report: non-numbers, skipped models, and missing fits or limits."""
         spark = raw.sparkSession
         skipped = local_table(spark, self.models.skipped.items(), "subject string, detail string")
         outputs = local_table(spark, [(key,) for key in self.models.outputs], "subject string")
         unlimited = outputs.join(self.limits, F.col("subject") == F.col("feature_key"), "left_anti")
+        unfitted = local_table(spark, self.models.unfitted, "subject string, detail string")
         return union_all(
             [
                 non_number_problems(raw, self.classifier),
                 skipped.withColumn("problem", F.lit("skipped_model")),
                 unlimited.withColumn("problem", F.lit("missing_limits")),
+                unfitted.withColumn("problem", F.lit("missing_fit")),
             ]
         )
 
 
 class ScoringResult(NamedTuple):
-    """The rows of all reports, where each report was put, and the problems met."""
+    """All report rows with their models, where each report was put, and the problems met."""
 
     report: DataFrame
     delivered: DataFrame
@@ -74,16 +80,21 @@ class ScoringResult(NamedTuple):
 
 
 def run_scoring(
-    raw: DataFrame, setup: ScoringSetup, output: str, strict: bool = False
+    raw: DataFrame,
+    setup: ScoringSetup,
+    output: str,
+    strict: bool = False,
+    earlier_problems: Sequence[DataFrame] = (),
 ) -> ScoringResult:
     """Score measurements and write ``problems``, ``predictions`` and ``reports`` below ``output``.
 
     The two tables show this run; reports of other entities stay from earlier runs. A strict run
     stops on any problem before it writes a report. After a stop, run it again.
     """
-    columns = [*REPORT_COLUMNS, "line"]
+    columns = [*REPORT_COLUMNS, "model_name", "line"]
+    found = union_all([setup.problems(raw), *earlier_problems])
     steps = (
-        lambda: report_problems(setup.problems(raw), f"{output}/problems", strict),
+        lambda: report_problems(found, f"{output}/problems", strict),
         lambda: save_table(setup.report(raw).select(*columns), f"{output}/predictions"),
     )
     problems, report = [step() for step in steps] if strict else side_by_side(*steps)
@@ -94,14 +105,17 @@ def run_scoring(
 def score_files(
     spark: SparkSession, exports: str, output: str, setup: ScoringSetup, strict: bool = False
 ) -> ScoringResult:
-    """:func:`run_scoring` for one header CSV export, or a folder of them."""
-    return run_scoring(read_exports(spark, exports), setup, output, strict)
+    """:func:`run_scoring` for a CSV export or a folder of them; unread files are problems."""
+    rows, unread = read_exports(spark, exports)
+    problems = unread.toDF("subject", "detail").withColumn("problem", F.lit("unread_file"))
+    return run_scoring(materialize(rows.drop("last_write_time")), setup, output, strict, [problems])
 
 
 def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
     """``line_no``, ``model_name``, ``inputs`` and ``outputs`` from a header CSV file."""
     names = ["model_name", "inputs", "outputs"]
-    return read_ordered_csv(spark, path, names).select(F.col("row_order").alias("line_no"), *names)
+    lines = read_ordered_csv(spark, path, names).all_rows()
+    return lines.select(F.col("row_order").alias("line_no"), *names)
 
 
 def read_limits_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -110,6 +124,6 @@ def read_limits_csv(spark: SparkSession, path: str) -> DataFrame:
     The key's column may also be headed as in a report. A limit that is no number is an error.
     """
     names = ["feature_key", "lower_limit", "upper_limit"]
-    lines = read_ordered_csv(spark, path, names, aliases={"feature_key": REPORT_HEADER[0]})
+    lines = read_ordered_csv(spark, path, names, {"feature_key": REPORT_HEADER[0]}).all_rows()
     typed = cast_column(cast_column(lines, "lower_limit", "double"), "upper_limit", "double")
     return typed.select(F.col("row_order").alias("line_no"), *names)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import constant
 from gaugeworks.functions.numbers import nan_to_null
-from gaugeworks.models.base import Model
+from gaugeworks.models.base import Model, fill_missing
 from gaugeworks.models.linear import COEFFICIENTS_TYPE, LinearModel, linear_outputs
 from gaugeworks.models.metrics import regression_metrics
 from gaugeworks.models.registry import ModelSource, ModelUnavailable
@@ -26,6 +26,7 @@ from gaugeworks.plans.scoring.preparation import (
     value_at,
     values_at,
 )
+from gaugeworks.workspace import side_by_side
 
 FOUND = "found"
 NOT_FOUND = "Not found"
@@ -53,16 +54,24 @@ class ModelSet:
         cls, specs: Sequence[ModelSpec], source: ModelSource, version: int | str = 1
     ) -> "ModelSet":
         """Load each model in one version: a number, or the name of a stage."""
-        models, skipped = [], {}
-        for spec in specs:
+
+        def load_one(spec: ModelSpec) -> ListedModel | str:
             try:
                 by_stage = isinstance(version, str)
                 number = source.version_in_stage(spec.name, version) if by_stage else version
                 model = source.load_fitting(spec.name, number, spec.inputs, spec.outputs)
-                models.append(ListedModel(spec, number, model))
+                return ListedModel(spec, number, model)
             except ModelUnavailable as reason:
-                skipped[spec.name] = str(reason)
-        return cls(models, skipped)
+                return str(reason)
+
+        loaded = side_by_side(*(partial(load_one, spec) for spec in specs))
+        skipped = {spec.name: one for spec, one in zip(specs, loaded) if isinstance(one, str)}
+        return cls([one for one in loaded if isinstance(one, ListedModel)], skipped)
+
+    @property
+    def unfitted(self) -> list[tuple[str, str]]:
+        """The outputs that have no fit, each with its model's name."""
+        return [(key, m.spec.name) for m in self.models for key in m.model.unfitted_outputs]
 
     @property
     def outputs(self) -> list[str]:
@@ -83,7 +92,8 @@ class ModelSet:
 
         Besides the ``prediction`` a row tells whether the entity holds that output (``found``),
         its own value for it (``observed``), the output's ``line`` in a report, and whether this
-        is the last model to give the output (``is_final``).
+        is the last model with a fit for the output, or the last of all if none has (``is_final``).
+        ``given_values`` are the model's inputs, and ``input_values`` those with the gaps filled.
         """
         kept = entities.columns
         results = {f"_predictions_{index}": group for index, group in enumerate(self._groups())}
@@ -95,7 +105,9 @@ class ModelSet:
             entities.select(*kept, F.posexplode(predictions).alias("output_no", "prediction"))
             .join(self._output_table(entities.sparkSession), "output_no")
             .withColumns({"found": holds_key_at(slot), "observed": value_at(slot)})
-            .drop("output_no", "slot", "values")
+            .withColumn("given_values", values_at(F.col("input_slots")))
+            .withColumn("input_values", fill_missing(F.col("given_values"), F.col("fill")))
+            .drop("output_no", "slot", "values", "input_slots", "fill")
         )
 
     def _groups(self) -> Iterator[list[ListedModel]]:
@@ -117,21 +129,26 @@ class ModelSet:
 
     def _output_table(self, spark: SparkSession) -> DataFrame:
         """One row per output of each model, so no larger than the manifest."""
-        outputs = [
-            (listed.spec.name, listed.version, len(listed.spec.inputs), index, key)
-            for listed in self.models
-            for index, key in enumerate(listed.spec.outputs)
-        ]
-        final = {key: number for number, (*_, key) in enumerate(outputs)}
+        outputs = [(m, index, key) for m in self.models for index, key in enumerate(m.spec.outputs)]
+        fills = [listed.model.fill_for(index) for listed, index, _ in outputs]
+        rising = sorted(range(len(outputs)), key=lambda number: fills[number] is not None)
+        final = {outputs[number][2]: number for number in rising}
         line = {key: number for number, key in enumerate(self.outputs, 1)}
+        slots = self.layout.slots
+        rows = [
+            (
+                *(number, listed.spec.name, listed.version, len(listed.spec.inputs), index, key),
+                *(final[key] == number, listed.spec.outputs.index(key) == index, fill is not None),
+                *(line[key], *slots([key]), slots(listed.spec.inputs), fill),
+            )
+            for number, ((listed, index, key), fill) in enumerate(zip(outputs, fills))
+        ]
         return local_lookup(
             spark,
-            [
-                (number, *output, key, *self.layout.slots([key]), final[key] == number, line[key])
-                for number, (*output, key) in enumerate(outputs)
-            ],
+            rows,
             "output_no int, model_name string, version bigint, input_count int, output_index int, "
-            "feature_key string, slot int, is_final boolean, line int",
+            "feature_key string, is_final boolean, is_first_mention boolean, has_fit boolean, "
+            "line int, slot int, input_slots array<int>, fill array<double>",
         )
 
 

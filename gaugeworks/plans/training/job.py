@@ -10,11 +10,10 @@ from gaugeworks.functions.basic import column
 from gaugeworks.models.metrics import regression_metrics
 from gaugeworks.models.preparation import prune_features
 from gaugeworks.models.registry import ModelRegistry
-from gaugeworks.operators.columns import select_columns
+from gaugeworks.operators.columns import columns_or_null, select_columns
 from gaugeworks.operators.profile import profile_shape
 from gaugeworks.operators.quartiles import describe_numeric
 from gaugeworks.plans.training.matrix import (
-    KEY,
     TrainingSpec,
     export_rows,
     held_out_side,
@@ -22,14 +21,12 @@ from gaugeworks.plans.training.matrix import (
 )
 from gaugeworks.plans.training.studies import importance_table
 from gaugeworks.sources.versioned import save_table
-from gaugeworks.workspace import local_table, materialize, side_by_side
+from gaugeworks.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
 _MODEL_ENTRY = "struct<model: string, inputs: int, prediction: double>"
-_PREDICTIONS_SCHEMA = (
-    f"{KEY} bigint, split string, label double, first_prediction double, prediction double"
-)
+_PREDICTIONS = ("first_prediction", "prediction")
 
 
 class TrainingResult(NamedTuple):
@@ -46,44 +43,57 @@ def train_prune_refit(
     name: str,
     spec: TrainingSpec = TrainingSpec(),
 ) -> TrainingResult:
-    """Fit boosted trees, drop the weak inputs, fit again and save the second model as ``name``.
-
-    Writes ``rows``, ``profile``, ``importances``, ``predictions`` and ``metrics`` below ``output``.
-    """
-    spark = matrix.sparkSession
+    """:func:`fit_prune_refit` on the wide export; also writes ``rows`` and ``profile``."""
     rows = materialize(spec.split_rows(matrix))
-    first, *_ = side_by_side(
-        lambda: spec.fit_trees(rows),
+    result, *_ = side_by_side(
+        lambda: fit_prune_refit(rows, output, registry, name, spec),
         lambda: export_rows(rows.drop("split"), f"{output}/rows"),
         lambda: save_table(_profile(rows, [*spec.inputs, spec.label]), f"{output}/profile", "csv"),
     )
-    if first is None:
+    return result
+
+
+def fit_prune_refit(
+    rows: DataFrame, output: str, registry: ModelRegistry, name: str, spec: TrainingSpec
+) -> TrainingResult:
+    """Fit boosted trees, drop the weak inputs, fit again and save the second model as ``name``.
+
+    Both fits share one layout of the split rows. Writes ``importances``, ``predictions`` and
+    ``metrics`` below ``output``.
+    """
+    spark, training = rows.sparkSession, spec.lay_out(rows)
+    columns = [spec.key, "split", column(spec.label).alias("label")]
+    if training is None:
         log.warning("There are no training rows, so %s was not trained", name)
-        return TrainingResult(local_table(spark, [], _PREDICTIONS_SCHEMA), None)
-    save_table(importance_table(spark, first, spec.threshold), f"{output}/importances", "csv")
-    final = spec.fit_trees(rows, prune_features(spec.inputs, first.importances(), spec.threshold))
-
-    predicted = final.predict(first.predict(rows, ["first_prediction"]), ["prediction"])
-    label = column(spec.label).alias("label")
-    predictions = save_table(
-        predicted.select(KEY, "split", label, "first_prediction", "prediction"),
-        f"{output}/predictions",
+        nothing = columns_or_null(rows, _PREDICTIONS)
+        return TrainingResult(rows.select(*columns, *nothing).limit(0), None)
+    first = training.fit(spec.inputs)
+    ranking = importance_table(spark, first, spec.threshold)
+    final, _ = side_by_side(
+        lambda: training.fit(prune_features(spec.inputs, first.importances(), spec.threshold)),
+        lambda: save_table(ranking, f"{output}/importances", "csv"),
     )
-    metrics = _measure_both(predictions, len(first.inputs), len(final.inputs))
-    save_table(metrics, f"{output}/metrics", "csv")
-    return TrainingResult(predictions, registry.save(name, final))
+
+    def evaluate() -> DataFrame:
+        predicted = final.predict(first.predict(rows, _PREDICTIONS[:1]), _PREDICTIONS[1:])
+        predictions = save_table(predicted.select(*columns, *_PREDICTIONS), f"{output}/predictions")
+        metrics = _measure_both(predictions, len(first.inputs), len(final.inputs))
+        save_table(metrics, f"{output}/metrics", "csv")
+        return predictions
+
+    return TrainingResult(*side_by_side(evaluate, lambda: registry.save(name, final)))
 
 
 def train_from_csv(
     spark: SparkSession,
-    paths: str | list[str],
+    path: str,
     output: str,
     registry: ModelRegistry,
     name: str,
     spec: TrainingSpec = TrainingSpec(),
 ) -> TrainingResult:
-    """:func:`train_prune_refit` for an export in header CSV files."""
-    return train_prune_refit(read_matrix_csv(spark, paths, spec), output, registry, name, spec)
+    """:func:`train_prune_refit` for an export in a header CSV file or a folder of them."""
+    return train_prune_refit(read_matrix_csv(spark, path, spec), output, registry, name, spec)
 
 
 def _profile(rows: DataFrame, columns: list[str]) -> DataFrame:

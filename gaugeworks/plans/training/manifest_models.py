@@ -1,14 +1,19 @@
 """Training every model of the manifest from raw measurements, prepared exactly as for scoring.
 
-All outputs of all models are fitted by least squares in a single pass over the entities.
+An entity is usable for an output if it has values for it and for all the model's inputs. An output
+without a usable training entity keeps its place in the model and predicts null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.arrays import all_finite, dot
+from gaugeworks.functions.arrays import all_finite
+from gaugeworks.models.base import Model
+from gaugeworks.models.boosted import BoostedModel, BoostingSettings, fit_boosted
 from gaugeworks.models.linear import LinearFit, LinearModel, fit_linear_by_key
 from gaugeworks.models.metrics import regression_metrics
 from gaugeworks.models.preparation import SEED, TEST_SHARE, train_test_split
@@ -16,6 +21,7 @@ from gaugeworks.models.registry import ModelRegistry
 from gaugeworks.operators.joins import local_lookup
 from gaugeworks.plans.scoring.classes import Classifier
 from gaugeworks.plans.scoring.manifest import ModelSpec, with_input_vectors
+from gaugeworks.plans.scoring.predictions import ListedModel, ModelSet
 from gaugeworks.plans.scoring.preparation import (
     FeatureLayout,
     distinct_keys,
@@ -24,11 +30,20 @@ from gaugeworks.plans.scoring.preparation import (
 )
 from gaugeworks.plans.training.matrix import held_out_side, training_side
 from gaugeworks.sources.versioned import save_table
-from gaugeworks.workspace import local_table, materialize
+from gaugeworks.workspace import local_table, materialize, side_by_side
 
-# A model's name and one of its outputs.
-Target = tuple[str, str]
-Fits = Mapping[Target, LinearFit]
+
+@dataclass(frozen=True)
+class ManifestTraining:
+    """How to split the entities and what to fit: boosted trees, or least squares without them."""
+
+    boosting: BoostingSettings | None = None
+    test_share: float = TEST_SHARE
+    seed: int = SEED
+
+    def split(self) -> Column:
+        """The side of a row's ``entity``."""
+        return train_test_split("entity", self.test_share, self.seed).alias("split")
 
 
 def train_listed_models(
@@ -37,79 +52,94 @@ def train_listed_models(
     specs: Sequence[ModelSpec],
     registry: ModelRegistry,
     output: str,
-    test_share: float = TEST_SHARE,
-    seed: int = SEED,
+    how: ManifestTraining = ManifestTraining(),
 ) -> DataFrame:
     """Fit and register the models; returns a prediction per model, output and usable entity.
 
-    An entity is usable for an output if it has values for it and for all the model's inputs.
     Writes ``predictions``, ``metrics`` and ``models`` below ``output``; the last one gives each
     model's new version and names the outputs that could not be trained.
     """
-    spark = raw.sparkSession
-    targets = [(spec.name, key) for spec in specs for key in distinct_keys([spec.outputs])]
     layout = FeatureLayout(spec.keys for spec in specs)
-    entities = entity_values(raw, classifier, layout)
-    split = materialize(entities.withColumn("split", train_test_split("entity", test_share, seed)))
-    samples = _samples(split, specs, targets, layout)
-    fits = {targets[fit]: found for fit, found in fit_linear_by_key(training_side(samples)).items()}
-
-    predictions = save_table(_predict(samples, fits), f"{output}/predictions")
+    entities = materialize(entity_values(raw, classifier, layout).select("*", how.split()))
+    if how.boosting:
+        models = _fit_trees(training_side(entities), specs, layout, how.boosting)
+    else:
+        models = _fit_least_squares(training_side(entities), specs, layout)
+    versions = side_by_side(*(partial(registry.save, s.name, m) for s, m in zip(specs, models)))
+    trained = ModelSet(list(map(ListedModel, specs, versions, models)))
+
+    usable = F.col("is_first_mention") & all_finite("given_values") & F.col("observed").isNotNull()
+    predicted = trained.predict(entities).where(usable).withColumnRenamed("observed", "label")
+    columns = ["model_name", "feature_key", "entity", "split", "label", "prediction", "input_count"]
+    predictions = save_table(predicted.select(*columns), f"{output}/predictions")
     tested = held_out_side(predictions)
     metrics = regression_metrics(tested, F.col("input_count"), ["model_name", "feature_key"])
-    save_table(metrics, f"{output}/metrics", "csv")
-
-    outcomes = [_register(spec, fits, registry) for spec in specs]
-    schema = "model_name string, version bigint, untrained_outputs string"
-    save_table(local_table(spark, outcomes, schema).coalesce(1), f"{output}/models", "csv")
+    untrained = [",".join(model.unfitted_outputs) or None for model in models]
+    outcomes = local_table(
+        raw.sparkSession,
+        zip([spec.name for spec in specs], versions, untrained),
+        "model_name string, version bigint, untrained_outputs string",
+    )
+    side_by_side(
+        lambda: save_table(metrics, f"{output}/metrics", "csv"),
+        lambda: save_table(outcomes.coalesce(1), f"{output}/models", "csv"),
+    )
     return predictions.drop("input_count")
 
 
-def _samples(
-    entities: DataFrame,
-    specs: Sequence[ModelSpec],
-    targets: Sequence[Target],
-    layout: FeatureLayout,
-) -> DataFrame:
-    """One row per target and usable entity: the target's number ``fit``, features and label."""
-    numbered = [(fit, name, key, *layout.slots([key])) for fit, (name, key) in enumerate(targets)]
-    schema = "fit bigint, model_name string, feature_key string, slot int"
-    return (
+def _targets(specs: Sequence[ModelSpec]) -> list[tuple[ModelSpec, str]]:
+    return [(spec, key) for spec in specs for key in distinct_keys([spec.outputs])]
+
+
+def _fit_least_squares(
+    entities: DataFrame, specs: Sequence[ModelSpec], layout: FeatureLayout
+) -> list[Model]:
+    """All outputs of all models in a single pass over the entities."""
+    targets = [(spec.name, key) for spec, key in _targets(specs)]
+    numbered = [(fit, name, *layout.slots([key])) for fit, (name, key) in enumerate(targets)]
+    schema = "fit bigint, model_name string, slot int"
+    samples = (
         with_input_vectors(entities, specs, layout)
-        .withColumnRenamed("input_values", "features")
-        .where(all_finite("features"))
+        .where(all_finite("input_values"))
         .join(local_lookup(entities.sparkSession, numbered, schema), "model_name")
-        .withColumn("label", value_at(F.col("slot")))
-        .where(F.col("label").isNotNull())
-        .drop("values", "slot")
+        .select("fit", "input_values", value_at(F.col("slot")))
+        .toDF("fit", "features", "label")
     )
+    fits = {targets[fit]: found for fit, found in fit_linear_by_key(samples).items()}
 
+    def assemble(spec: ModelSpec) -> LinearModel:
+        zeros = [0.0] * len(spec.inputs)
+        own = [fits.get((spec.name, key), LinearFit(0, None, zeros, zeros)) for key in spec.outputs]
+        return LinearModel(
+            inputs=spec.inputs,
+            outputs=spec.outputs,
+            intercepts=[fit.intercept for fit in own],
+            weights=[fit.weights for fit in own],
+            fill=max(own, key=lambda fit: fit.rows).means,
+        )
 
-def _predict(samples: DataFrame, fits: Fits) -> DataFrame:
-    coefficients = local_lookup(
-        samples.sparkSession,
-        [(*target, fit.intercept, fit.weights) for target, fit in fits.items()],
-        "model_name string, feature_key string, intercept double, weights array<double>",
-    )
-    return samples.join(coefficients, ["model_name", "feature_key"], "left").select(
-        *["model_name", "feature_key", "entity", "split", "label"],
-        (F.col("intercept") + dot("weights", "features")).alias("prediction"),
-        F.array_size("features").alias("input_count"),
-    )
+    return list(map(assemble, specs))
 
 
-def _register(spec: ModelSpec, fits: Fits, registry: ModelRegistry) -> tuple:
-    """Save a model with those of its outputs that could be fitted, if there are any."""
-    trained = [key for key in spec.outputs if (spec.name, key) in fits]
-    untrained = ",".join(key for key in spec.outputs if key not in trained)
-    if not trained:
-        return spec.name, None, untrained
-    own = [fits[spec.name, key] for key in trained]
-    model = LinearModel(
-        inputs=spec.inputs,
-        outputs=trained,
-        intercepts=[fit.intercept for fit in own],
-        weights=[fit.weights for fit in own],
-        fill=max(own, key=lambda fit: fit.rows).means,
-    )
-    return spec.name, registry.save(spec.name, model), untrained or None
+def _fit_trees(
+    entities: DataFrame,
+    specs: Sequence[ModelSpec],
+    layout: FeatureLayout,
+    settings: BoostingSettings,
+) -> list[Model]:
+    """One fit per output, several at a time, since each has its own usable entities."""
+
+    def fit(spec: ModelSpec, key: str) -> tuple:
+        slots = layout.slots([*spec.inputs, key])
+        cells = {f"slot_{slot}": value_at(F.lit(slot)) for slot in slots}
+        *inputs, label = (f"slot_{slot}" for slot in slots)
+        model = fit_boosted(entities.withColumns(cells), inputs, [label], "entity", settings)
+        return (spec.name, key), (*model.fills, *model.ensembles) if model else (None, None)
+
+    fits = dict(side_by_side(*(partial(fit, *target) for target in _targets(specs))))
+
+    def assemble(spec: ModelSpec) -> BoostedModel:
+        fills, ensembles = zip(*(fits[spec.name, key] for key in spec.outputs))
+        return BoostedModel(spec.inputs, spec.outputs, fills, ensembles)
+
+    return list(map(assemble, specs))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.basic import column
 from gaugeworks.functions.text import base_name
 from gaugeworks.models import preparation
-from gaugeworks.models.boosted import BoostedModel, BoostingSettings, fit_boosted
+from gaugeworks.models.boosted import BoostedModel, BoostingSettings, TrainingRows
 from gaugeworks.operators.filters import drop_null_rows, is_complete
 from gaugeworks.plans.measurements import PATH_SEPARATOR
 from gaugeworks.sources.csv_files import export_csv
@@ -36,6 +36,7 @@ class TrainingSpec:
     seed: int = preparation.SEED
     threshold: float = preparation.IMPORTANCE_THRESHOLD
     boosting: BoostingSettings = BoostingSettings()
+    key: str = KEY
 
     def complete_rows(self, matrix: DataFrame) -> DataFrame:
         """The rows without a null or NaN outside the spare columns, which are dropped."""
@@ -50,18 +51,18 @@ class TrainingSpec:
         complete = is_complete(matrix, ignoring=self.spares)
         return matrix.withColumn("split", F.when(complete, self._side()).otherwise(INCOMPLETE))
 
-    def fit_trees(
-        self,
-        rows: DataFrame,
-        inputs: Sequence[str] | None = None,
-        outputs: Sequence[str] | None = None,
-    ) -> BoostedModel | None:
-        """Boosted trees from the training side of split rows; by default label on all inputs."""
-        inputs = self.inputs if inputs is None else inputs
-        return fit_boosted(training_side(rows), inputs, outputs or [self.label], KEY, self.boosting)
+    def lay_out(self, rows: DataFrame, outputs: Sequence[str] = ()) -> TrainingRows | None:
+        """The training side of split rows, ready for fits of the outputs or else the label."""
+        training, outputs = training_side(rows), outputs or [self.label]
+        return TrainingRows.lay_out(training, self.inputs, outputs, self.key, self.boosting)
+
+    def fit_trees(self, rows: DataFrame, outputs: Sequence[str] = ()) -> BoostedModel | None:
+        """A single fit of boosted trees on all inputs; None without training rows."""
+        training = self.lay_out(rows, outputs)
+        return training and training.fit(self.inputs)
 
     def _side(self) -> Column:
-        return preparation.train_test_split(KEY, self.test_share, self.seed)
+        return preparation.train_test_split(self.key, self.test_share, self.seed)
 
 
 def training_side(rows: DataFrame) -> DataFrame:
@@ -74,10 +75,10 @@ def held_out_side(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == preparation.TEST)
 
 
-def read_matrix_csv(spark: SparkSession, paths: str | list[str], spec: TrainingSpec) -> DataFrame:
+def read_matrix_csv(spark: SparkSession, path: str, spec: TrainingSpec) -> DataFrame:
     """The export from header CSV files, with its row order as ``row_id``; bad cells are null."""
     numbers = [*spec.inputs, *spec.targets]
-    rows = read_ordered_csv(spark, paths, ["path", *numbers])
+    rows = read_ordered_csv(spark, path, ["path", *numbers]).all_rows()
     typed = [column(name).try_cast("double").alias(name) for name in numbers]
     return rows.select(F.col("row_order").alias(KEY), "path", *typed)
 

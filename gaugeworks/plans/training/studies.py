@@ -73,10 +73,9 @@ def importance_table(
 def prune_repeatedly(matrix: DataFrame, spec: TrainingSpec) -> DataFrame:
     """Fit and drop weak inputs until a fit drops none or all; one row per fit and input."""
     rows, inputs, history = materialize(spec.split_rows(matrix)), list(spec.inputs), []
-    for fit_number in count(1):
-        model = spec.fit_trees(rows, inputs)
-        if model is None:
-            break
+    training = spec.lay_out(rows)
+    for fit_number in count(1) if training else ():
+        model = training.fit(inputs)
         tested = model.predict(held_out_side(rows), ["prediction"])
         r2 = regression_metrics(tested, len(inputs), label=spec.label).first()["r2"]
         shares = model.importances()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.operators import validation
 from gaugeworks.plans.feeds import arrivals, contents
-from gaugeworks.plans.feeds.job import FeedSetup, load_uploads, stage_uploads
+from gaugeworks.plans.feeds.job import RESULT_COLUMNS, FeedSetup, load_uploads, stage_uploads
 from gaugeworks.plans.feeds.tables import FeedStore
 from gaugeworks.sources.jdbc import LOADED, DatabaseError, session_database
 from gaugeworks.sources.tables import read_table
@@ -15,7 +15,7 @@ from gaugeworks.workspace import materialize, scratch_name, scratch_path
 
 def load_validated_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validated load; per upload: its outcome, rows staged and whether it was published."""
-    return _loaded_store(spark, data_dir).results.read().drop("message")
+    return _loaded_store(spark, data_dir).results.read().select(*RESULT_COLUMNS)
 
 
 def stage_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,10 @@ cells AS (
 records AS (
     SELECT upload_id, row_number() OVER (PARTITION BY upload_id ORDER BY line) - 2 AS row_no,
            bool_or(regexp_full_match(token, '"(?:[^"]|"")*')) AS unclosed,
+           bool_or(starts_with(raw, '"') AND NOT regexp_full_match(raw, '"(?:[^"]|"")*"'))
+               AS continued,
            list(CASE WHEN starts_with(raw, '"')
                      THEN replace(regexp_extract(raw, '^"((?:[^"]|"")*)"', 1), '""', '"')
-                          || regexp_replace(raw, '^"(?:[^"]|"")*"', '')
                      ELSE raw END ORDER BY place) AS fields
     FROM cells GROUP BY upload_id, line HAVING count(*) > 1 OR max(raw) <> ''),
 files AS (
@@ -67,6 +68,7 @@ files AS (
                 WHEN bool_or(row_no = -1 AND fields = ['id', 'name', 'amount', 'booked_on'])
                      IS NOT TRUE THEN 'the first record is not id,name,amount,booked_on'
                 WHEN bool_or(unclosed) THEN 'a quote stays open'
+                WHEN bool_or(continued) THEN 'a quoted field continues after its closing quote'
                 WHEN max(len(fields)) > 4 THEN 'a record has more than 4 fields' END AS problem
     FROM contents LEFT JOIN records USING (upload_id) GROUP BY upload_id),
 readable AS (SELECT upload_id, records AS data_rows FROM files WHERE problem IS NULL),

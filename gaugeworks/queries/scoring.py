@@ -27,7 +27,7 @@ def score_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`gaugeworks.plans.scoring.job.score_files` runs the same job on CSV files.
     """
     raw, setup = _measurements(spark, data_dir), load_setup(spark, data_dir)
-    return run_scoring(raw, setup, scratch_path(spark, "scoring")).report
+    return run_scoring(raw, setup, scratch_path(spark, "scoring")).report.drop("model_name")
 
 
 def write_prediction_reports(spark: SparkSession, data_dir: str) -> DataFrame:

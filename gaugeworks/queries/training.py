@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.models.base import assemble_features
+from gaugeworks.models.boosted import BoostingSettings
 from gaugeworks.models.custom import CustomModel
 from gaugeworks.models.linear import fit_linear
 from gaugeworks.models.preparation import minmax_scale
 from gaugeworks.models.registry import ModelRegistry
 from gaugeworks.operators.ordering import union_all
+from gaugeworks.plans.scoring.job import ScoringSetup
+from gaugeworks.plans.scoring.predictions import ModelSet
 from gaugeworks.plans.training import studies
 from gaugeworks.plans.training.job import train_prune_refit
-from gaugeworks.plans.training.manifest_models import train_listed_models
+from gaugeworks.plans.training.manifest_models import ManifestTraining, train_listed_models
 from gaugeworks.plans.training.matrix import KEY, TrainingSpec
 from gaugeworks.queries.scoring import load_classifier, load_specs
 from gaugeworks.sources.tables import read_table
@@ -42,6 +45,25 @@ def train_manifest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and register boosted trees for the manifest, load them again and score every file.
+
+    Files on the ``test`` side are new to the models. Each row shows the inputs as the model saw
+    them, with training means in the gaps; an output without a fit has no model and no prediction.
+    """
+    raw, registry = read_table(spark, data_dir, "measurements"), _new_registry(spark)
+    classifier, specs = load_classifier(spark, data_dir), load_specs(spark, data_dir)
+    how = ManifestTraining(BoostingSettings())
+    train_listed_models(raw, classifier, specs, registry, scratch_path(spark, "training"), how)
+    limits = read_table(spark, data_dir, "spec_limits")
+    report = ScoringSetup(classifier, ModelSet.load(specs, registry), limits).report(raw)
+    return report.select(
+        *["entity", "feature_key", how.split()],
+        F.when(F.col("has_fit"), F.col("model_name")).alias("model_name"),
+        *["input_values", "status", "prediction", "lower_limit", "upper_limit"],
+    )
+
+
 def scale_inputs_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete row as a vector of inputs scaled to the range 0 to 1, and its label."""
     rows = SPEC.complete_rows(_matrix(spark, data_dir))
@@ -104,7 +126,7 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply a plain Python predictor with two outputs, one of whose inputs the table lacks."""
+    """Apply a caller-supplied predictor with two outputs, one of whose inputs the table lacks."""
     inputs, outputs = ["input_02", "input_01", "input_99"], ["blend", "radius"]
     model = CustomModel(inputs, outputs, load_predictor=lambda: _blend_and_radius)
     return model.predict(_matrix(spark, data_dir)).select(KEY, *outputs)

@@ -37,6 +37,13 @@ class CommitLog:
             present, absent = (middle, absent) if self._exists(middle) else (present, middle)
         return present
 
+    def numbers(self) -> list[int]:
+        """All numbers, from a listing; for a log whose writers choose them and may leave gaps."""
+        folder = hadoop_path(self._spark, self._folder)
+        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
+        names = [entry.getPath().getName() for entry in entries]
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
     def latest(self) -> tuple[int, dict | None]:
         """The highest number and its record; ``(0, None)`` for an empty log."""
         number = self.latest_number()

@@ -2,17 +2,19 @@
 
 import csv
 import io
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import csv_text
-from gaugeworks.functions.basic import ColumnOrName, column
+from gaugeworks.functions.basic import ColumnOrName, column, constant
 from gaugeworks.functions.text import null_if_sentinel
 from gaugeworks.sources.files import write_text_files
 from gaugeworks.sources.versioned import CSV_OPTIONS, VersionedTable
 
+BAD_COLUMN = "the column "
+
 
 def read_csv_inferred(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Header CSV with types inferred from the text, which costs an extra scan."""
@@ -57,27 +59,63 @@ def parse_csv_contents(
     columns. Every file gives one row with a null ``row_no``, whose ``problem`` tells why the file
     is unreadable, if it is. A readable file also gives its data rows, numbered from 0.
     """
-    others = [column(name) for name in files.columns if name != "content"]
-    text, place = F.col("_text"), F.col("_place")
-    records = F.when(F.col("problem").isNull(), csv_text.split_records(text))
-    split = (
-        files.select(*others, csv_text.decode_text("content").alias("_text"))
-        .withColumn("problem", csv_text.csv_problem(text, header))
-        .select(*others, "problem", F.posexplode_outer(records).alias("_place", "_record"))
-        .select(
-            *others,
-            "problem",
-            F.when(place > 0, place.cast("long") - 1).alias("row_no"),
-            F.when(place > 0, csv_text.split_fields("_record")).alias("_fields"),
-        )
+    texts = files.withColumn("_text", csv_text.decode_text("content"))
+    checked = texts.withColumn("problem", csv_text.csv_problem("_text", header))
+    places = {name: F.lit(place) for place, name in enumerate(header)}
+    return _text_rows(files, checked, csv_text.split_records("_text"), places, null_tokens)
+
+
+def parse_csv_by_name(
+    files: DataFrame, columns: Sequence[str], permitted: Column, null_tokens: Sequence[str] = ("",)
+) -> DataFrame:
+    """Like :func:`parse_csv_contents`, but ``columns`` are found in each file's own header.
+
+    They may come in any order, and those left out are null. A header with a name twice, or with
+    one that is not in the row's array ``permitted``, gives a problem that starts ``BAD_COLUMN``.
+    """
+    names, records = F.col("_names"), F.col("_records")
+    unknown = F.get(F.array_except(names, permitted), 0)
+    repeated = F.get(F.filter(names, lambda name, i: F.array_position(names, name) <= i), 0)
+    too_wide = F.exists(records, lambda one: F.size(csv_text.split_fields(one)) > F.size(names))
+    problem = F.coalesce(
+        F.when(F.col("_text").isNull(), csv_text.NO_CONTENT),
+        F.when(names.isNull(), "the file has no header"),
+        F.concat(F.lit(BAD_COLUMN), unknown, F.lit(" is unknown")),
+        F.concat(F.lit(BAD_COLUMN), repeated, F.lit(" is repeated")),
+        csv_text.quoting_problem("_text"),
+        F.when(too_wide, csv_text.too_many_fields(F.size(names))),
     )
-    fields = field_columns(F.col("_fields"), header, null_tokens)
-    return split.select(*others, "problem", "row_no", *fields)
+    wanted = constant(list(columns), "array<string>")
+    found = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+    checked = (
+        files.withColumn("_text", csv_text.decode_text("content"))
+        .withColumn("_records", csv_text.split_records("_text"))
+        .withColumn("_names", csv_text.split_fields(F.get(records, 0)))
+        .withColumns({"problem": problem, "_places": found})
+    )
+    places = {name: F.get("_places", index) for index, name in enumerate(columns)}
+    return _text_rows(files, checked, records, places, null_tokens)
 
 
-def field_columns(fields: Column, names: Sequence[str], null_tokens: Sequence[str]) -> list[Column]:
-    """A record's fields as columns, null where one is missing or a placeholder."""
-    return [
-        null_if_sentinel(F.get(fields, index), *null_tokens).alias(name)
-        for index, name in enumerate(names)
+def _text_rows(
+    files: DataFrame,
+    checked: DataFrame,
+    records: Column,
+    places: Mapping[str, Column],
+    null_tokens: Sequence[str],
+) -> DataFrame:
+    """One row per record of the readable files; a field is null if missing or a placeholder."""
+    others, place = [column(name) for name in files.columns if name != "content"], F.col("_place")
+    readable = F.when(F.col("problem").isNull(), records)
+    numbered = checked.select("*", F.posexplode_outer(readable).alias("_place", "_record"))
+    split = numbered.withColumns(
+        {
+            "row_no": F.when(place > 0, place.cast("long") - 1),
+            "_fields": F.when(place > 0, csv_text.split_fields("_record")),
+        }
+    )
+    fields = [
+        null_if_sentinel(F.get("_fields", at), *null_tokens).alias(name)
+        for name, at in places.items()
     ]
+    return split.select(*others, "problem", "row_no", *fields)

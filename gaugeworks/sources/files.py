@@ -7,7 +7,7 @@ from a column instead.
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -17,22 +17,31 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from gaugeworks.functions.basic import ColumnOrName, column
 from gaugeworks.functions.text import base_name, replace_literal
 from gaugeworks.hadoop import qualify
 from gaugeworks.operators.ordering import union_all
 from gaugeworks.sources.folder import Folder
-from gaugeworks.workspace import checkpoint_measured, local_table, materialize, scratch_path
+from gaugeworks.workspace import (
+    checkpoint_measured,
+    local_table,
+    materialize,
+    scratch_path,
+    shuffle_partitions,
+)
 
 Batches = Iterator[pa.RecordBatch]
 
-_ENTRIES_SCHEMA = "path string, is_folder boolean, size_bytes bigint"
+_ENTRIES_SCHEMA = "path string, is_folder boolean"
 _SPANS_SCHEMA = "path string, rank bigint, part string, start bigint, length bigint"
 _ENTRIES_PER_BATCH = 10_000
 _FOLDERS_PER_TASK = 1_000
 _LONGEST_NAME_BYTES = 255
 _HIDDEN_FROM_SPARK = r"(?:\A|/)(?:\.|_[^/=]*+(?:/|\z))"
+# What writers leave beside their data: a sign of success, checksums and unfinished files.
+_MARKER = r"(?s)\A(?:_SUCCESS|\..*\.(?:crc|pending))\z"
 # Small files cost mostly waiting, so a task handles several at a time.
 _FILES_AT_ONCE = 8
 
@@ -47,21 +56,21 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
         entries, seen = checkpoint_measured(entries, folders=F.count_if("is_folder"))
         levels.append(entries)
         if not seen["folders"]:
-            return union_all(levels)
+            return _with_sizes(union_all(levels), root)
         tasks = max(spark.sparkContext.defaultParallelism, seen["folders"] // _FOLDERS_PER_TASK)
         folders = entries.where("is_folder").repartition(min(tasks, seen["folders"]), "path")
         entries = _list_entries(folders.select("path"), root)
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files and folders directly inside ``folder``, with the columns of :func:`list_tree`."""
+    """``path`` and ``is_folder`` of everything directly inside ``folder``."""
     return _list_entries(local_table(spark, [("",)], "path string"), folder)
 
 
 def list_by_suffix(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """``name`` and ``size_bytes`` of the files directly in ``folder`` that end with ``suffix``."""
     wanted = ~F.col("is_folder") & F.col("path").endswith(suffix)
-    files = list_folder(spark, folder).where(wanted)
+    files = _with_sizes(list_folder(spark, folder).where(wanted), folder)
     return files.select(F.col("path").alias("name"), "size_bytes")
 
 
@@ -70,12 +79,39 @@ def read_files(rows: DataFrame, root: str, path: Column) -> DataFrame:
 
     ``root`` may be a bare scheme such as ``s3a://`` if the paths start with a bucket.
     """
-    return _per_file(rows, root, path, Folder.read, StructField("content", BinaryType()))
+    return per_file(rows, root, Folder.read, [path], "content binary")
 
 
 def with_file_size(rows: DataFrame, root: str, path: Column) -> DataFrame:
     """Add ``size_bytes`` of the file at ``path`` below ``root``, or null without one."""
-    return _per_file(rows, root, path, Folder.size, StructField("size_bytes", LongType()))
+    return per_file(rows, root, Folder.size, [path], "size_bytes bigint")
+
+
+def per_file(
+    rows: DataFrame, root: str, action: Callable, arguments: Sequence[ColumnOrName], result: str
+) -> DataFrame:
+    """Add the column declared in ``result``: ``action(folder, *arguments)`` for each row."""
+    root, (field,) = location_prefix(rows.sparkSession, root), StructType.fromDDL(result)
+    arrow_type = to_arrow_type(field.dataType)
+    named = {f"_argument_{index}": column(value) for index, value in enumerate(arguments)}
+    names = list(named)
+
+    def run(batches: Batches) -> Batches:
+        for_row = partial(action, Folder(root))
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _FILES_AT_ONCE):
+                    few = batch[start : start + _FILES_AT_ONCE]
+                    values = list(pool.map(for_row, *few.select(names).to_pydict().values()))
+                    kept = few.drop_columns(names)
+                    yield kept.append_column(field.name, pa.array(values, arrow_type))
+
+    return rows.withColumns(named).mapInArrow(run, StructType([*rows.schema, field]))
+
+
+def is_marker(name: Column) -> Column:
+    """Whether a file of this name holds no data but is left by a writer."""
+    return name.rlike(_MARKER)
 
 
 def is_visible_to_spark(path: Column) -> Column:
@@ -156,21 +192,10 @@ def write_text_files(
     return materialize(files.repartition(tasks, "path").mapInArrow(assemble, "path string"))
 
 
-def _per_file(
-    rows: DataFrame, root: str, path: Column, action: Callable, result: StructField
-) -> DataFrame:
-    root, arrow_type = location_prefix(rows.sparkSession, root), to_arrow_type(result.dataType)
-
-    def run(batches: Batches) -> Batches:
-        for_path = partial(action, Folder(root))
-        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _FILES_AT_ONCE):
-                    few = batch[start : start + _FILES_AT_ONCE]
-                    values = pa.array(pool.map(for_path, few["_path"].to_pylist()), arrow_type)
-                    yield few.drop_columns("_path").append_column(result.name, values)
-
-    return rows.withColumn("_path", path).mapInArrow(run, StructType([*rows.schema, result]))
+def _with_sizes(entries: DataFrame, root: str) -> DataFrame:
+    """One task lists a folder's names; asking for each size is spread over all."""
+    spread = entries.repartition(shuffle_partitions(entries.sparkSession), "path")
+    return with_file_size(spread, root, F.col("path"))
 
 
 def _write_part(batches: Batches, folder: str) -> Batches:
@@ -193,15 +218,14 @@ def _list_entries(folders: DataFrame, root: str) -> DataFrame:
     root = location_prefix(folders.sparkSession, root)
 
     def as_batch(entries: list[dict]) -> pa.RecordBatch:
-        types = {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()}
+        types = {"path": pa.string(), "is_folder": pa.bool_()}
         return pa.RecordBatch.from_pylist(entries, pa.schema(types))
 
     def list_all(batches: Batches) -> Batches:
         store, entries = Folder(root), []
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            for name, size in store.entries(folder):
-                path = posixpath.join(folder, name)
-                entries.append({"path": path, "is_folder": size is None, "size_bytes": size})
+            for name, is_folder in store.entries(folder):
+                entries.append({"path": posixpath.join(folder, name), "is_folder": is_folder})
                 if len(entries) == _ENTRIES_PER_BATCH:
                     yield as_batch(entries)
                     entries = []

@@ -28,17 +28,15 @@ class Folder:
         self._aside = aside
         self._remote: dict[str, tuple[fs.FileSystem, str]] = {}
 
-    def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
-        """The name and size of everything in a subfolder; folders have no size."""
+    def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """The name of everything in a subfolder, and whether it is a folder itself."""
         files, path = self._locate(self._root + folder)
         if files.type_name == "local":
             with os.scandir(path) as entries:
-                for entry in entries:
-                    size = entry.stat(follow_symlinks=entry.is_file()).st_size
-                    yield entry.name, None if entry.is_dir(follow_symlinks=False) else size
+                yield from ((entry.name, entry.is_dir(follow_symlinks=False)) for entry in entries)
         else:
             for info in files.get_file_info(fs.FileSelector(path.rstrip("/"))):
-                yield info.base_name, info.size if info.is_file else None
+                yield info.base_name, not info.is_file
 
     def size(self, relative: str | None) -> int | None:
         """A file's length, or None if there is no such file or could be none of that name."""
@@ -61,10 +59,16 @@ class Folder:
         with files.open_input_stream(path, compression=None) as stream:
             return stream.read()
 
+    def open(self, relative: str) -> pa.NativeFile:
+        """A file that exists, for reading ranges of its bytes as they are."""
+        if not _stays_inside(relative):
+            raise ValueError(f"Not a path below {self._root}: {relative!r}")
+        files, path = self._locate(self._root + relative)
+        return files.open_input_file(path)
+
     def copy(self, relative: str, start: int, length: int, target: pa.NativeFile) -> None:
         """Append a range of a file's bytes to a stream."""
-        files, path = self._locate(self._root + relative)
-        with files.open_input_file(path) as source:
+        with self.open(relative) as source:
             for offset in range(0, length, _BYTES_PER_COPY):
                 target.write(source.read_at(min(_BYTES_PER_COPY, length - offset), start + offset))
 

@@ -1,186 +1,119 @@
-"""Reading header CSV files of any size as text, with each record's position in its file.
+"""Reading header CSV files of any size and name as text, with each record's position."""
 
-Spark's CSV reader tells no positions, replaces bad bytes silently, and reads a file with quoted
-line breaks in a single task. Here files are read as lines, in blocks; counts per block turn a
-line's place in its block into its place in the file, however the file was divided.
-"""
+import posixpath
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-import re
-from collections.abc import Callable, Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import csv_text
 from gaugeworks.functions.basic import constant
 from gaugeworks.functions.text import null_if_sentinel
-from gaugeworks.operators.joins import lookup_join, total_bytes
-from gaugeworks.operators.ordering import collect_ordered, sort_rows
-from gaugeworks.workspace import checkpoint, checkpoint_measured, materialize
+from gaugeworks.hadoop import is_file, qualify
+from gaugeworks.operators.ordering import sort_rows, union_all
+from gaugeworks.sources.csv_pieces import plan_pieces, read_headers, read_pieces
+from gaugeworks.sources.files import is_marker, list_folder
+from gaugeworks.workspace import checkpoint, local_table
 
-_BLOCK = ["file", "block"]
 # Leaves room in a long for 33 million files of 274 billion rows.
 _ROWS_PER_FILE = 2**38
 
 
+class CsvFiles(NamedTuple):
+    """The rows of the files that could be read, and the ``file`` and ``problem`` of the others."""
+
+    rows: DataFrame
+    unread: DataFrame
+
+    def all_rows(self) -> DataFrame:
+        """The rows; it is an error if anything was left unread."""
+        if unread := self.unread.first():
+            raise ValueError(f"Cannot read {unread['file']}: {unread['problem']}")
+        return self.rows
+
+
 def read_ordered_csv(
     spark: SparkSession,
-    paths: str | list[str],
+    path: str,
     columns: Sequence[str],
     aliases: Mapping[str, str] | None = None,
     null_tokens: Sequence[str] = ("",),
-) -> DataFrame:
-    """``file``, ``position``, ``row_order`` and the wanted columns, which are all text.
+    suffix: str = "",
+) -> CsvFiles:
+    """One file, or all directly in a folder, as ``file``, ``position``, ``row_order`` and text.
 
     ``position`` counts a file's records from 0, without the header. ``row_order`` is unique over
     all files, by file name and then position; in the first file it equals the position.
 
     A file is read as UTF-8 or, if any of its bytes is invalid, wholly as Latin-1. Columns are
-    found by name in each file's own header, ignoring case, spaces and underscores; a missing one
-    is an error. Like every Spark reader, this skips names that start with ``_`` or ``.``.
+    found by name in each file's own header, ignoring case, spaces and underscores. Only markers
+    such as ``_SUCCESS`` are passed over; whatever else cannot be read is listed with its problem.
+    Each use of the rows parses the files again.
 
     Args:
         aliases: for some columns, a second name that headers may use.
+        suffix: in a folder, read only the files whose names end like this.
     """
-    records, unclosed = read_records(spark, paths)
-    if broken := unclosed.first():
-        raise ValueError(f"A quote stays open in {broken['file']}")
-    number = F.col("number")
-    layouts = checkpoint(_find_columns(records.where(number == 0), columns, aliases or {}))
-    files = sort_rows(layouts, ["file"], "file_no", start=0)
-
-    def wanted(fields: Column) -> Column:
-        return F.transform("_places", lambda at: null_if_sentinel(F.get(fields, at), *null_tokens))
-
-    # Filters are not pushed through a generator. Without one, each later test of a field would
-    # split its record once more.
-    texts = F.explode(F.transform(F.array(csv_text.split_fields("record")), wanted))
-    data = lookup_join(records.where(number > 0), files, ["file"], "inner")
-    return data.withColumn("_texts", texts).select(
-        "file",
-        (number - 1).alias("position"),
-        (F.col("file_no") * _ROWS_PER_FILE + number - 1).alias("row_order"),
-        *[F.get("_texts", index).alias(name) for index, name in enumerate(columns)],
-    )
-
-
-def literal_path(path: str) -> str:
-    """Escape a path so that Spark does not read it as a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def read_records(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
-    """``file``, ``number`` (0 for the header) and the text of each ``record``; and apart from
-    these, each ``file`` that gives no records because a quote in it stays open."""
-    # Serial numbers hold only for one division of the files, so the lines are stored with them.
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    blocks = _describe_blocks(lines)
-    blocks, seen = checkpoint_measured(
-        blocks, irregular=F.count_if(~F.col("regular")), size=total_bytes(blocks)
+    root, entries = _find_files(spark, path, suffix)
+    pieces = plan_pieces(entries.where("NOT is_folder"), root)
+    layouts = checkpoint(_find_columns(read_headers(pieces, root), columns, aliases or {}))
+    readable = sort_rows(layouts.where("problem IS NULL"), ["path"], "file_no", start=0)
+    kept = ["path", "first_row", "file_no", "places"]
+    contents = read_pieces(pieces.where("end > start").join(readable, "path"), root, kept)
+
+    records = csv_text.split_records(csv_text.decode_text("content"))
+    # Filters are not pushed through a generator. Without the second one, each later test of a
+    # field would split its record once more.
+    split = (
+        contents.select(*kept, F.posexplode(records).alias("number", "record"))
+        .where("number > 0")
+        .withColumn("fields", F.explode(F.array(csv_text.split_fields("record"))))
     )
-    text = F.when(F.col("utf8"), F.col("line")).otherwise(csv_text.decode_latin1("line"))
-    lines = lookup_join(lines, blocks, _BLOCK, "inner", lookup_bytes=seen["size"]).select(
-        *_BLOCK, "regular", (F.col("serial") + F.col("shift")).alias("number"), text.alias("line")
+    position = F.col("first_row") + F.col("number") - 1
+    rows = split.select(
+        F.col("path").alias("file"),
+        position.alias("position"),
+        (F.col("file_no") * _ROWS_PER_FILE + position).alias("row_order"),
+        *[
+            null_if_sentinel(F.get("fields", F.get("places", index)), *null_tokens).alias(name)
+            for index, name in enumerate(columns)
+        ],
     )
-    records = lines.where("regular").select("file", "number", F.col("line").alias("record"))
-    unclosed = records.select("file").limit(0)
-    if seen["irregular"]:
-        joined, unclosed = _join_lines(lines.where(~F.col("regular")))
-        records = records.unionByName(joined)
-    record = F.col("record")
-    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1))
-    return records.withColumn("record", without_return.otherwise(record)), unclosed
-
-
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Per block the ``shift`` from serial to line number, and whether its whole file is valid
-    ``utf8`` and ``regular``, with exactly one record on every line."""
-    line, file = F.col("line"), Window.partitionBy("file")
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.min("serial").alias("first"),
-        F.count("*").alias("lines"),
-        F.bool_and(csv_text.is_utf8(line)).alias("utf8"),
-        F.bool_and(~_is_blank(line) & ~_leaves_quote_open(line)).alias("regular"),
-    )
-    before = F.sum("lines").over(file.orderBy("block")) - F.col("lines")
-    return blocks.select(
-        *_BLOCK,
-        (before - F.col("first")).alias("shift"),
-        F.bool_and("utf8").over(file).alias("utf8"),
-        F.bool_and("regular").over(file).alias("regular"),
-    )
-
-
-def _join_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records of files with blank lines or quoted line breaks, still without reading in sequence.
-
-    As to being inside quotes, a line keeps the state, flips it, or settles it whatever it was.
-    So the state after any line is that of the last settling line, flipped as often as seen since.
-    """
-    line = F.col("line")
-    from_outside = _leaves_quote_open(line)
-    from_inside = _leaves_quote_open(F.concat(F.lit('"'), line))
-    lines = _running(lines, "flips", from_outside & ~from_inside, F.sum, lambda a, b: a + b)
-    settled = F.col("number") * 2 + (from_outside.cast("long") + F.col("flips")) % 2
-    anchor = F.when(from_outside == from_inside, settled).otherwise(0)
-    lines = materialize(_running(lines, "anchor", anchor, F.max, F.greatest))
-    continues = (F.col("anchor") + F.col("flips")) % 2 == 1
-    ends_open = F.max_by(F.when(continues, from_inside).otherwise(from_outside), "number")
-    endings = lines.groupBy("file").agg(ends_open.alias("open"))
-    unclosed = checkpoint(endings.where("open").select("file"))
-    lines = lookup_join(lines.where(continues | ~_is_blank(line)), unclosed, ["file"], "left_anti")
-    lines = _running(lines, "records_before", ~continues, F.sum, lambda a, b: a + b)
-    record_number = (F.col("records_before") - continues.cast("long")).alias("record_number")
-    record = F.array_join(collect_ordered(line, "number"), "\n")
-    records = lines.groupBy("file", record_number).agg(record)
-    return records.toDF("file", "number", "record"), unclosed
-
-
-def _running(
-    lines: DataFrame, name: str, value: Column, aggregate: Callable, combine: Callable
-) -> DataFrame:
-    """Aggregate a count over all earlier lines of the file: within blocks, then across them."""
+    folders = entries.where("is_folder").withColumn("problem", F.lit("it is a folder"))
+    unread = union_all([layouts.where("problem IS NOT NULL"), folders])
+    return CsvFiles(rows, unread.select(F.col("path").alias("file"), "problem"))
 
-    def earlier(source: Column, keys: list[str], order: str) -> Column:
-        rows = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(aggregate(source).over(rows), F.lit(0))
 
-    value = value.cast("long")
-    totals = lines.groupBy(*_BLOCK).agg(aggregate(value).alias("total"))
-    carried = totals.select(*_BLOCK, earlier(F.col("total"), ["file"], "block").alias("carried"))
-    result = combine(F.col("carried"), earlier(value, _BLOCK, "number"))
-    return lookup_join(lines, carried, _BLOCK, "inner").withColumn(name, result).drop("carried")
+def _find_files(spark: SparkSession, path: str, suffix: str) -> tuple[str, DataFrame]:
+    """The folder to read from, and the ``path`` and ``is_folder`` of what should be read in it."""
+    if is_file(spark, path):
+        folder, name = posixpath.split(qualify(spark, path))
+        return folder, local_table(spark, [(name, False)], "path string, is_folder boolean")
+    entries = list_folder(spark, path).where(~is_marker(F.col("path")))
+    if suffix:
+        entries = entries.where(F.col("path").endswith(suffix) & ~F.col("is_folder"))
+    return path, checkpoint(entries)
 
 
 def _find_columns(
     headers: DataFrame, columns: Sequence[str], aliases: Mapping[str, str]
 ) -> DataFrame:
-    """Per file the ``_places`` of the wanted columns among its fields."""
+    """Per file the ``places`` of the wanted columns among its fields, or its ``problem``."""
 
     def plain(name: Column) -> Column:
         return F.lower(F.regexp_replace(name, r"[\s_]", ""))
 
     def place(spellings: Column) -> Column:
         found = [F.nullif(F.array_position("names", plain(spellings[i])), F.lit(0)) for i in (0, 1)]
-        complaint = F.raise_error(F.format_string("No column %s in %s", spellings[0], "file"))
-        return (F.coalesce(*found, complaint) - 1).cast("int")
+        return (F.coalesce(*found) - 1).cast("int")
 
-    names = F.transform(csv_text.split_fields("record"), plain)
+    header = F.get(csv_text.split_records(csv_text.decode_text("content")), 0)
     wanted = constant([[name, aliases.get(name)] for name in columns], "array<array<string>>")
-    named = headers.select("file", names.alias("names"))
-    return named.select("file", F.transform(wanted, place).alias("_places"))
-
-
-def _is_blank(line: Column) -> Column:
-    return line.isin("", "\r")
-
-
-def _leaves_quote_open(line: Column) -> Column:
-    return line.contains('"') & ~csv_text.is_whole_record(line)
+    missing = F.get(F.filter(wanted, lambda spellings: place(spellings).isNull()), 0)[0]
+    incomplete = F.when(F.col("names").isNotNull(), F.concat(F.lit("it has no column "), missing))
+    return headers.withColumn("names", F.transform(csv_text.split_fields(header), plain)).select(
+        "path",
+        F.transform(wanted, place).alias("places"),
+        F.coalesce("fault", incomplete).alias("problem"),
+    )

@@ -33,11 +33,15 @@ class VersionedTable:
 
     Writes take an optional ``progress`` record that is committed together with the rows, so that
     a restarted job knows exactly how far it got.
+
+    Args:
+        key: an integer column for :meth:`without_known`. Commits record its range in each folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None):
         self.spark = spark
         self.path = path
+        self.key = key
         self._log = CommitLog(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
@@ -86,15 +90,27 @@ class VersionedTable:
         number, state = self._log.latest()
         return self._add_segment(number, state or _layout(rows.schema), rows, progress)
 
-    def without_known(self, rows: DataFrame, key: str) -> DataFrame:
+    def without_known(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not hold yet.
 
-        The table is first cut down to the keys asked about, so a small batch never shuffles it.
+        Only folders whose range of keys meets that of the rows are read. While keys keep rising,
+        the cost of a batch therefore does not grow with the table.
         """
-        if not self.exists():
+        _, state = self._log.latest()
+        if state is None:
+            return rows
+        key = column(self.key)
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        if low is None:
             return rows
-        known = self.read().select(key).join(rows.select(key), key, "left_semi")
-        return rows.join(known, key, "left_anti")
+        ranges = dict.fromkeys(state["segments"], (low, high)) | state.get("ranges", {})
+        meeting = [
+            name
+            for name, (first, last) in ranges.items()
+            if first is not None and first <= high and last >= low
+        ]
+        held = self._read(state, meeting).where(key.between(low, high)).select(key)
+        return rows.join(held.join(rows.select(key), self.key, "left_semi"), self.key, "left_anti")
 
     def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Merge the smaller half of the folders once many appends have piled up.
@@ -132,11 +148,17 @@ class VersionedTable:
         if _types(rows.schema) != _types(schema):
             raise ValueError(f"{self.path} holds {_types(schema)}, not {_types(rows.schema)}")
         name = new_folder_name(number + 1)
-        counted, observation = observe(rows.select(*map(column, schema.names)), rows=F.count("*"))
+        ends = {"low": F.min, "high": F.max} if self.key else {}
+        extremes = {end: aggregate(column(self.key)) for end, aggregate in ends.items()}
+        in_order = rows.select(*map(column, schema.names))
+        counted, observation = observe(in_order, rows=F.count("*"), **extremes)
         writer = counted.write.format(state["format"]).options(**_options(state))
         writer.partitionBy(*state["partition_by"]).save(f"{self.path}/{name}")
         count = observation.get["rows"]
         changed = {"segments": state["segments"] | {name: count}}
+        if self.key:
+            ranges = state.get("ranges", {}) | {name: [observation.get[end] for end in extremes]}
+            changed["ranges"] = {at: ranges[at] for at in changed["segments"] if at in ranges}
         if progress is not None:
             changed["progress"] = progress
         self._log.write(number + 1, state | changed)

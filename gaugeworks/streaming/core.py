@@ -1,14 +1,19 @@
 """Watching a folder, running a query with stored progress, and keeping keyed results."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeworks.operators.ordering import keep_last
+from gaugeworks.sources.files import is_marker, is_visible_to_spark, list_folder
 from gaugeworks.sources.versioned import CSV_OPTIONS, VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def watch_folder(
     spark: SparkSession,
@@ -17,7 +22,11 @@ def watch_folder(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows of each file that arrives in a folder, once. Files must arrive complete."""
+    """The rows of each file that arrives in a folder, once.
+
+    Files must arrive complete. A name that starts with ``_`` or ``.`` means that the file is still
+    being written; :func:`report_waiting_files` tells of those.
+    """
     options = dict(CSV_OPTIONS) if file_format == "csv" else {}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
@@ -26,6 +35,17 @@ def watch_folder(
     return reader.options(**options).load(folder)
 
 
+def report_waiting_files(spark: SparkSession, folder: str, path: str) -> int:
+    """List as CSV the files that a stream leaves unread until they are renamed, and count them."""
+    name = F.col("path")
+    waiting = ~F.col("is_folder") & ~is_visible_to_spark(name) & ~is_marker(name)
+    files = list_folder(spark, folder).where(waiting).select(name)
+    count = VersionedTable(spark, path).replace(files, "csv")
+    if count:
+        log.warning("%d files of %s have hidden names; they are listed in %s", count, folder, path)
+    return count
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a query keeps its progress, and how often it looks for new files.

@@ -125,7 +125,7 @@ def collect_small(rows: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) ->
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:
-    """A frame of a few tuples that lives in the plan itself, so no Python task has to serve it."""
+    """A frame of a few tuples that lives in the plan itself, so no worker has to serve it."""
     return spark.createDataFrame(arrow_table(rows, schema))
 
 

@@ -22,9 +22,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns and, in any order, the same rows, up to floating-point error."""
+    """The same columns of the same kinds and, in any order, the same rows, up to rounding."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 
@@ -66,6 +67,15 @@ def settings(spark: SparkSession, values: dict[str, object]):
                 spark.conf.set(name, value)
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """A type without its width. DuckDB gives sums of integers as decimals without a fraction."""
+    if pa.types.is_list(data_type):
+        return f"list of {_kind(data_type.value_type)}"
+    if pa.types.is_integer(data_type) or data_type == pa.decimal128(38, 0):
+        return "integer"
+    return "float" if pa.types.is_floating(data_type) else str(data_type)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, float | list)]
     return repr(exact), [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

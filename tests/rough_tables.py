@@ -23,11 +23,12 @@ FILES = [
     b"\xef\xbb\xbf",
     b"\n\n" + HEADER,
     HEADER + b" \n",
-    HEADER + b'\n""\n \n,,,\n"a"b,c"d,"1,,2",0001-01-01\r\nx\ry,\x00,\xc2\xa0 5 ,2024-02-30',
+    HEADER + b'\n""\n \n,,,\nab,c"d,"1,,2",0001-01-01\r\nx\ry,\x00,\xc2\xa0 5 ,2024-02-30',
     HEADER + b'\r\n1,"a\r\n\r\nb",+1.5,9999-12-31\r\n',
     HEADER + b'\n1,\xed\xa0\x80\x85,"NA",1582-10-10\n',
     HEADER + b"\n1,a,1,2024-01-01,\n",
     HEADER + b'\n1,"a""',
+    HEADER + b'\n"a"b,c',
 ]
 
 

@@ -1,28 +1,31 @@
 """Reading and writing CSV. The broken and oddly encoded files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
+from functools import partial
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gaugeworks.sources import stored_csv
+from gaugeworks.sources import csv_pieces
 from gaugeworks.sources.csv_files import (
     export_csv,
     parse_csv_contents,
     read_csv_inferred,
     write_csv_per_group,
 )
+from gaugeworks.sources.csv_pieces import BLOCK_SETTING
 from gaugeworks.sources.ordered_csv import read_ordered_csv
+from gaugeworks.sources.stored_csv import parse_stored_csv
 from gaugeworks.workspace import local_table
 from tests.helpers import assert_same_rows, settings
 
 AWKWARD = ["plain", " padded ", 'a "q", b', "two\nlines", "cr\r\nlf"]
 AWKWARD += ["back\\slash", "é𝄞", "\n\n", "#"]
 FILES_SCHEMA = "n int, path string, content binary"
-TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": 400, "spark.sql.files.openCostInBytes": 0}
+TINY_BLOCKS = {BLOCK_SETTING: 400}
 
 
 def random_text(chance: random.Random, length: int) -> str:
@@ -30,12 +33,20 @@ def random_text(chance: random.Random, length: int) -> str:
     return "".join(chance.choices(pieces, [6, 1, 1, 2, 2, 1, 3, 1, 1], k=length))
 
 
-def python_records(body: str) -> list[list[str]] | None:
-    """The records according to Python's reader, or None if a quote stays open."""
+def standard_records(body: str) -> list[list[str]] | None:
+    """The records according to the standard reader, or None if a quote stays open."""
     *records, last = csv.reader(io.StringIO(body + "\nend", newline=""))
     return [record for record in records if record] if last == ["end"] else None
 
 
+def continues_after_a_quote(body: str) -> bool:
+    try:
+        list(csv.reader(io.StringIO(body, newline=""), strict=True))
+    except csv.Error:
+        return True
+    return False
+
+
 def padded(record: list[str], width: int) -> list:
     return [field or None for field in record + [""] * width][:width]
 
@@ -45,14 +56,16 @@ def parse(spark, contents: list):
     return parse_csv_contents(files, ["a", "b", "c"]).collect()
 
 
-def test_contents_are_split_as_python_splits_them(spark):
+def test_contents_are_split_as_the_standard_reader_splits_them(spark):
     chance = random.Random(4)
     bodies = [random_text(chance, chance.randrange(25)) for _ in range(1500)]
     parsed = parse(spark, [f"a,b,c\n{body}".encode() for body in bodies])
     expected, unreadable = [], set()
-    for file, records in enumerate(map(python_records, bodies)):
+    for file, records in enumerate(map(standard_records, bodies)):
         if records is None or any(len(record) > 3 for record in records):
             unreadable.add(file)
+        elif continues_after_a_quote(bodies[file]):
+            unreadable.add(file)
         else:
             expected += [(file, None, n, *padded(record, 3)) for n, record in enumerate(records)]
     assert {row.file for row in parsed if row.problem} == unreadable
@@ -73,6 +86,7 @@ def test_unreadable_files_tell_why(spark):
         b"": "first record",
         b"a,b,c,d\n": "first record",
         b'a,b,c\n1,"open\n2': "stays open",
+        b'a,b,c\n"1"2': "continues after",
         b"a,b,c\n1,2,3,": "more than 3",
     }
     *unreadable, header_only = parse(spark, [*cases, b'\r\n"a",b,c'])
@@ -91,54 +105,83 @@ def test_positions_do_not_depend_on_how_a_file_is_divided(spark, tmp_path):
     chance = random.Random(5)
     bodies = {"regular": "".join(f'{n},"é,{n}"\r\n' for n in range(300)), "empty": ""}
     while len(bodies) < 5:
-        if python_records(body := random_text(chance, 1500)):
+        if standard_records(body := random_text(chance, 1500)):
             bodies[f"random{len(bodies)}"] = body
     for name, body in bodies.items():
         encoding = "latin-1" if name == "random2" else "utf-8-sig"
         (tmp_path / name).write_bytes(f"A,B\n{body}".encode(encoding))
     with settings(spark, TINY_BLOCKS):
-        rows = read_ordered_csv(spark, str(tmp_path), ["a", "b"]).drop("row_order").collect()
+        rows = read_ordered_csv(spark, str(tmp_path), ["a", "b"]).rows.drop("row_order").collect()
     expected = [
         (name, position, *padded(record, 2))
         for name, body in bodies.items()
-        for position, record in enumerate(python_records(body))
+        for position, record in enumerate(standard_records(body))
     ]
     assert_same_rows([(row.file.rpartition("/")[2], *row[1:]) for row in rows], expected)
 
 
-def test_large_files_read_in_blocks_give_what_small_ones_give(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("block_bytes", [1, 7, 2000, 2**20])
+def test_stored_files_give_what_their_bytes_give_at_any_block_size(spark, tmp_path, block_bytes):
     chance = random.Random(11)
-    contents = [f"a,b,c\n{random_text(chance, chance.randrange(25))}".encode() for _ in range(40)]
-    contents += [b"\xef\xbb\xbfa,b,c\r\n" + b'NA,"1,\xe9"\r\n' * 300]
-    contents += [b"\n" * 20, b"other,header", b""]
-    paths = [f"{'_' if n == 1 else ''}file +%20[{n}].csv" for n in range(len(contents))]
-    for path, content in zip(paths, contents):
+    contents = {
+        f"{'_.'[n % 2]}file +%20:[{n}].csv": f"a,b,c\n{random_text(chance, n % 25)}".encode()
+        for n in range(150)
+    }
+    contents |= {
+        "late Latin-1": b"\xef\xbb\xbfa,b,c\r\n" + 'NA,"1,é"\r\n'.encode() * 300 + b"\xe9",
+        "plain.gz": b"a,b,c\n1,2,3\n",
+        "packed.csv.gz": gzip.compress(b"a,b,c\n1,2,3\n", mtime=0),
+        "ends in CR": b"a,b,c\n1,2,2024-01-05\r",
+        "last line is CR": b"a,b,c\n1\n\r",
+        "late header": b"\n\r\n" * 20 + b'"a",b,c',
+        "two marks": b"\xef\xbb\xbf\xef\xbb\xbfa,b,c\n",
+        "late faults": b"a,b,c\n" + b"1\n" * 50 + b'1,2,3,4\n"a"b\n',
+        "open header": b'"a,b,c\n1\n',
+        "other header": b'other\n"open',
+        "blank": b"\n" * 20,
+        "empty": b"",
+    }
+    for path, content in contents.items():
         (tmp_path / path).write_bytes(content)
-    named = zip([*paths, f"./{paths[40]}", "missing"], [*contents, contents[40], None])
-    files = local_table(spark, [(n, *row) for n, row in enumerate(named)], FILES_SCHEMA)
-    layout = {"header": ["a", "b", "c"], "null_tokens": ["", "NA"]}
-    monkeypatch.setattr(stored_csv, "LARGE_FILE_BYTES", 10)
-    with settings(spark, TINY_BLOCKS | {"spark.sql.files.maxPartitionBytes": 2000}):
-        parsed = stored_csv.parse_stored_csv(files.drop("content"), str(tmp_path), **layout)
-    expected = parse_csv_contents(files.drop("path"), **layout).collect()
-    assert_same_rows(parsed, expected)
+    named = [*contents.items(), ("./plain.gz", contents["plain.gz"]), ("gone", None), (None, None)]
+    files = local_table(spark, [(n, *row) for n, row in enumerate(named + named[:3])], FILES_SCHEMA)
+    parse = partial(parse_csv_contents, header=["a", "b", "c"], null_tokens=["", "NA"])
+    with settings(spark, {BLOCK_SETTING: block_bytes}):
+        parsed = parse_stored_csv(files.drop("content"), "n", str(tmp_path), parse)
+    assert_same_rows(parsed, parse(files.drop("path")).collect())
+
+
+def test_an_overlong_record_spoils_only_its_own_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "LONGEST_RECORD_BYTES", 50)
+    for name, body in {"fine": "1", "line": "x" * 200, "quoted": '"' + "x\n" * 100 + '"'}.items():
+        (tmp_path / name).write_text(f"a\n{body}\n2\n")
+    with settings(spark, {BLOCK_SETTING: 20}):
+        rows, unread = read_ordered_csv(spark, str(tmp_path), ["a"])
+    assert_same_rows(rows.select("file", "a"), [("fine", "1"), ("fine", "2")])
+    assert_same_rows(unread, [(name, csv_pieces.TOO_LONG) for name in ("line", "quoted")])
 
 
 def test_columns_are_found_in_each_files_own_header(spark, tmp_path):
     (tmp_path / "1.csv").write_text("FileName,extra,Value\nf,x,007\n")
     (tmp_path / "2.csv").write_text('reading,"file name"\nNA,g\n')
     aliases = {"value": "reading"}
-    rows = read_ordered_csv(spark, str(tmp_path), ["file_name", "value"], aliases, ["NA"])
+    rows = read_ordered_csv(spark, str(tmp_path), ["file_name", "value"], aliases, ["NA"]).rows
     in_order = sorted(rows.drop("file", "position").collect())
     assert [row[1:] for row in in_order] == [("f", "007"), ("g", None)]
-    with pytest.raises(PySparkException, match="No column extra"):
-        read_ordered_csv(spark, str(tmp_path), ["extra"]).collect()
+    with pytest.raises(ValueError, match="2.csv: it has no column extra"):
+        read_ordered_csv(spark, str(tmp_path), ["extra"]).all_rows()
 
 
-def test_an_open_quote_in_a_large_file_is_an_error(spark, tmp_path):
+def test_every_file_is_either_read_or_reported(spark, tmp_path):
+    markers = ["_SUCCESS", ".a.txt.crc", ".123.pending"]
+    for name in ["a.txt", "_b.txt", ".c.txt", *markers]:
+        (tmp_path / name).write_text(f"a\n{name}\n\n")
     (tmp_path / "cut.csv").write_text('a\n1\n"open\n2\n')
-    with pytest.raises(ValueError, match="stays open"):
-        read_ordered_csv(spark, str(tmp_path), ["a"])
+    (tmp_path / "more.txt").mkdir()
+    rows, unread = read_ordered_csv(spark, str(tmp_path), ["a"])
+    assert [row.a for row in rows.orderBy("row_order").collect()] == [".c.txt", "_b.txt", "a.txt"]
+    assert_same_rows(unread, [("cut.csv", "a quote stays open"), ("more.txt", "it is a folder")])
+    assert read_ordered_csv(spark, str(tmp_path), ["a"], suffix=".txt").all_rows().count() == 3
 
 
 def test_one_ordered_file_per_group_even_if_one_group_is_hot(spark, tmp_path, many_partitions):
@@ -148,7 +191,7 @@ def test_one_ordered_file_per_group_even_if_one_group_is_hot(spark, tmp_path, ma
     assert sorted(path.name for path in tmp_path.iterdir()) == ["g0", "g1", "g2", "hot"]
     for path in tmp_path.iterdir():
         wanted = [[str(n), text] for name, n, text in sorted(rows) if name == path.name]
-        assert python_records(path.read_bytes().decode()) == [["n", "text"], *wanted]
+        assert standard_records(path.read_bytes().decode()) == [["n", "text"], *wanted]
 
 
 def test_an_export_comes_back_unchanged_and_replaces_the_last(spark, tmp_path):

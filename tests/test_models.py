@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gaugeworks.models.base import Model
 from gaugeworks.models.boosted import BoostingSettings, fit_boosted
 from gaugeworks.models.custom import CustomModel
 from gaugeworks.models.linear import LinearModel, fit_linear
@@ -96,3 +98,29 @@ def test_scaling_and_pruning(spark):
     scaled = minmax_scale(local_table(spark, zip(vectors), "v array<double>"), "v").collect()
     assert [row.v for row in scaled] == [[0, 0], [0.25, 0], [1, 0], [1, None]]
     assert prune_features(["a", "b", "c"], {"c": 0.961, "b": 0.019, "a": 0.02}) == ["a", "c"]
+
+
+def test_trees_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rows = spark.range(25_000).selectExpr("id", "sin(id) AS x", "sin(id) + cos(7 * id) / 9 AS y")
+    predictions = []
+    for cores in (1, 2):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = fit_boosted(rows.repartition(cores), ["x"], ["y"], "id", FEW_TREES)
+        predictions.append(model.predict(rows, ["p"]).select("p").collect())
+    assert predictions[0] == predictions[1]
+
+
+def test_both_forms_of_a_linear_model_round_alike(spark):
+    model = LinearModel(["a", "b"], ["y"], [1.0], [[1e16, -1e16]], [0.0, 0.0])
+    rows = local_table(spark, [(1.0, 1.0), (0.1, 0.3)], "a double, b double")
+    assert model.predict(rows).collect() == Model.predict(model, rows).collect()
+
+
+def test_a_predictor_from_elsewhere_is_saved_under_its_own_version(spark, tmp_path):
+    registry, factor = ModelRegistry(spark, str(tmp_path)), 3
+    model = CustomModel.by_position(1, 1, lambda: lambda inputs: inputs["id"] * factor)
+    assert [registry.save("opaque", model, 7), registry.save("opaque", model)] == [7, 8]
+    loaded = ModelRegistry(spark, str(tmp_path)).load_fitting("opaque", 7, ["id"], ["y"])
+    assert_same_rows(loaded.predict(spark.range(2)), [(0, 0.0), (1, 3.0)])
+    with pytest.raises(ModelUnavailable):
+        registry.load_fitting("opaque", 7, ["id", "other"], ["y"])

@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import columns, filters, ordering, reshape, validation
-from gaugeworks.operators.joins import lookup_join
+from gaugeworks.operators import columns, filters, ordering, profile, reshape, validation
+from gaugeworks.operators.joins import BROADCAST_SETTING, lookup_join
 from gaugeworks.operators.search import flag_containing
 from gaugeworks.workspace import collect_small, local_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, settings
 
 
 def test_columns_with_dots_and_slashes_are_ordinary(spark):
@@ -128,7 +128,7 @@ def test_search_finds_terms_of_any_length_anywhere(spark, no_broadcast, lengths)
     rows = local_table(spark, enumerate([*texts, None]), "id int, text string")
     table = local_table(spark, [(term,) for term in [*terms, *terms, "", None]], "term string")
     expected = [any(term and term in text for term in terms) for text in texts]
-    found = flag_containing(rows, "id", "text", table).select("id", "matched")
+    found = flag_containing(rows, "text", table).select("id", "matched")
     assert_same_rows(found, enumerate([*expected, False]))
 
 
@@ -154,3 +154,36 @@ def test_messages_are_judged_ignoring_case(spark):
     cases = [("SUCCESS", "success"), ("WARNING: 2", "warning"), ("success!", "failed")]
     rows = local_table(spark, [*cases, (None, "failed")], "message string, expected string")
     assert rows.where(validation.classify_outcome("message") == F.col("expected")).count() == 4
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_keys_of_different_types_are_refused_at_any_size(spark, broadcast_bytes):
+    rows, lookup = local_table(spark, [(1,)], "k int"), local_table(spark, [(1.5,)], "k double")
+    with settings(spark, {BROADCAST_SETTING: broadcast_bytes}), pytest.raises(TypeError):
+        lookup_join(rows, lookup, ["k"])
+
+
+def test_a_very_long_text_that_nearly_matches_everywhere(spark):
+    texts = local_table(spark, enumerate(["é" * 400_000, "é" * 400_000 + "x"]), "n int, t string")
+    terms = local_table(spark, [("é" * 100 + "x",)], "term string")
+    assert_same_rows(flag_containing(texts, "t", terms).drop("t"), [(0, False), (1, True)])
+
+
+def test_reducing_a_column_by_hand(spark):
+    cells = [(None, 4, 1.0), (None, 2, 5.0), (None, 3, 1.0), (None, 7, 5.0), ("empty", 1, None)]
+    rows = local_table(spark, cells, "name string, place int, x double")
+    reduced = profile.reduce_column(rows, "x", "place", ["name"])
+    assert_same_rows(reduced, [(None, 4, 3.0, 2.0, 1.0, 5.0, 12.0, 4.0, 3, 2)])
+
+
+def test_a_row_counts_once_per_severity(spark):
+    cells = [(1, 0, "a", None), (1, 1, "a", None), (1, 2, "a", "x"), (1, 3, None, "x")]
+    rows = local_table(spark, cells, "file int, n int, id string, name string")
+    rules = [
+        validation.required("unnamed", "name"),
+        validation.Unique("again", ["id"], spare_first=True),
+        validation.Unique("namesakes", ["name"], validation.WARNING),
+    ]
+    files = local_table(spark, [(1,), (2,)], "file int")
+    counts = validation.count_faulty_rows(rows, rules, ["file"], "n", files)
+    assert_same_rows(counts, [(1, 2, 2, 2, 3, 2), (2, 0, 0, 0, 0, 0)])

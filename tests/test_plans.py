@@ -40,11 +40,22 @@ def test_large_tables_stay_spread_and_in_the_jvm(plan, query, expected_shuffles)
 
 
 @pytest.mark.parametrize("query", [photos.flip_photos, arrays.solve_linear_systems])
-def test_python_helpers_run_once_and_without_a_shuffle(plan, query):
+def test_arrow_helpers_run_once_and_without_a_shuffle(plan, query):
     text = plan(query)
     assert shuffles(text) == 0 and len(re.findall(r"\) ArrowEvalPython", text)) == 1
 
 
+def test_uploads_delivered_once_reach_the_parser_without_a_shuffle(plan):
+    tree = plan(feeds.type_feed_rows).split("\n\n")[0].split("Union")[1]
+    delivered_once, repeated = tree.split("Scan parquet", 1)
+    assert "LeftAnti" in delivered_once and "Exchange" not in delivered_once
+    assert re.search(r" Exchange .*LeftSemi", repeated, re.DOTALL)
+
+
+def test_extremes_are_found_without_sorting(plan):
+    assert "Sort" not in plan(statistics.reduce_machine_features)
+
+
 def test_top_rows_are_trimmed_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan(shaping.top_readings))
 

@@ -147,3 +147,13 @@ def test_database_errors_hide_secrets(spark):
     database = Database(spark, "jdbc:derby:memory:swordfish;password=swordfish", {"token": "abc1"})
     message = database.replace(spark.range(1), "t")
     assert "***" in message and "swordfish" not in message + repr(database)
+
+
+def test_only_folders_that_can_hold_a_key_are_searched(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), key="id")
+    for start in (0, 10, 20):
+        table.append(spark.range(start, start + 5, numPartitions=1))
+    table.append(spark.range(0))
+    unknown = table.without_known(spark.range(13, 17))
+    assert_same_rows(unknown, [(15,), (16,)])
+    assert len(unknown.inputFiles()) == 1

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from gaugeworks.models.boosted import BoostingSettings
 from gaugeworks.models.registry import ModelRegistry
+from gaugeworks.plans.measurements import EXPORT_COLUMNS
+from gaugeworks.plans.scoring.classes import Classifier
+from gaugeworks.plans.scoring.manifest import ModelSpec
 from gaugeworks.plans.scoring.predictions import ModelSet
 from gaugeworks.plans.training import studies
 from gaugeworks.plans.training.job import train_prune_refit
-from gaugeworks.plans.training.manifest_models import train_listed_models
+from gaugeworks.plans.training.manifest_models import ManifestTraining, train_listed_models
 from gaugeworks.plans.training.matrix import INPUTS, SPARES, TrainingSpec
+from gaugeworks.plans.training.runs import train_from_exports
 from gaugeworks.queries import scoring, training
-from gaugeworks.sources.tables import read_table
+from gaugeworks.sources.tables import MEASUREMENTS_SCHEMA, read_table
 from gaugeworks.sources.versioned import VersionedTable
+from gaugeworks.workspace import local_table
 
 QUICK = TrainingSpec(boosting=BoostingSettings(trees=3))
 
@@ -159,7 +164,50 @@ def test_manifest_models_are_accurate_and_ready_for_scoring(spark, medium_data,
     assert len(written(spark, tmp_path / "metrics")) == len(fits)
 
     models, outcomes = ModelSet.load(specs, registry), written(spark, tmp_path / "models")
-    assert set(models.skipped) == set(outcomes.dropna(subset="untrained_outputs").model_name)
+    incomplete = set(outcomes.dropna(subset="untrained_outputs").model_name)
+    assert not models.skipped and {name for _, name in models.unfitted} == incomplete
     scored = models.score(raw, classifier).toPandas()
     both = rows.merge(scored, on=["model_name", "feature_key", "entity"])
     assert len(both) > 0 and np.allclose(both.prediction_x, both.prediction_y)
+
+
+@pytest.mark.parametrize("boosting", [None, QUICK.boosting], ids=["linear", "trees"])
+def test_an_output_without_a_fit_costs_the_others_nothing(spark, tmp_path, boosting):
+    cells = [(f"{n}.alg", *cell) for n in range(80) for cell in (("x", n), ("y", 2 * n))]
+    cells += [("gap.alg", "y", 1), ("gap.alg", "z", 1)]
+    rows = [(n, file, None, name, *"....", str(v)) for n, (file, name, v) in enumerate(cells)]
+    raw, classifier = local_table(spark, rows, MEASUREMENTS_SCHEMA), Classifier([])
+    x, y, z = (f"{name}........_none" for name in "xyz")
+    specs = [ModelSpec("partly", [x], [z, y]), ModelSpec("not at all", ["absent"], [y])]
+    registry, how = ModelRegistry(spark, f"{tmp_path}/models"), ManifestTraining(boosting)
+    fitted = train_listed_models(raw, classifier, specs, registry, str(tmp_path), how).toPandas()
+    assert len(fitted) == 80 and held_out_r2(fitted) > 0.8
+
+    models = ModelSet.load(specs, registry)
+    assert models.unfitted == [(z, "partly"), (y, "not at all")]
+    final = models.score(raw, classifier).where("is_final").toPandas().set_index("entity")
+    assert final[final.feature_key == z].prediction.isna().all()
+    again = final[(final.feature_key == y) & (final.model_name == "partly")]
+    assert list(again.prediction[fitted.entity]) == list(fitted.prediction)
+    training_mean = fitted[fitted.split == "train"].label.mean() / 2
+    assert list(again.input_values["gap.alg"]) == [pytest.approx(training_mean)]
+
+
+def test_training_from_a_folder_of_exports(spark, tmp_path):
+    def lines(runs):
+        values = [(n, "x", n) for n in runs] + [(n, "c", 1) for n in runs]
+        values += [(n, "y", y) for n in runs for y in ("4x4", "bad" if n == 7 else 2 * n, 0)]
+        body = "".join(f"d\\e\\m{n % 2}\\{n},,{name},,,,,{value}\n" for n, name, value in values)
+        return f"{','.join(EXPORT_COLUMNS)}\n{body}"
+
+    for name, runs in {".a.txt": range(50), "_b.txt": range(50, 100), "c.csv": [100]}.items():
+        (tmp_path / name).write_text(lines(runs))
+    x, c, y = (f"{name}.None.None.None.None" for name in "xcy")
+    spec = TrainingSpec(inputs=[x, c], label=y, boosting=QUICK.boosting)
+    registry, output = ModelRegistry(spark, f"{tmp_path}/models"), tmp_path / "out"
+    result = train_from_exports(spark, str(tmp_path), str(output), registry, "y", spec)
+    rows = result.predictions.toPandas()
+    assert sorted(rows.label) == [2 * n for n in range(100) if n != 7]
+    assert set(rows.machine) == {"m0", "m1"} and held_out_r2(rows) > 0.8
+    assert written(spark, output / "counts").values.tolist() == [[500, 100]]
+    assert registry.load("y", result.version).inputs == [x]
