@@ -1,8 +1,9 @@
 """The main text of web pages, by the distribution of text over blocks of lines.
 
 With the markup gone, the lengths of the lines are summed over a sliding window. The sum surges
-where running text begins and dives to zero where a gap or a row of links fills the window. The
-text between a surge and its dive is kept, unless it is slight beside the largest such region.
+where running text begins and dives to zero where a gap or a row of links fills the window.
+Regions that are slight beside the largest are set aside, and the text between the first surge and
+the last dive of the others is kept.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from itertools import accumulate, groupby
 from pyspark.sql import DataFrame
 
 from gaugeworks.llm.batches import map_texts
-from gaugeworks.llm.page_lines import Line, page_lines
+from gaugeworks.llm.page_lines import Line, Zone, page_lines
 
 
 @dataclass(frozen=True)
@@ -24,14 +25,17 @@ class ExtractionSettings:
         surge_chars: the sum from which a block is running text. On a page where no block reaches
             it, the highest sum does.
         least_share: a region must have this share of the text of the page's largest.
-        outside_weight: what a character counts outside the article or main element, on a page
-            that has text in one.
+        most_link_share: a line with more of its letters in links is navigation.
+        outside_weight: what a character counts outside of what the markup calls the article.
+        weight_beside_headline: the same, if that part also holds the page's headline.
     """
 
     window: int = 3
     surge_chars: int = 86
     least_share: float = 0.4
-    outside_weight: float = 0.02
+    most_link_share: float = 0.8
+    outside_weight: float = 0.25
+    weight_beside_headline: float = 0.01
 
 
 def extract_main_text(
@@ -52,38 +56,47 @@ def extract_main_text(
 
 def main_text(page: str, settings: ExtractionSettings = ExtractionSettings()) -> str:
     """The main text of one page."""
-    lines = _spaced(page_lines(page), settings.window)
-    best_zone = max((line.zone for line in lines if line), default=0)
-    lengths = [_length(line, best_zone, settings) if line else 0 for line in lines]
+    lines = _spaced(*page_lines(page), settings.window)
+    lengths = _lengths(lines, settings)
     regions = list(_regions(lengths, settings))
+    if not regions:
+        return ""
     sizes = [sum(lengths[region]) for region in regions]
-    least = settings.least_share * max(sizes, default=0)
+    least = settings.least_share * max(sizes)
     kept = [region for region, size in zip(regions, sizes) if size >= least]
-    if not kept:
-        return ""
+    zone = min(lines[region.start].zone for region in kept)
+    between = range(kept[0].start, kept[-1].stop)
+    blocks = [lines[place] for place in between if lengths[place] and lines[place].zone >= zone]
     # A headline often stands in a container of its own, too short to make the sum surge.
-    before = [line for line in lines[: kept[0].start] if line][-1:]
-    blocks = [line for region in kept for line in lines[region] if line]
-    if before and before[0].is_heading and before[0].zone == best_zone and not blocks[0].is_heading:
+    before = [line for line in lines[: between.start] if line][-1:]
+    if before and before[0].heading and zone < Zone.ARTICLE and not blocks[0].heading:
         blocks = before + blocks
     return "\n\n".join(line.text for line in blocks)
 
 
-def _spaced(lines: list[Line], window: int) -> list[Line | None]:
+def _spaced(lines: list[Line], gaps: set[int], window: int) -> list[Line | None]:
     """The lines with a whole window of blanks at each gap."""
     spaced = []
-    for line, previous in zip(lines, [None, *lines]):
-        if not previous or line.after_gap or line.zone != previous.zone:
+    for number, line in enumerate(lines):
+        if number == 0 or number in gaps or line.zone != lines[number - 1].zone:
             spaced += [None] * window
         spaced.append(line)
     return spaced
 
 
-def _length(line: Line, best_zone: int, settings: ExtractionSettings) -> float:
-    """What a line adds to the distribution. Outside an article, one of links adds nothing."""
-    if line.zone < 2 and 2 * line.link_chars > len(line.text):
-        return 0
-    return len(line.text) * (1 if line.zone == best_zone else settings.outside_weight)
+def _lengths(lines: list[Line | None], settings: ExtractionSettings) -> list[float]:
+    """What each line adds to the distribution. A line of links adds nothing."""
+
+    def is_text(line: Line | None) -> bool:
+        if line is None:
+            return False
+        return line.link_share <= settings.most_link_share or bool(line.heading and line.zone)
+
+    texts = [line if is_text(line) else None for line in lines]
+    best = max((line.zone for line in texts if line), default=Zone.PAGE)
+    is_certain = any(line and (line.zone, line.heading) == (best, "h1") for line in texts)
+    outside = settings.weight_beside_headline if is_certain else settings.outside_weight
+    return [len(line.text) * (1 if line.zone == best else outside) if line else 0 for line in texts]
 
 
 def _regions(lengths: list[float], settings: ExtractionSettings) -> Iterator[slice]:

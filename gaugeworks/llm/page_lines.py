@@ -1,12 +1,13 @@
 """Stripping the markup of a web page, leaving its blocks of text as a list of lines.
 
 Line breaks in the source say nothing, as many pages are minified. Lines follow the structure
-instead: each block of text is one, and the edges of a container that holds blocks are gaps.
+instead: each block of text is one, and the edges of a container of several are gaps.
 """
 
 import html
 import re
 from collections import Counter
+from enum import IntEnum
 from typing import NamedTuple
 
 # Elements by their role in HTML.
@@ -23,13 +24,18 @@ _BLOCKS = (
 _CLOSED_BY_SIBLING = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th"}
 _FURNITURE = set("aside button dialog footer form label menu nav select svg template".split())
 
+_INVISIBLE = "invisible"
 # Words in a class, id or role that mark an element as page furniture.
 _FURNITURE_NAMES = set(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies copyright footer masthead menu modal
     nav navbar navigation newsletter notice pagination popup promo related replies reply share
     sharing sidebar signup social sponsor sponsored subscribe toolbar""".split()
+    + [_INVISIBLE]
 )
+_ARTICLE_NAMES = ("article", "entry", "post", "story")
+# A class such as has-sidebar or tag-social does not say what its own element is.
+_DESCRIBES_OTHERS = re.compile(r"\b(?:has|with|no|tag|category)-")
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -38,23 +44,33 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(?:([0-9]{0,7})(?![0-9])|[0-9]++)(?<=[0-9]{8})")
 
 
-class Line(NamedTuple):
-    """A block of text.
+class Zone(IntEnum):
+    """How plainly the markup around a line says that it belongs to the article."""
+
+    PAGE = 0
+    MAIN = 1
+    NAMED_ARTICLE = 2
+    ARTICLE = 3
+
+
+_ZONE_TAGS = {"main": Zone.MAIN, "article": Zone.ARTICLE}
+_ZONE_NAMES = (
+    (re.compile("main|(?:main-)?content"), Zone.MAIN),
+    (re.compile(f"(?:{'|'.join(_ARTICLE_NAMES)})(?:-body|-content|-text)?"), Zone.NAMED_ARTICLE),
+)
 
-    Attributes:
-        link_chars: how much of it lies in links.
-        zone: 2 inside an article element, 1 inside a main element, else 0.
-        after_gap: whether the edge of a container separates it from the line before.
-    """
+
+class Line(NamedTuple):
+    """A block of text, with the share of it that is links and its heading tag, if any."""
 
     text: str
-    link_chars: int
-    zone: int
-    is_heading: bool
-    after_gap: bool
+    link_share: float
+    zone: Zone
+    heading: str | None
 
 
 class _Open(NamedTuple):
@@ -62,14 +78,16 @@ class _Open(NamedTuple):
 
     tag: str = ""
     hidden_by: str = ""
-    zone: int = 0
-    blocks_before: int = 0
+    zone: Zone = Zone.PAGE
+    heading: str | None = None
+    lines_before: int = 0
 
 
-def page_lines(page: str) -> list[Line]:
-    """The visible blocks of a page in order, without those that its markup declares as furniture.
+def page_lines(page: str) -> tuple[list[Line], set[int]]:
+    """The visible blocks of a page in order, and the numbers of those that follow a gap.
 
-    Takes linear time on any input, and closes unclosed elements much as a browser does.
+    What the markup declares to be page furniture is left out. Takes linear time on any input, and
+    closes unclosed elements much as a browser does.
     """
     reader, resume = _Reader(), 0
     for markup in _MARKUP.finditer(page):
@@ -80,87 +98,100 @@ def page_lines(page: str) -> list[Line]:
         elif markup["tag"]:
             reader.open(markup["tag"].lower(), markup["attributes"])
     reader.add_text(page[resume:])
-    reader.end_line()
-    return reader.lines
+    reader.finish()
+    return reader.lines, reader.gaps
 
 
 class _Reader:
     def __init__(self):
         self.lines: list[Line] = []
+        self.gaps: set[int] = set()
         self._stack, self._open_tags = [_Open()], Counter()
-        self._pieces, self._link_chars, self._blocks = [], 0, 0
-        self._after_gap = self._after_break = False
+        self._pieces, self._linked, self._after_break = [], [], False
 
     def add_text(self, source: str) -> None:
         if source and not self._stack[-1].hidden_by:
             self._pieces.append(_unescape(source))
-            self._link_chars += len(source.strip()) if self._open_tags["a"] else 0
+            self._linked += self._pieces[-1:] if self._open_tags["a"] else []
             self._after_break &= source.isspace()
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
             if self._after_break:
-                self.end_line()
+                self._end_line()
             self._pieces.append(" ")
             self._after_break = True
         if tag in _BLOCKS:
             self.close("p")
             if self._stack[-1].tag in _CLOSED_BY_SIBLING.get(tag, "").split():
-                self.close(self._stack[-1].tag)
-            self._after_gap |= self._is_edge() and self._stack[-1].blocks_before == self._blocks
-            self._blocks += 1
+                self._pop()
         if tag not in _VOID and not (attributes.endswith(('"/', "'/", " /")) or attributes == "/"):
             self._stack.append(self._child(tag, attributes))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self.end_line()
+            self._end_line()
         depth = self._open_tags[tag]
         while depth and self._open_tags[tag] == depth:
-            self._after_gap |= self._is_edge() and self._stack[-1].blocks_before < self._blocks
-            self._open_tags[self._stack.pop().tag] -= 1
+            self._pop()
 
-    def end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            is_heading = any(self._open_tags[tag] for tag in _HEADINGS)
-            zone = self._stack[-1].zone
-            self.lines.append(Line(text, self._link_chars, zone, is_heading, self._after_gap))
-            self._after_gap = False
-        self._pieces, self._link_chars = [], 0
+    def finish(self) -> None:
+        self._end_line()
+        while len(self._stack) > 1:
+            self._pop()
 
-    def _is_edge(self) -> bool:
-        """Whether the innermost element is a container that no article holds."""
-        return self._stack[-1].tag in _CONTAINERS and self._stack[-2].zone < 2
+    def _end_line(self) -> None:
+        if text := " ".join("".join(self._pieces).split()):
+            linked = sum(map(str.isalnum, "".join(self._linked)))
+            share = linked and linked / sum(map(str.isalnum, text))
+            self.lines.append(Line(text, share, self._stack[-1].zone, self._stack[-1].heading))
+        self._pieces, self._linked = [], []
+
+    def _pop(self) -> None:
+        """A container of several lines is set off by gaps, unless it only divides an article."""
+        if self._stack[-1].tag in _BLOCKS:
+            self._end_line()
+        element, around = self._stack.pop(), self._stack[-1].zone
+        self._open_tags[element.tag] -= 1
+        divides = around > Zone.MAIN or (around, element.tag) == (Zone.MAIN, "section")
+        several = len(self.lines) - element.lines_before > 1
+        if element.tag in _CONTAINERS and several and not divides:
+            self.gaps |= {element.lines_before, len(self.lines)}
 
     def _child(self, tag: str, attributes: str) -> _Open:
         parent = self._stack[-1]
-        zone = max(parent.zone, {"article": 2, "main": 1}.get(tag, 0))
+        names = _names(tag, attributes) if attributes and tag not in ("html", "body") else []
+        zones = [zone for name in names for form, zone in _ZONE_NAMES if form.fullmatch(name)]
+        zone = max(parent.zone, _ZONE_TAGS.get(tag, Zone.PAGE), *zones)
         # Some sites wrap the whole page in a form, or in a container named after its sidebar.
         unwrapped = tag == "main" or (zone > parent.zone and parent.hidden_by == "form")
         hidden_by = "" if unwrapped else parent.hidden_by
-        if hidden_by in ("", "form") and _is_furniture(tag, attributes, parent.zone):
+        if hidden_by in ("", "form") and tag != "main" and self._is_furniture(tag, names):
             hidden_by = tag
-        return _Open(tag, hidden_by, zone, self._blocks)
+        heading = tag if tag in _HEADINGS else parent.heading
+        return _Open(tag, hidden_by, zone, heading, len(self.lines))
+
+    def _is_furniture(self, tag: str, names: list[str]) -> bool:
+        """An article within an article is a comment; a header outside of one is the site's."""
+        words = {word for name in names for word in name.split("-")}
+        if tag == "header" or "header" in words:
+            if self._stack[-1].zone == Zone.PAGE and words.isdisjoint(_ARTICLE_NAMES):
+                return True
+        is_comment = tag == "article" and self._open_tags[tag] > 0
+        return tag in _FURNITURE or is_comment or not words.isdisjoint(_FURNITURE_NAMES)
 
 
-def _is_furniture(tag: str, attributes: str, zone: int) -> bool:
-    """An article within an article is a comment; a header outside of one is the site's."""
-    if tag in _FURNITURE or (tag, zone) in (("article", 2), ("header", 0)):
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
+def _names(tag: str, attributes: str) -> list[str]:
+    """An element's classes, role and id as lower-case words joined by hyphens."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
-    # The id of a heading repeats its wording, and a class such as has-sidebar describes a layout.
+        return [_INVISIBLE]
+    # The id of a heading only repeats its wording.
     named_by = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-    names = " ".join(values.get(name, "") for name in named_by)
-    names = re.sub(r"\S*?\b(?:has|with|no|tag|category)[-_]\S+|(\S+)", r"\1", names)
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-    return not words.isdisjoint(_FURNITURE_NAMES) or (
-        zone == 0 and "header" in words and words.isdisjoint(("article", "entry", "post"))
-    )
+    names = " ".join(values.get(attribute, "") for attribute in named_by).split()
+    names = ["-".join(_NAME_WORD.findall(name.rstrip("0123456789"))).lower() for name in names]
+    return [name for name in names if not _DESCRIBES_OTHERS.search(name)]
 
 
 def _unescape(source: str) -> str:

@@ -24,6 +24,13 @@ LAYOUTS = {
     "named parts": f"""<body class="sidebar"><div id=header>Site</div><div class="has-sidebar">
         <h1 id="comments">Title</h1><p>{ONE}</p><p class='ad-slot'>Buy!<p>Short.</p><p>{TWO}</p>
         <p hidden>{OTHER}</p></div><div id="readerComments"><p>{OTHER}</p></div>""",
+    "wrapped blocks around an advert": f"""<div><div><h1>Title</h1></div><div><p>{ONE}</p></div>
+        <div class="promo2"><p>Buy</p><p>now</p></div><div><p>Short.</p></div>
+        <div id="f3ad9c"><p>{TWO}</p></div></div><div><p>Imprint</p></div>""",
+    "a named body": f"""<h1>Title</h1><div class="entryContent"><div><p>{ONE}</p><p>Short.</p></div>
+        <p><a href=#>Share</a> | <a href=#>Print</a></p><p>{TWO}</p></div><div>{TWO}</div>""",
+    "only a teaser is an article": f"""<div><h1>Title</h1><p>{ONE}<p>Short.<p>{TWO}</div>
+        <article><h3>Next</h3><p>{prose(5, 5)}</p></article>""",
     "semantic elements": f"""<title>T</title><form><header><h1>Site</h1></header><div>{OTHER}</div>
         <article><header><h1>Title</h1></header><section><p>{ONE}</p></section>
         <aside>{OTHER}</aside><SCRIPT>if (a < b) "</p><p>x"</SCRIPT><!-- <p>x</p> -->
