@@ -71,8 +71,9 @@ def fit_hash_family(
     Up to ``sample_queries`` queries, drawn by the hash of their id, are searched exactly against
     all rows. Only their vectors and those of their ``k`` neighbours are collected.
     """
-    sample = queries.select("vec_id", "embedding").dropna()
-    sample = checkpoint(sample.orderBy(F.xxhash64("vec_id"), "embedding").limit(sample_queries))
+    usable = _with_buckets(queries, EXHAUSTIVE.buckets)
+    sample = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    sample = checkpoint(sample.orderBy(F.xxhash64("vec_id")).limit(sample_queries))
     truth = exact_neighbours(vectors, sample, k).join(sample.toDF("query_id", "query"), "query_id")
     pairs = (
         lookup_join(vectors.select("vec_id", "embedding"), truth, ["vec_id"], "inner")

@@ -109,7 +109,9 @@ def _decide(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     rivals = materialize(_rivals(colliding))
     wanted = rivals.groupBy(*(F.col("first")[name].alias(name) for name in IDENTITY))
     wanted = wanted.agg(F.collect_set("key").alias("keys"))
-    contents = materialize(_read_units(attach(texts, wanted, "inner"), settings))
+    contents = _read_units(attach(texts, wanted, "inner"), settings)
+    # A document's row may be repeated any number of times.
+    contents = materialize(contents.dropDuplicates(["key", "start"]))
 
     paragraphs = contents.where("is_paragraph").select("key", F.array_distinct("hashes"))
     candidates = rivals.where("is_paragraph AND key != pivot").select("pivot", "key").distinct()

@@ -72,7 +72,7 @@ def test_what_is_cut_and_what_stays(spark, no_broadcast):
         (7, huge, None),
         (8, f"own words\n{huge}", "own words\n"),
         (8, "the same id with another text", None),
-        (None, f"{pasted} nameless", "nameless"),
+        (None, f"{pasted} {prose(30, 0)}", prose(30, 0)),
         (9, "", None),
         (10, None, None),
     ]
@@ -90,6 +90,13 @@ def test_what_is_cut_and_what_stays(spark, no_broadcast):
     assert len(by_id[3].paragraph_classes) == 1 and by_id[5].repeated_words == 0
 
 
+def test_thousands_of_identical_rows_do_not_multiply(spark):
+    paragraph = prose(90, "paragraph")
+    docs = documents(spark, [(1, paragraph), (2, edited(paragraph, [45]))] * 5000)
+    found = remove_repeated_passages(docs).groupBy("doc_id", "removed_words").count()
+    assert_same_rows(found, [(1, 0, 5000), (2, 90, 5000)])
+
+
 def test_a_crowded_group_is_verified_exactly_in_tiles(spark):
     draw = random.Random(5)
     sets = [set(range(60))]

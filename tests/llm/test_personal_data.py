@@ -7,7 +7,6 @@ from hypothesis import strategies as st
 
 from gaugeworks.llm import queries
 from gaugeworks.llm.personal_data import COMMON_RECOGNIZERS, find_personal_data, mask_personal_data
-from tests.helpers import assert_same_rows
 from tests.llm.samples import documents, table_rows, with_clashing_columns
 
 # Every address, number and token in this file is made up for the tests.
