@@ -5,6 +5,8 @@ but the last return the columns that they were given, extra ones included. No do
 rows at any stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from gaugeworks.llm.personal_data import mask_personal_data
 from gaugeworks.llm.queries import VOCABULARY_AS_RANKS
 from gaugeworks.llm.simhash import drop_near_duplicates
 from gaugeworks.llm.tokens import count_tokens, tokenizer_path
+from gaugeworks.session import build_session
 from gaugeworks.sources.tables import read_table
-from gaugeworks.workspace import materialize
+from gaugeworks.sources.versioned import VersionedTable
+from gaugeworks.workspace import materialize, scratch_name, temporary_results
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +45,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def scrub_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in every row, and set ``n_chars`` to the new length; null stays null."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask personal data and update ``n_chars``. Other rows, null texts too, do not change."""
+    original = scratch_name("text")
+    masked = mask_personal_data(docs.withColumn(original, F.col("text")))
+    length = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", length).drop(original)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +72,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result as ``<output>/<stage>``.
+
+    Stages that are already complete there are not run again, so a stopped run can be resumed.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        table = VersionedTable(spark, f"{output}/{name}")
+        if not table.exists():
+            with temporary_results(spark):
+                table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
+    return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare documents for training.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args()
+    write_stages(build_session("corpus"), options.tables, options.output)
