@@ -54,5 +54,13 @@ def test_later_stages_take_null_and_empty_texts_too(spark, tmp_path):
     assert counts == [0, 1, 2, 2, 2]
 
 
+def test_a_second_run_reuses_the_finished_stages(spark, tmp_path, monkeypatch):
+    folder = data_folder(spark, tmp_path, [(1, prose(9, 1), "xx", None, None)], [])
+    first = corpus_pipeline.write_stages(spark, folder, f"{tmp_path}/out").collect()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
+    again = corpus_pipeline.write_stages(spark, folder, f"{tmp_path}/out").collect()
+    assert len(first) == 1 and again == first
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).collect() == []
