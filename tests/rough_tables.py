@@ -28,7 +28,6 @@ FILES = [
     HEADER + b'\n1,\xed\xa0\x80\x85,"NA",1582-10-10\n',
     HEADER + b"\n1,a,1,2024-01-01,\n",
     HEADER + b'\n1,"a""',
-    HEADER + b'\n"a"b,c',
 ]
 
 
@@ -81,6 +80,8 @@ def _add_rows(rows: dict[str, list[dict]], chance: random.Random) -> None:
         }
         for number in range(120)
     ]
+    for upload in uploads[::10]:
+        upload["content"] = HEADER + b'\n"a"b,c'
     rows["uploads"] += uploads + uploads[:20]
     rows["feature_rules"] += [
         {"rule_no": -1, "label": "never", "header_1_in": []},
