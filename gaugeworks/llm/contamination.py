@@ -1,18 +1,23 @@
 """Finding copies of test items in training documents, edited ones included.
 
-Word n-grams of the items are *seeds*. One scan of the corpus cuts out the passages around possible
-seeds. Rare seeds then join passages to items, and a Smith-Waterman alignment of their words scores
-each pair, so replaced, added and dropped words only lower the score.
+Word n-grams of the items are *seeds*. A first scan of the corpus learns which of them are rare, and
+a second cuts out the passages around those. Seeds then join passages to items, and a Smith-Waterman
+alignment scores each pair, so replaced, added and dropped words only lower the score.
+
+A seed's rarity is the number of different contexts in which it occurs, not of its occurrences. A
+stock phrase has many. A seed within a leaked item has one, however often the item was copied.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.batches import decoded, expand_texts, nest, ranges, unnest
+from gaugeworks.llm.bloom import broadcast_filter, passing
 from gaugeworks.llm.documents import IDENTITY, attach, identify
 from gaugeworks.llm.words import Words, folding_table
 from gaugeworks.operators.joins import lookup_join
@@ -20,10 +25,6 @@ from gaugeworks.workspace import checkpoint, checkpoint_measured, materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# The Bloom filter of seeds has 32 bits or more per seed, but stays between 128 KiB and 32 MiB.
-_FILTER_BITS = (2**20, 2**28)
-_FILTER_SHIFTS = (0, 18, 36)
-
 
 @dataclass(frozen=True)
 class ContaminationSettings:
@@ -33,10 +34,10 @@ class ContaminationSettings:
         seed_words: a copy must keep this many consecutive words; shorter items match nothing.
         rare_in_items: a seed that more items have is template wording. It is used only by items
             that have no rarer one.
-        rare_in_corpus: a seed is a stock phrase if, in distinct passages, it occurs more than this
-            many times per document of the corpus, and more than ``rare_in_items`` times.
-        common_seeds: one rare seed leads to an alignment, and so do this many stock phrases.
-            An item that leaked so widely that all its seeds are common is therefore still found.
+        rare_contexts: a seed with up to this many contexts is rare.
+        rare_contexts_per_document: in a large corpus, so is one with up to this many per document.
+        common_seeds: one rare seed leads to an alignment, and so do this many others in a row.
+            That finds an item which leaked in so many wordings that none of its seeds is rare.
         least_score: the share of a perfect alignment's points that a copy reaches.
         least_words: it also needs the points of this many matching words, or the whole item.
         enough_words: the points of this many matching words suffice, however long the item is.
@@ -44,7 +45,8 @@ class ContaminationSettings:
 
     seed_words: int = 4
     rare_in_items: int = 10
-    rare_in_corpus: float = 1e-4
+    rare_contexts: int = 100
+    rare_contexts_per_document: float = 1e-6
     common_seeds: int = 3
     least_score: float = 0.5
     least_words: int = 8
@@ -108,13 +110,15 @@ def _copies(docs: DataFrame, benchmark: DataFrame, settings: ContaminationSettin
         seeds=F.sum(F.size("seeds")),
     )
     items = checkpoint(named.drop("item_id").dropDuplicates(["item"]))
-    seed_filter = _seed_filter(items, measured["seeds"] or 0)
-    found = materialize(
-        _cut_passages(docs.drop("row"), seed_filter, settings.seed_words, measured["longest"] or 0)
-    )
+    texts, most_seeds, margin = docs.drop("row"), measured["seeds"] or 0, measured["longest"] or 0
+    seeds = checkpoint(_item_seeds(items, settings))
+    any_seed = broadcast_filter(seeds.select("seed"), most_seeds)
+    seeds = checkpoint(seeds.join(_rarity(texts, any_seed, settings), "seed"))
+    rare_seed = broadcast_filter(seeds.where("rare").select("seed"), most_seeds)
+    found = materialize(_cut_passages(texts, any_seed, rare_seed, margin, settings))
     passages = materialize(found.drop(*IDENTITY, "offset").dropDuplicates(["passage"]))
 
-    pairs = _seeded_pairs(passages, items, docs.count(), settings)
+    pairs = _seeded_pairs(passages, seeds, settings.common_seeds)
     pairs = pairs.join(passages.select("passage", "words"), "passage")
     pairs = lookup_join(pairs, items.select("item", "item_words"), ["item"], "inner")
     copies = lookup_join(
@@ -154,52 +158,82 @@ def _read_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return items.withColumn("seeds", F.array_distinct("seeds"))
 
 
-def _seed_filter(items: DataFrame, seeds: int) -> np.ndarray:
-    """A Bloom filter that only spares work: the join that follows it is exact."""
-    size = int(np.clip(2 ** (32 * seeds).bit_length(), *_FILTER_BITS))
-    bits = F.array(*(F.shiftright("seed", by).bitwiseAND(size - 1) for by in _FILTER_SHIFTS))
-    filled = (
-        items.select(F.explode("seeds").alias("seed"))
-        .select(F.explode(bits).alias("bit"))
-        .groupBy(F.expr("int(bit div 64) AS place"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-        .toArrow()
+def _item_seeds(items: DataFrame, settings: ContaminationSettings) -> DataFrame:
+    """Pairs of ``item`` and ``seed``, without template wording where an item has anything rarer."""
+    seeds = items.select("item", F.explode("seeds").alias("seed"))
+    templates = seeds.groupBy("seed").count().where(F.col("count") > settings.rare_in_items)
+    spread = F.ifnull("count", F.lit(0))
+    return (
+        lookup_join(seeds, templates, ["seed"])
+        .withColumn("usable", spread == F.min(spread).over(Window.partitionBy("item")))
+        .where("usable")
+        .select("item", "seed")
     )
-    numbers = np.zeros(size // 64, np.int64)
-    numbers[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return numbers
+
+
+def _rarity(texts: DataFrame, seeds: Broadcast, settings: ContaminationSettings) -> DataFrame:
+    """For each ``seed`` that the corpus has, whether it is ``rare`` there."""
+    n = settings.seed_words
+
+    def prepare():
+        folding = folding_table()
+
+        def surround(portion: pa.RecordBatch) -> tuple:
+            words = Words(decoded(portion["text"]), folding)
+            places, found = _possible_seeds(words, n, seeds)
+            rows = words.owners[places]
+            starts = np.maximum(places - n, words.bounds[rows])
+            ends = np.minimum(places + 2 * n, words.bounds[rows + 1])
+            return rows, found, words.hash_ranges(starts, ends)
+
+        return surround
+
+    most = max(settings.rare_contexts, settings.rare_contexts_per_document * texts.count())
+    uses = expand_texts(texts.select("text"), [], "seed bigint, context bigint", prepare)
+    return uses.groupBy("seed").agg((F.approx_count_distinct("context", 0.1) <= most).alias("rare"))
+
+
+def _possible_seeds(words: Words, n: int, seeds: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """The places and hashes of the n-grams that pass the filter."""
+    places = words.ngram_starts(n)
+    hashes = words.hash_ranges(places, places + n)
+    kept = passing(seeds, hashes)
+    return places[kept], hashes[kept]
 
 
 def _cut_passages(
-    texts: DataFrame, seed_filter: np.ndarray, seed_words: int, margin: int
+    texts: DataFrame,
+    seeds: Broadcast,
+    rare_seeds: Broadcast,
+    margin: int,
+    settings: ContaminationSettings,
 ) -> DataFrame:
-    """The words within ``margin`` of possible seeds; seeds close together share one passage."""
-    shared = texts.sparkSession.sparkContext.broadcast(seed_filter)
+    """The words within ``margin`` of rare seeds and runs of others; close ones share a passage."""
+    n, run = settings.seed_words, settings.common_seeds
 
     def prepare():
-        folding, numbers = folding_table(), shared.value
+        folding = folding_table()
 
         def cut(portion: pa.RecordBatch) -> tuple:
             words = Words(decoded(portion["text"]), folding)
-            places = words.ngram_starts(seed_words)
-            seeds = words.hash_ranges(places, places + seed_words)
-            for by in _FILTER_SHIFTS:
-                bits = seeds >> by & 64 * len(numbers) - 1
-                possible = np.flatnonzero(numbers[bits >> 6] >> (bits & 63) & 1)
-                places, seeds = places[possible], seeds[possible]
+            places, found = _possible_seeds(words, n, seeds)
+            following = np.searchsorted(places, places + run) - np.arange(len(places))
+            runs = np.flatnonzero(following == run)
+            telling = np.union1d(passing(rare_seeds, found), runs[:, None] + np.arange(run))
+            places, found = places[telling], found[telling]
 
             owners = words.owners[places]
             edges = np.ones(len(places) + 1, bool)
             edges[1:-1] = (np.diff(owners) > 0) | (np.diff(places) > 2 * margin)
             rows, hits = owners[edges[:-1]], np.diff(np.flatnonzero(edges))
             starts = np.maximum(places[edges[:-1]] - margin, words.bounds[rows])
-            ends = np.minimum(places[edges[1:]] + seed_words + margin, words.bounds[rows + 1])
+            ends = np.minimum(places[edges[1:]] + n + margin, words.bounds[rows + 1])
             return (
                 rows,
                 starts - words.bounds[rows],
                 words.hash_ranges(starts, ends),
                 nest(words.hashes[ranges(starts, ends - starts)], ends - starts),
-                nest(seeds, hits),
+                nest(found, hits),
                 nest((places - np.repeat(starts, hits)).astype(np.int32), hits),
             )
 
@@ -209,29 +243,13 @@ def _cut_passages(
     return expand_texts(texts, IDENTITY, f"{schema}, places array<int>", prepare)
 
 
-def _seeded_pairs(
-    passages: DataFrame, items: DataFrame, documents: int, settings: ContaminationSettings
-) -> DataFrame:
+def _seeded_pairs(passages: DataFrame, seeds: DataFrame, common_seeds: int) -> DataFrame:
     """The passages and items worth aligning, with the places of their first and last seed."""
-    seeds = items.select("item", F.explode("seeds").alias("seed"))
-    templates = seeds.groupBy("seed").count().where(F.col("count") > settings.rare_in_items)
-    spread, per_item = F.ifnull("count", F.lit(0)), Window.partitionBy("item")
-    seeds = (
-        lookup_join(seeds, templates, ["seed"])
-        .withColumn("usable", spread == F.min(spread).over(per_item))
-        .where("usable")
-        .select("item", "seed", F.count("*").over(per_item).alias("available"))
-    )
-
     hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "places")))
-    hits = hits.toDF("passage", "seed", "place")
-    most = max(settings.rare_in_items, settings.rare_in_corpus * documents)
-    rarity = hits.groupBy("seed").agg((F.count("*") <= most).alias("rare"))
-    enough = F.count("*") >= F.least(F.max("available"), F.lit(settings.common_seeds))
     return (
-        lookup_join(hits, seeds.join(rarity, "seed"), ["seed"], "inner")
+        lookup_join(hits.toDF("passage", "seed", "place"), seeds, ["seed"], "inner")
         .groupBy("passage", "item")
-        .agg(F.min("place"), F.max("place"), F.bool_or("rare") | enough)
+        .agg(F.min("place"), F.max("place"), F.bool_or("rare") | (F.count("*") >= common_seeds))
         .toDF("passage", "item", "first", "last", "promising")
         .where("promising")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import column
 from gaugeworks.llm.batches import decoded, expand_texts, map_texts, with_fields
+from gaugeworks.llm.bloom import collect_bits
 from gaugeworks.llm.words import code_points, folding_table
 from gaugeworks.operators.joins import local_lookup, lookup_join
 from gaugeworks.workspace import checkpoint, collect_small
@@ -184,16 +185,10 @@ def _count_ngrams(sample: DataFrame, orders: tuple[int, ...]) -> DataFrame:
 
 
 def _fill_filters(typical: DataFrame, languages: int) -> np.ndarray:
-    """Set the bits in Spark, eight slots to a number, and fetch only the finished numbers."""
     slots = F.array(*(F.shiftright("ngram", by).bitwiseAND(_SLOTS - 1) for by in _SLOT_SHIFTS))
-    bits = typical.select("language", F.explode(slots).alias("slot")).selectExpr(
-        f"int((language div 8 * {_SLOTS} + slot) div 8) AS place",
-        "shiftleft(1L, int(slot % 8 * 8 + language % 8)) AS bit",
-    )
-    filled = bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
-    numbers = np.zeros(-(-languages // 8) * _SLOTS // 8, "<i8")
-    numbers[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return numbers.view(np.uint8).reshape(-1, _SLOTS)
+    placed = typical.select("language", F.explode(slots).alias("slot"))
+    bits = placed.selectExpr(f"(language div 8 * {_SLOTS} + slot) * 8 + language % 8")
+    return collect_bits(bits, -(-languages // 8) * _SLOTS * 8).view(np.uint8).reshape(-1, _SLOTS)
 
 
 def _count_hits(

@@ -87,6 +87,16 @@ def test_a_widely_leaked_item_is_found_but_shared_template_wording_is_not(spark)
     assert_same_rows(found, [*((doc, 0) for doc, _ in leaks), (101, 7)])
 
 
+def test_rarity_counts_contexts_and_runs_make_up_for_it(spark):
+    other, sparse = prose(30, "other"), edited(ITEM, range(4, 29, 5))
+    same_wording = [(n, f"{prose(5, n)} {sparse}") for n in range(400)]
+    own_wordings = [(n, edited(other, range(0, 30, 7), n)) for n in range(400, 800)]
+    stock_phrase = [(n, f"{prose(5, n)} at the end of {prose(5, -n)}") for n in range(800, 1200)]
+    docs = documents(spark, same_wording + own_wordings + stock_phrase)
+    found = find_contamination(docs, benchmark(spark, enumerate([ITEM, other, "at the end of"])))
+    assert_same_rows(found.select("doc_id", "item_id"), [(n, n // 400) for n in range(800)])
+
+
 def test_no_documents_or_no_items(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)])).collect() == []
     kept = drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, []))
