@@ -14,7 +14,8 @@ Without such a stretch the overlap is doubled, and when it has used up the chunk
 
 import base64
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -34,6 +35,8 @@ MOST_VOCABULARY_BYTES = 64 * 2**20
 RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LOOK_AHEAD = 16
+_REMEMBERED_CHARS = 2**22
+_UP_TO_WORD_END = re.compile(r"\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s++")
 
 
 class Encoder(NamedTuple):
@@ -145,8 +148,8 @@ def _open_json(content: bytes) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def count(text: str) -> int:
-        return len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+    def counts(texts: list[str]) -> Iterable[int]:
+        return map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def locate(text: str) -> tuple[np.ndarray, np.ndarray]:
         encoding = tokenizer.encode(text, add_special_tokens=False)
@@ -155,9 +158,41 @@ def _open_json(content: bytes) -> Encoder:
         return offsets, 2 * np.array(encoding.ids, int) + opens_piece
 
     special = [len(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    by_words = _splits_at_word_ends(tokenizer)
+    count = _word_by_word(counts) if by_words else lambda text: sum(counts([text]))
     return Encoder(count, locate, max([_LOOK_AHEAD, *special]))
 
 
+def _splits_at_word_ends(tokenizer: tokenizers.Tokenizer) -> bool:
+    """Whether white space after a word is always a stable boundary, as in plain byte-level BPE."""
+    splitter, special = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(token.rstrip or re.search(r"\s", token.content) for token in special)
+    )
+
+
+def _word_by_word(counts: Callable[[list[str]], Iterable[int]]) -> Callable[[str], int]:
+    """The same count, but the tokenizer is asked only about words that it has not seen lately."""
+    known: dict[str, int] = {}
+    known_chars = 0
+
+    def count(text: str) -> int:
+        nonlocal known, known_chars
+        if known_chars > _REMEMBERED_CHARS:
+            known, known_chars = {}, 0
+        words = _UP_TO_WORD_END.findall(text)
+        new = list(set(words).difference(known))
+        known.update(zip(new, counts(new)))
+        known_chars += sum(map(len, new))
+        return sum(map(known.__getitem__, words))
+
+    return count
+
+
 def _open_sentencepiece(content: bytes) -> Encoder:
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
 

@@ -38,6 +38,19 @@ def test_splicing_equals_encoding_the_whole_text(encoder, text, chunk, overlap):
     assert spliced_count(text, encoder, chunk, overlap) == encoder.count(text)
 
 
+@pytest.fixture(scope="module")
+def both_counts():
+    path = Path(tokenizer_path(queries.VOCABULARY))
+    return open_encoder(path.read_bytes(), path.suffix).count, library_count(path.name)
+
+
+@settings(deadline=None, max_examples=1000)
+@given(text=st.lists(st.sampled_from([*BITS, *"\t\r\x1c\x85\xa0\u180e\u3000"])).map("".join))
+def test_counting_word_by_word_equals_the_library(both_counts, text):
+    ours, theirs = both_counts
+    assert ours(text) == theirs(text)
+
+
 @pytest.mark.parametrize("text", [prose(3000, "text"), "字é" * 9000], ids=["prose", "unspaced"])
 def test_a_narrow_overlap_is_widened_and_chunks_stay_small(encoder, text):
     lengths = []
