@@ -11,7 +11,7 @@ from gaugeworks.plans.measurements import build_machine_features_from_folder
 from gaugeworks.plans.scoring import manifest
 from gaugeworks.plans.scoring.classes import Classifier, FeatureRule
 from gaugeworks.plans.scoring.job import ScoringSetup, run_scoring, score_files
-from gaugeworks.plans.scoring.predictions import ListedModel, ModelSet
+from gaugeworks.plans.scoring.predictions import ListedModel, ModelSet, summarize_breaches
 from gaugeworks.plans.scoring.preparation import StrictRunStopped, prepare
 from gaugeworks.plans.scoring.reports import read_reports, write_reports
 from gaugeworks.sources.tables import MEASUREMENTS_SCHEMA
@@ -102,6 +102,30 @@ def test_files_become_reports(spark, scoring, tmp_path):
     assert_same_rows(problems, [("non_number", SIZE), ("missing_limits", SIZE), *skipped])
 
 
+def test_hidden_exports_are_scored_and_unread_ones_are_problems(spark, scoring, tmp_path):
+    write_csv(tmp_path / ".first.csv", EXPORT_HEADER, EXPORT[:1])
+    write_csv(tmp_path / "_rest.csv", EXPORT_HEADER, EXPORT[1:])
+    write_csv(tmp_path / "notes.csv", ["note"], [["no export"]])
+    result = score_files(spark, str(tmp_path), f"{tmp_path}/out", scoring)
+    assert result.report.where(f"entity = 'a.alg' AND feature_key = '{VALVE}'").first()[3] == 4.0
+    unread = result.problems.where("problem = 'unread_file'").select("subject", "detail")
+    assert_same_rows(unread, [("notes.csv", "it has no column file_name")])
+
+
+def test_input_coverage_by_hand(raw, scoring):
+    spec = manifest.ModelSpec("m", [FLOW, VALVE, "absent"], [SIZE])
+    expected = [("m", 0, FLOW, 1, 0, 1), ("m", 1, VALVE, 0, 1, 1), ("m", 2, "absent", 0, 0, 2)]
+    assert_same_rows(manifest.input_coverage(raw, scoring.classifier, [spec]), expected)
+
+
+def test_breaches_by_hand(spark):
+    lines = [("found", 1.0, 3.0, 1.0, 2.0), ("found", 0.5, None, 1.0, None)]
+    lines += [("found", 9.0, 9.0, None, None), ("Not found", None, None, 1.0, 2.0)]
+    numbers = "prediction double, observed double, lower_limit double, upper_limit double"
+    report = local_table(spark, lines, f"status string, {numbers}").selectExpr("*", "'a' AS entity")
+    assert_same_rows(summarize_breaches(report), [("a", 4, 1, 1, 1)])
+
+
 def test_a_strict_run_stops_before_any_report(raw, scoring, tmp_path):
     with pytest.raises(StrictRunStopped, match="4 problems"):
         run_scoring(raw, scoring, str(tmp_path), strict=True)

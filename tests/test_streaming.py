@@ -9,7 +9,7 @@ from gaugeworks.plans.measurements import count_filtered_values, feature_numbers
 from gaugeworks.queries import scoring, scoring_sql
 from gaugeworks.sources.tables import MEASUREMENTS_SCHEMA, read_table
 from gaugeworks.streaming import measurements
-from gaugeworks.streaming.core import Schedule, UpsertTable, watch_folder
+from gaugeworks.streaming.core import Schedule, UpsertTable, report_waiting_files, watch_folder
 from gaugeworks.streaming.scoring import read_report, start_scoring
 from tests.helpers import assert_matches_sql, assert_same_rows
 
@@ -70,3 +70,9 @@ def test_reports_follow_late_rows_and_rows_for_single_models(spark, small_data,
         rows = raw.where(drop == number)
         table = deliver(lambda stream, *where: start_scoring(stream, setup, *where), rows)
     assert_matches_sql(read_report(spark, table), scoring_sql.PREDICTION_REPORT, small_data)
+
+
+def test_files_that_a_stream_passes_over_are_reported(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", ".c.csv", "_SUCCESS", ".a.csv.crc"):
+        (tmp_path / name).touch()
+    assert report_waiting_files(spark, str(tmp_path), f"{tmp_path}/report") == 2
