@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -28,6 +28,7 @@ BROADCAST_SETTING = "spark.gaugeworks.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 
 _CELL_BYTES = 8
+_HASHED_ROW_BYTES = 64
 _KEY_SLOTS = 2**16
 _FILTER_SLOTS = 2**21
 
@@ -66,6 +67,22 @@ def lookup_join(
     return (_salted_join if keys else _equi_join)(rows, lookup, keys, how, null_safe)
 
 
+def with_group_aggregates(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's group, for tables with nearly as many groups as rows.
+
+    A window does this in one shuffle, where aggregating and joining back would take two. Only hot
+    groups, which a window would gather in one task, go the second way. ``rows`` is read several
+    times, so materialize it if it is costly to compute.
+    """
+    slot = F.pmod(F.xxhash64(column(key)), F.lit(_KEY_SLOTS))
+    hot_slots, is_hot = _hot_slots(rows, slot), slot == F.col("_slot")
+    hot, usual = (rows.join(hot_slots, is_hot, how) for how in ("left_semi", "left_anti"))
+    summary = hot.groupBy(column(key)).agg(*(one.alias(name) for name, one in aggregates.items()))
+    group = Window.partitionBy(column(key))
+    windowed = usual.withColumns({name: one.over(group) for name, one in aggregates.items()})
+    return windowed.unionByName(lookup_join(hot, summary, [key], null_safe=True))
+
+
 def split_by_key_filter(
     rows: DataFrame, wanted: DataFrame, key: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +90,7 @@ def split_by_key_filter(
 
     Keys are hashed into ``_FILTER_SLOTS`` slots, so what is broadcast cannot outgrow that.
     """
-    slot = F.pmod(F.hash(column(key)), F.lit(_FILTER_SLOTS))
+    slot = F.pmod(F.hash(column(key).cast(_key_type(rows, key))), F.lit(_FILTER_SLOTS))
     slots = F.broadcast(checkpoint(wanted.select(slot.alias("_wanted_slot")).distinct()))
     in_slots = slot == F.col("_wanted_slot")
     return rows.join(slots, in_slots, "left_semi"), rows.join(slots, in_slots, "left_anti")
@@ -89,8 +106,8 @@ def local_lookup(
 
 
 def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate for the uncompressed size of a table."""
-    size = F.lit(_CELL_BYTES * (len(rows.columns) + 1)).cast("long")
+    """An aggregate for the size of a table as the hash table of a join."""
+    size = F.lit(_HASHED_ROW_BYTES + _CELL_BYTES * len(rows.columns)).cast("long")
     for field in rows.schema:
         cell, kind = column(field.name), field.dataType
         if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):

@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gaugeworks.operators import columns, filters, ordering, profile, reshape, validation
-from gaugeworks.operators.joins import BROADCAST_SETTING, lookup_join
+from gaugeworks.operators.joins import BROADCAST_SETTING, lookup_join, with_group_aggregates
+from gaugeworks.operators.repeats import compare_with_first
 from gaugeworks.operators.search import flag_containing
 from gaugeworks.workspace import collect_small, local_table
 from tests.helpers import assert_same_rows, settings
@@ -73,6 +74,13 @@ def test_salted_join_spreads_copies_of_a_hot_key(spark, no_broadcast, many_parti
     assert placed[placed.v == "hot"].task.value_counts().max() <= 750
 
 
+def test_group_aggregates_equal_a_window_and_leave_hot_groups_spread(spark, many_partitions):
+    rows = spark.range(3000, numPartitions=6).selectExpr("id", "if(id % 2 = 0, NULL, id div 4) key")
+    found = with_group_aggregates(rows, "key", last=F.max("id"))
+    assert_same_rows(found, rows.selectExpr("*", "max(id) OVER (PARTITION BY key)").collect())
+    assert found.where("key IS NULL").select(F.spark_partition_id()).distinct().count() == 6
+
+
 def test_first_and_last_rows_keep_their_nulls(spark):
     rows = local_table(spark, [("a", 2, 5), ("a", 1, None), (None, 3, 7)], "k string, o int, v int")
     assert_same_rows(ordering.keep_first(rows, ["k"], "o"), [("a", 1, None), (None, 3, 7)])
@@ -187,3 +195,11 @@ def test_a_row_counts_once_per_severity(spark):
     files = local_table(spark, [(1,), (2,)], "file int")
     counts = validation.count_faulty_rows(rows, rules, ["file"], "n", files)
     assert_same_rows(counts, [(1, 2, 2, 2, 3, 2), (2, 0, 0, 0, 0, 0)])
+
+
+def test_comparing_with_the_first_export_by_hand(spark):
+    runs = [(2, "a", 1.000001, 5.0), (1, "a", 1.0, 5.0), (3, "a", 1.1, None), (4, "b", 0.0, 0.0)]
+    runs += [(5, None, 0.0, 0.0), (6, None, 0.0, 0.0)]
+    rows = local_table(spark, runs, "n int, path string, x double, y double")
+    compared = compare_with_first(rows, "path", "n", ["x", "y"])
+    assert_same_rows(compared, [(2, 1, 0, True), (3, 1, 2, False)])
