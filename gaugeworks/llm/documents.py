@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import column
-from gaugeworks.operators.joins import lookup_join
+from gaugeworks.operators.joins import lookup_join, split_by_key_filter
 
 IDENTITY = ("doc_id", "digest")
 
@@ -23,6 +23,16 @@ def identify(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     )
 
 
+def without_needless_digests(identified: DataFrame) -> DataFrame:
+    """Set the digest to zero where the id alone tells the document apart.
+
+    A digest does not compress, which counts where a document becomes hundreds of small rows.
+    """
+    repeated = identified.groupBy("doc_id").count().where("count > 1")
+    maybe_repeated, unique = split_by_key_filter(identified, repeated, "doc_id")
+    return unique.withColumn("digest", F.lit(0).cast("long")).union(maybe_repeated)
+
+
 def precedence() -> Column:
     """Orders documents by id, null last, and those that share an id by the digest of their text."""
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)

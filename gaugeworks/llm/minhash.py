@@ -14,7 +14,7 @@ from gaugeworks.llm.batches import unnest
 from gaugeworks.llm.components import Pairs, link_groups
 from gaugeworks.llm.words import scramble
 from gaugeworks.operators.joins import lookup_join
-from gaugeworks.workspace import checkpoint
+from gaugeworks.workspace import materialize
 
 BLOCK_SHINGLES = 50_000
 
@@ -68,25 +68,21 @@ def link_similar_sets(
         candidates: distinct rows of a group's ``pivot`` and the ``key`` of another of its sets.
         sets: one row per ``key``, with its distinct ``shingles``.
     """
-    pivots = sets.toDF("pivot", "pivot_shingles").join(
-        candidates.select("pivot").distinct(), "pivot", "left_semi"
-    )
+    roles = candidates.union(candidates.select("pivot", "pivot")).groupBy("key")
+    members = materialize(sets.join(roles.agg(F.collect_set("pivot").alias("pivots")), "key"))
+    members = members.select("key", "shingles", F.explode("pivots").alias("pivot"))
+    pivots = members.where("key = pivot").selectExpr("pivot", "shingles AS pivot_shingles")
     common = F.size(F.array_intersect("shingles", "pivot_shingles"))
     jaccard = common / (F.size("shingles") + F.size("pivot_shingles") - common)
-    compared = checkpoint(
-        lookup_join(candidates.join(sets, "key"), pivots, ["pivot"], "inner").select(
-            "pivot",
-            "key",
+    compared = materialize(
+        lookup_join(members.where("key != pivot"), pivots, ["pivot"], "inner").select(
+            *members.columns,
             (jaccard >= threshold).alias("settled"),
             F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"),
         )
     )
-    tiles = (
-        _deal_into_tiles(compared, block_shingles)
-        .join(sets, "key")
-        .groupBy("pivot", "tile")
-        .agg(F.collect_list(F.struct("key", "shingles")).alias("members"))
-    )
+    tiles = _deal_into_tiles(compared, block_shingles).groupBy("pivot", "tile")
+    tiles = tiles.agg(F.collect_list(F.struct("key", "shingles")).alias("members"))
     rest = link_groups(tiles.where(F.size("members") > 1), partial(_similar_pairs, threshold))
     return rest.union(compared.where("settled").select("pivot", "key"))
 
@@ -105,8 +101,8 @@ def _deal_into_tiles(compared: DataFrame, block_shingles: int) -> DataFrame:
     partners = "explode(sequence(0, open + if(settled, 0, closed) - 1))"
     return (
         lookup_join(compared, groups.where("open > 0 AND sets > 1"), ["pivot"], "inner")
-        .selectExpr("pivot", "key", f"{own} AS own", f"{partners} AS partner")
-        .select("pivot", "key", F.sort_array(F.array("own", "partner")).alias("tile"))
+        .selectExpr("*", f"{own} AS own", f"{partners} AS partner")
+        .withColumn("tile", F.sort_array(F.array("own", "partner")))
     )
 
 

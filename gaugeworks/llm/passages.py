@@ -18,17 +18,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import quoted
 from gaugeworks.llm.batches import decoded, expand_texts, nest, ranges, unnest
 from gaugeworks.llm.components import connected_components
-from gaugeworks.llm.documents import IDENTITY, attach, identify, precedence
+from gaugeworks.llm.documents import (
+    IDENTITY,
+    attach,
+    identify,
+    precedence,
+    without_needless_digests,
+)
 from gaugeworks.llm.minhash import Banding, link_similar_sets
 from gaugeworks.llm.spans import covered, cut_words, merged
 from gaugeworks.llm.words import Words, folding_table
-from gaugeworks.operators.joins import lookup_join
+from gaugeworks.operators.joins import lookup_join, with_group_aggregates
+from gaugeworks.operators.ordering import union_all
 from gaugeworks.workspace import materialize, scratch_name
 
 
@@ -83,7 +90,7 @@ def remove_repeated_passages(
     the same id and text are one document and get the same result. A null id comes last, and
     different texts under one id are ordered by their hashes.
     """
-    identified = identify(docs, id_column, text)
+    identified = without_needless_digests(identify(docs, id_column, text))
     spans = F.coalesce("removed_spans", F.array())
     results = {
         text: F.coalesce(cut_words(F.when(F.size(spans) > 0, F.col("text")), spans), "text"),
@@ -102,67 +109,80 @@ def remove_repeated_passages(
 def _decide(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """One row for each document that shares a passage with another."""
     units = materialize(_bucket_units(texts, settings))
-    units = units.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    shared = units.groupBy("bucket").count().where("count > 1").select("bucket")
-    colliding = materialize(lookup_join(units, shared, ["bucket"], "left_semi"))
-
-    rivals = materialize(_rivals(colliding))
-    wanted = rivals.groupBy(*(F.col("first")[name].alias(name) for name in IDENTITY))
-    wanted = wanted.agg(F.collect_set("key").alias("keys"))
+    paragraphs = units.where("is_paragraph")
+    stretches = materialize(_shared_stretches(units.where("NOT is_paragraph")))
+    first = F.min(precedence()).alias("first")
+    distinct = paragraphs.groupBy("key").agg(first, F.count("*"), F.first("buckets"))
+    distinct = materialize(distinct.toDF("key", "first", "copies", "buckets"))
+    candidates = materialize(_colliding_paragraphs(distinct))
+
+    compared = candidates.select(F.explode(F.array("pivot", "key")).alias("key")).distinct()
+    wanted = (
+        distinct.join(compared, "key", "left_semi")
+        .select("key", "first")
+        .union(stretches.where("mixed").groupBy("key").agg(first))
+        .groupBy(*(F.col("first")[name].alias(name) for name in IDENTITY))
+        .agg(F.collect_list("key").alias("keys"))
+    )
     contents = _read_units(attach(texts, wanted, "inner"), settings)
     # A document's row may be repeated any number of times.
     contents = materialize(contents.dropDuplicates(["key", "start"]))
 
-    paragraphs = contents.where("is_paragraph").select("key", F.array_distinct("hashes"))
-    candidates = rivals.where("is_paragraph AND key != pivot").select("pivot", "key").distinct()
-    links = link_similar_sets(candidates, paragraphs.toDF("key", "shingles"), settings.similarity)
-    roots = connected_components(links).toDF("key", "root")
-    whole_units = lookup_join(colliding.drop("bucket").distinct(), roots, ["key"]).select(
-        *IDENTITY, "is_paragraph", "start", "end", F.coalesce("root", "key").alias("cluster")
-    )
+    sets = contents.where("is_paragraph").selectExpr("key", "array_distinct(hashes) AS shingles")
+    roots = connected_components(link_similar_sets(candidates, sets, settings.similarity))
+    clustered = lookup_join(paragraphs, roots.toDF("key", "root"), ["key"])
     windows = (
         contents.where("NOT is_paragraph")
         .select("*", F.posexplode("hashes").alias("shift", "cluster"))
         .withColumn("start", F.col("start") + F.col("shift"))
         .withColumn("end", F.col("start") + settings.least_words)
-        .select(whole_units.columns)
     )
-    return _settle(materialize(whole_units.union(windows)))
-
-
-def _rivals(colliding: DataFrame) -> DataFrame:
-    """The distinct units of each bucket that has several; its ``pivot`` is the most copied one."""
-    members = colliding.groupBy("bucket", "is_paragraph", "key").agg(
-        F.min(precedence()).alias("first"), F.count("*").alias("copies")
+    whole = union_all([clustered, stretches]).withColumn("cluster", F.coalesce("root", "key"))
+    columns = [*IDENTITY, "is_paragraph", "start", "end", "cluster"]
+    return _settle(materialize(union_all([whole, windows]).select(columns)))
+
+
+def _shared_stretches(stretches: DataFrame) -> DataFrame:
+    """The stretches whose bucket another document has too; it is ``mixed`` if its units differ."""
+    document = F.xxhash64(*IDENTITY)
+    bucketed = with_group_aggregates(
+        stretches.withColumn("bucket", F.col("buckets")[0]).drop("buckets"),
+        "bucket",
+        low_document=F.min(document),
+        high_document=F.max(document),
+        low_key=F.min("key"),
+        high_key=F.max("key"),
     )
-    mixed = colliding.groupBy("bucket").agg((F.min("key") < F.max("key")).alias("mixed"))
-    members = materialize(
-        lookup_join(members, mixed.where("mixed").select("bucket"), ["bucket"], "left_semi")
+    return bucketed.where("low_document < high_document").selectExpr(
+        *IDENTITY, "is_paragraph", "start", "end", "key", "low_key < high_key AS mixed"
     )
-    pivots = members.where("is_paragraph").groupBy("bucket")
-    pivots = pivots.agg(F.max(F.struct("copies", "key"))["key"].alias("pivot"))
-    return lookup_join(members, pivots, ["bucket"])
 
 
-def _settle(places: DataFrame) -> DataFrame:
-    """Leave each cluster to its first document, and gather per document what it loses."""
-    first, last = F.min(precedence()), F.max(precedence())
-    keeper = F.when(first != last, F.xxhash64(first)).alias("keeper")
-    keepers = places.groupBy("cluster").agg(keeper)
-    span = F.struct("start", "end")
+def _colliding_paragraphs(distinct: DataFrame) -> DataFrame:
+    """Each distinct paragraph's ``key`` with the ``pivot``, the most copied one, of its buckets."""
+    members = distinct.select("key", "copies", F.explode("buckets").alias("bucket"))
+    ranked = with_group_aggregates(members, "bucket", best=F.max(F.struct("copies", "key")))
+    return ranked.selectExpr("best.key AS pivot", "key").where("pivot != key").distinct()
 
-    def listed(condition: Column, value: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, value)))
 
-    return (
-        lookup_join(places, keepers.dropna(), ["cluster"], "inner")
+def _settle(places: DataFrame) -> DataFrame:
+    """Leave each cluster to its first document, and gather per document what it loses."""
+    order, span = precedence(), F.struct("start", "end")
+    ranked = with_group_aggregates(places, "cluster", first=F.min(order), last=F.max(order))
+    spans = (
+        ranked.where(F.col("first") != F.col("last"))
         .groupBy(*IDENTITY)
         .agg(
-            merged(listed(F.xxhash64(precedence()) != F.col("keeper"), span)),
-            covered(merged(listed(F.lit(True), span))),
-            F.array_distinct(listed(F.col("is_paragraph"), F.col("cluster"))),
+            F.collect_list(F.when(order != F.col("first"), span)).alias("removed"),
+            F.collect_list(F.when(order == F.col("first"), span)).alias("kept"),
+            F.collect_set(F.when(F.col("is_paragraph"), F.col("cluster"))).alias("classes"),
         )
-        .toDF(*IDENTITY, "removed_spans", "repeated_words", "paragraph_classes")
+    )
+    return spans.select(
+        *IDENTITY,
+        merged(F.col("removed")).alias("removed_spans"),
+        covered(merged(F.concat("removed", "kept"))).alias("repeated_words"),
+        F.sort_array("classes").alias("paragraph_classes"),
     )
 
 
