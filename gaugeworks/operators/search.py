@@ -33,14 +33,10 @@ def flag_containing(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK_LENGTH}}}"), 0)
     texts = rows.select(column(text).alias("text")).where(F.col("text") != "").distinct()
     texts = materialize(texts.select(F.monotonically_increasing_id(), chunks).toDF("id", "chunks"))
-    starts = (
-        lookup_join(_places(texts, seen["widths"]), anchors, ["anchor"], "inner")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("chunk", "offset", "lengths")).alias("starts"))
-    )
+    starts = lookup_join(_places(texts, seen["widths"]), anchors, ["anchor"], "inner")
+    # A merge join holds one text and streams its places past it, however many they are.
     pieces = (
-        texts.join(starts, "id")
-        .select("id", "chunks", F.inline("starts"))
+        starts.join(texts.hint("merge"), "id")
         .withColumn("length", F.explode("lengths"))
         .select("id", _piece(F.col("offset"), F.col("length")).alias("term"))
     )
