@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,9 @@ BROADCAST_BYTES = 32 * 2**20
 _CELL_BYTES = 8
 _HASHED_ROW_BYTES = 64
 _KEY_SLOTS = 2**16
-_FILTER_SLOTS = 2**21
+_FILTER_WORDS = 2**20
+# With more keys than this, about half of all other keys would pass the filter too.
+_FILTER_KEYS = 32 * _FILTER_WORDS
 
 
 def lookup_join(
@@ -67,6 +70,27 @@ def lookup_join(
     return (_salted_join if keys else _equi_join)(rows, lookup, keys, how, null_safe)
 
 
+def sparse_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A null-safe :func:`lookup_join` for wide rows of which most have no match.
+
+    If the lookup is too large to broadcast, a filter of its first key is broadcast in its place,
+    and only the rows that pass it are shuffled. The result is the same at every size.
+    """
+    lookup, measured = checkpoint_measured(lookup, size=total_bytes(lookup), rows=F.count("*"))
+
+    def join(part: DataFrame) -> DataFrame:
+        return lookup_join(part, lookup, keys, how, null_safe=True, lookup_bytes=measured["size"])
+
+    if measured["size"] <= _broadcast_limit(rows.sparkSession) or measured["rows"] > _FILTER_KEYS:
+        return join(rows)
+    possible, unmatched = split_by_key_filter(rows, lookup, keys[0])
+    if how in ("inner", "left_semi"):
+        return join(possible)
+    return join(possible).unionByName(unmatched, allowMissingColumns=True)
+
+
 def with_group_aggregates(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     """Add aggregates over each row's group, for tables with nearly as many groups as rows.
 
@@ -88,12 +112,18 @@ def split_by_key_filter(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of the ``wanted`` keys and those that cannot, without a shuffle.
 
-    Keys are hashed into ``_FILTER_SLOTS`` slots, so what is broadcast cannot outgrow that.
+    This is a blocked Bloom filter: a key sets three bits in one of ``_FILTER_WORDS`` 64-bit words,
+    so what is broadcast cannot outgrow that many rows.
     """
-    slot = F.pmod(F.hash(column(key).cast(_key_type(rows, key))), F.lit(_FILTER_SLOTS))
-    slots = F.broadcast(checkpoint(wanted.select(slot.alias("_wanted_slot")).distinct()))
-    in_slots = slot == F.col("_wanted_slot")
-    return rows.join(slots, in_slots, "left_semi"), rows.join(slots, in_slots, "left_anti")
+    hashed = F.xxhash64(column(key).cast(_key_type(rows, key)))
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(hashed, by).bitwiseAND(63).cast("int") for by in (40, 46, 52))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = wanted.groupBy(word.alias("_filter_word")).agg(F.bit_or(mask).alias("_filter_bits"))
+    words = F.broadcast(checkpoint(words))
+    passes = (word == F.col("_filter_word")) & (mask.bitwiseAND(F.col("_filter_bits")) == mask)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
 def local_lookup(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import columns, filters, ordering, profile, reshape, validation
+from gaugeworks.operators import columns, filters, joins, ordering, profile, reshape, validation
 from gaugeworks.operators.joins import BROADCAST_SETTING, lookup_join, with_group_aggregates
 from gaugeworks.operators.repeats import compare_with_first
 from gaugeworks.operators.search import flag_containing
@@ -203,3 +203,23 @@ def test_comparing_with_the_first_export_by_hand(spark):
     rows = local_table(spark, runs, "n int, path string, x double, y double")
     compared = compare_with_first(rows, "path", "n", ["x", "y"])
     assert_same_rows(compared, [(2, 1, 0, True), (3, 1, 2, False)])
+
+
+def test_the_key_filter_loses_no_key_and_passes_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 256)
+    rows = spark.range(20_000).select(F.nullif("id", F.lit(1)).alias("key"))
+    is_wanted = F.col("key").isNull() | (F.col("key") % 20 == 0)
+    wanted = rows.where(is_wanted).select(F.col("key").cast("int"))
+    possible, others = joins.split_by_key_filter(rows, wanted, "key")
+    assert possible.where(is_wanted).count() == 1001
+    assert 20_000 - others.count() == possible.count() < 1500
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_sparse_lookup_equals_a_plain_join(spark, no_broadcast, how):
+    cells = [(1, 1), (1, 1), (1, 2), (None, 1), (None, None), (7, 7)]
+    rows = local_table(spark, cells, "a int, b int").withColumn("c.d", F.struct("a", F.lit("x")))
+    lookup = local_table(spark, [(1, 1, "p"), (None, 1, "q"), (9, 9, "r")], "a int, b int, v string")
+    same = rows["a"].eqNullSafe(lookup["a"]) & rows["b"].eqNullSafe(lookup["b"])
+    expected = rows.join(lookup, same, how).drop(lookup["a"], lookup["b"])
+    assert_same_rows(joins.sparse_lookup_join(rows, lookup, ["a", "b"], how), expected.collect())
