@@ -29,6 +29,7 @@ _SLOTS = 2**_SLOT_BITS
 _SLOT_SHIFTS = (44, 24, 4)
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _DRAWS = 2**40
+_CHARS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -144,23 +145,25 @@ def keep_known_languages(
 def _ngrams(
     texts: list[str], folding: np.ndarray, orders: tuple[int, ...]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hashes of the texts' n-grams and how many each text has.
+    """The hashes of the texts' n-grams and how many each text has, in parts of bounded size.
 
     An n-gram lies within a word; from three characters on, it may include the word's edges.
     """
     points, starts = code_points(texts)
-    letters = np.append(folding.take(points), np.zeros(max(orders), np.uint32))
-    is_letter, size = letters != 0, len(points)
-    hashes = np.full(size, _MULTIPLIER)
-    for n in range(1, max(orders) + 1):
-        hashes ^= hashes >> 32
-        hashes ^= letters[n - 1 : n - 1 + size]
-        hashes *= _MULTIPLIER
-        if n in orders:
-            core = range(n) if n < 3 else range(1, n - 1)
-            places = np.flatnonzero(np.all([is_letter[i : i + size] for i in core], axis=0))
-            counts = np.diff(np.searchsorted(places, starts - core[0]))
-            yield hashes.take(places).view(np.int64), counts
+    longest = max(orders)
+    for first in range(0, len(points), _CHARS_AT_ONCE):
+        size = min(_CHARS_AT_ONCE, len(points) - first)
+        letters = np.pad(folding.take(points[first : first + size + longest]), (0, longest))
+        is_letter, hashes = letters != 0, np.full(size, _MULTIPLIER)
+        for n in range(1, longest + 1):
+            hashes ^= hashes >> 32
+            hashes ^= letters[n - 1 : n - 1 + size]
+            hashes *= _MULTIPLIER
+            if n in orders:
+                core = range(n) if n < 3 else range(1, n - 1)
+                places = np.flatnonzero(np.all([is_letter[i : i + size] for i in core], axis=0))
+                counts = np.diff(np.searchsorted(places, starts - first - core[0]))
+                yield hashes.take(places).view(np.int64), counts
 
 
 def _count_ngrams(sample: DataFrame, orders: tuple[int, ...]) -> DataFrame:

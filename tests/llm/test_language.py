@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeworks.llm import queries
+from gaugeworks.llm import language, queries
 from gaugeworks.llm.language import (
     LanguageModel,
     fit_language_model,
@@ -62,8 +62,8 @@ def test_hits_by_chance_do_not_count(spark, model):
     crowded = LanguageModel(model.languages, model.orders, model.slices | noise)
     text = LABELLED[2][0] + " qzx vbnq xxkj wqpz jjyq zzkv qqwx ppzk yyxq kkzj" * 2
     assert crowded.false_positive_rates()[0] > 0.7
-    [(language, score)] = predict(spark, crowded, [text])
-    assert language == "de" and score < 0.7
+    [(name, score)] = predict(spark, crowded, [text])
+    assert name == "de" and score < 0.7
 
 
 def test_more_languages_than_fit_into_one_byte(spark):
@@ -71,7 +71,7 @@ def test_more_languages_than_fit_into_one_byte(spark):
     alphabets = {f"l{n:02}": [chr(0x4E00 + 5 * n + i) for i in range(5)] for n in range(11)}
     rows = [("".join(draw.choices(letters, k=400)), name) for name, letters in alphabets.items()]
     found = predict(spark, fit(spark, rows), [text[::-1] for text, _ in rows])
-    assert [language for language, _ in found] == list(alphabets)
+    assert [name for name, _ in found] == list(alphabets)
 
 
 def test_the_sample_ignores_copies_and_partitions(spark, small_data):
@@ -93,3 +93,10 @@ def test_without_labels_or_rows(spark, model):
     docs = documents(spark, [(1, "words"), (2, "42"), (3, None)])
     assert keep_known_languages(docs, unlearned).collect() == [(1, "words")]
     assert predict(spark, model, []) == []
+
+
+def test_reading_a_text_in_parts_changes_no_score(spark, model, monkeypatch):
+    texts = ["the children spielen qzx", "", "погода ist schön und nice", "friends" * 9]
+    whole = predict(spark, model, texts)
+    monkeypatch.setattr(language, "_CHARS_AT_ONCE", 3)
+    assert predict(spark, model, texts) == whole
