@@ -28,6 +28,9 @@ SAMPLE_QUERIES = 200
 TARGET_RECALL = 0.96
 
 _HASHED_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 2048
+# Far more than two ways of rounding a cosine in double precision can differ by.
+_ROUNDING = 1e-9
 
 
 def nearest_neighbours(
@@ -97,7 +100,7 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, family: HashFamily)
     members = materialize(_with_buckets(vectors, family.buckets))
     probes = materialize(_with_buckets(queries, family.probed_buckets))
     scored = _tiles(members, probes).mapInArrow(
-        partial(_best_per_tile, k), "query_id bigint, vec_id bigint, score double"
+        partial(_best_per_batch, k), "query_id bigint, vec_id bigint, score double"
     )
     distinct = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = top_per_group(distinct, ["query_id"], [F.desc("score"), "vec_id"], k)
@@ -158,26 +161,56 @@ def _tiles(members: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
-def _best_per_tile(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _best_per_batch(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A query leaves a batch with ``k`` candidates, however many of its tiles were there."""
     for batch in batches:
-        found = []
-        for queries, members in zip(batch["queries"], batch["members"]):
-            query_ids, left, left_norms = _block(queries.values)
-            ids, right, right_norms = _block(members.values)
-            # Unlike a matrix product, this rounds a pair alike wherever it stands, so copies tie.
-            scores = np.einsum("ik,jk->ij", left, right) / np.outer(left_norms, right_norms)
-            scores[query_ids[:, None] == ids] = -np.inf
-            ids, firsts = np.unique(ids, return_index=True)
-            if len(ids) < len(right):
-                scores = np.maximum.reduceat(scores, firsts, axis=1)
-            rows = np.arange(len(left))
-            for _ in range(min(k, len(ids))):
-                best = scores.argmax(axis=1)
-                found.append((query_ids, ids[best], scores[rows, best]))
-                scores[rows, best] = -np.inf
+        tiles = zip(batch["queries"], batch["members"])
+        found = [_best_of_tile(k, queries.values, members.values) for queries, members in tiles]
         columns = [np.concatenate(parts) for parts in zip(*found)]
-        real = np.isfinite(columns[2])
-        yield pa.record_batch([part[real] for part in columns], ["query_id", "vec_id", "score"])
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score"]).take(_leading(k, *columns))
+
+
+def _best_of_tile(k: int, queries: pa.StructArray, members: pa.StructArray) -> list[np.ndarray]:
+    """Each query's ``k`` nearest members, as query ids, member ids and cosines.
+
+    A matrix product is fast, but rounds a pair differently depending on where it stands, so copies
+    would not tie. It only rules pairs out; the few others are computed one by one.
+    """
+    query_ids, left, left_norms = _block(queries)
+    ids, right, right_norms = _block(members)
+    # Of equal vectors only the smallest ids can win, and one of those may be the query's own.
+    _, copies = np.unique(right.view(f"V{right[0].nbytes}").ravel(), return_inverse=True)
+    needed = np.sort(_leading(k + 1, copies, ids, np.zeros(len(ids))))
+    ids, right, right_norms = ids[needed], right[needed], right_norms[needed]
+
+    rough = (left / left_norms[:, None]) @ (right / right_norms[:, None]).T
+    rough[query_ids[:, None] == ids] = -np.inf
+    firsts = np.flatnonzero(_changes(ids))
+    per_id = np.maximum.reduceat(rough, firsts, axis=1) if len(firsts) < len(ids) else rough
+    last = -min(k, len(firsts))
+    least = np.maximum(np.partition(per_id, last, axis=1)[:, [last]], -1) - _ROUNDING
+    rows, columns = np.divmod(np.flatnonzero(rough >= least), len(ids))
+
+    products = np.empty(len(rows))
+    for start in range(0, len(rows), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
+        products[part] = np.einsum("ik,ik->i", left[rows[part]], right[columns[part]])
+    found = query_ids[rows], ids[columns], products / (left_norms[rows] * right_norms[columns])
+    best = _leading(k, *found) if len(rows) > k * len(left) else slice(None)
+    return [values[best] for values in found]
+
+
+def _leading(k: int, groups: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The places of each group's ``k`` best ids, each at its best score; smaller ids win ties."""
+    order = np.lexsort((-scores, ids, groups))
+    order = order[_changes(groups[order]) | _changes(ids[order])]
+    order = order[np.lexsort((-scores[order], groups[order]))]
+    return order[np.arange(len(order)) - np.searchsorted(groups[order], groups[order]) < k]
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first of a run of equal ones."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
 
 
 def _block(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

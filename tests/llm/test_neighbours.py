@@ -80,3 +80,18 @@ def test_odd_vectors_and_fewer_candidates_than_asked(spark, family):
 
 def test_no_rows(spark):
     assert nearest_neighbours(embeddings(spark, []), embeddings(spark, [])).collect() == []
+
+
+def test_many_ties_and_repeated_ids_rank_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 64)
+    random = np.random.default_rng(1)
+    ids, matrix = random.integers(0, 150, 300), random.choice([-1.0, 1.0, 2.0], (300, 3))
+    norms = np.linalg.norm(matrix, axis=1)
+    scores = matrix @ matrix.T / np.outer(norms, norms)
+    expected = []
+    for query in set(ids.tolist()):
+        others = set(ids.tolist()) - {query}
+        best = sorted((-scores[ids == query][:, ids == other].max(), other) for other in others)
+        expected += [(query, rank, other, -loss) for rank, (loss, other) in enumerate(best[:5], 1)]
+    vectors = embeddings(spark, zip(ids.tolist(), matrix.tolist()))
+    assert_same_rows(exact_neighbours(vectors, vectors), expected)
