@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import column
-from gaugeworks.operators.joins import lookup_join, split_by_key_filter
+from gaugeworks.operators.joins import sparse_lookup_join, split_by_key_filter
 
 IDENTITY = ("doc_id", "digest")
 
@@ -39,5 +39,5 @@ def precedence() -> Column:
 
 
 def attach(identified: DataFrame, decisions: DataFrame, how: str = "left") -> DataFrame:
-    """Join at most one row of decisions per document; texts are shuffled only if there are many."""
-    return lookup_join(identified, decisions, IDENTITY, how, null_safe=True)
+    """Join at most one row of decisions per document, moving as few texts as possible."""
+    return sparse_lookup_join(identified, decisions, IDENTITY, how)
