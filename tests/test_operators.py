@@ -219,7 +219,8 @@ def test_the_key_filter_loses_no_key_and_passes_few_others(spark, monkeypatch):
 def test_a_sparse_lookup_equals_a_plain_join(spark, no_broadcast, how):
     cells = [(1, 1), (1, 1), (1, 2), (None, 1), (None, None), (7, 7)]
     rows = local_table(spark, cells, "a int, b int").withColumn("c.d", F.struct("a", F.lit("x")))
-    lookup = local_table(spark, [(1, 1, "p"), (None, 1, "q"), (9, 9, "r")], "a int, b int, v string")
+    known = [(1, 1, "p"), (None, 1, "q"), (9, 9, "r")]
+    lookup = local_table(spark, known, "a int, b int, v string")
     same = rows["a"].eqNullSafe(lookup["a"]) & rows["b"].eqNullSafe(lookup["b"])
     expected = rows.join(lookup, same, how).drop(lookup["a"], lookup["b"])
     assert_same_rows(joins.sparse_lookup_join(rows, lookup, ["a", "b"], how), expected.collect())
