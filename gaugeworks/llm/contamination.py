@@ -1,11 +1,12 @@
 """Finding copies of test items in training documents, edited ones included.
 
-Word n-grams of the items are *seeds*. A first scan of the corpus learns which of them are rare, and
-a second cuts out the passages around those. Seeds then join passages to items, and a Smith-Waterman
-alignment scores each pair, so replaced, added and dropped words only lower the score.
+Word n-grams of the items are *seeds*. A scan of the corpus cuts out the passages around them. Seeds
+then join passages to items, and a Smith-Waterman alignment scores each pair, so replaced, added and
+dropped words only lower the score. Common seeds count like rare ones, since an item that leaked in
+many wordings has no others. A cheap upper bound on the score spares chance hits the alignment.
 
-A seed's rarity is the number of different contexts in which it occurs, not of its occurrences. A
-stock phrase has many. A seed within a leaked item has one, however often the item was copied.
+Rarity matters only for an item so short that it may be a stock phrase. It is the number of
+different contexts in which a seed occurs, not of its occurrences, and takes a scan of its own.
 """
 
 from dataclasses import dataclass
@@ -36,8 +37,8 @@ class ContaminationSettings:
             that have no rarer one.
         rare_contexts: a seed with up to this many contexts is rare.
         rare_contexts_per_document: in a large corpus, so is one with up to this many per document.
-        common_seeds: one rare seed leads to an alignment, and so do this many others in a row.
-            That finds an item which leaked in so many wordings that none of its seeds is rare.
+        common_seeds: an item too short for this many seeds is a stock phrase, and matches nothing,
+            unless one of them is rare.
         least_score: the share of a perfect alignment's points that a copy reaches.
         least_words: it also needs the points of this many matching words, or the whole item.
         enough_words: the points of this many matching words suffice, however long the item is.
@@ -103,22 +104,31 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best
 
 
+def most_points(item: np.ndarray, passage: np.ndarray) -> int:
+    """An upper bound for :func:`smith_waterman`: every word that the item has counts as a match."""
+    gains = np.where(np.isin(passage, item), MATCH, max(MISMATCH, GAP))
+    totals = np.append(0, np.cumsum(gains))
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def _copies(docs: DataFrame, benchmark: DataFrame, settings: ContaminationSettings) -> DataFrame:
     named, measured = checkpoint_measured(
         _read_items(benchmark, settings.seed_words),
         longest=F.max(F.size("item_words")),
         seeds=F.sum(F.size("seeds")),
+        phrases=F.count_if(_is_phrase(settings)),
     )
     items = checkpoint(named.drop("item_id").dropDuplicates(["item"]))
     texts, most_seeds, margin = docs.drop("row"), measured["seeds"] or 0, measured["longest"] or 0
     seeds = checkpoint(_item_seeds(items, settings))
+    if measured["phrases"]:
+        stock = _stock_seeds(texts, items, most_seeds, settings)
+        seeds = checkpoint(seeds.join(stock, ["item", "seed"], "left_anti"))
     any_seed = broadcast_filter(seeds.select("seed"), most_seeds)
-    seeds = checkpoint(seeds.join(_rarity(texts, any_seed, settings), "seed"))
-    rare_seed = broadcast_filter(seeds.where("rare").select("seed"), most_seeds)
-    found = materialize(_cut_passages(texts, any_seed, rare_seed, margin, settings))
+    found = materialize(_cut_passages(texts, any_seed, margin, settings.seed_words))
     passages = materialize(found.drop(*IDENTITY, "offset").dropDuplicates(["passage"]))
 
-    pairs = _seeded_pairs(passages, seeds, settings.common_seeds)
+    pairs = _seeded_pairs(passages, seeds)
     pairs = pairs.join(passages.select("passage", "words"), "passage")
     pairs = lookup_join(pairs, items.select("item", "item_words"), ["item"], "inner")
     copies = lookup_join(
@@ -171,6 +181,19 @@ def _item_seeds(items: DataFrame, settings: ContaminationSettings) -> DataFrame:
     )
 
 
+def _is_phrase(settings: ContaminationSettings) -> Column:
+    return F.size("item_words") - settings.seed_words + 1 < settings.common_seeds
+
+
+def _stock_seeds(
+    texts: DataFrame, items: DataFrame, most_seeds: int, settings: ContaminationSettings
+) -> DataFrame:
+    """Pairs of an ``item`` that is a mere phrase and a ``seed`` of it that is not rare."""
+    seeds = items.where(_is_phrase(settings)).select("item", F.explode("seeds").alias("seed"))
+    rarity = _rarity(texts, broadcast_filter(seeds.select("seed"), most_seeds), settings)
+    return seeds.join(rarity.where("NOT rare"), "seed", "left_semi")
+
+
 def _rarity(texts: DataFrame, seeds: Broadcast, settings: ContaminationSettings) -> DataFrame:
     """For each ``seed`` that the corpus has, whether it is ``rare`` there."""
     n = settings.seed_words
@@ -201,15 +224,8 @@ def _possible_seeds(words: Words, n: int, seeds: Broadcast) -> tuple[np.ndarray,
     return places[kept], hashes[kept]
 
 
-def _cut_passages(
-    texts: DataFrame,
-    seeds: Broadcast,
-    rare_seeds: Broadcast,
-    margin: int,
-    settings: ContaminationSettings,
-) -> DataFrame:
-    """The words within ``margin`` of rare seeds and runs of others; close ones share a passage."""
-    n, run = settings.seed_words, settings.common_seeds
+def _cut_passages(texts: DataFrame, seeds: Broadcast, margin: int, n: int) -> DataFrame:
+    """The words within ``margin`` of seeds of ``n`` words; close seeds share a passage."""
 
     def prepare():
         folding = folding_table()
@@ -217,11 +233,6 @@ def _cut_passages(
         def cut(portion: pa.RecordBatch) -> tuple:
             words = Words(decoded(portion["text"]), folding)
             places, found = _possible_seeds(words, n, seeds)
-            following = np.searchsorted(places, places + run) - np.arange(len(places))
-            runs = np.flatnonzero(following == run)
-            telling = np.union1d(passing(rare_seeds, found), runs[:, None] + np.arange(run))
-            places, found = places[telling], found[telling]
-
             owners = words.owners[places]
             edges = np.ones(len(places) + 1, bool)
             edges[1:-1] = (np.diff(owners) > 0) | (np.diff(places) > 2 * margin)
@@ -243,15 +254,14 @@ def _cut_passages(
     return expand_texts(texts, IDENTITY, f"{schema}, places array<int>", prepare)
 
 
-def _seeded_pairs(passages: DataFrame, seeds: DataFrame, common_seeds: int) -> DataFrame:
-    """The passages and items worth aligning, with the places of their first and last seed."""
+def _seeded_pairs(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The passages and items that share seeds, with the places of their first and last seed."""
     hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "places")))
     return (
         lookup_join(hits.toDF("passage", "seed", "place"), seeds, ["seed"], "inner")
         .groupBy("passage", "item")
-        .agg(F.min("place"), F.max("place"), F.bool_or("rare") | (F.count("*") >= common_seeds))
-        .toDF("passage", "item", "first", "last", "promising")
-        .where("promising")
+        .agg(F.min("place"), F.max("place"))
+        .toDF("passage", "item", "first", "last")
     )
 
 
@@ -260,19 +270,20 @@ def _align(pairs: DataFrame, settings: ContaminationSettings) -> DataFrame:
     length = F.size("item_words")
     start = F.greatest(F.col("first") - length, F.lit(0))
     around = F.slice("words", start + 1, F.col("last") + settings.seed_words + length - start)
+    needed = F.greatest(
+        F.least(length * settings.least_score, F.lit(settings.enough_words)),
+        F.least(length, F.lit(settings.least_words)),
+    )
     aligned = pairs.select(
         "passage",
         "item",
         length.alias("length"),
         start.alias("skipped"),
-        _alignment(F.col("item_words"), around).alias("best"),
+        needed.alias("needed"),
+        _alignment(F.col("item_words"), around, needed * MATCH).alias("best"),
     )
     length, worth = F.col("length"), F.col("best")[0] / MATCH
-    needed = F.greatest(
-        F.least(length * settings.least_score, F.lit(settings.enough_words)),
-        F.least(length, F.lit(settings.least_words)),
-    )
-    return aligned.where(worth >= needed).select(
+    return aligned.where(worth >= F.col("needed")).select(
         "passage",
         "item",
         (worth / length).alias("score"),
@@ -281,11 +292,16 @@ def _align(pairs: DataFrame, settings: ContaminationSettings) -> DataFrame:
     )
 
 
-def _alignment(item: Column, passage: Column) -> Column:
+def _alignment(item: Column, passage: Column, least_points: Column) -> Column:
+    """The best alignment, or zeros where it is sure to stay below ``least_points``."""
+
+    def best(item: np.ndarray, passage: np.ndarray, least: float) -> tuple[int, int, int]:
+        return smith_waterman(item, passage) if most_points(item, passage) >= least else (0, 0, 0)
+
     @F.arrow_udf("array<bigint>")
-    def align(items: pa.Array, passages: pa.Array) -> pa.Array:
+    def align(items: pa.Array, passages: pa.Array, least: pa.Array) -> pa.Array:
         sides = [np.split(words, bounds[1:-1]) for words, bounds in map(unnest, (items, passages))]
-        return pa.array(list(map(smith_waterman, *sides))[: len(items)], pa.list_(pa.int64()))
+        return pa.array(list(map(best, *sides, least.to_pylist())), pa.list_(pa.int64()))
 
     # Keeps the optimizer from copying the call into the filter on its result.
-    return align.asNondeterministic()(item, passage)
+    return align.asNondeterministic()(item, passage, least_points)

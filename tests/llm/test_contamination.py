@@ -5,7 +5,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugeworks.llm import queries
-from gaugeworks.llm.contamination import drop_contaminated, find_contamination, smith_waterman
+from gaugeworks.llm.contamination import (
+    drop_contaminated,
+    find_contamination,
+    most_points,
+    smith_waterman,
+)
 from gaugeworks.workspace import local_table
 from tests.helpers import assert_same_rows
 from tests.llm.samples import documents, edited, prose, table_rows, with_clashing_columns
@@ -34,6 +39,12 @@ def test_alignment_equals_the_textbook_table(item, passage):
     assert points == textbook_points(item, passage) == textbook_points(item, passage[start:end])
 
 
+@settings(deadline=None)
+@given(WORDS, WORDS)
+def test_no_alignment_exceeds_the_upper_bound(item, passage):
+    assert most_points(np.array(item), np.array(passage)) >= textbook_points(item, passage)
+
+
 def test_all_verbatim_copies_in_the_corpus_are_found(spark, medium_data):
     def spelled(table, key):
         rows = table_rows(medium_data, table)
@@ -97,6 +108,19 @@ def test_rarity_counts_contexts_and_runs_make_up_for_it(spark):
     assert_same_rows(found.select("doc_id", "item_id"), [(n, n // 400) for n in range(800)])
 
 
+def test_copies_in_many_wordings_are_found_however_few_seeds_they_keep(spark):
+    # Made-up edits: the first kind leaves six seeds that lie apart, the second a single one.
+    scattered = [(n, edited(ITEM, range(4, 30, 5), n)) for n in range(400)]
+    single = [(n, edited(ITEM, range(4, 30, 4), n)) for n in range(400, 800)]
+    clean = [(800, f"{' '.join(ITEM.split()[:4])} {prose(26, 'clean')}")]
+    docs, items = documents(spark, scattered + single + clean), benchmark(spark, [(1, ITEM)])
+    assert_same_rows(
+        find_contamination(docs, items).select("doc_id", "score"),
+        [(n, textbook_points(ITEM.split(), text.split()) / 60) for n, text in scattered + single],
+    )
+    assert_same_rows(drop_contaminated(docs, items), clean)
+
+
 def test_no_documents_or_no_items(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)])).collect() == []
     kept = drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, []))
