@@ -33,8 +33,8 @@ class ContaminationSettings:
 
     Attributes:
         seed_words: a copy must keep this many consecutive words; shorter items match nothing.
-        rare_in_items: a seed that more items have is template wording. It is used only by items
-            that have no rarer one.
+        rare_in_items: a seed that more items have is shared wording. Where that is a mere
+            *template*, a copy must also match some of the item's own words.
         rare_contexts: a seed with up to this many contexts is rare.
         rare_contexts_per_document: in a large corpus, so is one with up to this many per document.
         common_seeds: an item too short for this many seeds is a stock phrase, and matches nothing,
@@ -42,6 +42,8 @@ class ContaminationSettings:
         least_score: the share of a perfect alignment's points that a copy reaches.
         least_words: it also needs the points of this many matching words, or the whole item.
         enough_words: the points of this many matching words suffice, however long the item is.
+        template_share: shared wording is a template if it has fewer than ``enough_words`` words
+            and makes up less than this share of the item. Otherwise it can be a copy by itself.
     """
 
     seed_words: int = 4
@@ -52,6 +54,7 @@ class ContaminationSettings:
     least_score: float = 0.5
     least_words: int = 8
     enough_words: int = 40
+    template_share: float = 0.75
 
 
 def find_contamination(
@@ -120,7 +123,8 @@ def _copies(docs: DataFrame, benchmark: DataFrame, settings: ContaminationSettin
     )
     items = checkpoint(named.drop("item_id").dropDuplicates(["item"]))
     texts, most_seeds, margin = docs.drop("row"), measured["seeds"] or 0, measured["longest"] or 0
-    seeds = checkpoint(_item_seeds(items, settings))
+    items = checkpoint(_with_templates(items, settings))
+    seeds = _item_seeds(items)
     if measured["phrases"]:
         stock = _stock_seeds(texts, items, most_seeds, settings)
         seeds = checkpoint(seeds.join(stock, ["item", "seed"], "left_anti"))
@@ -130,7 +134,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, settings: ContaminationSettin
 
     pairs = _seeded_pairs(passages, seeds)
     pairs = pairs.join(passages.select("passage", "words"), "passage")
-    pairs = lookup_join(pairs, items.select("item", "item_words"), ["item"], "inner")
+    pairs = lookup_join(pairs, items.select("item", "item_words", "template"), ["item"], "inner")
     copies = lookup_join(
         found.select(*IDENTITY, "passage", "offset"), _align(pairs, settings), ["passage"], "inner"
     )
@@ -143,7 +147,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, settings: ContaminationSettin
 
 
 def _read_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each item that is long enough: the hash of its wording, its words and its distinct seeds."""
+    """Each item that is long enough: the hash of its wording, its words and its seeds in order."""
 
     def prepare():
         folding = folding_table()
@@ -164,20 +168,38 @@ def _read_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
     texts = benchmark.select("item_id", F.col("text").cast("string"))
     schema = "item bigint, item_words array<bigint>, seeds array<bigint>"
-    items = expand_texts(texts, ["item_id"], schema, prepare)
-    return items.withColumn("seeds", F.array_distinct("seeds"))
+    return expand_texts(texts, ["item_id"], schema, prepare)
 
 
-def _item_seeds(items: DataFrame, settings: ContaminationSettings) -> DataFrame:
-    """Pairs of ``item`` and ``seed``, without template wording where an item has anything rarer."""
-    seeds = items.select("item", F.explode("seeds").alias("seed"))
-    templates = seeds.groupBy("seed").count().where(F.col("count") > settings.rare_in_items)
-    spread = F.ifnull("count", F.lit(0))
-    return (
-        lookup_join(seeds, templates, ["seed"])
-        .withColumn("usable", spread == F.min(spread).over(Window.partitionBy("item")))
-        .where("usable")
-        .select("item", "seed")
+def _with_templates(items: DataFrame, settings: ContaminationSettings) -> DataFrame:
+    """Add ``template_seeds`` and ``template``, which are null for an item without a template.
+
+    The latter is the item with its own words inverted, so that only the shared ones can match.
+    """
+    holders = items.select(F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("seed")
+    shared = holders.count().where(F.col("count") > settings.rare_in_items).select("seed")
+    placed = items.selectExpr(
+        "item", "size(item_words) AS length", "posexplode(seeds) AS (place, seed)"
+    )
+    spanned = F.sequence("place", F.col("place") + settings.seed_words - 1)
+    enough = F.least(F.col("length") * settings.template_share, F.lit(settings.enough_words))
+    templates = (
+        lookup_join(placed, shared, ["seed"], "left_semi")
+        .groupBy("item", "length")
+        .agg(F.collect_set("seed"), F.array_distinct(F.flatten(F.collect_list(spanned))))
+        .toDF("item", "length", "template_seeds", "places")
+        .where(F.size("places") < enough)
+    )
+    masked = "transform(item_words, (word, i) -> if(array_contains(places, i), word, ~word))"
+    template = F.when(F.col("places").isNotNull(), F.expr(masked)).alias("template")
+    return items.join(templates, "item", "left").select(*items.columns, "template_seeds", template)
+
+
+def _item_seeds(items: DataFrame) -> DataFrame:
+    """All pairs of ``item`` and ``seed``; a seed outside the item's template is its ``own``."""
+    seeds = items.selectExpr("item", "template_seeds", "explode(array_distinct(seeds)) AS seed")
+    return seeds.selectExpr(
+        "item", "seed", "array_contains(template_seeds, seed) IS NOT TRUE AS own"
     )
 
 
@@ -255,13 +277,13 @@ def _cut_passages(texts: DataFrame, seeds: Broadcast, margin: int, n: int) -> Da
 
 
 def _seeded_pairs(passages: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The passages and items that share seeds, with the places of their first and last seed."""
+    """Passages and items that share seeds: the first and last place, and if any is ``own``."""
     hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "places")))
     return (
         lookup_join(hits.toDF("passage", "seed", "place"), seeds, ["seed"], "inner")
         .groupBy("passage", "item")
-        .agg(F.min("place"), F.max("place"))
-        .toDF("passage", "item", "first", "last")
+        .agg(F.min("place"), F.max("place"), F.bool_or("own"))
+        .toDF("passage", "item", "first", "last", "own")
     )
 
 
@@ -274,13 +296,14 @@ def _align(pairs: DataFrame, settings: ContaminationSettings) -> DataFrame:
         F.least(length * settings.least_score, F.lit(settings.enough_words)),
         F.least(length, F.lit(settings.least_words)),
     )
+    template = F.coalesce(F.when(~F.col("own"), F.col("template")), F.array())
     aligned = pairs.select(
         "passage",
         "item",
         length.alias("length"),
         start.alias("skipped"),
         needed.alias("needed"),
-        _alignment(F.col("item_words"), around, needed * MATCH).alias("best"),
+        _alignment(F.col("item_words"), template, around, needed * MATCH).alias("best"),
     )
     length, worth = F.col("length"), F.col("best")[0] / MATCH
     return aligned.where(worth >= F.col("needed")).select(
@@ -292,16 +315,20 @@ def _align(pairs: DataFrame, settings: ContaminationSettings) -> DataFrame:
     )
 
 
-def _alignment(item: Column, passage: Column, least_points: Column) -> Column:
-    """The best alignment, or zeros where it is sure to stay below ``least_points``."""
+def _alignment(item: Column, template: Column, passage: Column, least_points: Column) -> Column:
+    """The best alignment, or zeros if it cannot reach ``least_points`` or beat the template's."""
 
-    def best(item: np.ndarray, passage: np.ndarray, least: float) -> tuple[int, int, int]:
-        return smith_waterman(item, passage) if most_points(item, passage) >= least else (0, 0, 0)
+    def best(item: np.ndarray, template: np.ndarray, passage: np.ndarray, least: float) -> tuple:
+        if most_points(item, passage) < least:
+            return 0, 0, 0
+        found = smith_waterman(item, passage)
+        return found if found[0] > smith_waterman(template, passage)[0] else (0, 0, 0)
 
     @F.arrow_udf("array<bigint>")
-    def align(items: pa.Array, passages: pa.Array, least: pa.Array) -> pa.Array:
-        sides = [np.split(words, bounds[1:-1]) for words, bounds in map(unnest, (items, passages))]
+    def align(items: pa.Array, shared: pa.Array, passages: pa.Array, least: pa.Array) -> pa.Array:
+        lists = map(unnest, (items, shared, passages))
+        sides = [np.split(words, bounds[1:-1]) for words, bounds in lists]
         return pa.array(list(map(best, *sides, least.to_pylist())), pa.list_(pa.int64()))
 
     # Keeps the optimizer from copying the call into the filter on its result.
-    return align.asNondeterministic()(item, passage, least_points)
+    return align.asNondeterministic()(item, template, passage, least_points)

@@ -121,6 +121,30 @@ def test_copies_in_many_wordings_are_found_however_few_seeds_they_keep(spark):
     assert_same_rows(drop_contaminated(docs, items), clean)
 
 
+def test_wording_that_many_items_share_still_leads_to_their_copies(spark):
+    template = prose(12, "template")
+    readings = [(n, f"{LONG_ITEM} {prose(15, n)}") for n in range(11)]
+    variants = [(n, edited(ITEM, [7, 15, 22], n)) for n in range(20, 32)]
+    questions = [(n, f"{template} {prose(6, n)}") for n in range(40, 52)]
+    # Made-up edits that leave no seed which tells the items of a family apart.
+    copies = [
+        (1, LONG_ITEM, readings),
+        (2, edited(ITEM, [7, 15, 22], "other"), variants),
+        (3, edited(questions[0][1], [12, 15]), questions[:1]),
+    ]
+    docs = documents(spark, [*(copy[:2] for copy in copies), (4, template)])
+    items = benchmark(spark, readings + variants + questions)
+    assert_same_rows(
+        find_contamination(docs, items).select("doc_id", "item_id", "score"),
+        [
+            (doc, n, textbook_points(item.split(), text.split()) / 2 / len(item.split()))
+            for doc, text, family in copies
+            for n, item in family
+        ],
+    )
+    assert_same_rows(drop_contaminated(docs, items), [(4, template)])
+
+
 def test_no_documents_or_no_items(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)])).collect() == []
     kept = drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, []))
