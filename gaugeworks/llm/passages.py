@@ -4,6 +4,10 @@ Every long paragraph gets one bucket per band of its MinHash signature. Paragrap
 bucket are verified by their exact Jaccard index and clustered by connected components; a cluster
 stays in its first document and is cut out of all others.
 
+Consecutive short lines are joined into *blocks*, which are banded and verified like paragraphs. A
+block may take in a heading or a signature, so a match with one reaches only from the first shared
+shingle to the last.
+
 A copied passage need not be a paragraph: it may be pasted into one or span many short ones. So a
 window of the least length also slides over each text, with a single minimum hash as its only band.
 Neighbouring windows mostly share that minimum and travel together as one *stretch*. Only where
@@ -44,7 +48,7 @@ class PassageSettings:
     """What counts as a repeated passage.
 
     Attributes:
-        least_words: shorter paragraphs and shorter common runs of words are left alone.
+        least_words: the least length of a paragraph, a block of lines or a common run of words.
         shingle_words: paragraphs are compared as sets of word sequences of this length.
         similarity: the Jaccard index from which two paragraphs are the same.
         recall: the chance of finding two paragraphs of just that similarity; it sets the bands.
@@ -79,7 +83,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut out of each text the passages that a document with a smaller id has too.
 
-    A paragraph is a line; case and punctuation do not matter. Every row stays, with these columns:
+    A paragraph is a line, and consecutive short lines are compared together; case and punctuation
+    do not matter. Every row stays, with these columns:
 
     - ``removed_spans``: the ranges of words that were cut, counted from 0 in the original text;
     - ``removed_words``: their total length;
@@ -130,7 +135,8 @@ def _decide(texts: DataFrame, settings: PassageSettings) -> DataFrame:
 
     sets = contents.where("is_paragraph").selectExpr("key", "array_distinct(hashes) AS shingles")
     roots = connected_components(link_similar_sets(candidates, sets, settings.similarity))
-    clustered = lookup_join(paragraphs, roots.toDF("key", "root"), ["key"])
+    clustered = lookup_join(paragraphs.where("NOT is_block"), roots.toDF("key", "root"), ["key"])
+    parts = _block_matches(paragraphs.drop("buckets"), roots, contents, settings)
     windows = (
         contents.where("NOT is_paragraph")
         .select("*", F.posexplode("hashes").alias("shift", "cluster"))
@@ -139,7 +145,35 @@ def _decide(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     )
     whole = union_all([clustered, stretches]).withColumn("cluster", F.coalesce("root", "key"))
     columns = [*IDENTITY, "is_paragraph", "start", "end", "cluster"]
-    return _settle(materialize(union_all([whole, windows]).select(columns)))
+    return _settle(materialize(union_all([whole, windows, parts]).select(columns)))
+
+
+def _block_matches(
+    units: DataFrame, roots: DataFrame, contents: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """The units of clusters that hold a block, narrowed to what another member has too."""
+    members = roots.union(roots.select("root", "root").distinct()).toDF("key", "root")
+    blocks = units.where("is_block").select("key")
+    clusters = lookup_join(blocks, members, ["key"], "inner").select("root").distinct()
+    members = lookup_join(members, clusters, ["root"], "left_semi")
+    shingles = (
+        materialize(lookup_join(contents.select("key", "hashes"), members, ["key"], "inner"))
+        .select("key", "root", F.posexplode("hashes").alias("shift", "shingle"))
+        .withColumn("shingle", F.xxhash64("root", "shingle"))
+    )
+    shared = (
+        with_group_aggregates(shingles, "shingle", low=F.min("key"), high=F.max("key"))
+        .where("low < high")
+        .groupBy("key", "root")
+        .agg(F.min("shift").alias("first"), F.max("shift").alias("last"))
+    )
+    return lookup_join(units, shared, ["key"], "inner").selectExpr(
+        *IDENTITY,
+        "false AS is_paragraph",
+        "start + first AS start",
+        f"start + last + {settings.shingle_words} AS end",
+        "xxhash64(root) AS cluster",
+    )
 
 
 def _shared_stretches(stretches: DataFrame) -> DataFrame:
@@ -200,12 +234,13 @@ def _bucket_units(texts: DataFrame, settings: PassageSettings) -> DataFrame:
             bands = banding.buckets(*_ngrams(words, paragraphs, settings.shingle_words))
             units, is_paragraph = _joined(paragraphs, stretches)
             buckets = nest(np.append(bands, minima), np.where(is_paragraph, banding.bands, 1))
-            return *_placed(words, units), is_paragraph, buckets
+            first, last = np.searchsorted(words.line_bounds(), [units.starts, units.ends])
+            return *_placed(words, units), is_paragraph, buckets, is_paragraph & (last - first > 1)
 
         return bucket
 
     schema = "start int, end int, key bigint, is_paragraph boolean, buckets array<bigint>"
-    return expand_texts(texts, IDENTITY, schema, prepare)
+    return expand_texts(texts, IDENTITY, f"{schema}, is_block boolean", prepare)
 
 
 def _read_units(texts: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -239,13 +274,31 @@ def _read_units(texts: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _paragraphs(words: Words, settings: PassageSettings) -> _Units:
+    """The long lines, then the blocks of short ones."""
     bounds = words.line_bounds()
     long = np.diff(bounds) >= settings.least_words
-    starts, ends = bounds[:-1][long], bounds[1:][long]
+    lines = np.stack([bounds[:-1], bounds[1:]])
+    blocks = _blocks(words, *lines[:, ~long], settings.least_words)
+    starts, ends = np.hstack([lines[:, long], blocks])
     # Inverted, so that a paragraph is never taken for a stretch of the same words.
     return _Units(starts, ends, ~words.hash_ranges(starts, ends))
 
 
+def _blocks(words: Words, starts: np.ndarray, ends: np.ndarray, least: int) -> np.ndarray:
+    """Starts and ends of adjacent lines joined to ``least`` words; a short rest joins the last."""
+    edges = np.ones(len(starts) + 1, bool)
+    edges[1:-1] = (starts[1:] != ends[:-1]) | (np.diff(words.owners[starts]) > 0)
+    sizes = np.diff(np.flatnonzero(edges))
+    run_starts, run_ends = np.repeat([starts[edges[:-1]], ends[edges[1:]]], sizes, axis=1).tolist()
+    blocks, start = [], 0
+    for end, run_start, run_end in zip(ends.tolist(), run_starts, run_ends):
+        start = max(start, run_start)
+        if end - start >= least and not 0 < run_end - end < least:
+            blocks.append((start, end))
+            start = end
+    return np.array(blocks, np.int64).reshape(-1, 2).T
+
+
 def _stretches(words: Words, settings: PassageSettings) -> tuple[_Units, np.ndarray]:
     """The runs of windows with the same minimum hash, and that minimum."""
     anchors = np.arange(max(len(words.hashes) - settings.anchor_words + 1, 0))

@@ -1,5 +1,7 @@
 import random
 import re
+from collections import namedtuple
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -20,27 +22,46 @@ from tests.llm.samples import (
     with_clashing_columns,
 )
 
+Unit = namedtuple("Unit", "doc places is_block shingles")
+
 
 def similar(a, b):
     return len(a & b) / len(a | b) >= 0.8
 
 
+def compared_ranges(sizes):
+    """From the lengths of a text's lines, its ranges of words and whether each is a block."""
+    end = 0
+    for short, run in groupby(sizes, lambda size: size < 50):
+        run, start = list(run), end
+        for line, size in enumerate(run):
+            end, rest = end + size, sum(run[line + 1 :])
+            if end - start >= 50 and (rest == 0 or rest >= 50):
+                yield range(start, end), short
+                start = end
+
+
 def removed_by_brute_force(rows):
     """The numbers of the words that each document loses; rows come in the order of their ids."""
-    removed, first_with, paragraphs = {doc: set() for doc, _ in rows}, {}, []
+    removed, first_with, units = {doc: set() for doc, _ in rows}, {}, []
     for doc, text in rows:
-        words = []
-        for line in (re.findall(r"[^\W_]+", line) for line in text.lower().split("\n")):
-            if len(line) >= 50:
-                shingles = {hash(tuple(line[i : i + 5])) for i in range(len(line) - 4)}
-                paragraphs.append((doc, range(len(words), len(words) + len(line)), shingles))
-            words += line
+        lines = [re.findall(r"[^\W_]+", line) for line in text.lower().split("\n")]
+        words = [word for line in lines for word in line]
+        for places, is_block in compared_ranges(map(len, lines)):
+            shingles = [hash(tuple(words[i : i + 5])) for i in places[:-4]]
+            units.append(Unit(doc, places, is_block, shingles))
         for start in range(len(words) - 49):
             if first_with.setdefault(tuple(words[start : start + 50]), doc) != doc:
                 removed[doc].update(range(start, start + 50))
-    firsts = classes([shingles for *_, shingles in paragraphs], similar)
-    for (doc, places, _), first in zip(paragraphs, firsts):
-        removed[doc].update(places if paragraphs[first][0] != doc else ())
+    firsts = classes([set(unit.shingles) for unit in units], similar)
+    for (doc, places, is_block, shingles), first in zip(units, firsts):
+        cluster = [unit for unit, other in zip(units, firsts) if other == first]
+        if not is_block and any(unit.doc < doc and not unit.is_block for unit in cluster):
+            removed[doc].update(places)
+        elif cluster[0].doc != doc:
+            others = {one for unit in cluster if unit.shingles != shingles for one in unit.shingles}
+            shared = [place for place, one in zip(places, shingles) if one in others]
+            removed[doc].update(range(shared[0], shared[-1] + 5) if shared else ())
     return removed
 
 
@@ -90,6 +111,25 @@ def test_what_is_cut_and_what_stays(spark, no_broadcast):
     assert len(by_id[3].paragraph_classes) == 1 and by_id[5].repeated_words == 0
 
 
+def test_an_edited_passage_on_short_lines_is_cut(spark):
+    def wrapped(text, width):
+        words = text.split()
+        return "\n".join(" ".join(words[i : i + width]) for i in range(0, len(words), width))
+
+    # Made-up copies with the middle word replaced.
+    one, other = prose(90, "one"), prose(90, "other")
+    cases = [
+        (1, wrapped(one, 45), wrapped(one, 45)),
+        (2, wrapped(edited(one, [45], 2), 45), ""),
+        (3, edited(one, [45], 3), ""),
+        (4, other, other),
+        (5, f"Before.\n{wrapped(edited(other, [45]), 10)}\nAfter.", "Before.\nAfter."),
+        *((doc, half, half) for doc, half in enumerate(wrapped(one, 45).split("\n"), 6)),
+    ]
+    found = remove_repeated_passages(documents(spark, [case[:2] for case in cases]).coalesce(1))
+    assert_same_rows(found.select("doc_id", "text"), [(doc, left) for doc, _, left in cases])
+
+
 def test_thousands_of_identical_rows_do_not_multiply(spark):
     paragraph = prose(90, "paragraph")
     docs = documents(spark, [(1, paragraph), (2, edited(paragraph, [45]))] * 5000)
