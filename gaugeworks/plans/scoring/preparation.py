@@ -96,7 +96,10 @@ def entity_values(raw: DataFrame, classifier: Classifier, layout: FeatureLayout)
     slots = layout.table(raw.sparkSession)
     placed = keyed_values(raw, classifier).join(slots, "feature_key", "left").drop("feature_key")
     firsts = keep_first(placed, ["entity", "slot"], "row_order")
-    return firsts.groupBy("entity").agg(layout.collect_values(F.col("value"), F.col("slot")))
+    # Lists shrink nothing before a shuffle, so they are built once, after it. That takes a sort,
+    # which is quicker by a hash than by names that all begin alike.
+    entities = firsts.repartition("entity").groupBy(F.xxhash64("entity").alias("_hash"), "entity")
+    return entities.agg(layout.collect_values(F.col("value"), F.col("slot"))).drop("_hash")
 
 
 def pivot_features(raw: DataFrame, classifier: Classifier, columns: Mapping[str, str]) -> DataFrame:

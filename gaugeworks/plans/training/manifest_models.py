@@ -127,13 +127,17 @@ def _fit_trees(
     layout: FeatureLayout,
     settings: BoostingSettings,
 ) -> list[Model]:
-    """One fit per output, several at a time, since each has its own usable entities."""
+    """One fit per output, several at a time, since each has its own usable entities.
+
+    The values are stored once as a column per slot, so that a fit reads only those it needs.
+    """
+    slots = layout.slots(distinct_keys(spec.keys for spec in specs))
+    cells = [value_at(F.lit(slot)).alias(f"slot_{slot}") for slot in slots]
+    columns = materialize(entities.select("entity", *cells))
 
     def fit(spec: ModelSpec, key: str) -> tuple:
-        slots = layout.slots([*spec.inputs, key])
-        cells = {f"slot_{slot}": value_at(F.lit(slot)) for slot in slots}
-        *inputs, label = (f"slot_{slot}" for slot in slots)
-        model = fit_boosted(entities.withColumns(cells), inputs, [label], "entity", settings)
+        *inputs, label = (f"slot_{slot}" for slot in layout.slots([*spec.inputs, key]))
+        model = fit_boosted(columns, inputs, [label], "entity", settings)
         return (spec.name, key), (*model.fills, *model.ensembles) if model else (None, None)
 
     fits = dict(side_by_side(*(partial(fit, *target) for target in _targets(specs))))
