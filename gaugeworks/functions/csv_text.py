@@ -28,6 +28,9 @@ _STRICT_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"|(?<=[^,\n])"|\r(?!\n))++'
 
 NEXT_RECORD = rf"{_LINE_END}*+{_RECORD}{_LINE_END}"
+RECORD_TEXT = rf"{_LINE_END}*+({_RECORD})?+"
+# A field and its comma, as the part in quotes and the part after them.
+FIELD_PARTS = rf'(?:"({_INSIDE_QUOTES})")?+([^,]*+),'
 
 
 def is_utf8(content: ColumnOrName) -> Column:

@@ -12,12 +12,15 @@ import re
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeworks.functions import csv_text
-from gaugeworks.sources.files import per_file, with_file_size
+from gaugeworks.sources.files import Batches, location_prefix, per_file, with_file_size
 from gaugeworks.sources.folder import Folder
 from gaugeworks.workspace import checkpoint, shuffle_partitions
 
@@ -30,7 +33,10 @@ TOO_LONG = f"a record is longer than {LONGEST_RECORD_BYTES} bytes"
 _ENDS = "struct<records: bigint, first: bigint, last: bigint, open: boolean>"
 _SCAN = f"struct<utf8: boolean, too_long: boolean, outside: {_ENDS}, inside: {_ENDS}>"
 _NEXT_RECORD = re.compile(csv_text.NEXT_RECORD.encode())
+_RECORD_TEXT = re.compile(csv_text.RECORD_TEXT)
+_FIELD_PARTS = re.compile(csv_text.FIELD_PARTS)
 _LINE_SEARCH_BYTES = 2**16
+_PIECE = ["path", "size_bytes", "utf8", "header_end", "start", "end"]
 
 
 def plan_pieces(files: DataFrame, root: str) -> DataFrame:
@@ -59,9 +65,32 @@ def read_pieces(pieces: DataFrame, root: str, keep: Sequence[str]) -> DataFrame:
 
     Pieces are UTF-8; if any byte of a file is not, the whole file is taken to be Latin-1.
     """
-    arguments = ["path", "size_bytes", "utf8", "header_end", "start", "end"]
-    needed = _spread(pieces).select(*dict.fromkeys([*keep, *arguments]))
-    return per_file(needed, root, _read_piece, arguments, "content binary").select(*keep, "content")
+    needed = _spread(pieces).select(*dict.fromkeys([*keep, *_PIECE]))
+    return per_file(needed, root, _read_piece, _PIECE, "content binary").select(*keep, "content")
+
+
+def read_fields(pieces: DataFrame, root: str, keep: Sequence[str], width: int) -> DataFrame:
+    """Per data record the columns ``keep``, its ``position`` in its file, and some of its fields.
+
+    ``field_0``, ``field_1`` and so on hold the texts at the piece's ``width`` ``places``, or null
+    where a record is too short.
+    """
+    root, keep = location_prefix(pieces.sparkSession, root), list(keep)
+    added = ["position bigint", *(f"field_{index} string" for index in range(width))]
+    schema = StructType([*pieces.select(*keep).schema, *StructType.fromDDL(", ".join(added))])
+
+    def read(batches: Batches) -> Batches:
+        folder = Folder(root)
+        for batch in batches:
+            for index, piece in enumerate(batch.to_pylist()):
+                content = _read_piece(folder, *(piece[name] for name in _PIECE))
+                count, fields = _split_piece(content, piece["places"])
+                kept = [pa.repeat(batch[name][index], count) for name in keep]
+                positions = np.arange(count) + piece["first_row"]
+                yield from pa.table([*kept, positions, *fields], schema.names).to_batches()
+
+    needed = _spread(pieces).select(*dict.fromkeys([*keep, *_PIECE, "first_row", "places"]))
+    return needed.mapInArrow(read, schema)
 
 
 def read_headers(pieces: DataFrame, root: str) -> DataFrame:
@@ -145,11 +174,17 @@ def _after_line_feed(file: pa.NativeFile, start: int, limit: int) -> int:
 
 def _record_ends(lines: bytes, offset: int, limit: int) -> tuple:
     """How many records end in the lines, where the first and last do, and whether one is left."""
-    ends = [0]
-    while record := _NEXT_RECORD.match(lines, ends[-1]):
-        ends.append(record.end())
-    places = [min(offset + ends[i], limit) if len(ends) > 1 else None for i in (1, -1)]
-    return len(ends) - 1, *places, b'"' in lines[ends[-1] :]
+    no_empty_lines = b"\n\n" not in lines and (b"\r" not in lines or b"\n\r\n" not in lines)
+    count = first = last = 0
+    while record := _NEXT_RECORD.match(lines, last):
+        count, first, last = count + 1, first or record.end(), record.end()
+        if no_empty_lines:
+            # Up to the next quote every line is a record, so counting line feeds is enough.
+            quote = lines.find(b'"', last)
+            last = lines.rfind(b"\n", 0, quote if quote >= 0 else None) + 1
+            count += lines.count(b"\n", record.end(), last)
+    places = [min(offset + end, limit) if count else None for end in (first, last)]
+    return count, *places, b'"' in lines[last:]
 
 
 def _read_piece(
@@ -161,3 +196,38 @@ def _read_piece(
         header = file.read_at(header_end if header_end <= LONGEST_RECORD_BYTES else 0, 0)
         text = header.removeprefix(codecs.BOM_UTF8) + file.read_at(end - start, start)
     return codecs.BOM_UTF8 + (text if utf8 else text.decode("latin-1").encode())
+
+
+def _split_piece(content: bytes, places: Sequence[int]) -> tuple[int, list]:
+    """The number of a piece's data records, and the column of their texts at each of ``places``.
+
+    Arrow's reader takes a lone carriage return for a line end, is unreliable around NUL and
+    refuses records of unequal width. Such pieces are split record by record.
+    """
+    if b"\0" in content or b"\r" in content and content.count(b"\r") != content.count(b"\r\n"):
+        return _split_by_pattern(content, places)
+    names = [f"f{place}" for place in places]
+    types = dict.fromkeys(names, pa.string())
+    whole = csv.ReadOptions(
+        use_threads=False, block_size=len(content) + 1, autogenerate_column_names=True
+    )
+    as_text = csv.ConvertOptions(column_types=types, include_columns=list(types))
+    quoted_breaks = csv.ParseOptions(newlines_in_values=True)
+    try:
+        records = csv.read_csv(pa.BufferReader(content), whole, quoted_breaks, as_text).slice(1)
+    except pa.ArrowInvalid:
+        return _split_by_pattern(content, places)
+    return len(records), [records[name] for name in names]
+
+
+def _split_by_pattern(content: bytes, places: Sequence[int]) -> tuple[int, list]:
+    def fields(record: str) -> list[str]:
+        if '"' not in record:
+            return record.split(",")
+        parts = _FIELD_PARTS.findall(record + ",")
+        return [inside.replace('""', '"') + rest for inside, rest in parts]
+
+    texts = _RECORD_TEXT.findall(content.decode("utf-8-sig"))
+    records = [fields(text) for text in texts if text][1:]
+    columns = ([one[place] if place < len(one) else None for one in records] for place in places)
+    return len(records), [pa.array(values, pa.string()) for values in columns]

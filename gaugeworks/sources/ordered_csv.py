@@ -12,7 +12,7 @@ from gaugeworks.functions.basic import constant
 from gaugeworks.functions.text import null_if_sentinel
 from gaugeworks.hadoop import is_file, qualify
 from gaugeworks.operators.ordering import sort_rows, union_all
-from gaugeworks.sources.csv_pieces import plan_pieces, read_headers, read_pieces
+from gaugeworks.sources.csv_pieces import plan_pieces, read_fields, read_headers
 from gaugeworks.sources.files import is_marker, list_folder
 from gaugeworks.workspace import checkpoint, local_table
 
@@ -59,24 +59,13 @@ def read_ordered_csv(
     pieces = plan_pieces(entries.where("NOT is_folder"), root)
     layouts = checkpoint(_find_columns(read_headers(pieces, root), columns, aliases or {}))
     readable = sort_rows(layouts.where("problem IS NULL"), ["path"], "file_no", start=0)
-    kept = ["path", "first_row", "file_no", "places"]
-    contents = read_pieces(pieces.where("end > start").join(readable, "path"), root, kept)
-
-    records = csv_text.split_records(csv_text.decode_text("content"))
-    # Filters are not pushed through a generator. Without the second one, each later test of a
-    # field would split its record once more.
-    split = (
-        contents.select(*kept, F.posexplode(records).alias("number", "record"))
-        .where("number > 0")
-        .withColumn("fields", F.explode(F.array(csv_text.split_fields("record"))))
-    )
-    position = F.col("first_row") + F.col("number") - 1
-    rows = split.select(
+    filled = pieces.where("end > start").join(readable, "path")
+    rows = read_fields(filled, root, ["path", "file_no"], len(columns)).select(
         F.col("path").alias("file"),
-        position.alias("position"),
-        (F.col("file_no") * _ROWS_PER_FILE + position).alias("row_order"),
+        "position",
+        (F.col("file_no") * _ROWS_PER_FILE + F.col("position")).alias("row_order"),
         *[
-            null_if_sentinel(F.get("fields", F.get("places", index)), *null_tokens).alias(name)
+            null_if_sentinel(f"field_{index}", *null_tokens).alias(name)
             for index, name in enumerate(columns)
         ],
     )

@@ -5,10 +5,12 @@ import gzip
 import io
 import random
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeworks.functions import csv_text
 from gaugeworks.sources import csv_pieces
 from gaugeworks.sources.csv_files import (
     export_csv,
@@ -20,7 +22,7 @@ from gaugeworks.sources.csv_pieces import BLOCK_SETTING
 from gaugeworks.sources.ordered_csv import read_ordered_csv
 from gaugeworks.sources.stored_csv import parse_stored_csv
 from gaugeworks.workspace import local_table
-from tests.helpers import assert_same_rows, settings
+from tests.helpers import assert_same_rows, evaluate, settings
 
 AWKWARD = ["plain", " padded ", 'a "q", b', "two\nlines", "cr\r\nlf"]
 AWKWARD += ["back\\slash", "é𝄞", "\n\n", "#"]
@@ -201,3 +203,27 @@ def test_an_export_comes_back_unchanged_and_replaces_the_last(spark, tmp_path):
     assert_same_rows(read_csv_inferred(spark, first.folders()), [(n, t, x) for t, x, n in rows])
     second = export_csv(table, str(tmp_path), index="n", with_index=False)
     assert_same_rows(read_csv_inferred(spark, second.folders()), [row[:2] for row in rows])
+
+
+def test_lines_without_quotes_are_counted_in_bulk(monkeypatch):
+    pattern = Mock(wraps=csv_pieces._NEXT_RECORD)
+    monkeypatch.setattr(csv_pieces, "_NEXT_RECORD", pattern)
+    lines = b"1,2\n" * 500 + b'3,"4\n5"\n' + b"6,7\r\n" * 500
+    assert csv_pieces._record_ends(lines + b'"8\n', 0, 10_000) == (1001, 4, len(lines), True)
+    assert pattern.match.call_count == 3
+
+
+def test_pieces_are_split_like_texts_in_a_column(spark):
+    chance, bodies = random.Random(11), []
+    cells = ["", "x", " é", "NA", "007", '""', 'a"b', '"a""b"', '"a,\r\n\nb"', '"a"b"', "\\"]
+    cells += ["\ufeff", "x\ry", '"long enough\0 to be scanned, in bulk"', "one,more"]
+    for _ in range(1500):
+        widths = chance.choices([3, 2], [15, 1], k=chance.randrange(4))
+        lines = ["a,b,c", *(",".join(chance.choices(cells, k=width)) for width in widths)]
+        between = chance.choice(["\n", "\r\n", "\n\r\n\n"])
+        bodies.append(between.join(lines) + chance.choice(["", "\n", "\n\n", "\r\n", "\r"]))
+    split = F.transform(csv_text.split_records("v"), csv_text.split_fields)
+    for body, (_, *records) in zip(bodies, evaluate(spark, split, bodies), strict=True):
+        count, columns = csv_pieces._split_piece(body.encode("utf-8-sig"), [2, 0, 1])
+        expected = [[(record + [None] * 2)[place] for record in records] for place in (2, 0, 1)]
+        assert (count, [texts.to_pylist() for texts in columns]) == (len(records), expected)
