@@ -11,12 +11,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.basic import ColumnOrName, column
-from gaugeworks.operators.joins import local_lookup
+from gaugeworks.functions.basic import ColumnOrName, column, holds
+from gaugeworks.operators.joins import local_lookup, lookup_join
 from gaugeworks.workspace import materialize, shuffle_partitions
 
 PAGE_SIZE = 100_000
 
+_STRETCH_BITS = 18
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
     """Per key the row with the lowest ``order``, nulls included. Tied rows must be copies."""
@@ -49,12 +51,39 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of every group, with their ``position`` from 1.
 
-    Spark applies the limit in every map task too, so a hot group sends ``n`` rows per task.
+    Spark applies the limit in every map task too, so a hot group sends ``n`` rows per task. To
+    do so each task sorts all its rows; :func:`drop_outranked` leaves it few.
     """
     ranking = Window.partitionBy(*map(column, by)).orderBy(*map(column, order))
     return rows.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= n)
 
 
+def drop_outranked(rows: DataFrame, by: Sequence[str], measure: str, tie: str, n: int) -> DataFrame:
+    """Without sorting them, drop most rows that are not among their group's ``n`` highest.
+
+    Equal measures rank by ascending ``tie``, and rows without a measure are dropped. A first pass
+    deals each group into lots and takes a highest row of each. ``n`` rows are at least as good as
+    the ``n``-th best of those, so no worse row is needed.
+    """
+    value, place = column(measure), column(tie)
+    bar, bar_place = F.col("_bar"), F.col("_bar_place")
+    lot = {
+        "_stretch": F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS),
+        "_lane": F.pmod(F.hash(place), F.lit(2 * max(n, 1))),
+    }
+    leaders = (
+        rows.withColumns(lot)
+        .groupBy(*map(column, by), *lot)
+        .agg((F.max(value) + 0).alias("_bar"), F.max_by(place, value).alias("_bar_place"))
+    )
+    ranked = top_per_group(leaders, by, [bar.desc_nulls_last(), bar_place], n)
+    bars = ranked.where(F.col("position") == n).select(*map(column, by), bar, bar_place)
+    outranked = holds((value < bar) | (value == bar) & (place > bar_place))
+    # A test for null on its own would be moved below the join and compute the measure again.
+    wanted = ~F.when(value.isNull(), True).otherwise(outranked)
+    return lookup_join(rows, bars, by, null_safe=True).where(wanted).drop("_bar", "_bar_place")
+
+
 def sort_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], position: str = "position", start: int = 1
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from gaugeworks.operators.filters import filter_compound, filter_contains, filte
 from gaugeworks.operators.ordering import (
     collect_column,
     collect_pages,
+    drop_outranked,
     head_rows,
     sort_rows,
     top_per_group,
@@ -126,8 +127,8 @@ def top_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest readings of every feature and the files they come from."""
     raw = read_table(spark, data_dir, "measurements")
     numbers = raw.select(feature(), "row_order", "file_name", number())
-    # Nulls sort last, so dropping them afterwards gives the same rows and parses each value once.
-    top = top_per_group(numbers, ["feature"], _highest_first(), 5).dropna(subset="number")
+    contenders = drop_outranked(numbers, ["feature"], "number", "row_order", 5)
+    top = top_per_group(contenders, ["feature"], _highest_first(), 5)
     return top.select("feature", "position", "row_order", "file_name", "number")
 
 

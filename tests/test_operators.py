@@ -224,3 +224,14 @@ def test_a_sparse_lookup_equals_a_plain_join(spark, no_broadcast, how):
     same = rows["a"].eqNullSafe(lookup["a"]) & rows["b"].eqNullSafe(lookup["b"])
     expected = rows.join(lookup, same, how).drop(lookup["a"], lookup["b"])
     assert_same_rows(joins.sparse_lookup_join(rows, lookup, ["a", "b"], how), expected.collect())
+
+
+def test_few_rows_are_left_to_rank_and_the_top_ones_are_among_them(spark):
+    numbers = "sin(id), if(id % 2 = 0, 0D, -0D), NULL, double(id % 7), if(id < 10, 1D, NULL)"
+    rows = spark.range(0, 50_000, 1, 20).selectExpr(
+        "id", "nullif(id % 5, 0) AS g", f"array({numbers})[int(id % 5)] AS v"
+    )
+    left, order = ordering.drop_outranked(rows, ["g"], "v", "id", 5), [-F.col("v") + 0.0, "id"]
+    assert left.count() < 700
+    expected = ordering.top_per_group(rows.dropna(subset="v"), ["g"], order, 5).collect()
+    assert_same_rows(ordering.top_per_group(left, ["g"], order, 5), expected)
