@@ -1,6 +1,6 @@
 """Applying a predictor from any library to a whole table."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,21 +48,36 @@ class CustomModel(Model):
         return cls(**saved, load_predictor=loader)
 
     def apply(self, rows: DataFrame, features: Column, into: str) -> DataFrame:
-        load_predictor, inputs, width = self.load_predictor, list(self.inputs), len(self.outputs)
-
-        def predict_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            predictor = load_predictor()
-            for batch in batches:
-                values = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-                table = pd.DataFrame(values, columns=inputs, copy=True)
-                predicted = _checked(predictor(table), (len(batch), width))
-                starts = np.arange(len(batch) + 1) * width
-                yield pa.ListArray.from_arrays(starts, pa.array(predicted.ravel()))
-
-        # Spark cannot hand a UDF an argument made of nested lambdas; this makes it a plain column.
-        with_inputs = rows.withColumn("_inputs", F.explode(F.array(features)))
-        predict = F.arrow_udf(predict_all, "array<double>")
-        return with_inputs.withColumn(into, predict("_inputs")).drop("_inputs")
+        return apply_together([self], rows, features, into)
+
+
+def apply_together(
+    models: Sequence[CustomModel], rows: DataFrame, features: Column, into: str
+) -> DataFrame:
+    """Run any number of predictors in one Python process per task.
+
+    ``features`` holds the inputs of one model after the other, and ``into`` gets their outputs.
+    """
+    loaders = [model.load_predictor for model in models]
+    shapes = [(list(model.inputs), len(model.outputs)) for model in models]
+    borders = np.cumsum([len(inputs) for inputs, _ in shapes])[:-1]
+
+    def predict_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        predictors = [load() for load in loaders]
+        for batch in batches:
+            values = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            parts, outputs = np.hsplit(values, borders), []
+            for predictor, part, (inputs, width) in zip(predictors, parts, shapes):
+                table = pd.DataFrame(part, columns=inputs, copy=True)
+                outputs.append(_checked(predictor(table), (len(batch), width)))
+            predicted = np.hstack(outputs)
+            starts = np.arange(len(batch) + 1) * predicted.shape[1]
+            yield pa.ListArray.from_arrays(starts, pa.array(predicted.ravel()))
+
+    # Spark cannot hand a UDF an argument made of nested lambdas; this makes it a plain column.
+    with_inputs = rows.withColumn("_inputs", F.explode(F.array(features)))
+    predict = F.arrow_udf(predict_all, "array<double>")
+    return with_inputs.withColumn(into, predict("_inputs")).drop("_inputs")
 
 
 def _checked(predicted: ArrayLike, shape: tuple[int, int]) -> np.ndarray:

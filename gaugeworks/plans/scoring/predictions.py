@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.basic import constant
 from gaugeworks.functions.numbers import nan_to_null
 from gaugeworks.models.base import Model, fill_missing
+from gaugeworks.models.custom import CustomModel, apply_together
 from gaugeworks.models.linear import COEFFICIENTS_TYPE, LinearModel, linear_outputs
 from gaugeworks.models.metrics import regression_metrics
 from gaugeworks.models.registry import ModelSource, ModelUnavailable
@@ -41,6 +42,10 @@ class ListedModel:
     version: int
     model: Model
 
+    @property
+    def is_custom(self) -> bool:
+        return type(self.model) is CustomModel
+
 
 @dataclass(frozen=True)
 class ModelSet:
@@ -111,18 +116,24 @@ class ModelSet:
         )
 
     def _groups(self) -> Iterator[list[ListedModel]]:
-        """The models in order, with neighbouring linear ones together and every other alone."""
-        for is_linear, run in groupby(self.models, lambda m: isinstance(m.model, LinearModel)):
+        """All custom models, then the rest in order: linear neighbours together, others alone."""
+        if custom := [listed for listed in self.models if listed.is_custom]:
+            yield custom
+        rest = (listed for listed in self.models if not listed.is_custom)
+        for is_linear, run in groupby(rest, lambda m: isinstance(m.model, LinearModel)):
             if is_linear:
                 yield list(run)
             else:
                 yield from ([listed] for listed in run)
 
     def _apply(self, group: Sequence[ListedModel], entities: DataFrame, into: str) -> DataFrame:
-        """Run one model, or many linear ones as data, so that the plan does not grow with them."""
+        """Run one model, or many of a kind at once, so that the plan does not grow with them."""
         slots = constant([self.layout.slots(m.spec.inputs) for m in group], "array<array<int>>")
         if len(group) == 1:
             return group[0].model.apply(entities, values_at(slots[0]), into)
+        if group[0].is_custom:
+            custom = [listed.model for listed in group]
+            return apply_together(custom, entities, values_at(F.flatten(slots)), into)
         models = constant([asdict(listed.model) for listed in group], f"array<{COEFFICIENTS_TYPE}>")
         outputs = F.zip_with(models, slots, lambda model, at: linear_outputs(model, values_at(at)))
         return entities.withColumn(into, F.flatten(outputs))
@@ -134,10 +145,13 @@ class ModelSet:
         rising = sorted(range(len(outputs)), key=lambda number: fills[number] is not None)
         final = {outputs[number][2]: number for number in rising}
         line = {key: number for number, key in enumerate(self.outputs, 1)}
+        as_run = sorted(range(len(outputs)), key=lambda number: not outputs[number][0].is_custom)
+        at = {number: place for place, number in enumerate(as_run)}
         slots = self.layout.slots
         rows = [
             (
-                *(number, listed.spec.name, listed.version, len(listed.spec.inputs), index, key),
+                at[number],
+                *(listed.spec.name, listed.version, len(listed.spec.inputs), index, key),
                 *(final[key] == number, listed.spec.outputs.index(key) == index, fill is not None),
                 *(line[key], *slots([key]), slots(listed.spec.inputs), fill),
             )
