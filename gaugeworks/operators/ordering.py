@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import ColumnOrName, column, holds
 from gaugeworks.operators.joins import local_lookup, lookup_join
-from gaugeworks.workspace import materialize, shuffle_partitions
+from gaugeworks.workspace import materialize, rows_per_task, shuffle_partitions, tasks_for
 
 PAGE_SIZE = 100_000
 
+_KEY_SLOTS = 2**12
 _STRETCH_BITS = 18
 
 
@@ -25,6 +26,24 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> Dat
     return _keep_one(rows, keys, F.min_by, column(order))
 
 
+def keep_first_of_many(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
+    """:func:`keep_first` for tables with nearly as many keys as rows.
+
+    Aggregating before the shuffle would hold most of an input split in memory and save little.
+    The rows are counted instead and dealt to tasks of a fixed size. Only hot keys, which would
+    overfill a task, are reduced beforehand. ``rows`` is read twice, or three times with hot keys.
+    """
+    spark, by = rows.sparkSession, [column(key) for key in keys]
+    slot = F.pmod(F.xxhash64(*by), F.lit(_KEY_SLOTS))
+    counts = dict(rows.groupBy(slot).count().collect())
+    total = sum(counts.values())
+    most = max(rows_per_task(spark), 2 * total // _KEY_SLOTS)
+    if hot := [number for number, count in counts.items() if count > most]:
+        reduced = keep_first(rows.where(slot.isin(hot)), keys, order)
+        rows = rows.where(~slot.isin(hot)).unionByName(reduced)
+    return keep_first(rows.repartition(tasks_for(spark, total), *by), keys, order)
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
     """Per key the row with the highest ``order``, nulls included. Tied rows must be copies."""
     return _keep_one(rows, keys, F.max_by, column(order))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.basic import bind
 from gaugeworks.functions.numbers import nan_to_null
 from gaugeworks.operators.joins import local_lookup
-from gaugeworks.operators.ordering import keep_first
+from gaugeworks.operators.ordering import keep_first, keep_first_of_many
 from gaugeworks.operators.reshape import Matrix, cells_by_place, pivot_matrix, pivot_wide
 from gaugeworks.plans.measurements import clean_numeric_values, entity, is_non_number, number
 from gaugeworks.plans.scoring.classes import Classifier
@@ -84,7 +84,7 @@ def keyed_values(raw: DataFrame, classifier: Classifier) -> DataFrame:
 
 def prepare(raw: DataFrame, classifier: Classifier) -> DataFrame:
     """The first of the :func:`keyed_values` per entity and feature key, even if it is null."""
-    return keep_first(keyed_values(raw, classifier), ["entity", "feature_key"], "row_order")
+    return keep_first_of_many(keyed_values(raw, classifier), ["entity", "feature_key"], "row_order")
 
 
 def entity_values(raw: DataFrame, classifier: Classifier, layout: FeatureLayout) -> DataFrame:

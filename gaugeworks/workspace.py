@@ -21,6 +21,9 @@ from gaugeworks.hadoop import file_system, hadoop_path
 
 SMALL_TABLE_ROWS = 100_000
 
+TASK_ROWS_SETTING = "spark.gaugeworks.rowsPerTask"
+TASK_ROWS = 500_000
+
 _STEPS_AT_ONCE = 8
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
@@ -35,6 +38,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task should get if it has to hold them all, to sort or to group them."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep to :func:`rows_per_task`, and to use all cores."""
+    return max(-(-rows // rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder inside ``spark.checkpoint.dir``.
 
