@@ -14,6 +14,7 @@ from gaugeworks.functions.basic import bind, column, quoted
 from gaugeworks.functions.numbers import nan_to_null
 from gaugeworks.operators.joins import lookup_join
 from gaugeworks.operators.ordering import sort_rows
+from gaugeworks.workspace import tasks_for
 
 
 class Matrix(NamedTuple):
@@ -40,12 +41,14 @@ def pivot_wide(
 def pivot_matrix(rows: DataFrame, index: str, name: str, value: str) -> Matrix:
     """Pivot to all names in the data, in code point order. (index, name) must be unique.
 
-    ``present`` counts the names that an index has, with or without a value.
+    ``present`` counts the names that an index has, with or without a value. Gathering cells sorts
+    a task's rows, so they are first dealt to tasks of a fixed size.
     """
     columns = sort_rows(rows.select(column(name)).distinct(), [name], "column_index", start=0)
     cells = cells_by_place(F.col("column_index"), column(value), columns.count())
     matrix = (
         lookup_join(rows, columns, [name], "inner", null_safe=True)
+        .repartition(tasks_for(rows.sparkSession, rows.count()), column(index))
         .groupBy(column(index))
         .agg(cells.alias("cells"), F.count("*").alias("present"))
     )

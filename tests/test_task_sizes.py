@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeworks.operators.reshape import pivot_matrix
 from gaugeworks.plans import measurements
 from gaugeworks.plans.scoring import preparation
 from gaugeworks.plans.scoring.classes import Classifier
@@ -34,3 +35,9 @@ def test_preparation_is_spread_and_a_hot_key_keeps_its_first_row(raw):
     prepared = preparation.prepare(raw.withColumns(later).union(raw), Classifier([]))
     assert largest(prepared, F.spark_partition_id()) <= PER_TASK
     assert prepared.selectExpr("count(*)", "count_if(value = row_order)").first() == (ROWS, ROWS)
+
+
+def test_the_matrix_is_gathered_in_small_tasks(raw):
+    matrix = pivot_matrix(raw, "file_name", "header_1", "row_order").rows
+    assert largest(matrix, F.spark_partition_id()) * 10 <= 1.5 * PER_TASK
+    assert matrix.where("present = 10 AND cells[3] = int(file_name) * 10 + 3").count() == ROWS / 10
