@@ -17,7 +17,7 @@ from gaugeworks.functions.times import parse_timestamp
 from gaugeworks.operators.profile import count_dropped
 from gaugeworks.sources.ordered_csv import CsvFiles, read_ordered_csv
 from gaugeworks.sources.versioned import save_table
-from gaugeworks.workspace import observe
+from gaugeworks.workspace import observe, tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -113,9 +113,11 @@ def build_machine_features_from_folder(
 def archive_by_month(raw: DataFrame, location: str) -> DataFrame:
     """Replace the Parquet archive, which has one folder per ``month``, and return it as stored.
 
-    Rows without a proper time go to the month ``unknown``. Each task writes one file per month
-    that it meets; months are few, so that costs far less than shuffling the whole table.
+    Rows without a proper time go to the month ``unknown``. A task that writes folders sorts all
+    its rows, so the table is first cut into ranges of a fixed size, by month and ``row_order``.
     """
     dated = parse_timestamp("last_write_time").isNotNull()
     month = F.when(dated, F.substring("last_write_time", 1, len("yyyy-MM"))).otherwise("unknown")
-    return save_table(raw.withColumn("month", month), location, partition_by=["month"])
+    tasks = tasks_for(raw.sparkSession, raw.count())
+    ranges = raw.withColumn("month", month).repartitionByRange(tasks, "month", "row_order")
+    return save_table(ranges, location, partition_by=["month"])

@@ -41,3 +41,9 @@ def test_the_matrix_is_gathered_in_small_tasks(raw):
     matrix = pivot_matrix(raw, "file_name", "header_1", "row_order").rows
     assert largest(matrix, F.spark_partition_id()) * 10 <= 1.5 * PER_TASK
     assert matrix.where("present = 10 AND cells[3] = int(file_name) * 10 + 3").count() == ROWS / 10
+
+
+def test_a_large_month_is_archived_by_many_small_tasks(raw, tmp_path):
+    archive = measurements.archive_by_month(raw, str(tmp_path))
+    assert largest(archive, F.input_file_name()) <= 1.5 * PER_TASK
+    assert sorted(archive.collect()) == raw.withColumn("month", F.lit("2024-05")).collect()
