@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.basic import ColumnOrName, column
 from gaugeworks.functions.text import WHITE_SPACE, replace_literal
 
+# Means the same to Spark and to Arrow.
+PLAIN_DECIMAL = r"\A-?[0-9]{1,300}(?:\.[0-9]*)?\z"
+
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_PLAIN_DECIMAL = r"\A-?+[0-9]{1,300}+(?:\.[0-9]*+)?+\z"
 _AMOUNT = r"[+-]?[0-9]{1,16}(?:\.[0-9]{1,2})?"
 
 
@@ -30,18 +32,20 @@ def nan_to_null(number: ColumnOrName) -> Column:
 
 def is_plain_decimal(text: ColumnOrName) -> Column:
     """A quick test that nearly all numbers pass, and nothing else."""
-    return column(text).rlike(_PLAIN_DECIMAL)
+    return column(text).rlike(PLAIN_DECIMAL)
 
 
 def parse_number(text: ColumnOrName) -> Column:
     """The double that a finite decimal such as ``-4``, ``+.5`` or ``2E-1`` stands for, else null.
 
     A cast alone would also take ``NaN``, ``1e999`` and ``1.5d``. Nearly all values are plain
-    decimals, which are finite by their form and skip the slower general pattern.
+    decimals, which are finite by their form and skip the slower general pattern. Other text never
+    reaches a cast, as one that fails costs as much as many that succeed.
     """
     text = column(text)
     general = finite_or_null(_inside_white_space(text, _DECIMAL).try_cast("double"))
-    return F.when(is_plain_decimal(text), text.try_cast("double")).otherwise(general)
+    is_decimal = text.rlike(_padded(_DECIMAL))
+    return F.when(is_plain_decimal(text), text.try_cast("double")).when(is_decimal, general)
 
 
 def parse_grouped_number(text: ColumnOrName) -> Column:
@@ -51,4 +55,8 @@ def parse_grouped_number(text: ColumnOrName) -> Column:
 
 
 def _inside_white_space(text: Column, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"\A{WHITE_SPACE}*+({pattern}){WHITE_SPACE}*+\z", 1)
+    return F.regexp_extract(text, _padded(pattern), 1)
+
+
+def _padded(pattern: str) -> str:
+    return rf"\A{WHITE_SPACE}*+({pattern}){WHITE_SPACE}*+\z"

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from gaugeworks.functions.basic import any_of, holds
-from gaugeworks.functions.numbers import is_plain_decimal, parse_number
+from gaugeworks.functions.numbers import PLAIN_DECIMAL, is_plain_decimal, parse_number
 from gaugeworks.functions.text import base_name, join_with_placeholder, split_limit
 from gaugeworks.functions.times import parse_timestamp
 from gaugeworks.operators.profile import count_dropped
-from gaugeworks.sources.ordered_csv import CsvFiles, read_ordered_csv
+from gaugeworks.sources.ordered_csv import CsvFiles, open_ordered_csv, read_ordered_csv
 from gaugeworks.sources.versioned import save_table
 from gaugeworks.workspace import observe, tasks_for
 
@@ -88,7 +88,17 @@ def read_exports(spark: SparkSession, path: str, suffix: str = "") -> CsvFiles:
     Empty fields are null, except that an empty file name stays a name.
     """
     rows, unread = read_ordered_csv(spark, path, EXPORT_COLUMNS, suffix=suffix)
-    return CsvFiles(rows.select("row_order", *EXPORT_COLUMNS).fillna({"file_name": ""}), unread)
+    return CsvFiles(_as_measurements(rows), unread)
+
+
+def read_exports_and_suspects(spark: SparkSession, path: str) -> tuple[CsvFiles, DataFrame]:
+    """:func:`read_exports`, and apart from it the few rows whose value is no plain decimal.
+
+    All non-numbers are among those, and a pass over them costs far less than one over all rows.
+    """
+    rows, unread = open_ordered_csv(spark, path, EXPORT_COLUMNS)
+    suspects = _as_measurements(rows({"value": PLAIN_DECIMAL}))
+    return CsvFiles(_as_measurements(rows()), unread), suspects
 
 
 def build_machine_features(raw: DataFrame, output: str) -> tuple[DataFrame, dict[str, int]]:
@@ -121,3 +131,7 @@ def archive_by_month(raw: DataFrame, location: str) -> DataFrame:
     tasks = tasks_for(raw.sparkSession, raw.count())
     ranges = raw.withColumn("month", month).repartitionByRange(tasks, "month", "row_order")
     return save_table(ranges, location, partition_by=["month"])
+
+
+def _as_measurements(records: DataFrame) -> DataFrame:
+    return records.select("row_order", *EXPORT_COLUMNS).fillna({"file_name": ""})

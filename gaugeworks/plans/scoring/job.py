@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeworks.models.registry import ModelSource
 from gaugeworks.operators.columns import cast_column
 from gaugeworks.operators.ordering import union_all
-from gaugeworks.plans.measurements import read_exports
+from gaugeworks.plans.measurements import read_exports_and_suspects
 from gaugeworks.plans.scoring.classes import Classifier
 from gaugeworks.plans.scoring.manifest import read_specs
 from gaugeworks.plans.scoring.predictions import REPORT_COLUMNS, ModelSet, build_report
@@ -85,14 +85,18 @@ def run_scoring(
     output: str,
     strict: bool = False,
     earlier_problems: Sequence[DataFrame] = (),
+    suspects: DataFrame | None = None,
 ) -> ScoringResult:
     """Score measurements and write ``problems``, ``predictions`` and ``reports`` below ``output``.
 
     The two tables show this run; reports of other entities stay from earlier runs. A strict run
     stops on any problem before it writes a report. After a stop, run it again.
+
+    Args:
+        suspects: a part of ``raw`` that holds all its non-numbers and is cheaper to read.
     """
     columns = [*REPORT_COLUMNS, "model_name", "line"]
-    found = union_all([setup.problems(raw), *earlier_problems])
+    found = union_all([setup.problems(raw if suspects is None else suspects), *earlier_problems])
     steps = (
         lambda: report_problems(found, f"{output}/problems", strict),
         lambda: save_table(setup.report(raw).select(*columns), f"{output}/predictions"),
@@ -105,10 +109,13 @@ def run_scoring(
 def score_files(
     spark: SparkSession, exports: str, output: str, setup: ScoringSetup, strict: bool = False
 ) -> ScoringResult:
-    """:func:`run_scoring` for a CSV export or a folder of them; unread files are problems."""
-    rows, unread = read_exports(spark, exports)
+    """:func:`run_scoring` for a CSV export or a folder of them; unread files are problems.
+
+    The exports are parsed twice, which costs less than storing their rows once.
+    """
+    (rows, unread), suspects = read_exports_and_suspects(spark, exports)
     problems = unread.toDF("subject", "detail").withColumn("problem", F.lit("unread_file"))
-    return run_scoring(materialize(rows.drop("last_write_time")), setup, output, strict, [problems])
+    return run_scoring(rows, setup, output, strict, [problems], suspects)
 
 
 def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:

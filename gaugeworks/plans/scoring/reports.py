@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import ColumnOrName, column
 from gaugeworks.functions.csv_text import format_record
-from gaugeworks.functions.text import replace_literal
+from gaugeworks.functions.text import null_if_sentinel, replace_literal
 from gaugeworks.operators.ordering import collect_ordered
 from gaugeworks.plans.scoring.predictions import FOUND, NOT_FOUND
 from gaugeworks.sources.csv_files import header_line, parse_csv_contents
@@ -58,8 +58,12 @@ def write_reports(report: DataFrame, folder: str) -> DataFrame:
 
 
 def read_reports(delivered: DataFrame, folder: str) -> DataFrame:
-    """The data lines of the delivered reports, as they stand in the files."""
-    files = read_files(delivered, folder, F.col("path"))
+    """The data lines of the delivered reports, as they stand in the files.
+
+    The list of reports is far smaller than they are, so it is first spread over all cores.
+    """
+    tasks = delivered.sparkSession.sparkContext.defaultParallelism
+    files = read_files(delivered.repartition(tasks, "path"), folder, F.col("path"))
     fault = F.raise_error(F.concat_ws(": ", "path", "problem"))
     is_line = F.when(F.col("problem").isNull(), F.col("row_no").isNotNull()).otherwise(fault)
     lines = parse_csv_contents(files, REPORT_HEADER, null_tokens=()).where(is_line)
@@ -70,9 +74,14 @@ def read_reports(delivered: DataFrame, folder: str) -> DataFrame:
         "report_file",
         (F.col("row_no") + 1).cast("int").alias("line"),
         F.when(F.col(prediction) == NOT_FOUND, NOT_FOUND).otherwise(FOUND).alias("status"),
-        *[F.col(name).try_cast("double").alias(name.lower()) for name in (prediction, *limits)],
+        *[_number(name).alias(name.lower()) for name in (prediction, *limits)],
     )
 
 
+def _number(field: str) -> Column:
+    """A cast that fails is slow, so the usual texts for no number are taken out first."""
+    return null_if_sentinel(field, "", NOT_FOUND).try_cast("double")
+
+
 def _stem(entity: ColumnOrName) -> Column:
     return replace_literal(entity, TUNING_FILE_ENDING, "")

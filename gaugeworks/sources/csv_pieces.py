@@ -9,11 +9,12 @@ its file's header, so it is a small CSV file of its own. Only those numbers are
 
 import codecs
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from gaugeworks.functions import csv_text
 from gaugeworks.sources.files import Batches, location_prefix, per_file, with_file_size
 from gaugeworks.sources.folder import Folder
-from gaugeworks.workspace import checkpoint, shuffle_partitions
+from gaugeworks.workspace import checkpoint, shuffle_partitions, tasks_for
 
 BLOCK_SETTING = "spark.gaugeworks.csvBlockBytes"
 BLOCK_BYTES = 2 * 2**20
@@ -42,8 +43,9 @@ _PIECE = ["path", "size_bytes", "utf8", "header_end", "start", "end"]
 def plan_pieces(files: DataFrame, root: str) -> DataFrame:
     """One row per piece of each distinct ``path`` below ``root``, for :func:`read_pieces`.
 
-    ``first_row`` counts the data records before the piece. Every file has a piece with ``block``
-    0. A file with a ``fault``, such as a quote that stays open, has only that one, without data.
+    ``first_row`` counts the data records before the piece, and ``records`` all that end in its
+    block. Every file has a piece with ``block`` 0. A file with a ``fault``, such as a quote that
+    stays open, has only that one, without data.
     """
     spark = files.sparkSession
     block_bytes = int(spark.conf.get(BLOCK_SETTING, str(BLOCK_BYTES)))
@@ -69,27 +71,45 @@ def read_pieces(pieces: DataFrame, root: str, keep: Sequence[str]) -> DataFrame:
     return per_file(needed, root, _read_piece, _PIECE, "content binary").select(*keep, "content")
 
 
-def read_fields(pieces: DataFrame, root: str, keep: Sequence[str], width: int) -> DataFrame:
+def read_fields(
+    pieces: DataFrame,
+    root: str,
+    keep: Sequence[str],
+    width: int,
+    null_tokens: Sequence[str] = (),
+    unless: Mapping[int, str] | None = None,
+) -> DataFrame:
     """Per data record the columns ``keep``, its ``position`` in its file, and some of its fields.
 
     ``field_0``, ``field_1`` and so on hold the texts at the piece's ``width`` ``places``, or null
-    where a record is too short.
+    where a record is too short or holds one of the ``null_tokens``. More records get more tasks,
+    not larger ones, so the rows can be grouped without being stored first.
+
+    Args:
+        unless: patterns by field number; a record is left out if such a field matches or is null.
     """
     root, keep = location_prefix(pieces.sparkSession, root), list(keep)
     added = ["position bigint", *(f"field_{index} string" for index in range(width))]
     schema = StructType([*pieces.select(*keep).schema, *StructType.fromDDL(", ".join(added))])
 
     def read(batches: Batches) -> Batches:
-        folder = Folder(root)
+        folder, tokens = Folder(root), pa.array(null_tokens, pa.string())
         for batch in batches:
             for index, piece in enumerate(batch.to_pylist()):
                 content = _read_piece(folder, *(piece[name] for name in _PIECE))
                 count, fields = _split_piece(content, piece["places"])
+                fields = [_null_if_among(texts, tokens) for texts in fields]
                 kept = [pa.repeat(batch[name][index], count) for name in keep]
                 positions = np.arange(count) + piece["first_row"]
-                yield from pa.table([*kept, positions, *fields], schema.names).to_batches()
-
-    needed = _spread(pieces).select(*dict.fromkeys([*keep, *_PIECE, "first_row", "places"]))
+                rows = pa.table([*kept, positions, *fields], schema.names)
+                for field, pattern in (unless or {}).items():
+                    matches = pc.match_substring_regex(rows[f"field_{field}"], pattern)
+                    rows = rows.filter(pc.invert(matches))
+                yield from rows.to_batches()
+
+    records = pieces.agg(F.sum("records")).first()[0] or 0
+    dealt = _spread(pieces, tasks_for(pieces.sparkSession, records))
+    needed = dealt.select(*dict.fromkeys([*keep, *_PIECE, "first_row", "places"]))
     return needed.mapInArrow(read, schema)
 
 
@@ -99,9 +119,9 @@ def read_headers(pieces: DataFrame, root: str) -> DataFrame:
     return read_pieces(firsts, root, ["path", "fault"])
 
 
-def _spread(blocks: DataFrame) -> DataFrame:
+def _spread(blocks: DataFrame, tasks: int | None = None) -> DataFrame:
     """The rows are tiny and what they stand for is not, so they are dealt out in turn."""
-    tasks = shuffle_partitions(blocks.sparkSession)
+    tasks = tasks or shuffle_partitions(blocks.sparkSession)
     turn = F.pmod(F.hash("path") + F.col("block"), F.lit(tasks)).cast("int")
     return blocks.repartitionById(tasks, turn)
 
@@ -125,6 +145,7 @@ def _settle(scanned: DataFrame) -> DataFrame:
         .withColumn("ends", F.when(inside, F.col("scan.inside")).otherwise(F.col("scan.outside")))
         .select(
             *["path", "size_bytes", "block", "ends"],
+            F.col("ends.records").alias("records"),
             fault.alias("fault"),
             F.bool_and("scan.utf8").over(file).alias("utf8"),
             header_end.alias("header_end"),
@@ -160,7 +181,8 @@ def _scan_block(block_bytes: int, folder: Folder, path: str, size: int | None, b
     lines = text if text.endswith(b"\n") or not text else text + b" \n"
     inside = _record_ends(b'"' + lines, start - 1, end) if block else None
     outside = _record_ends(lines, start, end)
-    return text.decode(errors="replace").encode() == text, False, outside, inside or outside
+    utf8 = text.isascii() or text.decode(errors="replace").encode() == text
+    return utf8, False, outside, inside or outside
 
 
 def _after_line_feed(file: pa.NativeFile, start: int, limit: int) -> int:
@@ -220,6 +242,12 @@ def _split_piece(content: bytes, places: Sequence[int]) -> tuple[int, list]:
     return len(records), [records[name] for name in names]
 
 
+def _null_if_among(texts: pa.Array, tokens: pa.Array) -> pa.Array:
+    """By ``take``, since Arrow's ``if_else`` gets the offsets of sliced texts wrong."""
+    listed = np.asarray(pc.is_in(texts, tokens), bool)
+    return texts.take(pa.array(np.arange(len(texts)), mask=listed)) if listed.any() else texts
+
+
 def _split_by_pattern(content: bytes, places: Sequence[int]) -> tuple[int, list]:
     def fields(record: str) -> list[str]:
         if '"' not in record:

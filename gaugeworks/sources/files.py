@@ -9,6 +9,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -42,8 +43,8 @@ _LONGEST_NAME_BYTES = 255
 _HIDDEN_FROM_SPARK = r"(?:\A|/)(?:\.|_[^/=]*+(?:/|\z))"
 # What writers leave beside their data: a sign of success, checksums and unfinished files.
 _MARKER = r"(?s)\A(?:_SUCCESS|\..*\.(?:crc|pending))\z"
-# Small files cost mostly waiting, so a task handles several at a time.
 _FILES_AT_ONCE = 8
+_BYTES_PER_BATCH = 4 * 2**20
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -98,13 +99,12 @@ def per_file(
 
     def run(batches: Batches) -> Batches:
         for_row = partial(action, Folder(root))
-        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        with _map_for(root) as for_each:
             for batch in batches:
-                for start in range(0, len(batch), _FILES_AT_ONCE):
-                    few = batch[start : start + _FILES_AT_ONCE]
-                    values = list(pool.map(for_row, *few.select(names).to_pydict().values()))
-                    kept = few.drop_columns(names)
-                    yield kept.append_column(field.name, pa.array(values, arrow_type))
+                kept, given = batch.drop_columns(names), batch.select(names).to_pydict()
+                for values in _in_batches(partial(for_each, for_row), *given.values()):
+                    done, kept = kept[: len(values)], kept[len(values) :]
+                    yield done.append_column(field.name, pa.array(values, arrow_type))
 
     return rows.withColumns(named).mapInArrow(run, StructType([*rows.schema, field]))
 
@@ -145,17 +145,17 @@ def write_files(rows: DataFrame, root: str, path: Column, aside: str | None = No
 
     Args:
         aside: an existing folder on the same file system for unfinished files. By default they
-            lie under a hidden name beside their place, where a lost executor may leave one.
+            lie under a hidden name below ``root``, where a lost executor may leave one.
     """
     root = location_prefix(rows.sparkSession, root)
     aside = aside and location_prefix(rows.sparkSession, aside)
 
     def write(batches: Batches) -> Batches:
-        store = Folder(root, aside)
-        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        with _map_for(root) as for_each:
             for batch in batches:
                 filled = batch.select(["_path", "content"]).filter(batch["content"].is_valid())
-                list(pool.map(store.write, *filled.to_pydict().values()))
+                with Folder.for_writing(root, len(filled), aside) as store:
+                    list(for_each(store.write, *filled.to_pydict().values()))
                 yield batch.drop_columns(["_path", "content"])
 
     files = rows.withColumns({"_path": path, "content": F.col("content").cast("binary")})
@@ -192,6 +192,34 @@ def write_text_files(
     return materialize(files.repartition(tasks, "path").mapInArrow(assemble, "path string"))
 
 
+@contextmanager
+def _map_for(root: str) -> Iterator[Callable]:
+    """The ``map`` with which a task goes through small files below ``root``.
+
+    In a remote store they cost mostly waiting, so several are handled at a time. In a mounted
+    folder, threads would compete for the interpreter and for the folder's lock.
+    """
+    if root.startswith("file:"):
+        yield map
+    else:
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            yield pool.map
+
+
+def _in_batches(for_rows: Callable, *arguments: list) -> Iterator[list]:
+    """The results for all rows in order, in lists that end once they hold enough bytes."""
+    values, held = [], 0
+    for start in range(0, len(arguments[0]), _FILES_AT_ONCE):
+        for value in for_rows(*(one[start : start + _FILES_AT_ONCE] for one in arguments)):
+            values.append(value)
+            held += len(value) if isinstance(value, bytes) else 0
+        if held >= _BYTES_PER_BATCH:
+            yield values
+            values, held = [], 0
+    if values:
+        yield values
+
+
 def _with_sizes(entries: DataFrame, root: str) -> DataFrame:
     """One task lists a folder's names; asking for each size is spread over all."""
     spread = entries.repartition(shuffle_partitions(entries.sparkSession), "path")

@@ -4,7 +4,7 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,6 +12,7 @@ from pyarrow import fs
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = ("s3", "gcs")
 _BYTES_PER_COPY = 32 * 2**20
+_MANY_FILES = 500
 
 
 class Folder:
@@ -26,7 +27,29 @@ class Folder:
     def __init__(self, root: str, aside: str | None = None):
         self._root = root
         self._aside = aside
+        self._local = fs.LocalFileSystem()
         self._remote: dict[str, tuple[fs.FileSystem, str]] = {}
+        self._last_made: str | None = None
+
+    @classmethod
+    @contextmanager
+    def for_writing(cls, root: str, count: int, aside: str | None = None) -> Iterator["Folder"]:
+        """The folder, set up for a task that writes ``count`` files to it.
+
+        A mounted folder is locked while a file is created in it, so tasks would wait for each
+        other. Many files are therefore begun in a hidden subfolder that only this task uses.
+        """
+        if aside or count < _MANY_FILES or not root.startswith("file:"):
+            yield cls(root, aside)
+            return
+        store = cls(root, f"{root}{_pending_name()}/")
+        _, own = store._locate(store._aside)
+        os.makedirs(own)
+        try:
+            yield store
+        finally:
+            with suppress(OSError):
+                os.rmdir(own)
 
     def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
         """The name of everything in a subfolder, and whether it is a folder itself."""
@@ -82,11 +105,12 @@ class Folder:
         if not _stays_inside(relative):
             raise ValueError(f"Not a path below {self._root}: {relative!r}")
         files, path = self._locate(self._root + relative)
-        folder = posixpath.dirname(path)
-        if files.type_name not in _OBJECT_STORES:
+        folder, subfolder = posixpath.dirname(path), posixpath.dirname(relative)
+        if files.type_name not in _OBJECT_STORES and subfolder != self._last_made:
             files.create_dir(folder)
+            self._last_made = subfolder
         aside = self._locate(self._aside)[1] if self._aside else folder
-        unfinished = posixpath.join(aside, f".{uuid.uuid4().hex}.pending")
+        unfinished = posixpath.join(aside, _pending_name())
         with files.open_output_stream(unfinished, compression=None) as stream:
             yield stream
         files.move(unfinished, path)
@@ -94,7 +118,7 @@ class Folder:
     def _locate(self, location: str) -> tuple[fs.FileSystem, str]:
         scheme, _, rest = location.partition(":")
         if scheme == "file":
-            return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+            return self._local, "/" + rest.lstrip("/")
         authority, _, path = rest.removeprefix("//").partition("/")
         address = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
         if address not in self._remote:
@@ -103,5 +127,9 @@ class Folder:
         return files, f"{base.rstrip('/')}/{path}"
 
 
+def _pending_name() -> str:
+    return f".{uuid.uuid4().hex}.pending"
+
+
 def _stays_inside(relative: str | None) -> bool:
     return bool(relative) and "\0" not in relative and ".." not in relative.split("/")

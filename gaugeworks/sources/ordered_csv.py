@@ -1,7 +1,7 @@
 """Reading header CSV files of any size and name as text, with each record's position."""
 
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions import csv_text
 from gaugeworks.functions.basic import constant
-from gaugeworks.functions.text import null_if_sentinel
 from gaugeworks.hadoop import is_file, qualify
 from gaugeworks.operators.ordering import sort_rows, union_all
 from gaugeworks.sources.csv_pieces import plan_pieces, read_fields, read_headers
@@ -33,6 +32,17 @@ class CsvFiles(NamedTuple):
         return self.rows
 
 
+class CsvSource(NamedTuple):
+    """Files that were surveyed once and can be parsed any number of times.
+
+    ``rows()`` gives all records. ``rows({column: pattern})`` leaves out, already while parsing,
+    those in which that column is null or matches the RE2 pattern; positions stay the same.
+    """
+
+    rows: Callable[..., DataFrame]
+    unread: DataFrame
+
+
 def read_ordered_csv(
     spark: SparkSession,
     path: str,
@@ -55,23 +65,38 @@ def read_ordered_csv(
         aliases: for some columns, a second name that headers may use.
         suffix: in a folder, read only the files whose names end like this.
     """
+    source = open_ordered_csv(spark, path, columns, aliases, null_tokens, suffix)
+    return CsvFiles(source.rows(), source.unread)
+
+
+def open_ordered_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    aliases: Mapping[str, str] | None = None,
+    null_tokens: Sequence[str] = ("",),
+    suffix: str = "",
+) -> CsvSource:
+    """:func:`read_ordered_csv` for callers that make several passes, some over few records."""
     root, entries = _find_files(spark, path, suffix)
     pieces = plan_pieces(entries.where("NOT is_folder"), root)
     layouts = checkpoint(_find_columns(read_headers(pieces, root), columns, aliases or {}))
     readable = sort_rows(layouts.where("problem IS NULL"), ["path"], "file_no", start=0)
     filled = pieces.where("end > start").join(readable, "path")
-    rows = read_fields(filled, root, ["path", "file_no"], len(columns)).select(
-        F.col("path").alias("file"),
-        "position",
-        (F.col("file_no") * _ROWS_PER_FILE + F.col("position")).alias("row_order"),
-        *[
-            null_if_sentinel(f"field_{index}", *null_tokens).alias(name)
-            for index, name in enumerate(columns)
-        ],
-    )
+
+    def rows(unless: Mapping[str, str] | None = None) -> DataFrame:
+        patterns = {columns.index(name): pattern for name, pattern in (unless or {}).items()}
+        fields = read_fields(filled, root, ["path", "file_no"], len(columns), null_tokens, patterns)
+        return fields.select(
+            F.col("path").alias("file"),
+            "position",
+            (F.col("file_no") * _ROWS_PER_FILE + F.col("position")).alias("row_order"),
+            *[F.col(f"field_{index}").alias(name) for index, name in enumerate(columns)],
+        )
+
     folders = entries.where("is_folder").withColumn("problem", F.lit("it is a folder"))
     unread = union_all([layouts.where("problem IS NOT NULL"), folders])
-    return CsvFiles(rows, unread.select(F.col("path").alias("file"), "problem"))
+    return CsvSource(rows, unread.select(F.col("path").alias("file"), "problem"))
 
 
 def _find_files(spark: SparkSession, path: str, suffix: str) -> tuple[str, DataFrame]:
