@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 
 from gaugeworks.functions.basic import any_of, holds
 from gaugeworks.functions.numbers import PLAIN_DECIMAL, is_plain_decimal, parse_number
-from gaugeworks.functions.text import base_name, join_with_placeholder, split_limit
+from gaugeworks.functions.text import base_name, join_with_placeholder
 from gaugeworks.functions.times import parse_timestamp
 from gaugeworks.operators.profile import count_dropped
 from gaugeworks.sources.ordered_csv import CsvFiles, open_ordered_csv, read_ordered_csv
@@ -38,7 +38,8 @@ def entity() -> Column:
 
 def machine() -> Column:
     """The third piece of the file's path, or null for a shorter path."""
-    return F.get(split_limit("file_name", PATH_SEPARATOR, 3), 2).alias("machine")
+    two, three = (F.substring_index("file_name", PATH_SEPARATOR, pieces) for pieces in (2, 3))
+    return F.when(two != F.col("file_name"), base_name(three, PATH_SEPARATOR)).alias("machine")
 
 
 def feature() -> Column:
