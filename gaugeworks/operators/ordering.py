@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.basic import ColumnOrName, column, holds
 from gaugeworks.operators.joins import local_lookup, lookup_join
-from gaugeworks.workspace import materialize, rows_per_task, shuffle_partitions, tasks_for
+from gaugeworks.workspace import materialize, rows_per_task, shuffle_partitions, shuffle_tasks_for
 
 PAGE_SIZE = 100_000
 
@@ -30,18 +30,23 @@ def keep_first_of_many(rows: DataFrame, keys: Sequence[str], order: ColumnOrName
     """:func:`keep_first` for tables with nearly as many keys as rows.
 
     Aggregating before the shuffle would hold most of an input split in memory and save little.
-    The rows are counted instead and dealt to tasks of a fixed size. Only hot keys, which would
+    The rows are counted instead and dealt to tasks of a bounded size. Only hot keys, which would
     overfill a task, are reduced beforehand. ``rows`` is read twice, or three times with hot keys.
     """
     spark, by = rows.sparkSession, [column(key) for key in keys]
     slot = F.pmod(F.xxhash64(*by), F.lit(_KEY_SLOTS))
     counts = dict(rows.groupBy(slot).count().collect())
     total = sum(counts.values())
-    most = max(rows_per_task(spark), 2 * total // _KEY_SLOTS)
-    if hot := [number for number, count in counts.items() if count > most]:
-        reduced = keep_first(rows.where(slot.isin(hot)), keys, order)
-        rows = rows.where(~slot.isin(hot)).unionByName(reduced)
-    return keep_first(rows.repartition(tasks_for(spark, total), *by), keys, order)
+    tasks = shuffle_tasks_for(spark, total)
+    most = max(rows_per_task(spark), total // tasks, 2 * total // _KEY_SLOTS)
+    if hot := [(number,) for number, count in counts.items() if count > most]:
+        # A filter on the slot would get its own copy of the expressions behind the keys, and the
+        # generated code could grow too long for the JVM to compile. A join leaves them in place.
+        hot_slots, is_hot = local_lookup(spark, hot, "_slot bigint"), slot == F.col("_slot")
+        reduced = keep_first(rows.join(hot_slots, is_hot).drop("_slot"), keys, order)
+        usual = rows.join(hot_slots, is_hot, "left").where(F.col("_slot").isNull())
+        rows = usual.drop("_slot").unionByName(reduced)
+    return keep_first(rows.repartition(tasks, *by), keys, order)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:

@@ -25,6 +25,7 @@ TASK_ROWS_SETTING = "spark.gaugeworks.rowsPerTask"
 TASK_ROWS = 500_000
 
 _STEPS_AT_ONCE = 8
+_LARGEST_TASK_FACTOR = 8
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 
@@ -48,6 +49,19 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(-(-rows // rows_per_task(spark)), spark.sparkContext.defaultParallelism)
 
 
+def shuffle_tasks_for(spark: SparkSession, rows: int) -> int:
+    """:func:`tasks_for`, also minding the memory of the tasks that send the rows.
+
+    Spark streams rows to at most ``spark.shuffle.sort.bypassMergeThreshold`` tasks; for more, each
+    sender buffers its whole input split. Receivers of a few times the usual size need less.
+    """
+    context, tasks = spark.sparkContext, tasks_for(spark, rows)
+    streamed = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if context.defaultParallelism <= streamed < tasks <= streamed * _LARGEST_TASK_FACTOR:
+        return streamed
+    return tasks
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder inside ``spark.checkpoint.dir``.
 

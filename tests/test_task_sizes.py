@@ -37,6 +37,21 @@ def test_preparation_is_spread_and_a_hot_key_keeps_its_first_row(raw):
     assert prepared.selectExpr("count(*)", "count_if(value = row_order)").first() == (ROWS, ROWS)
 
 
+def test_preparation_takes_a_buffered_shuffle_only_for_far_too_many_rows(spark, raw):
+    for per_task, tasks in [(25, 200), (12, 1667)]:
+        with settings(spark, {TASK_ROWS_SETTING: per_task}):
+            assert preparation.prepare(raw, Classifier([])).rdd.getNumPartitions() == tasks
+
+
+def test_hot_keys_are_set_apart_without_building_the_keys_twice(raw, capsys):
+    later = {"row_order": F.col("row_order") + ROWS, "file_name": F.lit(None)}
+    prepared = preparation.prepare(raw.withColumns(later).union(raw), Classifier([]))
+    prepared.explain("formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Condition :" in line]
+    assert filters and not any("concat_ws" in line for line in filters)
+    assert sorted(row.row_order for row in prepared.collect()) == list(range(ROWS + 10))
+
+
 def test_the_matrix_is_gathered_in_small_tasks(raw):
     matrix = pivot_matrix(raw, "file_name", "header_1", "row_order").rows
     assert largest(matrix, F.spark_partition_id()) * 10 <= 1.5 * PER_TASK
