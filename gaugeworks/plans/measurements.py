@@ -5,6 +5,7 @@ The *entity* is the tuning file that a row came from, the *machine* is the instr
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from gaugeworks.functions.numbers import PLAIN_DECIMAL, is_plain_decimal, parse_
 from gaugeworks.functions.text import base_name, join_with_placeholder
 from gaugeworks.functions.times import parse_timestamp
 from gaugeworks.operators.profile import count_dropped
-from gaugeworks.sources.ordered_csv import CsvFiles, open_ordered_csv, read_ordered_csv
+from gaugeworks.sources.ordered_csv import CsvFiles, open_ordered_csv
 from gaugeworks.sources.versioned import save_table
 from gaugeworks.workspace import observe, tasks_for
 
@@ -83,13 +84,16 @@ def count_filtered_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_exports(spark: SparkSession, path: str, suffix: str = "") -> CsvFiles:
+def read_exports(
+    spark: SparkSession, path: str, suffix: str = "", columns: Sequence[str] = EXPORT_COLUMNS
+) -> CsvFiles:
     """The rows of a header CSV export, or of those in a folder, in the order of the files.
 
-    Empty fields are null, except that an empty file name stays a name.
+    Empty fields are null, except that an empty file name stays a name. A file must have all
+    ``EXPORT_COLUMNS``, even if only some ``columns`` are wanted.
     """
-    rows, unread = read_ordered_csv(spark, path, EXPORT_COLUMNS, suffix=suffix)
-    return CsvFiles(_as_measurements(rows), unread)
+    rows, unread = open_ordered_csv(spark, path, EXPORT_COLUMNS, suffix=suffix)
+    return CsvFiles(_as_measurements(rows(only=["row_order", *columns]), columns), unread)
 
 
 def read_exports_and_suspects(spark: SparkSession, path: str) -> tuple[CsvFiles, DataFrame]:
@@ -118,7 +122,8 @@ def build_machine_features_from_folder(
     spark: SparkSession, folder: str, output: str, suffix: str = ".txt"
 ) -> tuple[DataFrame, dict[str, int]]:
     """:func:`build_machine_features` for the exports that lie directly in a folder."""
-    return build_machine_features(read_exports(spark, folder, suffix).all_rows(), output)
+    exports = read_exports(spark, folder, suffix, ["file_name", *HEADERS, "value"])
+    return build_machine_features(exports.all_rows(), output)
 
 
 def archive_by_month(raw: DataFrame, location: str) -> DataFrame:
@@ -134,5 +139,6 @@ def archive_by_month(raw: DataFrame, location: str) -> DataFrame:
     return save_table(ranges, location, partition_by=["month"])
 
 
-def _as_measurements(records: DataFrame) -> DataFrame:
-    return records.select("row_order", *EXPORT_COLUMNS).fillna({"file_name": ""})
+def _as_measurements(records: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    rows = records.select("row_order", *columns)
+    return rows.fillna({"file_name": ""}) if "file_name" in columns else rows

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import csv_text
-from gaugeworks.functions.basic import constant
+from gaugeworks.functions.basic import column, constant
 from gaugeworks.hadoop import is_file, qualify
 from gaugeworks.operators.ordering import sort_rows, union_all
 from gaugeworks.sources.csv_pieces import plan_pieces, read_fields, read_headers
@@ -37,6 +37,7 @@ class CsvSource(NamedTuple):
 
     ``rows()`` gives all records. ``rows({column: pattern})`` leaves out, already while parsing,
     those in which that column is null or matches the RE2 pattern; positions stay the same.
+    ``rows(only=names)`` gives just those columns, and spares the work of handing over the others.
     """
 
     rows: Callable[..., DataFrame]
@@ -84,15 +85,21 @@ def open_ordered_csv(
     readable = sort_rows(layouts.where("problem IS NULL"), ["path"], "file_no", start=0)
     filled = pieces.where("end > start").join(readable, "path")
 
-    def rows(unless: Mapping[str, str] | None = None) -> DataFrame:
-        patterns = {columns.index(name): pattern for name, pattern in (unless or {}).items()}
-        fields = read_fields(filled, root, ["path", "file_no"], len(columns), null_tokens, patterns)
-        return fields.select(
-            F.col("path").alias("file"),
+    def rows(unless: Mapping[str, str] | None = None, only: Sequence[str] = ()) -> DataFrame:
+        unless = unless or {}
+        parsed = [name for name in columns if not only or name in only or name in unless]
+        patterns = {parsed.index(name): pattern for name, pattern in unless.items()}
+        places = F.array(*(F.get("places", columns.index(name)) for name in parsed))
+        narrowed = filled.withColumns({"file": F.col("path"), "places": places.cast("array<int>")})
+        file = ["file"] if not only or "file" in only else []
+        fields = read_fields(narrowed, root, [*file, "file_no"], len(parsed), null_tokens, patterns)
+        records = fields.select(
+            *file,
             "position",
             (F.col("file_no") * _ROWS_PER_FILE + F.col("position")).alias("row_order"),
-            *[F.col(f"field_{index}").alias(name) for index, name in enumerate(columns)],
+            *[F.col(f"field_{index}").alias(name) for index, name in enumerate(parsed)],
         )
+        return records.select(*map(column, only)) if only else records
 
     folders = entries.where("is_folder").withColumn("problem", F.lit("it is a folder"))
     unread = union_all([layouts.where("problem IS NOT NULL"), folders])
